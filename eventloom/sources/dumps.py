@@ -1,0 +1,21 @@
+"""Folders of newline-delimited JSON files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def read_dump_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Every line below ``path`` as ``file_id``, ``line_no``, ``file_time`` and ``line_text``.
+
+    ``file_id`` is the file's path. Large files are read in parallel pieces, so ``line_no`` is not a
+    count but a position that sorts the lines of a file: the piece's first byte, then the line's turn.
+    """
+    position = F.struct(
+        F.col("_metadata.file_block_start").alias("piece"), F.monotonically_increasing_id().alias("turn")
+    )
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_id"),
+        position.alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
+        F.col("value").alias("line_text"),
+    )
