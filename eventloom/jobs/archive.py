@@ -8,48 +8,57 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.events import arrival_date
 from eventloom.operators import contract as contracts
-from eventloom.operators.copies import latest_versions, missing_events, unidentified_rows
+from eventloom.operators.copies import first_arrivals, latest_versions, missing_events, unidentified_rows
 from eventloom.operators.decode import dump_messages
 from eventloom.operators.normalize import normalize_log
 from eventloom.schema import NORMALIZED_COLUMNS
 from eventloom.sources.csv_files import csv_writer, read_csv
 from eventloom.sources.folders import Folder
-from eventloom.sources.registry import RecordSchema
+from eventloom.sources.registry import Registry
 from eventloom.sources.stored import CONTRACT_REJECTS, EVENTS, StoredTable, publish
 from eventloom.workspace import cached
 
+UNIDENTIFIED = "unidentified"
 
-class WorkingArchive:
-    """A working copy, at ``path``, of the archive at ``origin``. The origin itself is only read.
 
-    ``events`` is the archive with all merges and backfills so far. ``unidentified`` holds the rows
-    without an id that merges have set aside.
+def working_copy(spark: SparkSession, origin: str, output: str) -> StoredTable:
+    """The archive at ``origin`` with all merges and backfills into ``output``. The origin is only read."""
+    return StoredTable(spark, f"{output}/{EVENTS}", NORMALIZED_COLUMNS, origin)
+
+
+def merge_log(log: DataFrame, origin: str, output: str) -> DataFrame:
+    """Merge a raw log into the archive's working copy, leaving each event once, in its latest version.
+
+    Returns the merged table with each row's ``change``. Rows without an id move to ``unidentified``,
+    which is written first, so that a merge stopped at any point loses nothing.
     """
+    archive = working_copy(log.sparkSession, origin, output)
+    side_table = StoredTable(log.sparkSession, f"{output}/{UNIDENTIFIED}", {**NORMALIZED_COLUMNS, "copies": "bigint"})
+    stored = archive.read()
+    with cached(normalize_log(log)) as new:
+        side_table.replace(unidentified_rows(stored, new, side_table.read()))
+        return archive.replace(latest_versions(stored, new))
 
-    def __init__(self, spark: SparkSession, origin: str, path: str):
-        self.events = StoredTable(spark, f"{path}/{EVENTS}", NORMALIZED_COLUMNS, origin)
-        self.unidentified = StoredTable(spark, f"{path}/unidentified", {**NORMALIZED_COLUMNS, "copies": "bigint"})
 
-    def merge(self, new: DataFrame) -> DataFrame:
-        """Store each event once, in its latest version, and return the table with each row's ``change``.
+def backfill_dumps(lines: DataFrame, origin: str, output: str) -> DataFrame:
+    """Append to the archive's working copy the dumped events that it lacks, and return them.
+
+    An event that several lines hold is taken from the first line of the oldest file.
+    """
+    archive = working_copy(lines.sparkSession, origin, output)
+    order = ("record_time", "file_id", "line_no")
+    dumped = normalize_log(dump_messages(lines), keep=order)
+    return archive.append(missing_events(dumped, archive.read(), F.struct(*order)))
 
-        The side table is written first, so that a merge stopped at any point loses nothing.
-        """
-        stored = self.events.read()
-        with cached(new):
-            self.unidentified.replace(unidentified_rows(stored, new, self.unidentified.read()))
-            return self.events.replace(latest_versions(stored, new))
 
-    def backfill(self, dump_lines: DataFrame) -> DataFrame:
-        """Append the dumped events that the archive lacks, each from its first line, and return them."""
-        order = ("record_time", "file_id", "line_no")
-        dumped = normalize_log(dump_messages(dump_lines), keep=order)
-        return self.events.append(missing_events(dumped, self.events.read(), F.struct(*order)))
+def remove_copies(events: DataFrame, output: str) -> DataFrame:
+    """Write each event's first arrival, with the number of its copies, to ``events``."""
+    return publish(first_arrivals(events), f"{output}/{EVENTS}")
 
 
-def publish_under_contract(events: DataFrame, contract: RecordSchema, output: str) -> DataFrame:
+def publish_under_contract(events: DataFrame, registry: Registry, output: str) -> DataFrame:
     """Write the rows that meet the contract to ``events``, in its form, and the others to ``contract_rejects``."""
-    checked = contracts.check(events, contract)
+    checked = contracts.check(events, registry.latest())
     publish(contracts.violating(checked), f"{output}/{CONTRACT_REJECTS}")
     return publish(contracts.conforming(checked), f"{output}/{EVENTS}")
 

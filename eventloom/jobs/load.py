@@ -41,13 +41,13 @@ def rebuild_table(log: DataFrame, output: str, *, strict_time: bool = False) ->
         return publish(events.hint("rebalance", *folders), f"{output}/{EVENTS}", folders)
 
 
-def replay_rejected(messages: DataFrame, output: str) -> DataFrame:
+def replay_rejected(log: DataFrame, output: str) -> DataFrame:
     """Repair the messages that yield no event. ``events`` gets what they then yield, ``quarantine`` the rest.
 
-    ``messages`` is a raw log or an earlier quarantine. What is well-formed but still has no id stays
+    ``log`` is a raw log or an earlier quarantine. What is well-formed but still has no id stays
     under the reason ``no_id``.
     """
-    failed = decode(messages.select(*LOG_COLUMNS)).where(~is_routed()).select(*LOG_COLUMNS)
+    failed = decode(log.select(*LOG_COLUMNS)).where(~is_routed()).select(*LOG_COLUMNS)
     with cached(decode_repaired(failed)) as decoded:
         unrecovered = decoded.where(~is_routed()).withColumn("reason", F.coalesce("reason", F.lit("no_id")))
         publish(rejects(unrecovered), f"{output}/{QUARANTINE}")

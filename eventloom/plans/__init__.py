@@ -3,3 +3,22 @@
 A query that writes or streams does so in a new folder below ``spark.checkpoint.dir`` and returns
 what it stored. To keep the output, call the job behind it with locations of your own.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventloom.plans import activity, contracts, feeds, health, learning, normalization, quality, security, upkeep
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query of this package by the name of its function."""
+    return {
+        name: function
+        for module in (feeds, normalization, contracts, health, quality, upkeep, activity, security, learning)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -55,8 +55,8 @@ def writer_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived events that meet the contract, in its form."""
-    latest = registry(spark, data_dir).latest()
-    return publish_under_contract(archive(spark, data_dir), latest, scratch_folder(spark, "contract"))
+    output = scratch_folder(spark, "contract")
+    return publish_under_contract(archive(spark, data_dir), registry(spark, data_dir), output)
 
 
 def contract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,32 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.jobs.archive import WorkingArchive, export_days
-from eventloom.operators.copies import first_arrivals
-from eventloom.operators.normalize import normalize_log
+from eventloom.jobs.archive import backfill_dumps, export_days, merge_log, remove_copies
 from eventloom.plans.inputs import archive, raw_messages
-from eventloom.sources.stored import publish
 from eventloom.sources.tables import read_table, table_path
 from eventloom.workspace import on_all_cores, scratch_folder
 
 
-def _working_copy(spark: SparkSession, data_dir: str) -> WorkingArchive:
-    return WorkingArchive(spark, table_path(data_dir, "event_archive"), scratch_folder(spark, "archive"))
-
-
 def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the normalized raw log into the archive, leaving each event once in its latest version."""
-    return _working_copy(spark, data_dir).merge(normalize_log(raw_messages(spark, data_dir)))
+    log = raw_messages(spark, data_dir)
+    return merge_log(log, table_path(data_dir, "event_archive"), scratch_folder(spark, "archive"))
 
 
 def dump_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the events of old dump files that the archive lacks, and return those."""
-    return _working_copy(spark, data_dir).backfill(on_all_cores(read_table(spark, data_dir, "dump_lines")))
+    lines = on_all_cores(read_table(spark, data_dir, "dump_lines"))
+    return backfill_dumps(lines, table_path(data_dir, "event_archive"), scratch_folder(spark, "archive"))
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the archive without the copies that repeated delivery left in it."""
-    return publish(first_arrivals(archive(spark, data_dir)), scratch_folder(spark, "deduplicated"))
+    return remove_copies(archive(spark, data_dir), scratch_folder(spark, "deduplicated"))
 
 
 def archive_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ ROWS_PER_FILE = 1_000_000
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",

@@ -63,6 +63,10 @@ class StoredTable:
             return read_parquet(self.spark, self.origin, dict(rows.dtypes)).unionByName(rows)
         return rows
 
+    def has(self, number: int) -> bool:
+        """Whether the write of that number is complete."""
+        return any(Folder(self.spark, f"{self.path}/{kind}{number}").exists() for kind in (_ADDITION, _SNAPSHOT))
+
     def current_writes(self, before: int | None = None) -> list[str]:
         """The folders that make up the table: the last snapshot and every addition since."""
         current: list[str] = []

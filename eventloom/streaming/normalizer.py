@@ -24,6 +24,7 @@ from eventloom.streaming.runtime import (
 )
 from eventloom.workspace import cached, catalog_rows, on_all_cores, small_table
 
+DEFAULT_GROUP = "normalizer"
 OFFSETS = "offsets"
 NORMALIZED_LOG = "normalized_log"
 
@@ -76,7 +77,7 @@ def start_branch(spark: SparkSession, config: StreamConfig, vocabulary: Vocabula
 
 
 def start_takeover(
-    spark: SparkSession, config: StreamConfig, group_offsets: DataFrame, group: str = "normalizer", topic: str = "raw"
+    spark: SparkSession, config: StreamConfig, group_offsets: DataFrame, group: str = DEFAULT_GROUP, topic: str = "raw"
 ) -> StreamJob:
     """Normalize from where a stopped reader committed; a partition it never read starts at the earliest.
 

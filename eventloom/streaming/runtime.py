@@ -102,7 +102,15 @@ def start_batches(
 def start_upserting(totals: DataFrame, config: StreamConfig, table: str, keys: tuple[str, ...]) -> StreamJob:
     """Keep a ``KeyedTable`` equal to a streaming aggregate, writing only the rows each batch changes."""
     stored = KeyedTable(totals.sparkSession, config.table(table), keys, dict(totals.dtypes))
-    return StreamJob(start_batches(totals, config, table, stored.upsert, "update"), stored.read)
+
+    def upsert(changes: DataFrame, batch_id: int) -> None:
+        if stored.changes.has(batch_id):
+            # The batch was stored just before a crash. Its state is saved only by running it.
+            changes.write.format("noop").mode("append").save()
+        else:
+            stored.upsert(changes, batch_id)
+
+    return StreamJob(start_batches(totals, config, table, upsert, "update"), stored.read)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, config: StreamConfig, name: str) -> StreamingQuery:
