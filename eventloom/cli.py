@@ -1,21 +1,22 @@
-"""The command line: ``stream`` starts a streaming job, ``batch`` runs a batch job, ``query`` a named query."""
+"""The command line: ``stream`` and ``batch`` run jobs, ``query`` a named query, ``schema`` changes the registry."""
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from pathlib import Path
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from eventloom.jobs import archive, delivery, load
+from eventloom.jobs import archive, captures, delivery, load, schemas
 from eventloom.operators import feed
 from eventloom.plans import named_queries
-from eventloom.schema import LOG_COLUMNS, NORMALIZED_COLUMNS, VOCABULARIES
-from eventloom.sources.dumps import read_dump_folder
+from eventloom.schema import LOG_COLUMNS, NORMALIZED_COLUMNS, VOCABULARIES, Columns
 from eventloom.sources.locations import read_location
-from eventloom.sources.registry import Registry
+from eventloom.sources.registry import CONTRACT_SUBJECT, ContractError, Registry
 from eventloom.sources.tables import GROUP_OFFSET_COLUMNS, REPORT_COLUMNS
+from eventloom.sources.text_files import read_text_folder
 from eventloom.streaming import catalog, chain, confirmations, dedupe, exporter, monitors, normalizer, publisher
 from eventloom.streaming.runtime import StreamConfig
 
@@ -33,20 +34,31 @@ def _location(flag: str, parameter: str, what: str, load: Callable[[SparkSession
     return Option(flag, parameter, {"required": True, "metavar": "LOCATION", "help": what}, load)
 
 
+def _table(flag: str, parameter: str, what: str, columns: Columns) -> Option:
+    return _location(flag, parameter, what, partial(read_location, columns=columns))
+
+
 def _switch(flag: str, parameter: str, what: str) -> Option:
-    return Option(flag, parameter, {"action": "store_false" if flag.startswith("--no-") else "store_true", "help": what})
+    action = "store_false" if flag.startswith("--no-") else "store_true"
+    return Option(flag, parameter, {"action": action, "help": what})
+
+
+def _file_text(path: str) -> str:
+    return Path(path).read_text("utf-8")
 
 
 _FEEDS = {vocabulary.source: vocabulary for vocabulary in VOCABULARIES}
 
 _CONNECTIONS = _location("--connections", "connections", "the feed connections")
 _REGISTRY = _location("--registry", "registry", "the registered schemas", Registry.read)
-_COMMITTED = _location("--offsets", "group_offsets", "reader offsets", partial(read_location, columns=GROUP_OFFSET_COLUMNS))
+_REGISTRY_FOLDER = _REGISTRY._replace(parameter="path", load=None)
+_COMMITTED = _table("--offsets", "group_offsets", "reader offsets", GROUP_OFFSET_COLUMNS)
 _REPORT_STREAM = _location("--reports", "reports", "the delivery reports")
-_REPORTS = _REPORT_STREAM._replace(load=partial(read_location, columns=REPORT_COLUMNS))
-_LOG = _location("--log", "log", "the raw messages", partial(read_location, columns=LOG_COLUMNS))
-_EVENTS = _location("--events", "events", "normalized events", partial(read_location, columns=NORMALIZED_COLUMNS))
-_DUMPS = _location("--dumps", "lines", "a folder of newline-delimited JSON files", read_dump_folder)
+_REPORTS = _table("--reports", "reports", "the delivery reports", REPORT_COLUMNS)
+_LOG = _table("--log", "log", "the messages", LOG_COLUMNS)
+_EVENTS = _table("--events", "events", "normalized events", NORMALIZED_COLUMNS)
+_CAPTURES = _location("--captures", "lines", "a folder of recorded feed responses", read_text_folder)
+_DUMPS = _location("--dumps", "lines", "a folder of newline-delimited JSON files", read_text_folder)
 _ORIGIN = _location("--archive", "origin", "the archive, which is only read")
 _OUTPUT = _location("--output", "output", "the folder for the job's tables")
 
@@ -58,6 +70,9 @@ _KEY_RULE = Option("--key-rule", "key_rule", {"choices": list(feed.KEY_RULES), "
 _PARTITIONS = Option("--partitions", "partitions", {"type": int, "default": feed.RAW_LOG_PARTITIONS})
 _GROUP = Option("--group", "group", {"default": normalizer.DEFAULT_GROUP, "help": "the reader to take over from"})
 _FEED = Option("--feed", "vocabulary", {"choices": list(_FEEDS), "required": True}, lambda _, source: _FEEDS[source])
+_FEED_NAME = _FEED._replace(parameter="feed", load=None)
+_SCHEMA_FILE = Option("--file", "schema_text", {"type": _file_text, "metavar": "AVSC", "help": "an Avro schema file"})
+_SUBJECT = Option("--subject", "subject", {"default": CONTRACT_SUBJECT})
 _DAYS = Option("--days", "days", {"nargs": "+", "type": date.fromisoformat, "default": (), "help": "default: all"})
 
 _STREAM_JOBS = {
@@ -78,6 +93,7 @@ _STREAM_JOBS = {
     "match-confirmations": (confirmations.start_confirmation_matcher, _REPORT_STREAM),
 }
 _BATCH_JOBS = {
+    "import-captures": (captures.import_captures, _CAPTURES, _FEED_NAME, _OUTPUT),
     "load-dumps": (load.load_dumps, _DUMPS, _OUTPUT),
     "rebuild": (load.rebuild_table, _LOG, _OUTPUT, _STRICT_TIME),
     "replay": (load.replay_rejected, _LOG, _OUTPUT),
@@ -88,13 +104,21 @@ _BATCH_JOBS = {
     "export-csv": (archive.export_days, _EVENTS, _OUTPUT, _DAYS, _SINGLE_FILE),
     "audit-deliveries": (delivery.write_audit, _REPORTS, _OUTPUT),
     "queue-resends": (delivery.write_resend_queue, _REPORTS, _LOG, _OUTPUT),
+    "upgrade-log": (schemas.upgrade_log, _LOG, _REGISTRY, _OUTPUT),
+}
+_SCHEMA_JOBS = {
+    "register": (schemas.register_schema, _REGISTRY_FOLDER, _SCHEMA_FILE, _SUBJECT),
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Master, memory and other Spark settings come from ``spark-submit``."""
-    args = _parser().parse_args(argv)
-    args.run(SparkSession.builder.appName("eventloom").getOrCreate(), args)
+    parser = _parser()
+    try:
+        args = parser.parse_args(argv)
+        args.run(SparkSession.builder.appName("eventloom").getOrCreate(), args)
+    except (ContractError, FileNotFoundError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _run_stream(spark: SparkSession, args: Namespace) -> None:
@@ -111,6 +135,11 @@ def _run_batch(spark: SparkSession, args: Namespace) -> None:
     args.job(**_job_arguments(spark, args))
 
 
+def _run_schema(spark: SparkSession, args: Namespace) -> None:
+    schema = args.job(spark, **_job_arguments(spark, args))
+    print(f"{schema.subject} version {schema.version} has id {schema.schema_id}")
+
+
 def _run_query(spark: SparkSession, args: Namespace) -> None:
     result = args.job(spark, args.data)
     if args.output:
@@ -142,6 +171,7 @@ def _parser() -> ArgumentParser:
     for kind, run, shared, jobs in (
         ("stream", _run_stream, [streaming], _STREAM_JOBS),
         ("batch", _run_batch, [], _BATCH_JOBS),
+        ("schema", _run_schema, [], _SCHEMA_JOBS),
         ("query", _run_query, [querying], {name: (query,) for name, query in named_queries().items()}),
     ):
         commands = kinds.add_parser(kind).add_subparsers(required=True, metavar="NAME")

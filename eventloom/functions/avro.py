@@ -48,6 +48,7 @@ class AvroField(NamedTuple):
     name: str
     branches: tuple[AvroType, ...]
     is_union: bool
+    has_default: bool
 
     @property
     def value_types(self) -> tuple[AvroType, ...]:
@@ -59,6 +60,11 @@ class AvroField(NamedTuple):
         """Whether the field's type excludes null."""
         return self.value_types == self.branches
 
+    @property
+    def is_flat(self) -> bool:
+        """Whether the field holds a single value, and no record, array or map."""
+        return all(kind.name in _TYPES for kind in self.value_types)
+
 
 Layout = Sequence[tuple[AvroField, str | None]]
 """A writer's fields in order, each with the name to return it under, or None to skip it."""

@@ -1,4 +1,4 @@
-"""Standard JSON (RFC 8259) on top of ``from_json``, which is more forgiving than the standard."""
+"""Standard JSON (RFC 8259) on top of Spark's parsers, which are more forgiving than the standard."""
 
 from collections.abc import Iterable
 
@@ -9,7 +9,6 @@ from eventloom.functions.binding import let
 from eventloom.schema import Columns, ddl
 
 _FAULT = "_fault"
-_SEAL = "_seal"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,31 +16,21 @@ _STRICT = {
 }
 
 
-def _parse_whole(text: Column, data_type: str) -> Column:
-    """An array holding the parsed value, or null unless ``text`` is exactly one value of ``data_type``.
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value of any kind. Never null.
 
-    ``from_json`` stops after the first value and ignores what follows. Here the text is parsed as
+    Spark's parsers stop after the first value and ignore what follows. Here the text is parsed as
     the middle one of three array elements, so anything extra breaks the array. The outer elements
-    carry the text's own hash, which keeps a text from closing the array and supplying its own.
+    are the text's own hash, which keeps a text from closing the array and supplying its own.
     """
-    stamp = F.xxhash64(text).cast("string")
-    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), stamp, F.lit('"}'))
+    seal = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
 
-    def is_seal(item: Column) -> Column:
-        return item == seal if data_type == "string" else item[_SEAL] == stamp
-
-    def unwrap(parsed: Column) -> Column:
+    def is_intact(parsed: Column) -> Column:
         items = parsed["items"]
-        sealed = (F.size(items) == 3) & is_seal(F.get(items, 0)) & is_seal(F.get(items, 2))
-        return F.when(F.isnull(parsed[_FAULT]) & sealed, F.slice(items, 2, 1))
-
-    return let(F.from_json(wrapped, f"items array<{data_type}>, {_FAULT} string", _STRICT), unwrap)
+        return F.isnull(parsed[_FAULT]) & items.eqNullSafe(F.array(seal, F.get(items, 1), seal))
 
-
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value of any kind. Never null."""
-    return F.isnotnull(_parse_whole(text, "string"))
+    return let(typed_fields(wrapped, {"items": "array<string>"}), is_intact)
 
 
 def non_object_reason(text: Column) -> Column:
@@ -49,47 +38,57 @@ def non_object_reason(text: Column) -> Column:
     return F.when(is_json(text), "not_object").otherwise("not_json")
 
 
-def text_fields(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the named top-level fields, non-strings as compact JSON; null for a non-object."""
-    fields = ddl(dict.fromkeys([*names, _SEAL], "string"))
-    return F.get(_parse_whole(text, f"struct<{fields}>"), 0)
-
-
 def typed_fields(text: Column, fields: Columns) -> Column:
     """A struct of the declared fields in one fast parse, to be checked with ``parsed_cleanly``."""
     return F.from_json(text, ddl({**fields, _FAULT: "string"}), _STRICT)
 
 
 def parsed_cleanly(text: Column, parsed: Column) -> Column:
-    """Whether ``typed_fields`` met exactly one object and no value of a wrong type.
+    """Whether ``typed_fields`` met exactly one object and no value of a wrong type."""
+    return F.isnotnull(parsed) & F.isnull(parsed[_FAULT]) & _nothing_follows_object(text)
 
-    If the first closing brace is the last byte, nothing can follow the object. That spares flat
-    messages, the usual kind, a second parse.
+
+def _nothing_follows_object(text: Column) -> Column:
+    """For a text that starts with a sound object, whether that is all.
+
+    It is if the only closing brace is the last byte, which spares flat messages a second parse.
     """
-    flat = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
-    return F.isnotnull(parsed) & F.isnull(parsed[_FAULT]) & (flat | is_json(text))
+    before_last_byte = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1)
+    return ~before_last_byte.cast("string").contains("}") | is_json(text)
+
+
+def text_fields(text: Column, names: Iterable[str]) -> Column:
+    """A struct of the named top-level fields, non-strings as compact JSON; null for a non-object."""
+    parsed = typed_fields(text, dict.fromkeys(names, "string"))
+    return let(parsed, lambda fields: F.when(parsed_cleanly(text, fields), fields))
+
+
+def first_filled(fields: Column, names: Iterable[str]) -> Column:
+    """The first of the named struct fields that is neither null nor empty, else ``''``."""
+    return F.coalesce(*(F.nullif(fields[name], F.lit("")) for name in names), F.lit(""))
 
 
 def json_members(text: Column) -> Column:
     """The top-level members as ``array<struct<name, json_type, value>>``; null for a non-object.
 
     Members come in document order, and of a repeated name only the last. ``value`` is a string's
-    content or another value's compact JSON text.
+    content or another value's compact JSON text. This takes three parses; to go through every
+    message of a log, use ``variant_members``.
     """
     # Read as text, "7" and 7 look alike. A space after every quote leaves the JSON valid and
     # makes every string start with a space, so the first character tells the type.
-    marked = F.from_json(F.replace(text, F.lit('"'), F.lit('" ')), "map<string,string>", _STRICT)
+    marked = F.replace(text, F.lit('"'), F.lit('" '))
     members = F.zip_with(
-        F.map_entries(F.get(_parse_whole(text, "map<string,string>"), 0)),
-        F.map_values(marked),
+        F.map_entries(F.from_json(text, "map<string,string>", _STRICT)),
+        F.map_values(F.from_json(marked, "map<string,string>", _STRICT)),
         lambda entry, mark: F.struct(
-            entry["key"].alias("name"), _json_type(mark).alias("json_type"), entry["value"].alias("value")
+            entry["key"].alias("name"), _marked_type(mark).alias("json_type"), entry["value"].alias("value")
         ),
     )
-    return let(members, _last_of_each_name)
+    return F.when(is_json(text), let(members, _last_of_each_name))
 
 
-def _json_type(marked_value: Column) -> Column:
+def _marked_type(marked_value: Column) -> Column:
     return (
         F.when(F.isnull(marked_value), "null")
         .when(marked_value.startswith(" "), "string")
@@ -111,12 +110,37 @@ def _last_of_each_name(members: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) == count, members).otherwise(last_only)
 
 
+def variant_members(text: Column) -> Column:
+    """The top-level members as ``map<string,variant>``, mostly in one parse; null for a non-object.
+
+    A variant cannot hold a repeated name, so texts with one go through ``json_members``. There a
+    nested object or array keeps its type but not its content.
+    """
+
+    def as_entry(member: Column) -> Column:
+        json_type = member["json_type"]
+        literal = (
+            F.when(json_type == "object", "{}")
+            .when(json_type == "array", "[]")
+            .when(json_type.isin("string", "null"), json_string(member["value"]))
+            .otherwise(member["value"])
+        )
+        return F.struct(member["name"], F.try_parse_json(literal))
+
+    direct = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    one_by_one = F.map_from_entries(F.transform(json_members(text), as_entry))
+    return F.coalesce(F.when(_nothing_follows_object(text), direct), one_by_one)
+
+
+def variant_json_type(value: Column) -> Column:
+    """The JSON type of a variant: ``null``, ``string``, ``boolean``, ``array``, ``object`` or ``number``."""
+    # The first letters of Spark's name for the type.
+    json_types = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
+    by_initials = F.create_map(*(F.lit(part) for pair in json_types.items() for part in pair))
+    return F.coalesce(F.try_element_at(by_initials, F.substring(F.schema_of_variant(value), 1, 3)), F.lit("number"))
+
+
 def json_string(text: Column) -> Column:
     """``text`` as a JSON string literal, or ``null`` for null."""
     listed = F.to_json(F.array(text))
     return F.substring(listed, 2, F.length(listed) - 2)
-
-
-def first_filled(fields: Column, names: Iterable[str]) -> Column:
-    """The first of the named struct fields that is neither null nor empty, else ``''``."""
-    return F.coalesce(*(F.nullif(fields[name], F.lit("")) for name in names), F.lit(""))

@@ -15,9 +15,16 @@ def strip(column: str) -> Column:
     return F.btrim(column, F.lit(WHITE_SPACE))
 
 
+def is_utf8(column: str) -> Column:
+    """Whether the bytes are UTF-8."""
+    # Only ASCII keeps its length when read as Latin-1, and that test is several times faster.
+    is_ascii = F.octet_length(F.decode(column, "ISO-8859-1")) == F.length(column)
+    return is_ascii | F.is_valid_utf8(F.col(column).cast("string"))
+
+
 def utf8_text(column: str) -> Column:
     """The bytes as text, or null if they are not UTF-8."""
-    return F.try_validate_utf8(F.col(column).cast("string"))
+    return F.when(is_utf8(column), F.col(column).cast("string"))
 
 
 def is_filled(column: str) -> Column:
@@ -30,6 +37,11 @@ def filled(column: str) -> Column:
     return F.nullif(column, F.lit(""))
 
 
+def masked_digits(text: Column) -> Column:
+    """The text with a 9 in place of every ASCII digit."""
+    return F.translate(text, "012345678", "999999999")
+
+
 def digest(*values: Column | str) -> Column:
     """A SHA-256 stand-in for long texts or bytes in joins and state. Null differs from empty."""
     return F.unhex(F.concat(*(F.coalesce(F.sha2(value, 256), F.lit("0" * 64)) for value in values)))

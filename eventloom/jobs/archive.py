@@ -77,7 +77,7 @@ def export_days(events: DataFrame, output: str, days: Sequence[date] = (), *, si
     # The folder names a copy of the source, so that every file holds all columns.
     writer = csv_writer(arranged.withColumn("source", F.col("source_producer")), split_files=not single_file)
     Folder(events.sparkSession, output).create()
-    writer.partitionBy("export_date", "source").option("partitionOverwriteMode", "dynamic").mode("overwrite").save(output)
+    writer.save(output, mode="overwrite", partitionBy=["export_date", "source"], partitionOverwriteMode="dynamic")
     return read_exported_days(events.sparkSession, output)
 
 

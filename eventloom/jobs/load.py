@@ -37,8 +37,9 @@ def rebuild_table(log: DataFrame, output: str, *, strict_time: bool = False) ->
     folders = ["event_date", "source_producer"]
     with cached(without_accepted_bytes(decode(log))) as decoded:
         publish(rejects(decoded), f"{output}/{QUARANTINE}")
-        events = normalize_decoded(decoded, strict_time=strict_time).withColumn("event_date", utc_date("event_timestamp"))
-        return publish(events.hint("rebalance", *folders), f"{output}/{EVENTS}", folders)
+        events = normalize_decoded(decoded, strict_time=strict_time)
+        dated = events.withColumn("event_date", utc_date("event_timestamp"))
+        return publish(dated.hint("rebalance", *folders), f"{output}/{EVENTS}", folders)
 
 
 def replay_rejected(log: DataFrame, output: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from eventloom.functions.events import valid_latency, valid_latitude, valid_longitude
 from eventloom.functions.text import filled, is_filled
 from eventloom.functions.times import part_of_day
+from eventloom.operators.lookup import look_up
+from eventloom.workspace import materialize
 
 FACETS = ("place", "device", "hour", "latency")
 
@@ -16,8 +18,8 @@ _PLACE_DEGREES = 2
 _PRIOR_EVENTS = 5.0
 
 
-def _facets() -> Column:
-    """Rows of ``facet`` and the ``value`` that an event has there, null if it does not tell."""
+def _facet_values() -> dict[str, Column]:
+    """The value that an event has in each of the ``FACETS``, null if it does not tell."""
     cell = F.concat_ws(",", *(F.floor(F.col(name) / _PLACE_DEGREES) for name in ("latitude", "longitude")))
     values = {
         "place": F.when(valid_latitude() & valid_longitude(), cell),
@@ -25,48 +27,59 @@ def _facets() -> Column:
         "hour": part_of_day("event_timestamp", timedelta(hours=3)),
         "latency": F.when(valid_latency(), F.floor(F.log2(F.col("request_latency_ms") + 1.0))),
     }
-    pairs = (part for facet in FACETS for part in (F.lit(facet), values[facet].cast("string")))
-    return F.explode(F.create_map(*pairs)).alias("facet", "value")
+    return {facet: values[facet].cast("string") for facet in FACETS}
+
+
+def _observations(described: DataFrame, account: str) -> DataFrame:
+    return described.unpivot(account, list(FACETS), "facet", "value").where(F.isnotnull("value"))
 
 
 def learn_habits(events: DataFrame) -> DataFrame:
     """How many ``times`` each account showed each ``value`` of each ``facet``."""
-    return (
-        events.where(is_filled("user_id"))
-        .select("user_id", _facets())
-        .where(F.isnotnull("value"))
-        .groupBy("user_id", "facet", "value")
-        .agg(F.count("*").alias("times"))
-    )
+    seen = _observations(events.where(is_filled("user_id")).withColumns(_facet_values()), "user_id")
+    return seen.groupBy("user_id", "facet", "value").agg(F.count("*").alias("times"))
 
 
-def score(events: DataFrame, habits: DataFrame, identity: list[str]) -> DataFrame:
-    """Per event, its surprise in bits for each facet and their mean, the ``anomaly_score``.
+def score(events: DataFrame, habits: DataFrame, keep: list[str]) -> DataFrame:
+    """Per event, its ``keep`` columns, its surprise in bits for each facet and their mean, the ``anomaly_score``.
 
-    The ``identity`` columns must tell events apart. A value's probability is its share in the account's
-    history, drawn towards its share among all accounts; an account without history is judged by the
-    latter alone. A facet that the event leaves open has no score, and with none the event scores 0.
+    A value's probability is its share in the account's history, drawn towards its share among all
+    accounts; an account without history is judged by the latter alone. A facet that the event leaves
+    open has no score, and with none the event scores 0.
     """
+    described = events.withColumns({"account": F.coalesce("user_id", F.lit("")), **_facet_values()})
+    described = materialize(described.select(*keep, "user_id", "account", *FACETS), "described-events")
+    asked = _observations(described, "account").distinct()
+    surprises = materialize(_surprises(asked, habits.withColumnRenamed("user_id", "account")), "surprises")
 
-    def totals(name: str, *keys: str) -> tuple[DataFrame, list[str], str]:
-        return habits.groupBy(*keys).agg(F.sum("times").alias(name)), list(keys), "left"
+    scores = [f"{facet}_score" for facet in FACETS]
+    for facet, name in zip(FACETS, scores):
+        answers = surprises.where(F.col("facet") == facet).selectExpr(
+            "account", f"value AS {facet}", f"surprise AS {name}", f"own_events AS {facet}_history"
+        )
+        described = look_up(described, answers, ["account", facet], "left")
+    known = F.array_compact(F.array(*scores))
+    mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, bits: total + bits), F.size(known))
+    return described.select(
+        *keep,
+        "user_id",
+        F.greatest(F.lit(0), *(f"{facet}_history" for facet in FACETS)).alias("history_events"),
+        *scores,
+        F.coalesce(mean, F.lit(0.0)).alias("anomaly_score"),
+    )
 
-    population = habits.groupBy("facet").agg(F.sum("times").alias("all_events"), F.count_distinct("value").alias("kinds"))
-    common = (F.col("all_times") + 1) / (F.col("all_events") + F.col("kinds") + 1)
-    probability = (F.col("times") + _PRIOR_EVENTS * common) / (F.col("own_events") + _PRIOR_EVENTS)
-    surprise = F.col("surprise")
+
+def _surprises(asked: DataFrame, habits: DataFrame) -> DataFrame:
+    """The ``surprise`` of each distinct account, facet and value, however many events show it."""
+    own = habits.groupBy("account", "facet").agg(F.sum("times").alias("own_events"))
+    common = habits.groupBy("facet", "value").agg(F.sum("times").alias("all_times"))
+    per_facet = common.groupBy("facet").agg(F.sum("all_times").alias("all_events"), F.count("*").alias("kinds"))
+    common_share = (F.col("all_times") + 1) / (F.col("all_events") + F.col("kinds") + 1)
+    probability = (F.col("times") + _PRIOR_EVENTS * common_share) / (F.col("own_events") + _PRIOR_EVENTS)
     return (
-        events.select(*identity, "user_id", _facets())
-        .join(habits, ["user_id", "facet", "value"], "left")
-        .join(*totals("own_events", "user_id", "facet"))
-        .join(*totals("all_times", "facet", "value"))
-        .join(population, "facet", "left")
+        look_up(look_up(asked, own, ["account", "facet"], "left"), common, ["facet", "value"], "left")
+        .join(habits, asked.columns, "left")
+        .join(F.broadcast(per_facet), "facet", "left")
         .fillna(0, ["times", "own_events", "all_times", "all_events", "kinds"])
-        .withColumn("surprise", F.when(F.isnotnull("value"), F.log2(1 / probability)))
-        .groupBy(*identity, "user_id")
-        .agg(
-            F.max("own_events").alias("history_events"),
-            *(F.max(F.when(F.col("facet") == facet, surprise)).alias(f"{facet}_score") for facet in FACETS),
-            F.coalesce(F.avg(surprise), F.lit(0.0)).alias("anomaly_score"),
-        )
+        .select(*asked.columns, "own_events", F.log2(1 / probability).alias("surprise"))
     )

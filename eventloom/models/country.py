@@ -27,8 +27,8 @@ def _finest_cell() -> dict[str, Column]:
 
 
 def _enclosing_cells() -> Column:
-    cells = f"transform(sequence(0, {_LEVELS - 1}), level -> struct(level, shiftright(x, level) x, shiftright(y, level) y))"
-    return F.explode(F.expr(cells)).alias("cell")
+    cell = "struct(level, shiftright(x, level) AS x, shiftright(y, level) AS y)"
+    return F.explode(F.expr(f"transform(sequence(0, {_LEVELS - 1}), level -> {cell})")).alias("cell")
 
 
 def train(events: DataFrame) -> DataFrame:
@@ -59,4 +59,5 @@ def predict(events: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("x", "y")
         .agg(F.min_by("country", preference).alias("predicted_country"))
     )
-    return placed.join(answers, ["x", "y"], "left").select(*events.columns, "predicted_country")
+    # There is at most one answer for each of the map's million cells, so the events stay where they are.
+    return placed.join(F.broadcast(answers), ["x", "y"], "left").select(*events.columns, "predicted_country")

@@ -1,41 +1,54 @@
 """Which canonical field an unknown JSON field stands for, judged by its values alone.
 
-Every value is seen from four angles, from its bare outline to the value itself. From each angle a
+Every value is seen from four angles, from its bare outline to its exact letters. From each angle a
 field is a histogram, and two fields are as alike as their histograms overlap.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.functions.text import masked_digits
 from eventloom.schema import FRENCH, Vocabulary
 
 # Traits are hashed into this many bins, which bounds a histogram however many values a field has.
 _BINS = 1 << 16
 _MIN_CONFIDENCE = 0.3
 _ANGLES = 4
+# Numbers are told apart by whole, quarter and sixteenth powers of two.
+_MAGNITUDE_STEPS = (1, 4, 16)
 
 
-def _traits(json_type: Column, value: Column) -> Column:
-    """One trait per angle, each qualified by the JSON type."""
+def _shape(json_type: Column, value: Column) -> Column:
+    """A value without what makes it unique: a number as its signed magnitude, a text with 9 for every digit."""
     number = value.try_cast("double")
-    magnitude = F.signum(number) * F.log2(F.abs(number) + 1)
-    of_number = F.array(
-        value.contains(".").cast("string"), *(F.rint(magnitude * steps).cast("string") for steps in (1, 4, 16))
-    )
-    # "EV_0042" and "E0042" share the outline "X"; "page_vue" and "lookup" share "a".
-    outline = F.regexp_replace(F.regexp_replace(value, r"[\p{Ll}\p{M}][\p{Ll}\p{M}_]*", "a"), r"[\p{Lu}\d_]+", "X")
-    classes = F.regexp_replace(F.regexp_replace(value, r"[\p{L}\p{M}_]+", "a"), r"\d", "9")
-    of_text = F.array(F.array_join(F.array_distinct(F.split(outline, "")), ""), outline, classes, value)
-    return F.when(json_type == "number", of_number).otherwise(of_text)
+    magnitude = F.rint(F.signum(number) * F.log2(F.abs(number) + 1) * _MAGNITUDE_STEPS[-1])
+    return F.when(
+        json_type == "number", F.struct(magnitude.alias("magnitude"), value.contains(".").cast("string").alias("text"))
+    ).otherwise(F.struct(F.lit(0.0).alias("magnitude"), masked_digits(value).alias("text")))
+
+
+def _traits(json_type: Column, magnitude: Column, text: Column) -> Column:
+    """One trait of a shape per angle, from coarse to fine."""
+    sizes = (F.rint(magnitude * steps / _MAGNITUDE_STEPS[-1]).cast("string") for steps in _MAGNITUDE_STEPS)
+    # "EV_9999" and "E9999" share the outline "X"; "page_vue" and "lookup" share "a".
+    outline = F.regexp_replace(F.regexp_replace(text, r"[\p{Ll}\p{M}][\p{Ll}\p{M}_]*", "a"), r"[\p{Lu}\d_]+", "X")
+    classes = F.regexp_replace(text, r"[\p{L}\p{M}_]+", "a")
+    of_text = F.array(F.array_join(F.array_distinct(F.split(outline, "")), ""), outline, classes, text)
+    return F.when(json_type == "number", F.array(text, *sizes)).otherwise(of_text)
 
 
 def value_histograms(fields: DataFrame) -> DataFrame:
-    """From rows of ``name``, ``json_type`` and ``value``: the non-null ``values`` by name, angle and bin."""
+    """From rows of ``name``, ``json_type`` and ``value``: the non-null ``values`` by name, angle and bin.
+
+    Values are counted by shape first, so the patterns run once per shape and not once per value.
+    """
+    json_type = F.col("json_type")
     return (
-        fields.where(F.col("json_type") != "null")
-        .groupBy("name", "json_type", "value")
+        fields.select("name", json_type, _shape(json_type, F.col("value")).alias("shape"))
+        .groupBy("name", "json_type", "shape.magnitude", "shape.text")
         .count()
-        .select("name", "json_type", "count", F.posexplode(_traits(F.col("json_type"), F.col("value"))))
+        .where(json_type != "null")
+        .select("name", "json_type", "count", F.posexplode(_traits(json_type, F.col("magnitude"), F.col("text"))))
         .groupBy("name", F.col("pos").alias("angle"), F.pmod(F.xxhash64("json_type", "col"), _BINS).alias("bin"))
         .agg(F.sum("count").alias("values"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.events import is_failure
 from eventloom.functions.text import filled, is_filled
-from eventloom.workspace import materialize, scratch_folder
+from eventloom.workspace import materialize
 
 FEATURES = ("log_events", "failure_share", "vpn_share", "devices")
 
@@ -33,7 +33,7 @@ def account_features(events: DataFrame) -> DataFrame:
 
 def segment(accounts: DataFrame, segments: int = 5) -> DataFrame:
     """Add to each account's features its ``segment``, a number below ``segments``."""
-    accounts = materialize(accounts, scratch_folder(accounts.sparkSession, "account-features"))
+    accounts = materialize(accounts, "account-features")
     moments = accounts.agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
     scaled = {
         f"scaled_{name}": (F.col(name) - mean) / deviation

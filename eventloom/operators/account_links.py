@@ -6,27 +6,27 @@ from pyspark.sql import functions as F
 from eventloom.functions.events import is_success
 from eventloom.functions.text import filled, is_filled
 from eventloom.operators.graph import components, nearest_origins
+from eventloom.operators.lookup import look_up
 from eventloom.operators.signins import attacked_users
-from eventloom.workspace import materialize, scratch_folder
+from eventloom.workspace import materialize
 
 
 def device_clusters(events: DataFrame) -> DataFrame:
     """Each account's cluster of accounts connected by shared devices, named after its least account."""
-    folder = scratch_folder(events.sparkSession, "device-clusters")
     used = events.where(is_filled("user_id")).select(
         F.col("user_id").alias("member"), filled("device_fingerprint").alias("link")
     )
-    used = materialize(used.distinct(), f"{folder}/used")
-    labelled = used.join(components(used.where(F.isnotnull("link"))), "member", "left").select(
-        "member", "link", F.coalesce("component", "member").alias("component")
+    used = materialize(used.distinct(), "used-devices")
+    labelled = look_up(used, components(used.where(F.isnotnull("link"))), ["member"], "left").select(
+        F.col("member").alias("user_id"), "link", F.coalesce("component", "member").alias("component")
     )
-    labelled = materialize(labelled, f"{folder}/labelled")
-    members = labelled.select("member", "component").distinct()
-    sizes = members.groupBy("component").agg(F.min("member").alias("cluster_id"), F.count("*").alias("cluster_users"))
-    devices = labelled.groupBy("component").agg(F.count_distinct("link").alias("cluster_devices"))
-    return members.join(sizes.join(devices, "component"), "component").selectExpr(
-        "member AS user_id", "cluster_id", "cluster_users", "cluster_devices"
+    labelled = materialize(labelled, "labelled-devices")
+    clusters = labelled.groupBy("component").agg(
+        F.min("user_id").alias("cluster_id"),
+        F.count_distinct("user_id").alias("cluster_users"),
+        F.count_distinct("link").alias("cluster_devices"),
     )
+    return look_up(labelled.drop("link").distinct(), clusters, ["component"]).drop("component")
 
 
 def attack_exposure(events: DataFrame) -> DataFrame:
@@ -45,5 +45,5 @@ def attack_exposure(events: DataFrame) -> DataFrame:
         .where(F.isnotnull("link"))
         .distinct()
     )
-    reached = nearest_origins(memberships, attacked_users(events).toDF("member"))
+    reached = nearest_origins(materialize(memberships, "signin-links"), attacked_users(events).toDF("member"))
     return reached.selectExpr("member AS user_id", "hops", "origin AS nearest_attacked")

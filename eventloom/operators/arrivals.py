@@ -1,15 +1,16 @@
-"""Whether everything arrives, and how late: stage counts, silences, counter gaps and delays."""
+"""Whether everything arrives: stage counts, silences and gaps in the feeds' counters."""
 
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.functions.events import arrival_date
-from eventloom.functions.times import DAY, HOUR, floor_div, millis, time_slot, utc_hour
+from eventloom.functions.times import DAY, floor_div, millis, time_slot, utc_hour
 from eventloom.operators.decode import is_well_formed
-from eventloom.operators.ordered import exact_percentiles, join_groups, neighbours
+from eventloom.operators.lookup import look_up
+from eventloom.operators.ordered import neighbours
 from eventloom.schema import ENGLISH, ESSENTIAL_FIELDS, FRENCH, VOCABULARIES, Vocabulary
+from eventloom.workspace import materialize
 
 
 def stage_counts(decoded: DataFrame) -> DataFrame:
@@ -60,13 +61,16 @@ def silences(events: DataFrame, longer_than: timedelta = timedelta(minutes=30))
 def with_delayed_events(silences: DataFrame, events: DataFrame) -> DataFrame:
     """Add to each silence how many events happened during it and arrived only after it.
 
-    Events meet only the silences of their own feed and day.
+    Events meet only the few silences of their own feed and day.
     """
     silence = ["source_producer", "silent_from"]
+    silences = materialize(silences, "silences")
     days = F.sequence(time_slot("silent_from", DAY), time_slot("silent_until", DAY))
+    dated = events.select("source_producer", "event_timestamp", "normalization_timestamp").withColumn(
+        "day", time_slot("event_timestamp", DAY)
+    )
     delayed = (
-        events.withColumn("day", time_slot("event_timestamp", DAY))
-        .join(silences.withColumn("day", F.explode(days)), ["source_producer", "day"])
+        look_up(dated, silences.withColumn("day", F.explode(days)), ["source_producer", "day"])
         .where("silent_from < event_timestamp AND event_timestamp < silent_until")
         .where("normalization_timestamp >= unix_millis(silent_until)")
         .groupBy(*silence)
@@ -98,26 +102,3 @@ def counter_gaps(events: DataFrame) -> DataFrame:
     return gaps.selectExpr(
         "source_producer", "before + 1 AS first_missing", "after - 1 AS last_missing", "after - before - 1 AS missing"
     )
-
-
-def delay_profile(events: DataFrame) -> DataFrame:
-    """Per feed and day of arrival, how long after they happened the events arrived."""
-    keys = ["source_producer", "arrival_date"]
-    delay = F.col("delay")
-    delays = events.select(
-        "source_producer",
-        arrival_date().alias("arrival_date"),
-        (F.col("normalization_timestamp") - F.unix_millis("event_timestamp")).alias("delay"),
-    )
-    counts = delays.groupBy(*keys).agg(
-        F.count("*").alias("events"),
-        F.count_if(F.isnull(delay)).alias("untimed"),
-        F.count_if(delay < 0).alias("early"),
-        F.count_if(delay > millis(timedelta(minutes=1))).alias("over_minute"),
-        F.count_if(delay > millis(HOUR)).alias("over_hour"),
-        F.max(delay).alias("max_ms"),
-    )
-    percentiles = exact_percentiles(delays, keys, "delay", {"p50_ms": 50, "p99_ms": 99})
-    return join_groups(counts, percentiles, keys).select(
-        *keys, "events", "untimed", "early", "over_minute", "over_hour", "p50_ms", "p99_ms", "max_ms"
-    )

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.avro import AvroField
@@ -85,8 +85,14 @@ def check(events: DataFrame, contract: RecordSchema, keep: tuple[str, ...] = ())
         for field, column, _ in require_fit(contract, dict(events.dtypes))
     ]
     carried = [name for name in keep if name.lower() not in map(str.lower, types)]
-    absent = (F.when(F.isnull(field.name), field.name) for field in contract.fields if field.required)
-    return events.selectExpr(*carried, *values).withColumn("missing_fields", F.concat_ws(",", *absent))
+    return events.selectExpr(*carried, *values).withColumn("missing_fields", missing_fields(contract))
+
+
+def missing_fields(contract: RecordSchema, within: str | None = None) -> Column:
+    """The required fields that are null in a row, or ``within`` one of its structs, joined by commas."""
+    prefix = f"{within}." if within else ""
+    required = (field.name for field in contract.fields if field.required)
+    return F.concat_ws(",", *(F.when(F.isnull(prefix + name), name) for name in required))
 
 
 def conforming(checked: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ window, so the copies in each task are reduced to one before anything is shuffle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.operators.lookup import look_up
 from eventloom.schema import EVENT_FIELDS, EVENT_KEY, NORMALIZED_COLUMNS
+from eventloom.workspace import materialize
 
 CONTENT_FIELDS = tuple(name for name in EVENT_FIELDS if name != "event_id")
 
@@ -36,13 +38,13 @@ def first_arrivals(events: DataFrame) -> DataFrame:
 def conflicting_ids(events: DataFrame) -> DataFrame:
     """The events that occur with more than one content, and the columns in which these differ."""
     identified = events.where(has_id())
-    repeated = identified.groupBy(*EVENT_KEY).count().where("count > 1")
+    repeated = materialize(identified.groupBy(*EVENT_KEY).count().where("count > 1"), "repeated-ids")
     differing = ", ".join(
         f"IF(min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
         for name in CONTENT_FIELDS
     )
     return (
-        identified.join(repeated, list(EVENT_KEY), "left_semi")
+        look_up(identified, repeated, EVENT_KEY, "left_semi")
         .groupBy(*EVENT_KEY, *CONTENT_FIELDS)
         .count()
         .groupBy(*EVENT_KEY)

@@ -14,7 +14,7 @@ from eventloom.functions.json_text import (
     parsed_cleanly,
     typed_fields,
 )
-from eventloom.functions.text import strip, utf8_text
+from eventloom.functions.text import is_utf8, strip, utf8_text
 from eventloom.schema import LOG_POSITION, RAW_FIELDS, VOCABULARIES
 
 _JSON_SCALAR = r"\A(?:true|false|null|-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)\z"
@@ -27,24 +27,24 @@ def decode(messages: DataFrame) -> DataFrame:
     and for the last ``bad_fields`` names the misfits. One misfit rejects the whole message. Most
     messages are parsed once; only those that raise a doubt are examined member by member.
     """
-    return messages.withColumn("decoded", once(_decoded())).selectExpr(
-        *messages.columns, "decoded.fields", "decoded.verdict.reason", "decoded.verdict.bad_fields"
-    )
+    judged = messages.withColumn("fields", _declared_fields()).withColumn("verdict", _message_verdict())
+    return judged.selectExpr(*messages.columns, "fields", "verdict.reason", "verdict.bad_fields")
 
 
-@cache
-def _decoded() -> Column:
-    def outcome(text: Column, fields: Column) -> Column:
-        verdict = (
-            F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, _verdict(F.lit("no_value")))
-            .when(F.isnull(text), _verdict(F.lit("bad_encoding")))
-            .when(~parsed_cleanly(text, fields), _examine(text))
-        )
-        return F.struct(fields.alias("fields"), verdict.alias("verdict"))
+def _message_text() -> Column:
+    return F.col("msg_value").cast("string")
 
-    return let(
-        utf8_text("msg_value"),
-        lambda text: let(typed_fields(text, RAW_FIELDS), lambda fields: outcome(text, fields)),
+
+def _declared_fields() -> Column:
+    return once(typed_fields(_message_text(), RAW_FIELDS))
+
+
+@cache
+def _message_verdict() -> Column:
+    return (
+        F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, _verdict(F.lit("no_value")))
+        .when(~is_utf8("msg_value"), _verdict(F.lit("bad_encoding")))
+        .when(~parsed_cleanly(_message_text(), F.col("fields")), _examine(_message_text()))
     )
 
 
@@ -118,7 +118,7 @@ def dump_messages(lines: DataFrame) -> DataFrame:
 
 def unrouted(decoded: DataFrame) -> DataFrame:
     """The well-formed messages that normalization drops for lack of an id, with the names they use."""
-    names = F.sort_array(F.array_distinct(F.json_object_keys(F.col("msg_value").cast("string"))))
+    names = F.sort_array(F.array_distinct(F.json_object_keys(_message_text())))
     declared_values = " + ".join(f"CAST(fields.{name} IS NOT NULL AS INT)" for name in RAW_FIELDS)
     return decoded.where(is_well_formed() & ~is_routed()).select(
         *LOG_POSITION,

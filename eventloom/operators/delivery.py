@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.binding import once
 from eventloom.functions.json_text import first_filled, text_fields
 from eventloom.functions.text import digest, utf8_text
+from eventloom.functions.times import utc_hour
 from eventloom.schema import LOG_POSITION
 
 # The names under which senders put an event's id and its user, in order of preference.
@@ -97,3 +98,21 @@ def undelivered(reports: DataFrame, log: DataFrame) -> DataFrame:
             "msg_value",
         )
     )
+
+
+def error_counts(reports: DataFrame, log: DataFrame) -> DataFrame:
+    """Per feed, hour and error, the failed attempts, and how many of their messages are in the log anyway."""
+    group = ["feed", "hour_start", "error_code"]
+    stored = log.select(_content(), F.lit(True).alias("is_stored")).distinct()
+    return (
+        reports.where(~is_confirmed())
+        .withColumn("hour_start", utc_hour("reported_at"))
+        .groupBy(*group, _content())
+        .agg(F.count_distinct("report_id").alias("attempts"))
+        .join(stored, "content", "left")
+        .groupBy(*group)
+        .agg(
+            F.sum("attempts").alias("failures"),
+            F.sum(F.when(F.col("is_stored"), F.col("attempts")).otherwise(0)).alias("stored_anyway"),
+        )
+    )

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.binding import once
 from eventloom.functions.json_text import first_filled, non_object_reason, text_fields
-from eventloom.functions.text import strip
+from eventloom.functions.text import digest, strip
+from eventloom.operators.lookup import look_up
 from eventloom.operators.ordered import count_earlier
-from eventloom.workspace import broadcast_if_small
+from eventloom.workspace import materialize
 
 DATA_PREFIX = "data: "
 ACCEPTED_STATUS = 200
@@ -22,7 +23,8 @@ KEY_RULES = {
 DEFAULT_KEY_RULE = "any_user_field"
 
 _LINE_IDENTITY = ("connection_id", "line_no")
-_LINE_RANGE_BITS = 20
+_CONNECTION_BUNDLES = 4096
+_LINE_RANGE_BITS = 18
 
 
 def payloads(lines: DataFrame, connections: DataFrame) -> DataFrame:
@@ -31,16 +33,23 @@ def payloads(lines: DataFrame, connections: DataFrame) -> DataFrame:
     A JSON object has its ``key_fields`` read and a null ``reason``; anything else has a reason.
     """
     accepted = connections.where(F.col("http_status") == ACCEPTED_STATUS).select("connection_id", "feed")
-    line = strip("line_text")
     return (
-        lines.where(line.startswith(DATA_PREFIX))
-        .select(*_LINE_IDENTITY, "received_at", F.substr(line, F.lit(len(DATA_PREFIX) + 1)).alias("payload"))
-        .join(accepted, "connection_id")
+        look_up(lines, accepted, ["connection_id"])
+        .where(_is_data_line())
+        .select(*_LINE_IDENTITY, "feed", "received_at", _payload().alias("payload"))
         .withColumn("key_fields", once(text_fields(F.col("payload"), KEY_RULES[DEFAULT_KEY_RULE])))
         .withColumn("reason", F.when(~_is_object(), non_object_reason(F.col("payload"))))
     )
 
 
+def _is_data_line() -> Column:
+    return strip("line_text").startswith(DATA_PREFIX)
+
+
+def _payload() -> Column:
+    return F.substr(strip("line_text"), F.lit(len(DATA_PREFIX) + 1))
+
+
 def _is_object() -> Column:
     return F.isnotnull("key_fields")
 
@@ -76,12 +85,14 @@ def keyed_messages(
 def with_offsets(messages: DataFrame, log_ends: DataFrame) -> DataFrame:
     """Number each partition's messages without gaps from its ``next_offset`` in ``log_ends``, or from 0.
 
-    The messages of one connection keep their order.
+    The messages of one connection keep their order. A partition is numbered by many tasks: short
+    connections are dealt into bundles, and a long one is cut into ranges of lines.
     """
-    ranges = ("connection_id", F.shiftright("line_no", _LINE_RANGE_BITS))
+    ranges = (F.pmod("connection_id", _CONNECTION_BUNDLES), F.shiftright("line_no", _LINE_RANGE_BITS))
     return (
         count_earlier(messages, "log_partition", _LINE_IDENTITY, ranges, "turn")
-        .join(broadcast_if_small(log_ends.select("log_partition", "next_offset")), "log_partition", "left")
+        # The log has a fixed number of partitions, and log_ends at most one row for each.
+        .join(F.broadcast(log_ends), "log_partition", "left")
         .select(*messages.columns, (F.coalesce("next_offset", F.lit(0)) + F.col("turn")).alias("log_offset"))
     )
 
@@ -104,13 +115,40 @@ def key_spread(payloads: DataFrame) -> DataFrame:
     )
 
 
+def replays(payloads: DataFrame) -> DataFrame:
+    """Per connection, how many of its published payloads the feed had sent before, byte for byte.
+
+    A payload is either a first delivery, ``replayed`` from another connection, as after reconnecting,
+    or ``repeated`` within its own. Digests are shuffled, not payloads.
+    """
+    deliveries = (
+        payloads.where(_is_object())
+        .groupBy("connection_id", "feed", digest("payload").alias("content"))
+        .agg(F.count("*").alias("times"), F.min("received_at").alias("first_at"))
+    )
+    deliveries = materialize(deliveries, "deliveries")
+    firsts = (
+        deliveries.groupBy("feed", "content")
+        .agg(F.min_by("connection_id", F.struct("first_at", "connection_id")).alias("connection_id"))
+        .groupBy("connection_id")
+        .agg(F.count("*").alias("first_deliveries"))
+    )
+    return (
+        deliveries.groupBy("connection_id", "feed")
+        .agg(F.sum("times").alias("published"), F.count("*").alias("contents"))
+        .join(firsts, "connection_id", "left")
+        .fillna(0, ["first_deliveries"])
+        .selectExpr(
+            "* EXCEPT (contents)", "contents - first_deliveries AS replayed", "published - contents AS repeated"
+        )
+    )
+
+
 def connection_summary(lines: DataFrame, connections: DataFrame) -> DataFrame:
     """Per connection, how many of its lines were published, rejected and ignored."""
-    line = strip("line_text")
-    payload = F.when(line.startswith(DATA_PREFIX), F.substr(line, F.lit(len(DATA_PREFIX) + 1)))
     is_object = F.when(F.isnotnull("payload"), F.isnotnull(text_fields(F.col("payload"), ())))
     tallies = (
-        lines.select("connection_id", "received_at", payload.alias("payload"))
+        lines.select("connection_id", "received_at", F.when(_is_data_line(), _payload()).alias("payload"))
         .select("connection_id", "received_at", once(is_object).alias("is_object"))
         .groupBy("connection_id")
         .agg(

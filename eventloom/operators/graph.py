@@ -5,12 +5,18 @@ The members of a link are never paired up, so a link shared by millions costs mi
 their square. Every step is written to the shared scratch folder, so none depends on an executor.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.workspace import materialize, scratch_folder
+from eventloom.operators.lookup import ROWS_PER_PIECE, look_up
+from eventloom.workspace import materialize, scratch_folder, write_and_reread
+
+_ENDS = ("node", "other")
 
 
 def components(memberships: DataFrame) -> DataFrame:
@@ -20,44 +26,61 @@ def components(memberships: DataFrame) -> DataFrame:
     inside a merged node. Lots are hashes that change with the step, so even a chain shrinks by a
     constant factor each time: the number of steps grows with the logarithm of a component's size.
     """
-    folder = scratch_folder(memberships.sparkSession, "components")
     hubs = memberships.groupBy("link").agg(F.min("member").alias("other"), F.count("*").alias("members"))
-    spokes = memberships.join(hubs.where("members > 1"), "link").selectExpr("member AS node", "other")
-    edges = materialize(_proper_edges(spokes), f"{folder}/edges")
-    merges = []
+    spokes = look_up(memberships, hubs.where("members > 1"), ["link"]).selectExpr("member AS node", "other")
+    edges = _edges_for_step(spokes, 0)
+    steps: list[DataFrame] = []
     while not edges.isEmpty():
-        step = len(merges)
-        ends = F.array("node", "other")
-        lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(step)), F.col(end).alias("end")) for end in ("node", "other")))
-        merged = (
-            edges.select(F.explode(ends).alias("end"), lowest.alias("lowest"))
+        lowest = F.least(*(F.struct(_lot(end, len(steps)), F.col(end).alias("name")) for end in _ENDS))
+        merges = (
+            edges.select(F.explode(F.array(*_ENDS)).alias("end"), lowest.alias("lowest"))
             .groupBy(F.col("end").alias("node"))
-            .agg(F.min("lowest")["end"].alias("into"))
+            .agg(F.min("lowest")["name"].alias("into"))
         )
-        merged = materialize(merged, f"{folder}/merges-{step}")
-        merges.append(merged)
-        for end in ("node", "other"):
-            edges = _renamed(edges, end, merged)
-        edges = materialize(_proper_edges(edges), f"{folder}/edges-{step}")
-
-    labels = merges.pop() if merges else edges.toDF("node", "into")
-    for earlier in reversed(merges):
-        labels = _renamed(earlier, "into", labels)
+        steps.append(materialize(merges, "merges"))
+        edges = _edges_for_step(_renamed(_renamed(edges, "node", steps[-1]), "other", steps[-1]), len(steps))
+
+    labels = steps.pop() if steps else edges.toDF("node", "into")
+    for earlier in reversed(steps):
+        labels = materialize(_renamed(earlier, "into", labels), "labels")
     return labels.selectExpr("node AS member", "into AS component")
 
 
-def _proper_edges(edges: DataFrame) -> DataFrame:
+def _lot(node: str, step: int) -> Column:
+    return F.xxhash64(node, F.lit(step))
+
+
+def _edges_for_step(edges: DataFrame, step: int) -> DataFrame:
+    """Store edges that connect the same nodes by shorter paths, without loops.
+
+    Within each chunk of edges that a task reads, every node is tied directly to the lowest lot it
+    can reach there. That saves the many last steps in which few edges are left.
+    """
+
+    def as_stars(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in chunks:
+            ends = pd.concat([chunk["node"], chunk["other"]])
+            by_lot = pd.Index(ends.iloc[np.argsort(np.r_[chunk["node_lot"], chunk["other_lot"]])].unique())
+            pairs = by_lot.get_indexer(ends).reshape(2, -1)
+            root = np.arange(len(by_lot))
+            while (root[pairs[0]] != root[pairs[1]]).any():
+                np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pd.DataFrame({"node": by_lot, "other": by_lot[root]})
+
     ordered = edges.where("node <> other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-    return ordered.distinct()
+    drawn = ordered.distinct().withColumns({f"{end}_lot": _lot(end, step) for end in _ENDS})
+    return materialize(drawn.mapInPandas(as_stars, ordered.schema).where("node <> other"), "edges")
 
 
 def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by those they were merged into."""
-    joined = rows.join(merges.selectExpr(f"node AS {column}", "into AS successor"), column, "left")
+    joined = look_up(rows, merges.selectExpr(f"node AS {column}", "into AS successor"), [column], "left")
     return joined.withColumn(column, F.coalesce("successor", column)).drop("successor")
 
 
-def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
+def nearest_origins(memberships: DataFrame, origins: DataFrame, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
     """For each ``member`` that some member of ``origins`` can reach: the fewest ``hops`` and that ``origin``.
 
     Ties go to the least origin. The search widens by one hop at a time from all origins at once. A
@@ -65,20 +88,36 @@ def nearest_origins(memberships: DataFrame, origins: DataFrame) -> DataFrame:
     cost does not grow with the number of steps before it.
     """
     spark = memberships.sparkSession
-    folder = scratch_folder(spark, "nearest-origins")
-    shared = memberships.groupBy("link").count().where("count > 1")
-    edges = materialize(memberships.join(shared, "link", "left_semi"), f"{folder}/edges")
-    newest = materialize(origins.selectExpr("member", "member AS origin"), f"{folder}/reached/hops=0")
-    previous = newest
+    generations = scratch_folder(spark, "generations")
+    edges = _edges_in_pieces(memberships, rows_per_piece)
+    starts = origins.join(edges.select("member", "member_pieces").distinct(), "member", "left")
+    previous = newest = write_and_reread(starts.withColumn("origin", F.col("member")), f"{generations}/hops=0")
     for hops in count(1):
-        links = edges.join(newest, "member").groupBy("link").agg(F.min("origin").alias("origin"))
-        reached = (
-            edges.join(links, "link")
-            .groupBy("member")
-            .agg(F.min("origin").alias("origin"))
-            .join(newest.unionByName(previous), "member", "left_anti")
-        )
-        previous = newest
-        newest = materialize(reached, f"{folder}/reached/hops={hops}")
+        reached = _passed_on(_passed_on(newest, edges, "member", "link"), edges, "link", "member")
+        unseen = reached.join(newest.unionByName(previous), "member", "left_anti")
+        previous, newest = newest, write_and_reread(unseen, f"{generations}/hops={hops}")
         if newest.isEmpty():
-            return spark.read.schema(f"{newest.schema.toDDL()}, hops int").parquet(f"{folder}/reached")
+            return spark.read.schema(f"{newest.schema.toDDL()}, hops int").parquet(generations).drop("member_pieces")
+
+
+def _edges_in_pieces(memberships: DataFrame, rows_per_piece: int) -> DataFrame:
+    """The memberships of shared links, salted once for all hops.
+
+    At each end an edge gets a ``piece``, out of as many ``pieces`` as that member or link needs.
+    """
+    edges = memberships
+    for end, other_end, least_degree in (("link", "member", 2), ("member", "link", 1)):
+        degrees = memberships.groupBy(end).count().where(F.col("count") >= least_degree)
+        pieces = degrees.select(end, F.ceil(F.col("count") / rows_per_piece).alias(f"{end}_pieces"))
+        edges = look_up(edges, pieces, [end]).withColumn(f"{end}_piece", F.pmod(F.xxhash64(other_end), f"{end}_pieces"))
+    return materialize(edges, "edges")
+
+
+def _passed_on(reached: DataFrame, edges: DataFrame, end: str, other_end: str) -> DataFrame:
+    """The least ``origin`` that arrives at each ``other_end`` of the edges whose ``end`` is reached."""
+    every_piece = F.explode(F.sequence(F.lit(0), F.col(f"{end}_pieces") - 1))
+    return (
+        edges.join(reached.select(end, every_piece.alias(f"{end}_piece"), "origin"), [end, f"{end}_piece"])
+        .groupBy(other_end, f"{other_end}_pieces")
+        .agg(F.min("origin").alias("origin"))
+    )

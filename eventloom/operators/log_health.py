@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.functions.times import utc_hour
+from eventloom.operators.lookup import look_up
 from eventloom.operators.ordered import neighbours
 from eventloom.schema import LOG_POSITION
-from eventloom.workspace import broadcast_if_small
 
 Logs = Mapping[str, DataFrame]
 """Logs by topic name."""
@@ -45,20 +46,51 @@ def next_offsets(messages: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def consumer_lag(logs: Logs, group_offsets: DataFrame) -> DataFrame:
-    """How many messages each reader has yet to process in each partition of the logs it reads."""
-    offsets = F.map_from_entries(F.collect_set(F.struct("log_partition", "next_offset")))
-    readers = broadcast_if_small(group_offsets).groupBy("consumer_group", "topic").agg(offsets.alias("offsets"))
-    pending = F.isnull("next_offset") | (F.col("log_offset") >= F.col("next_offset"))
+    """How many messages each reader has yet to process in each partition of the logs it reads.
+
+    The committed offsets cut a partition into a few stretches. Messages are summed up by stretch
+    before they meet the readers, so further readers add no work per message.
+    """
+    partition = ["topic", "log_partition"]
+    cuts = group_offsets.groupBy(*partition).agg(F.collect_set("next_offset").alias("cuts"))
+    stretches = (
+        look_up(_by_topic(logs).select(*partition, "log_offset", "record_time"), cuts, partition, "left")
+        .groupBy(*partition, F.expr("array_max(filter(cuts, cut -> cut <= log_offset))"))
+        .agg(
+            F.min("log_offset").alias("first"),
+            F.max("log_offset").alias("last"),
+            F.count("*").alias("messages"),
+            F.min("record_time").alias("oldest"),
+        )
+    )
+    pending = F.isnull("next_offset") | (F.col("first") >= F.col("next_offset"))
+    return (
+        stretches.join(group_offsets.select("consumer_group", "topic").distinct(), "topic")
+        .join(group_offsets, ["consumer_group", *partition], "left")
+        .groupBy("consumer_group", *partition, "next_offset")
+        .agg(
+            (F.max("last") + 1).alias("end_offset"),
+            F.sum(F.when(pending, F.col("messages")).otherwise(0)).alias("pending_messages"),
+            F.min(F.when(pending, F.col("oldest"))).alias("oldest_pending"),
+            F.coalesce(F.col("next_offset") < F.min("first"), F.lit(False)).alias("expired"),
+        )
+    )
+
+
+def rewind_offsets(logs: Logs) -> DataFrame:
+    """Per partition and hour with messages, the ``next_offset`` from which a reader misses none since that hour began.
+
+    Record times need not follow offsets, so this is the least offset of that hour and all later ones.
+    The window sees one row per hour.
+    """
+    from_then_on = Window.partitionBy("topic", "log_partition").orderBy(F.desc("hour_start"))
     return (
         _by_topic(logs)
-        .join(readers, "topic")
-        .withColumn("next_offset", F.try_element_at("offsets", "log_partition"))
-        .groupBy("consumer_group", "topic", "log_partition", "next_offset")
+        .withColumn("hour_start", utc_hour("record_time"))
+        .groupBy("topic", "log_partition", "hour_start")
         .agg(
-            (F.max("log_offset") + 1).alias("end_offset"),
-            F.count_if(pending).alias("pending_messages"),
-            F.min(F.when(pending, F.col("record_time"))).alias("oldest_pending"),
-            F.coalesce(F.col("next_offset") < F.min("log_offset"), F.lit(False)).alias("expired"),
+            F.min(F.min("log_offset")).over(from_then_on).alias("next_offset"),
+            F.sum(F.count("*")).over(from_then_on).alias("messages_since"),
         )
     )
 
@@ -110,3 +142,25 @@ def partition_skew(logs: Logs) -> DataFrame:
         F.hex("top.key").alias("top_key_hex"),
         F.col("top.uses").alias("top_key_messages"),
     ).fillna(0, ["value_bytes", "keyless", "top_key_messages"])
+
+
+def key_placement(logs: Logs) -> DataFrame:
+    """Each log's keys by the number of ``partitions`` they occur in. Readers can rely on a key's order only in one.
+
+    ``stray_messages`` are those outside the partition that holds most of their key.
+    """
+    return (
+        _by_topic(logs)
+        .where(F.length("msg_key") > 0)
+        .groupBy("topic", "msg_key", "log_partition")
+        .agg(F.count("*").alias("uses"))
+        .groupBy("topic", "msg_key")
+        .agg(F.count("*").alias("partitions"), F.sum("uses").alias("uses"), F.max("uses").alias("together"))
+        .groupBy("topic", "partitions")
+        .agg(
+            F.count("*").alias("distinct_keys"),
+            F.sum("uses").alias("messages"),
+            F.sum(F.col("uses") - F.col("together")).alias("stray_messages"),
+            F.hex(F.min("msg_key")).alias("example_key_hex"),
+        )
+    )

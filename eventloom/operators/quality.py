@@ -1,23 +1,30 @@
 """Data quality and drift: what the feeds send, in which forms, and what cannot be true."""
 
-import string
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions import events as event
-from eventloom.functions.json_text import json_members
-from eventloom.functions.text import utf8_text
+from eventloom.functions.binding import once
+from eventloom.functions.json_text import variant_json_type, variant_members
+from eventloom.functions.text import masked_digits, utf8_text
 from eventloom.functions.times import parse_event_time
+from eventloom.operators.lookup import look_up
 from eventloom.schema import DEFAULT_VALUE, DEFAULTED_FIELDS, EVENT_FIELDS, RAW_FIELDS
+from eventloom.workspace import materialize
 
 CATEGORY_FIELDS = ("country_code", "device_type", "operating_system", "event_type", "auth_method")
 
 
 def sent_fields(messages: DataFrame) -> DataFrame:
     """One row per top-level field of each JSON object: ``record_time``, ``name``, ``json_type``, ``value``."""
-    return messages.select("record_time", utf8_text("msg_value").alias("text")).select(
-        "record_time", F.inline(json_members(F.col("text")))
+    members = messages.select("record_time", utf8_text("msg_value").alias("text")).select(
+        "record_time", once(variant_members(F.col("text"))).alias("members")
+    )
+    return members.select("record_time", F.explode("members").alias("name", "variant")).select(
+        "record_time",
+        "name",
+        variant_json_type(F.col("variant")).alias("json_type"),
+        F.col("variant").cast("string").alias("value"),
     )
 
 
@@ -25,8 +32,10 @@ def field_census(messages: DataFrame) -> DataFrame:
     """Every field name and JSON type in the messages, how often and since when it occurs."""
     return (
         sent_fields(messages)
-        .groupBy(F.col("name").alias("field_name"), "json_type", F.col("name").isin(*RAW_FIELDS).alias("declared"))
+        .withColumnRenamed("name", "field_name")
+        .groupBy("field_name", "json_type")
         .agg(
+            F.col("field_name").isin(*RAW_FIELDS).alias("declared"),
             F.count("*").alias("messages"),
             F.min("record_time").alias("first_seen"),
             F.max("record_time").alias("last_seen"),
@@ -37,8 +46,7 @@ def field_census(messages: DataFrame) -> DataFrame:
 def time_formats(events: DataFrame) -> DataFrame:
     """The shapes of time text that each feed sends, and how many parse strictly and tolerantly."""
     text = F.col("event_timestamp_raw")
-    shape = F.translate(text, string.digits, "9" * len(string.digits))
-    return events.groupBy("source_producer", shape.alias("shape")).agg(
+    return events.groupBy("source_producer", masked_digits(text).alias("shape")).agg(
         F.count("*").alias("events"),
         F.count(parse_event_time(text, strict=True)).alias("strict_parsed"),
         F.count(parse_event_time(text)).alias("tolerant_parsed"),
@@ -80,11 +88,12 @@ def vocabulary_drift(old: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy("source_producer", "column_name", "value")
         .agg(F.count_if(~is_new).alias("old_events"), F.count_if(is_new).alias("new_events"))
     )
+    counts = materialize(counts, "category-counts")
     totals = counts.groupBy("source_producer", "column_name").agg(
         F.sum("old_events").alias("old_total"), F.sum("new_events").alias("new_total")
     )
     status = F.when(F.col("old_events") == 0, "new").when(F.col("new_events") == 0, "gone").otherwise("both")
-    return counts.join(totals, ["source_producer", "column_name"]).select(
+    return look_up(counts, totals, ["source_producer", "column_name"]).select(
         *counts.columns,
         F.try_divide("old_events", "old_total").alias("old_share"),
         F.try_divide("new_events", "new_total").alias("new_share"),

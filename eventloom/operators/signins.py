@@ -99,7 +99,11 @@ def address_spraying(events: DataFrame, min_users: int = 5) -> DataFrame:
     return (
         events.where(event.is_signin() & event.is_timed() & is_filled("ip_address") & is_filled("user_id"))
         .groupBy("ip_address", utc_hour("event_timestamp").alias("hour_start"), "user_id")
-        .agg(F.min(failed_at).alias("first"), F.max(failed_at).alias("last"), F.max(event.is_success()).alias("entered"))
+        .agg(
+            F.min(failed_at).alias("first"),
+            F.max(failed_at).alias("last"),
+            F.max(event.is_success()).alias("entered"),
+        )
         .where(F.isnotnull("first"))
         .groupBy("ip_address", "hour_start")
         .agg(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.jobs.archive import publish_under_contract
-from eventloom.operators import avro_log, contract
+from eventloom.jobs.schemas import upgrade_log
+from eventloom.operators import avro_log, compatibility, contract
 from eventloom.operators.decode import rejects
 from eventloom.plans.inputs import archive, fresh_run, registry
 from eventloom.schema import LOG_POSITION, PUBLISHED_COLUMNS
@@ -53,6 +54,17 @@ def writer_schema_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return avro_log.schema_usage(_normalized_log(spark, data_dir), registry(spark, data_dir))
 
 
+def reader_compatibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which messages of the normalized log a consumer could read with each subject's latest schema."""
+    return compatibility.reader_report(_normalized_log(spark, data_dir), registry(spark, data_dir))
+
+
+def avro_log_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the normalized log under the latest contract, and show the new messages in hex."""
+    log = upgrade_log(_normalized_log(spark, data_dir), registry(spark, data_dir), scratch_folder(spark, "upgrade"))
+    return log.selectExpr(*LOG_POSITION, "record_time", "written_as", "hex(msg_value) AS value_hex")
+
+
 def contract_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archived events that meet the contract, in its form."""
     output = scratch_folder(spark, "contract")

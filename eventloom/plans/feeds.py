@@ -16,6 +16,10 @@ def _feed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "feed_connections")
 
 
+def _reports_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "delivery_reports"), read_table(spark, data_dir, "raw_log")
+
+
 def feed_publish_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the JSON events among the feed lines, keyed by user, and show the written log as text."""
     run = fresh_run(spark, data_dir, "feed_lines")
@@ -52,6 +56,11 @@ def feed_connection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.connection_summary(*_feed_tables(spark, data_dir))
 
 
+def feed_replays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what each connection delivered had come before, to see what reconnecting costs."""
+    return feed.replays(feed.payloads(*_feed_tables(spark, data_dir)))
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the event id, user and log position of every delivered message."""
     return write_audit(read_table(spark, data_dir, "delivery_reports"), scratch_folder(spark, "delivery-audit"))
@@ -59,13 +68,17 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirmed messages that the raw log lost or holds differently, and stored ones never confirmed."""
-    return delivery.reconcile(read_table(spark, data_dir, "delivery_reports"), read_table(spark, data_dir, "raw_log"))
+    return delivery.reconcile(*_reports_and_log(spark, data_dir))
+
+
+def delivery_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed deliveries by feed, hour and error, to tell errors that lose messages from those that do not."""
+    return delivery.error_counts(*_reports_and_log(spark, data_dir))
 
 
 def failed_delivery_resend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue the failed messages that never reached the raw log, and show them in hex."""
-    reports, log = read_table(spark, data_dir, "delivery_reports"), read_table(spark, data_dir, "raw_log")
-    queue = write_resend_queue(reports, log, scratch_folder(spark, "resend"))
+    queue = write_resend_queue(*_reports_and_log(spark, data_dir), scratch_folder(spark, "resend"))
     return queue.selectExpr("* EXCEPT (msg_key, msg_value)", "hex(msg_key) AS key_hex", "hex(msg_value) AS value_hex")
 
 

@@ -5,14 +5,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.operators import arrivals, log_health
+from eventloom.operators import arrivals, lateness, log_health
 from eventloom.operators.decode import decode
 from eventloom.plans.inputs import archive, both_logs, fresh_run, raw_messages
 from eventloom.sources.tables import read_table
 from eventloom.streaming.normalizer import start_normalizer
 from eventloom.streaming.publisher import start_mirror
 from eventloom.streaming.status import running_queries
-from eventloom.workspace import materialize, scratch_folder
 
 
 def log_peek(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +24,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.consumer_lag(both_logs(spark, data_dir), read_table(spark, data_dir, "group_offsets"))
 
 
+def rewind_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets to give a reader so that it processes a log again from any hour."""
+    return log_health.rewind_offsets(both_logs(spark, data_dir))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets that both logs lack."""
     return log_health.offset_gaps(both_logs(spark, data_dir))
@@ -35,6 +39,11 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_health.partition_skew(both_logs(spark, data_dir))
 
 
+def key_placement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each key stays in one partition, so that its messages cannot overtake each other."""
+    return log_health.key_placement(both_logs(spark, data_dir))
+
+
 def running_query_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a job on each log, list the session's streaming queries once these have caught up, and stop them."""
     with ExitStack() as running:
@@ -55,9 +64,7 @@ def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """When nothing arrived from a feed for over half an hour, and how many events that held up."""
     events = archive(spark, data_dir)
-    # Once written, the silences have a known size, so the events need not be shuffled to meet them.
-    silences = materialize(arrivals.silences(events), scratch_folder(spark, "silences"))
-    return arrivals.with_delayed_events(silences, events)
+    return arrivals.with_delayed_events(arrivals.silences(events), events)
 
 
 def event_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,4 +74,14 @@ def event_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events arrive, by feed and day, to choose how long to wait for them."""
-    return arrivals.delay_profile(archive(spark, data_dir))
+    return lateness.delay_profile(archive(spark, data_dir))
+
+
+def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many archived events each of several lateness allowances would have cost a streaming consumer."""
+    return lateness.watermark_losses(archive(spark, data_dir))
+
+
+def device_clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The devices whose clocks run ahead or were reset."""
+    return lateness.clock_faults(archive(spark, data_dir))

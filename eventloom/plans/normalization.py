@@ -12,7 +12,7 @@ from eventloom.plans.inputs import fresh_run, raw_messages
 from eventloom.schema import ENGLISH, FRENCH, LOG_POSITION
 from eventloom.sources.stored import publish
 from eventloom.sources.tables import read_table
-from eventloom.streaming.catalog import STREAM_NAMES, define_streams, list_streams, start_passthrough
+from eventloom.streaming.catalog import STREAM_NAMES, define_streams, drop_streams, list_streams, start_passthrough
 from eventloom.streaming.dedupe import start_deduplicator
 from eventloom.streaming.normalizer import start_branch, start_normalizer, start_takeover
 from eventloom.workspace import on_all_cores, scratch_folder
@@ -31,8 +31,7 @@ def normalize_passthrough_stream(spark: SparkSession, data_dir: str) -> DataFram
         start_passthrough(spark, run, names).query.awaitTermination()
         return start_passthrough(spark, run, names).finish()
     finally:
-        for name in names:
-            spark.catalog.dropTempView(name)
+        drop_streams(spark, names)
 
 
 def normalize_resume_stream(spark: SparkSession, data_dir: str) -> DataFrame:

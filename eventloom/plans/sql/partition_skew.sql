@@ -1,6 +1,7 @@
 WITH {{logs}},
 counted AS (
-    SELECT *, nullif(hex(msg_key), '') AS key, count(key) OVER (PARTITION BY topic, log_partition, key) AS uses FROM logs
+    SELECT *, nullif(hex(msg_key), '') AS key, count(key) OVER (PARTITION BY topic, log_partition, key) AS uses
+    FROM logs
 )
 SELECT topic, log_partition, count(*) AS messages, count(*) / sum(count(*)) OVER (PARTITION BY topic) AS share,
     coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes, count(*) - count(key) AS keyless,

@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT *, row_number() OVER (ORDER BY event_timestamp, event_id, event_type NULLS FIRST, user_id NULLS FIRST) AS turn
+    SELECT *,
+        row_number() OVER (ORDER BY event_timestamp, event_id, event_type NULLS FIRST, user_id NULLS FIRST) AS turn
     FROM event_archive WHERE event_timestamp IS NOT NULL AND session_id <> ''
 )
 SELECT source_producer, session_id, first(user_id ORDER BY turn) AS user_id,

@@ -76,6 +76,7 @@ ESSENTIAL_FIELDS = ("event_timestamp_raw", "user_id", "ip_address", "country_cod
 
 EVENT_KEY = ("source_producer", "event_id")
 LOG_POSITION = ("log_partition", "log_offset")
+LOG_ENVELOPE = (*LOG_POSITION, "record_time", "msg_key")
 
 LOG_COLUMNS: Columns = {
     "log_partition": "int",

@@ -66,13 +66,17 @@ class Registry:
 
 
 def record_fields(schema_text: str) -> tuple[AvroField, ...]:
-    """The fields that an Avro record schema in JSON declares."""
-    fields = []
-    for field in json.loads(schema_text)["fields"]:
-        is_union = isinstance(field["type"], list)
-        branches = field["type"] if is_union else [field["type"]]
-        fields.append(AvroField(field["name"], tuple(map(_avro_type, branches)), is_union))
-    return tuple(fields)
+    """The fields that an Avro record schema in JSON declares. Raises ``ContractError`` on any other text."""
+    try:
+        return tuple(map(_avro_field, json.loads(schema_text)["fields"]))
+    except (ValueError, LookupError, TypeError) as error:
+        raise ContractError(f"not an Avro record schema: {error!r}") from error
+
+
+def _avro_field(declared: dict) -> AvroField:
+    is_union = isinstance(declared["type"], list)
+    branches = declared["type"] if is_union else [declared["type"]]
+    return AvroField(declared["name"], tuple(map(_avro_type, branches)), is_union, "default" in declared)
 
 
 def _avro_type(declared: str | dict) -> AvroType:

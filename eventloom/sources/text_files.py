@@ -1,10 +1,10 @@
-"""Folders of newline-delimited JSON files."""
+"""Folders of text files: dumps of newline-delimited JSON, and recordings of feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_dump_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every line below ``path`` as ``file_id``, ``line_no``, ``file_time`` and ``line_text``.
 
     ``file_id`` is the file's path. Large files are read in parallel pieces, so ``line_no`` is not a

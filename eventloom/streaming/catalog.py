@@ -19,6 +19,11 @@ class StreamNames(NamedTuple):
     english: str = "producer2_events"
     united: str = "normalized_events_stream"
 
+    @property
+    def timed_raw(self) -> str:
+        """The view behind all four: the raw events, each with the ``record_time`` of its message."""
+        return f"{self.raw}_timed"
+
     def prefixed(self, prefix: str) -> "StreamNames":
         """Names for a second set of views, over another log, in the same session."""
         return StreamNames(*(prefix + name for name in self))
@@ -32,25 +37,31 @@ def define_streams(
 ) -> None:
     """Define the views over a static or streaming log. Calling this again is harmless.
 
-    The raw view has the declared fields and, beside them, each message's ``record_time``. It is
-    defined only if it is absent, unless ``replace_raw``; the other three are always replaced.
+    The raw view is defined only if it is absent, unless ``replace_raw``; the other three are always replaced.
     """
     spark = log.sparkSession
-    if replace_raw or not spark.catalog.tableExists(names.raw):
-        raw_events(decode(log)).createOrReplaceTempView(names.raw)
-    raw = spark.table(names.raw)
+    if replace_raw or not all(map(spark.catalog.tableExists, (names.raw, names.timed_raw))):
+        raw_events(decode(log)).createOrReplaceTempView(names.timed_raw)
+        spark.table(names.timed_raw).drop("record_time").createOrReplaceTempView(names.raw)
+    raw = spark.table(names.timed_raw)
     normalize(raw, vocabularies=[FRENCH], fill_defaults=False).createOrReplaceTempView(names.french)
     normalize(raw, vocabularies=[ENGLISH], fill_defaults=False).createOrReplaceTempView(names.english)
     normalize(raw, fill_defaults=fill_defaults).createOrReplaceTempView(names.united)
 
 
+def drop_streams(spark: SparkSession, names: StreamNames = STREAM_NAMES) -> None:
+    """Forget the views. Nothing that is stored is touched."""
+    for name in (*names, names.timed_raw):
+        spark.catalog.dropTempView(name)
+
+
 def list_streams(spark: SparkSession, names: StreamNames = STREAM_NAMES) -> DataFrame:
     """The width and size of views over a static log. One scan of the raw view counts all four."""
     french, english = f"count({FRENCH.id_field})", f"count({ENGLISH.id_field})"
     sizes = {names.raw: "count(*)", names.french: french, names.english: english, names.united: f"{french} + {english}"}
-    widths = {name: len(set(spark.table(name).columns) - {"record_time"}) for name in names}
     listing = ", ".join(
-        f"struct('{name}' AS stream_name, {widths[name]} AS column_count, {sizes[name]} AS row_count)" for name in names
+        f"struct('{name}' AS stream_name, {len(spark.table(name).columns)} AS column_count, {size} AS row_count)"
+        for name, size in sizes.items()
     )
     return spark.table(names.raw).selectExpr(f"array({listing}) AS streams").selectExpr("inline(streams)")
 

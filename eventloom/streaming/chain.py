@@ -9,8 +9,9 @@ from eventloom.operators.contract import require_fit
 from eventloom.schema import NORMALIZED_COLUMNS
 from eventloom.sources.folders import Folder
 from eventloom.sources.registry import Registry
+from eventloom.sources.stored import NORMALIZED_LOG
 from eventloom.streaming.exporter import start_exporter
-from eventloom.streaming.normalizer import NORMALIZED_LOG, start_avro_normalizer
+from eventloom.streaming.normalizer import start_avro_normalizer
 from eventloom.streaming.publisher import RAW_LOG, start_publisher
 from eventloom.streaming.runtime import StreamConfig, StreamJob
 

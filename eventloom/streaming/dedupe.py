@@ -1,5 +1,9 @@
 """Letting each row of a stream through once, however late its copies come."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +18,17 @@ def first_of_each(rows: DataFrame, keys: list[str]) -> DataFrame:
     """One row for each value of ``keys``, remembered across batches and restarts.
 
     A streaming ``dropDuplicates`` sends all copies to one task without combining them first. Here
-    copies are first dropped among the rows that one task read, which spreads a flood of them over
-    the cluster, and only the survivors meet.
+    each task first drops the copies within every chunk of rows that it reads, so that of a flood of
+    them only one per chunk is shuffled.
     """
-    salted = rows.withColumn("_reader", F.spark_partition_id())
-    return salted.dropDuplicates([*keys, "_reader"]).drop("_reader").dropDuplicates(keys)
+
+    def without_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            numbered = pa.table(chunk.select(keys)).append_column("_row", pa.array(np.arange(len(chunk))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield chunk.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(without_copies, rows.schema).dropDuplicates(keys)
 
 
 def start_deduplicator(spark: SparkSession, config: StreamConfig) -> StreamJob:

@@ -10,9 +10,9 @@ from eventloom.operators.avro_log import framed_record
 from eventloom.operators.decode import decode, rejects, without_accepted_bytes
 from eventloom.operators.log_health import next_offsets
 from eventloom.operators.normalize import normalize_decoded, normalize_log
-from eventloom.schema import LOG_COLUMNS, LOG_POSITION, NORMALIZED_COLUMNS, Vocabulary
+from eventloom.schema import LOG_COLUMNS, LOG_ENVELOPE, LOG_POSITION, NORMALIZED_COLUMNS, Vocabulary
 from eventloom.sources.registry import Registry
-from eventloom.sources.stored import CONTRACT_REJECTS, EVENTS, QUARANTINE, StoredTable
+from eventloom.sources.stored import CONTRACT_REJECTS, EVENTS, NORMALIZED_LOG, QUARANTINE, StoredTable
 from eventloom.sources.tables import GROUP_OFFSET_COLUMNS
 from eventloom.streaming.runtime import (
     StreamConfig,
@@ -26,7 +26,6 @@ from eventloom.workspace import cached, catalog_rows, on_all_cores, small_table
 
 DEFAULT_GROUP = "normalizer"
 OFFSETS = "offsets"
-NORMALIZED_LOG = "normalized_log"
 
 
 class _BatchNormalizer:
@@ -59,7 +58,8 @@ def start_normalizer(
     """
     keep = LOG_POSITION if keep_position else ()
     normalizer = _BatchNormalizer(spark, config, keep, fill_defaults=fill_defaults, strict_time=strict_time)
-    return StreamJob(start_batches(open_stream(spark, config), config, EVENTS, normalizer.write), normalizer.events.read)
+    query = start_batches(open_stream(spark, config), config, EVENTS, normalizer.write)
+    return StreamJob(query, normalizer.events.read)
 
 
 def replace_normalizer(spark: SparkSession, config: StreamConfig, **definition: bool) -> StreamJob:
@@ -113,16 +113,16 @@ def start_avro_normalizer(spark: SparkSession, config: StreamConfig, registry: R
     """
     contract = registry.latest()
     contracts.require_fit(contract, NORMALIZED_COLUMNS)
-    envelope = (*LOG_POSITION, "record_time", "msg_key")
+    carried = (*LOG_ENVELOPE, "source_producer")
+    message = framed_record(contract).alias("msg_value")
     log = StoredTable(spark, config.table(NORMALIZED_LOG), {**LOG_COLUMNS, "source_producer": "string"})
     contract_rejects = StoredTable(spark, config.table(CONTRACT_REJECTS))
     quarantine = StoredTable(spark, config.table(QUARANTINE))
 
     def publish(messages: DataFrame, batch_id: int) -> None:
         with cached(without_accepted_bytes(decode(on_all_cores(messages)))) as decoded:
-            carried = (*envelope, "source_producer")
-            checked = contracts.check(normalize_decoded(decoded, keep=envelope), contract, carried)
-            log.append(contracts.conforming(checked).select(*carried, framed_record(contract).alias("msg_value")), batch_id)
+            checked = contracts.check(normalize_decoded(decoded, keep=LOG_ENVELOPE), contract, carried)
+            log.append(contracts.conforming(checked).select(*carried, message), batch_id)
             contract_rejects.append(contracts.violating(checked), batch_id)
             quarantine.append(rejects(decoded), batch_id)
 

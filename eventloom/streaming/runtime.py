@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from eventloom.schema import LOG_COLUMNS, Columns
 from eventloom.sources.folders import Folder
 from eventloom.sources.kafka import Topic
-from eventloom.sources.stored import KeyedTable, StoredTable
+from eventloom.sources.stored import KeyedTable
 from eventloom.sources.tables import read_parquet, stream_parquet
-from eventloom.workspace import cores, leaves_cores_idle
+from eventloom.workspace import cores, leaves_cores_idle, runs_locally
 
 # State grows with the data, so it is kept on disk and only its changes are uploaded per batch.
 _STATE_SETTINGS = {
@@ -20,6 +20,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report would add a read to every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -123,7 +125,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, config: StreamConfig, n
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session lacks, for as long as a query takes to copy them."""
-    lacking = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    defaults = dict(_STATE_SETTINGS)
+    if runs_locally(spark):
+        # Every partition has a state store of its own, and Spark's 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(cores(spark))
+    lacking = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in lacking.items():
         spark.conf.set(key, value)
     try:

@@ -7,7 +7,6 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from eventloom.schema import Columns, ddl
 
@@ -15,20 +14,35 @@ MAX_CATALOG_ROWS = 10_000
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path of its own below ``spark.checkpoint.dir``, which every executor can reach."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    """A path of its own below ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a session on one machine may leave that unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not context.getCheckpointDir():
+        if not runs_locally(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="eventloom-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="eventloom-"))
+    root = configured or context.getCheckpointDir()
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` to a new folder and return them as read from there.
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to a new scratch folder and return them as read from there.
 
     The result has no lineage, outlives any executor and tells the optimizer its true size.
     """
+    return write_and_reread(rows, scratch_folder(rows.sparkSession, label))
+
+
+def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    """``materialize`` into a new folder of the caller's choice."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -70,9 +84,10 @@ def catalog_rows(catalog: DataFrame) -> list[Row]:
     return rows
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_CATALOG_ROWS) -> DataFrame:
-    """Mark ``rows`` for broadcast if they are counted as few; otherwise leave them to a shuffle join."""
-    return F.broadcast(rows) if len(rows.select().take(max_rows + 1)) <= max_rows else rows
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of the files behind ``rows`` puts them within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: Columns) -> DataFrame:

@@ -30,6 +30,7 @@ def awkward_tables(sample_dir, seed=7):
     archive = [_event(chance) for _ in range(1500)]
     log = _raw_log(chance, archive)
     texts = [message["msg_value"].decode(errors="replace") for message in log if message["msg_value"] is not None]
+    stored_offsets = [message["log_offset"] for message in log if message["log_partition"] == 0]
     return {
         "event_archive": archive + archive[:60] + [archive[0]] * 500,
         "raw_log": log,
@@ -39,7 +40,7 @@ def awkward_tables(sample_dir, seed=7):
         "group_offsets": [
             dict(consumer_group=group, topic=topic, log_partition=partition, next_offset=offset, committed_at=START)
             for group, topic, partition, offset in [
-                ("normalizer", "raw", 0, [message for message in log if message["log_partition"] == 0][99]["log_offset"]),
+                ("normalizer", "raw", 0, stored_offsets[99]),
                 ("normalizer", "raw", 1, -5),
                 ("normalizer", "raw", 9, 1),
                 ("normalizer", "normalized", 2, 1 << 60),

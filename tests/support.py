@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -16,6 +17,13 @@ from eventloom.sources.tables import TABLES, table_path
 START = datetime(2026, 4, 6, tzinfo=UTC)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+# With these settings small tables are planned like huge ones: no broadcasts, and many tasks per stage.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
@@ -27,6 +35,22 @@ _ARROW_TYPES = {
 }
 
 
+@contextmanager
+def settings(spark, changes):
+    """Change session settings for a while."""
+    before = {key: spark.conf.get(key, None) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def at(**offset):
     """An instant relative to ``START``."""
     return START + timedelta(**offset)
@@ -89,6 +113,13 @@ def archive_of(spark, events):
     return frame(spark, events, NORMALIZED_COLUMNS)
 
 
+def schema_text(*with_default, **types):
+    """An Avro record schema with fields of the given types. Those named first have the default null."""
+    fields = [{"name": name, "type": kind} for name, kind in types.items()]
+    fields = [{**field, "default": None} if field["name"] in with_default else field for field in fields]
+    return json.dumps({"type": "record", "name": "Sample", "fields": fields})
+
+
 def records(rows):
     """A DataFrame's rows as dicts, with instants in UTC."""
     return rows.toArrow().to_pylist()

@@ -9,19 +9,27 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
+from eventloom.jobs.schemas import upgrade_log
 from eventloom.operators.avro_log import decode_frames, decoded_events, framed_record
 from eventloom.operators.contract import contract_columns
 from eventloom.plans import contracts
 from eventloom.plans.sql import with_shared_parts
 from eventloom.schema import ESSENTIAL_FIELDS, LOG_POSITION, PUBLISHED_COLUMNS
 from eventloom.sources.registry import CONTRACT_SUBJECT, RecordSchema, Registry, record_fields
+from eventloom.sources.stored import StoredTable
+from eventloom.sources.tables import read_table
 from tests.awkward_tables import write_tables
-from tests.support import assert_same_rows, frame, log_of, messages, records, run_sql, table_records, values
-
-
-def schema_text(**types):
-    fields = [{"name": name, "type": kind} for name, kind in types.items()]
-    return json.dumps({"type": "record", "name": "Sample", "fields": fields})
+from tests.support import (
+    assert_same_rows,
+    frame,
+    log_of,
+    messages,
+    records,
+    run_sql,
+    schema_text,
+    table_records,
+    values,
+)
 
 
 def java_encoded(spark, text, avro_json):
@@ -131,6 +139,23 @@ def test_published_messages_decode_to_the_normalized_events(spark, request, sche
     assert_same_rows(published, run_sql(data_dir, with_shared_parts(sql + complete)).to_pylist())
 
 
+def test_an_upgraded_log_holds_the_same_events_under_the_contract(spark, damaged_dir, schemas, registry, tmp_path):
+    contract = registry.latest()
+    expected, refused = {}, {}
+    for row in table_records(damaged_dir, "normalized_log"):
+        schema_id, outcome = read_frame(row["msg_value"], schemas)
+        if isinstance(outcome, str):
+            refused[row["log_offset"]] = (outcome, row["msg_value"])
+        elif any(outcome[field.name] is None for field in contract.fields if field.required):
+            refused[row["log_offset"]] = ("breaks_contract", row["msg_value"])
+        else:
+            expected[row["log_offset"]] = (schema_id, (contract.schema_id, outcome))
+    log = records(upgrade_log(read_table(spark, damaged_dir, "normalized_log"), registry, str(tmp_path)))
+    assert {row["log_offset"]: (row["written_as"], read_frame(row["msg_value"], schemas)) for row in log} == expected
+    quarantine = records(StoredTable(spark, f"{tmp_path}/quarantine").read())
+    assert {row["log_offset"]: (row["reason"], row["msg_value"]) for row in quarantine} == refused
+
+
 def test_extreme_values_are_written_as_apache_avro_writes_them_and_read_back(spark):
     types = {"s": ["null", "string"], "i": ["int", "null"], "n": "long", "d": ["null", "double"], "b": ["boolean"]}
     text = schema_text(**types)

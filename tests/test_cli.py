@@ -4,12 +4,16 @@ import pytest
 
 from eventloom import cli
 from eventloom.plans.sql import statement
+from eventloom.schema import PUBLISHED_COLUMNS
+from eventloom.sources.csv_files import read_csv
 from eventloom.sources.stored import StoredTable
 from eventloom.sources.tables import table_path
 from tests.support import assert_matches_sql, values
 
+COMMANDS = [*cli._STREAM_JOBS.values(), *cli._BATCH_JOBS.values()]
 
-@pytest.mark.parametrize("command", [*cli._STREAM_JOBS.values(), *cli._BATCH_JOBS.values()], ids=lambda c: c[0].__name__)
+
+@pytest.mark.parametrize("command", COMMANDS, ids=lambda command: command[0].__name__)
 def test_every_command_supplies_the_parameters_of_its_job(command):
     job, *options = command
     leading = ("spark", "config") if job.__name__.startswith("start_") else ()
@@ -18,7 +22,8 @@ def test_every_command_supplies_the_parameters_of_its_job(command):
 
 def test_a_stream_takes_source_output_and_progress(spark, sample_dir, tmp_path):
     source = table_path(sample_dir, "raw_log")
-    cli.main(f"stream normalize --no-defaults --source {source} --output {tmp_path}/out --progress {tmp_path}/at".split())
+    locations = f"--source {source} --output {tmp_path}/out --progress {tmp_path}/at"
+    cli.main(f"stream normalize --no-defaults {locations}".split())
     events = StoredTable(spark, f"{tmp_path}/out/events").read()
     assert_matches_sql(events, sample_dir, statement("normalize_passthrough_stream"))
 
@@ -37,3 +42,20 @@ def test_a_named_query_is_shown_or_written(spark, sample_dir, tmp_path, capsys):
     assert "pending_messages" in capsys.readouterr().out
     cli.main(["query", "consumer_lag", "--data", sample_dir, "--output", f"{tmp_path}/lag"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/lag"), sample_dir, statement("consumer_lag"))
+
+
+def test_recorded_feeds_reach_csv_starting_from_nothing(spark, tmp_path, capsys):
+    # The recorded response is made up for this test.
+    event = '{"evt_id": "E1", "ts": "now", "uid": "u", "source_ip": "::1", "region": "FR", "action": "lookup"}'
+    (tmp_path / "captures").mkdir()
+    (tmp_path / "captures/response.txt").write_text(f"retry: 1000\n\ndata: {event}\r\n\r\ndata: {{cut")
+    for command in (
+        "schema register --registry {0}/schemas",
+        "batch import-captures --captures {0}/captures --feed producer2 --output {0}/in",
+        "stream chain --source {0}/in/feed_lines --connections {0}/in/feed_connections --registry {0}/schemas"
+        " --output {0}/out --progress {0}/at",
+    ):
+        cli.main(command.format(tmp_path).split())
+    assert "version 1 has id 1" in capsys.readouterr().out
+    exported = read_csv(spark, f"{tmp_path}/out/export/csv", PUBLISHED_COLUMNS)
+    assert values(exported, "event_id", "timestamp", "device_type") == [("E1", "now", "unknown")]

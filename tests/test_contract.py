@@ -16,7 +16,8 @@ def test_conforming_and_rejected_rows_are_written_apart(spark, registry, tmp_pat
     published = publish_under_contract(archive_of(spark, [COMPLETE, COMPLETE, lacking]), registry, str(tmp_path))
     assert published.dtypes == list(PUBLISHED_COLUMNS.items())
     assert published.count() == 2
-    assert values(StoredTable(spark, f"{tmp_path}/contract_rejects").read(), "missing_fields") == ["timestamp,event_type"]
+    held_back = StoredTable(spark, f"{tmp_path}/contract_rejects").read()
+    assert values(held_back, "missing_fields") == ["timestamp,event_type"]
 
 
 def test_a_missing_optional_column_is_null(spark, registry):

@@ -15,7 +15,6 @@ from eventloom.operators.quality import sent_fields
 from eventloom.plans import activity, learning
 from eventloom.plans.sql import statement
 from eventloom.schema import ENGLISH
-from eventloom.sources.tables import read_table
 from tests.support import (
     archive_of,
     assert_matches_sql,
@@ -75,7 +74,8 @@ def test_latency_quantiles_are_within_half_a_percent_of_their_position(spark, da
 
 
 def test_heavy_senders_miss_no_heavy_value_and_report_no_light_one(spark, data_dir):
-    archive, reported = table_records(data_dir, "event_archive"), records(activity.approx_heavy_senders(spark, data_dir))
+    archive = table_records(data_dir, "event_archive")
+    reported = records(activity.approx_heavy_senders(spark, data_dir))
     for column in sketches.SENDER_FIELDS:
         counts = Counter(event[column] for event in archive if event[column])
         rows = {row["value"]: row for row in reported if row["column_name"] == column}
@@ -88,7 +88,8 @@ def test_heavy_senders_miss_no_heavy_value_and_report_no_light_one(spark, data_d
 def test_failure_model_ranks_later_failures_above_successes(spark, data_dir):
     scored = learning.signin_failure_model(spark, data_dir)
     later_signins = f"""
-        SELECT source_producer, event_id, normalization_timestamp, event_type IN ('acces_refuse', 'signin_denied') AS failed
+        SELECT source_producer, event_id, normalization_timestamp,
+            event_type IN ('acces_refuse', 'signin_denied') AS failed
         FROM event_archive WHERE (failed OR event_type IN ('acces_accorde', 'signin_ok')) AND NOT {IS_EARLY}
     """
     assert_matches_sql(scored.drop("failure_probability"), data_dir, later_signins)
@@ -99,7 +100,8 @@ def test_failure_model_ranks_later_failures_above_successes(spark, data_dir):
 
 
 def test_a_stored_failure_model_scores_unseen_values_after_one_sided_training(spark, tmp_path):
-    signin_failure.train(archive_of(spark, [stored_event(event_type="signin_ok", auth_method="sso")] * 9), f"{tmp_path}/model")
+    successes = archive_of(spark, [stored_event(event_type="signin_ok", auth_method="sso")] * 9)
+    signin_failure.train(successes, f"{tmp_path}/model")
     strangers = archive_of(spark, [stored_event(), stored_event(auth_method="new", account_age_days=2**31 - 1)])
     scored = signin_failure.score(strangers, signin_failure.load(f"{tmp_path}/model"))
     assert [0 < chance < 1 for chance in values(scored, "failure_probability")] == [True, True]
@@ -131,7 +133,8 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     features = """
         SELECT user_id, ln(count(*)) AS log_events,
             count(*) FILTER (event_type IN ('acces_refuse', 'signin_denied')) / count(*) AS failure_share,
-            count(*) FILTER (uses_vpn) / count(*) AS vpn_share, count(DISTINCT nullif(device_fingerprint, '')) AS devices
+            count(*) FILTER (uses_vpn) / count(*) AS vpn_share,
+            count(DISTINCT nullif(device_fingerprint, '')) AS devices
         FROM event_archive WHERE user_id <> '' GROUP BY ALL
     """
     assert_matches_sql(segmented.drop("segment"), data_dir, features)
@@ -156,7 +159,10 @@ def test_english_fields_are_recognized_by_their_values(spark, data_dir):
 
 
 def test_suggestions_do_not_depend_on_names(spark):
-    sent = [{"pays": code, "adresse_ip": "10.0.0.1", "ip_address": code, "x": code, "y": [1], "z": None} for code in ("FR", "DE")]
+    sent = [
+        {"pays": code, "adresse_ip": "10.0.0.1", "ip_address": code, "x": code, "y": [1], "z": None}
+        for code in ("FR", "DE")
+    ]
     histograms = field_mapping.value_histograms(sent_fields(log_of(spark, map(json.dumps, sent))))
     assert values(field_mapping.suggest(histograms), "field_name", "value_count", "suggested_field", "confidence") == [
         ("ip_address", 2, "country_code", 1.0),
@@ -166,8 +172,9 @@ def test_suggestions_do_not_depend_on_names(spark):
 
 
 def test_an_event_against_its_accounts_habits_scores_higher(spark):
-    usual = dict(latitude=47.0, longitude=2.0, device_fingerprint="A", event_timestamp=at(hours=9), request_latency_ms=50)
-    other = dict(latitude=-39.0, longitude=176.0, device_fingerprint="B", event_timestamp=at(hours=2), request_latency_ms=900)
+    habits = ("latitude", "longitude", "device_fingerprint", "event_timestamp", "request_latency_ms")
+    usual = dict(zip(habits, (47.0, 2.0, "A", at(hours=9), 50)))
+    other = dict(zip(habits, (-39.0, 176.0, "B", at(hours=2), 900)))
     history = [stored_event(user_id="u", **usual), stored_event(user_id="v", **other)] * 50
     new = [
         stored_event(event_id="1 says nothing", user_id="u"),

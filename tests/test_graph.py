@@ -3,8 +3,16 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from eventloom.operators.graph import components, nearest_origins
-from tests.support import frame, values
+from tests.support import AS_IF_HUGE, frame, settings, values
+
+
+@pytest.fixture(autouse=True, params=[{}, AS_IF_HUGE], ids=["small", "as_if_huge"])
+def planned_for_either_size(spark, request):
+    with settings(spark, request.param):
+        yield
 
 
 def chain(name, length):
@@ -50,5 +58,5 @@ def test_nearest_origin_ties_go_to_the_least(spark):
         for member, hops in distances(pairs, origin).items():
             nearest[member] = min(nearest.get(member, (hops, origin)), (hops, origin))
     starts = frame(spark, [{"member": origin} for origin in origins], {"member": "string"})
-    found = values(nearest_origins(as_frame(spark, pairs), starts), "member", "hops", "origin")
+    found = values(nearest_origins(as_frame(spark, pairs), starts, rows_per_piece=2), "member", "hops", "origin")
     assert found == sorted((member, *way) for member, way in nearest.items())

@@ -5,12 +5,13 @@ import os
 from pathlib import Path
 
 from eventloom.jobs.archive import backfill_dumps, export_days, merge_log, working_copy
+from eventloom.jobs.captures import import_captures
 from eventloom.jobs.delivery import write_audit, write_resend_queue
 from eventloom.jobs.load import load_dumps, rebuild_table, replay_rejected
 from eventloom.schema import NORMALIZED_COLUMNS
-from eventloom.sources.dumps import read_dump_folder
 from eventloom.sources.stored import StoredTable
 from eventloom.sources.tables import REPORT_COLUMNS
+from eventloom.sources.text_files import read_text_folder
 from tests.support import (
     START,
     archive_of,
@@ -21,6 +22,7 @@ from tests.support import (
     frame,
     log_of,
     records,
+    settings,
     stored_event,
     values,
 )
@@ -28,7 +30,8 @@ from tests.support import (
 
 def write_dump(folder, name, lines, written_at=START):
     folder.mkdir(exist_ok=True)
-    (folder / name).write_bytes(b"\n".join(line if isinstance(line, bytes) else json.dumps(line).encode() for line in lines))
+    encoded = (line if isinstance(line, bytes) else json.dumps(line).encode() for line in lines)
+    (folder / name).write_bytes(b"\n".join(encoded))
     os.utime(folder / name, (written_at.timestamp(),) * 2)
 
 
@@ -40,14 +43,30 @@ def test_a_folder_of_dumps_loads_once_however_often_it_is_loaded(spark, tmp_path
     write_dump(tmp_path / "dumps", "a.json", [{"evt_id": "E1"}, b"", b" \t", b'{"id_evenement": "EV_1"}\r', b"{oops"])
     write_dump(tmp_path / "dumps", "b.json", [{"evt_id": "E1"}, b'{"evt_id": "\xff"}'], at(days=1))
     for _ in range(2):
-        load_dumps(read_dump_folder(spark, f"{tmp_path}/dumps"), f"{tmp_path}/out")
+        load_dumps(read_text_folder(spark, f"{tmp_path}/dumps"), f"{tmp_path}/out")
     assert values(stored(spark, tmp_path / "out/events"), "event_id", "normalization_timestamp") == [
         ("E1", epoch_ms(START)),
         ("E1", epoch_ms(at(days=1))),
         ("EV_1", epoch_ms(START)),
     ]
     quarantined = values(stored(spark, tmp_path / "out/quarantine"), "file_id", "reason")
-    assert [(Path(path).name, reason) for path, reason in quarantined] == [("a.json", "not_json"), ("b.json", "bad_encoding")]
+    by_file = [(Path(path).name, reason) for path, reason in quarantined]
+    assert by_file == [("a.json", "not_json"), ("b.json", "bad_encoding")]
+
+
+def test_captures_are_imported_once_with_their_lines_in_order(spark, tmp_path):
+    def newly_imported():
+        return import_captures(read_text_folder(spark, f"{tmp_path}/captures"), "producer1", f"{tmp_path}/out")
+
+    recorded = [b"" if number % 2 else b"data: %d" % number for number in range(999)]
+    write_dump(tmp_path / "captures", "monday.txt", recorded)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert values(newly_imported(), "line_no", "line_text") == list(enumerate(map(bytes.decode, recorded), 1))
+    write_dump(tmp_path / "captures", "tuesday.txt", [b": hello"], at(days=1))
+    assert values(newly_imported(), "line_no", "received_at", "line_text") == [(1, at(days=1), ": hello")]
+    assert newly_imported().isEmpty()
+    connections = values(stored(spark, tmp_path / "out/feed_connections"), "opened_at", "feed", "http_status")
+    assert connections == [(START, "producer1", 200), (at(days=1), "producer1", 200)]
 
 
 def test_a_rebuild_replaces_the_table_and_keeps_undated_events(spark, tmp_path):
@@ -62,7 +81,8 @@ def test_a_rebuild_replaces_the_table_and_keeps_undated_events(spark, tmp_path):
 
 
 def test_replay_keeps_what_it_cannot_recover(spark, tmp_path):
-    log = log_of(spark, [{"evt_id": "fine"}, {"EVT_ID": "recovered"}, {"alive": True}, {"evt_id": "x", "lat": "far"}, None])
+    hopeless = [{"alive": True}, {"evt_id": "x", "lat": "far"}, None]
+    log = log_of(spark, [{"evt_id": "fine"}, {"EVT_ID": "recovered"}, *hopeless])
     assert values(replay_rejected(log, str(tmp_path)), "event_id") == ["recovered"]
     assert values(stored(spark, tmp_path / "quarantine"), "reason") == ["no_id", "no_value", "wrong_type"]
 
@@ -89,7 +109,7 @@ def test_backfill_takes_the_first_line_of_each_missing_event_once(spark, tmp_pat
     write_dump(tmp_path / "dumps", "a.json", [{"evt_id": "E2", "uid": "later file"}], at(days=1))
     lines = [{"evt_id": "E2", "uid": "top"}, {"evt_id": "E2", "uid": "below"}, {"evt_id": "E1"}, {"evt_id": ""}]
     write_dump(tmp_path / "dumps", "b.json", lines)
-    dumps = read_dump_folder(spark, f"{tmp_path}/dumps")
+    dumps = read_text_folder(spark, f"{tmp_path}/dumps")
     assert values(backfill_dumps(dumps, origin, copy), "user_id") == ["top"]
     assert values(backfill_dumps(dumps, origin, copy), "user_id") == []
     assert values(working_copy(spark, origin, copy).read(), "user_id") == ["stored", "stored", "top"]
@@ -102,7 +122,8 @@ def test_exporting_a_day_again_replaces_only_that_day(spark, tmp_path):
 
     export_days(two_days("first"), str(tmp_path))
     exported = export_days(two_days("second"), str(tmp_path), [START.date()], single_file=True)
-    assert values(exported, "export_date", "user_id") == [(START.date(), "second")] * 3 + [(at(days=1).date(), "first")] * 3
+    expected = [(START.date(), "second")] * 3 + [(at(days=1).date(), "first")] * 3
+    assert values(exported, "export_date", "user_id") == expected
     (only_file,) = tmp_path.glob("export_date=2026-04-06/*/*.csv")
     assert only_file.read_text().splitlines()[0] == ",".join(NORMALIZED_COLUMNS)
 

@@ -12,7 +12,7 @@ from eventloom.schema import LOG_COLUMNS
 from eventloom.sources.csv_files import csv_writer, read_csv
 from eventloom.sources.kafka import Topic, log_rows, topic_records
 from eventloom.sources.stored import DELETED, KeyedTable, StoredTable
-from eventloom.workspace import MAX_CATALOG_ROWS, broadcast_if_small, catalog_rows, scratch_folder
+from eventloom.workspace import MAX_CATALOG_ROWS, catalog_rows, fits_broadcast, scratch_folder
 from tests.support import START, assert_same_rows, at, frame, records, values
 
 
@@ -61,7 +61,8 @@ def test_a_keyed_table_follows_upserts_and_deletions_through_compaction(spark, t
     table = KeyedTable(spark, str(tmp_path), ["key"], columns, compact_every=3)
     chance, expected = random.Random(6), {}
     for batch_id in range(7):
-        changes = [{"key": key, "value": batch_id, DELETED: chance.random() < 0.3} for key in chance.sample([None, *"abcd"], 3)]
+        keys = chance.sample([None, *"abcd"], 3)
+        changes = [{"key": key, "value": batch_id, DELETED: chance.random() < 0.3} for key in keys]
         for _ in range(2):
             table.upsert(frame(spark, changes, {**columns, DELETED: "boolean"}), batch_id)
         expected.update({change["key"]: change for change in changes})
@@ -78,17 +79,18 @@ def test_topics_are_named_by_location():
 
 
 def test_kafka_records_and_log_rows_convert_both_ways(spark):
-    columns = dict(key="binary", value="binary", topic="string", partition="int", offset="bigint", timestamp="timestamp")
-    log = log_rows(frame(spark, [dict(key=b"k", value=b"v", topic="raw", partition=2, offset=9, timestamp=START)], columns))
+    record = dict(key=b"k", value=b"v", topic="raw", partition=2, offset=9, timestamp=START)
+    columns = dict(zip(record, ("binary", "binary", "string", "int", "bigint", "timestamp")))
+    log = log_rows(frame(spark, [record], columns))
     assert log.dtypes == list(LOG_COLUMNS.items())
     assert records(topic_records(log)) == [{"key": b"k", "value": b"v", "partition": 2}]
 
 
-def test_only_tables_counted_as_small_are_fetched_or_broadcast(spark):
-    large = spark.range(MAX_CATALOG_ROWS + 1)
-    assert broadcast_if_small(large) is large
+def test_only_tables_checked_to_be_small_are_fetched_or_broadcast(spark):
+    assert fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(spark.range(10**9))
     with pytest.raises(ValueError, match="at most"):
-        catalog_rows(large)
+        catalog_rows(spark.range(MAX_CATALOG_ROWS + 1))
 
 
 def test_scratch_folders_are_distinct_and_in_the_shared_folder(spark):

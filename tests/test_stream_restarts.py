@@ -54,7 +54,7 @@ def run_with_interruptions(start, config, data_dir, table):
 
 
 RAW_LOG_JOBS = {
-    "normalize_passthrough_stream": lambda spark, run: start_passthrough(spark, run, STREAM_NAMES.prefixed("restarted_")),
+    "normalize_passthrough_stream": lambda spark, run: start_passthrough(spark, run, STREAM_NAMES.prefixed("rerun_")),
     "french_branch_stream": lambda spark, run: start_branch(spark, run, FRENCH),
     "english_branch_stream": lambda spark, run: start_branch(spark, run, ENGLISH),
     "hourly_counts_stream": monitors.start_hourly_counts,
@@ -104,7 +104,9 @@ def test_deduplicator(spark, config, awkward_dir):
 
 def test_publisher(spark, config, awkward_dir):
     connections = table_path(awkward_dir, "feed_connections")
-    log = run_with_interruptions(lambda run: start_publisher(spark, run, connections), config, awkward_dir, "feed_lines")
+    log = run_with_interruptions(
+        lambda run: start_publisher(spark, run, connections), config, awkward_dir, "feed_lines"
+    )
     objects = """
         WITH {{feed_messages}}, {{documents}}
         SELECT connection_id, line_no, feed, record_time, msg_value FROM documents WHERE doc IS NOT NULL
@@ -124,7 +126,9 @@ def test_publisher(spark, config, awkward_dir):
 
 
 def test_avro_normalizer(spark, config, awkward_dir, registry):
-    log = run_with_interruptions(lambda run: start_avro_normalizer(spark, run, registry), config, awkward_dir, "raw_log")
+    log = run_with_interruptions(
+        lambda run: start_avro_normalizer(spark, run, registry), config, awkward_dir, "raw_log"
+    )
     in_one_batch = values(contracts.normalize_to_avro_log(spark, awkward_dir), "value_hex")
     assert [message.hex().upper() for message in values(log, "msg_value")] == in_one_batch
     set_aside = StoredTable(spark, config.table("contract_rejects")).read().count()
