@@ -1,5 +1,6 @@
 """The command line: ``stream`` and ``batch`` run jobs, ``query`` a named query, ``schema`` changes the registry."""
 
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 from eventloom.jobs import archive, captures, delivery, load, schemas
 from eventloom.operators import feed
 from eventloom.plans import named_queries
-from eventloom.schema import LOG_COLUMNS, NORMALIZED_COLUMNS, VOCABULARIES, Columns
+from eventloom.schema import LOG_COLUMNS, NORMALIZED_COLUMNS, VOCABULARIES, Columns, Vocabulary
 from eventloom.sources.locations import read_location
 from eventloom.sources.registry import CONTRACT_SUBJECT, ContractError, Registry
 from eventloom.sources.tables import GROUP_OFFSET_COLUMNS, REPORT_COLUMNS
@@ -47,6 +48,10 @@ def _file_text(path: str) -> str:
     return Path(path).read_text("utf-8")
 
 
+def _vocabulary_file(path: str) -> Vocabulary:
+    return Vocabulary(**json.loads(_file_text(path)))
+
+
 _FEEDS = {vocabulary.source: vocabulary for vocabulary in VOCABULARIES}
 
 _CONNECTIONS = _location("--connections", "connections", "the feed connections")
@@ -72,13 +77,24 @@ _GROUP = Option("--group", "group", {"default": normalizer.DEFAULT_GROUP, "help"
 _FEED = Option("--feed", "vocabulary", {"choices": list(_FEEDS), "required": True}, lambda _, source: _FEEDS[source])
 _FEED_NAME = _FEED._replace(parameter="feed", load=None)
 _SCHEMA_FILE = Option("--file", "schema_text", {"type": _file_text, "metavar": "AVSC", "help": "an Avro schema file"})
+_VOCABULARY = Option(
+    "--vocabulary",
+    "vocabularies",
+    {
+        "action": "append",
+        "type": _vocabulary_file,
+        "default": list(VOCABULARIES),
+        "metavar": "JSON",
+        "help": 'a file that describes one more feed: {"source": "partner", "names": {"event_id": "ref", ...}}',
+    },
+)
 _SUBJECT = Option("--subject", "subject", {"default": CONTRACT_SUBJECT})
 _DAYS = Option("--days", "days", {"nargs": "+", "type": date.fromisoformat, "default": (), "help": "default: all"})
 
 _STREAM_JOBS = {
     "chain": (chain.start_chain, _CONNECTIONS, _REGISTRY),
     "publish": (publisher.start_publisher, _CONNECTIONS, _KEY_RULE, _PARTITIONS),
-    "normalize": (normalizer.start_normalizer, _NO_DEFAULTS, _STRICT_TIME, _KEEP_POSITION),
+    "normalize": (normalizer.start_normalizer, _VOCABULARY, _NO_DEFAULTS, _STRICT_TIME, _KEEP_POSITION),
     "passthrough": (catalog.start_passthrough,),
     "branch": (normalizer.start_branch, _FEED),
     "take-over": (normalizer.start_takeover, _COMMITTED, _GROUP),
@@ -95,7 +111,7 @@ _STREAM_JOBS = {
 _BATCH_JOBS = {
     "import-captures": (captures.import_captures, _CAPTURES, _FEED_NAME, _OUTPUT),
     "load-dumps": (load.load_dumps, _DUMPS, _OUTPUT),
-    "rebuild": (load.rebuild_table, _LOG, _OUTPUT, _STRICT_TIME),
+    "rebuild": (load.rebuild_table, _LOG, _OUTPUT, _VOCABULARY, _STRICT_TIME),
     "replay": (load.replay_rejected, _LOG, _OUTPUT),
     "merge": (archive.merge_log, _LOG, _ORIGIN, _OUTPUT),
     "backfill": (archive.backfill_dumps, _DUMPS, _ORIGIN, _OUTPUT),

@@ -1,5 +1,7 @@
 """Normalizing a whole log or a folder of dump files in one batch, and giving rejects a second chance."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from eventloom.operators.decode import (
     rejects,
     without_accepted_bytes,
 )
-from eventloom.operators.normalize import normalize_decoded
-from eventloom.schema import LOG_COLUMNS, LOG_POSITION
+from eventloom.operators.normalize import decode_for, normalize_decoded
+from eventloom.schema import LOG_COLUMNS, LOG_POSITION, VOCABULARIES, Vocabulary
 from eventloom.sources.stored import EVENTS, QUARANTINE, publish
 from eventloom.workspace import cached
 
@@ -28,16 +30,18 @@ def load_dumps(lines: DataFrame, output: str) -> DataFrame:
         return publish(normalize_decoded(decoded, keep=["file_id"]), f"{output}/{EVENTS}")
 
 
-def rebuild_table(log: DataFrame, output: str, *, strict_time: bool = False) -> DataFrame:
+def rebuild_table(
+    log: DataFrame, output: str, *, vocabularies: Sequence[Vocabulary] = VOCABULARIES, strict_time: bool = False
+) -> DataFrame:
     """Replace ``events``, stored by ``event_date`` and source, and ``quarantine`` from the whole raw log.
 
     Rows are rebalanced by folder before the write: a busy day is split over many tasks, and the few
     late events of an old day do not become one tiny file per task.
     """
     folders = ["event_date", "source_producer"]
-    with cached(without_accepted_bytes(decode(log))) as decoded:
+    with cached(without_accepted_bytes(decode_for(log, vocabularies))) as decoded:
         publish(rejects(decoded), f"{output}/{QUARANTINE}")
-        events = normalize_decoded(decoded, strict_time=strict_time)
+        events = normalize_decoded(decoded, vocabularies=vocabularies, strict_time=strict_time)
         dated = events.withColumn("event_date", utc_date("event_timestamp"))
         return publish(dated.hint("rebalance", *folders), f"{output}/{EVENTS}", folders)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.events import is_failure, is_signin, is_timed, valid_latency
 from eventloom.functions.text import filled, is_filled
 from eventloom.functions.times import utc_date
-from eventloom.operators.ordered import exact_percentiles, join_groups
+from eventloom.operators.ordered import exact_percentiles, join_groups, value_counts
 
 ROLLUP_LEVELS = ("event_date", "source_producer", "country_code", "event_type")
 
@@ -60,13 +60,13 @@ def latency_percentiles(events: DataFrame) -> DataFrame:
     """Exact percentiles of request latency by country and VPN use."""
     keys = ["country_code", "uses_vpn"]
     percents = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}
-    requests = events.where(valid_latency())
-    totals = requests.groupBy(*keys).agg(
-        F.count("*").alias("requests"),
+    counts = value_counts(events.where(valid_latency()), keys, "request_latency_ms")
+    totals = counts.groupBy(*keys).agg(
+        F.sum("times").alias("requests"),
         F.max("request_latency_ms").alias("max_ms"),
-        F.avg("request_latency_ms").alias("mean_ms"),
+        (F.sum(F.col("request_latency_ms").cast("double") * F.col("times")) / F.sum("times")).alias("mean_ms"),
     )
-    percentiles = exact_percentiles(requests, keys, "request_latency_ms", percents)
+    percentiles = exact_percentiles(counts, keys, "request_latency_ms", percents)
     return join_groups(totals, percentiles, keys).select(*keys, "requests", *percents, "max_ms", "mean_ms")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.times import DAY, floor_div, millis, time_slot, utc_hour
 from eventloom.operators.decode import is_well_formed
 from eventloom.operators.lookup import look_up
-from eventloom.operators.ordered import neighbours
+from eventloom.operators.ordered import missing_ranges
 from eventloom.schema import ENGLISH, ESSENTIAL_FIELDS, FRENCH, VOCABULARIES, Vocabulary
 from eventloom.workspace import materialize
 
@@ -90,15 +90,6 @@ def counter_gaps(events: DataFrame) -> DataFrame:
             for vocabulary in VOCABULARIES
         )
     )
-    counter = F.col("counter")
-    counters = events.select("source_producer", F.nullif(digits, F.lit("")).cast("bigint").alias("counter"))
-    gaps = neighbours(
-        counters.where(F.isnotnull(counter)).distinct(),
-        ["source_producer"],
-        point=counter,
-        position=counter,
-        wanted=lambda before, after: after - before > 1,
-    )
-    return gaps.selectExpr(
-        "source_producer", "before + 1 AS first_missing", "after - 1 AS last_missing", "after - before - 1 AS missing"
-    )
+    counters = events.select("source_producer", digits.try_cast("bigint").alias("counter"))
+    gaps = missing_ranges(counters, ["source_producer"], "counter")
+    return gaps.withColumn("missing", F.col("last_missing") - F.col("first_missing") + 1)

@@ -15,36 +15,36 @@ from eventloom.functions.json_text import (
     typed_fields,
 )
 from eventloom.functions.text import is_utf8, strip, utf8_text
-from eventloom.schema import LOG_POSITION, RAW_FIELDS, VOCABULARIES
+from eventloom.schema import LOG_POSITION, RAW_FIELDS, VOCABULARIES, Columns
 
 _JSON_SCALAR = r"\A(?:true|false|null|-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)\z"
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add the declared ``fields`` of each ``msg_value``, and a ``reason`` if it is not well-formed.
+def decode(messages: DataFrame, declared: Columns = RAW_FIELDS) -> DataFrame:
+    """Add the ``declared`` fields of each ``msg_value`` as ``fields``, and a ``reason`` if it is not well-formed.
 
     ``reason`` is null, ``no_value``, ``bad_encoding``, ``not_json``, ``not_object`` or ``wrong_type``,
     and for the last ``bad_fields`` names the misfits. One misfit rejects the whole message. Most
     messages are parsed once; only those that raise a doubt are examined member by member.
     """
-    judged = messages.withColumn("fields", _declared_fields()).withColumn("verdict", _message_verdict())
-    return judged.selectExpr(*messages.columns, "fields", "verdict.reason", "verdict.bad_fields")
+    return (
+        messages.withColumn("fields", once(typed_fields(_message_text(), declared)))
+        .withColumn("verdict", _message_verdict(tuple(declared.items())))
+        .selectExpr(*messages.columns, "fields", "verdict.reason", "verdict.bad_fields")
+    )
 
 
 def _message_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
-def _declared_fields() -> Column:
-    return once(typed_fields(_message_text(), RAW_FIELDS))
-
-
 @cache
-def _message_verdict() -> Column:
+def _message_verdict(declared: tuple[tuple[str, str], ...]) -> Column:
+    """Null for a well-formed message. The expression is large, so it is not built anew for every batch."""
     return (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, _verdict(F.lit("no_value")))
         .when(~is_utf8("msg_value"), _verdict(F.lit("bad_encoding")))
-        .when(~parsed_cleanly(_message_text(), F.col("fields")), _examine(_message_text()))
+        .when(~parsed_cleanly(_message_text(), F.col("fields")), _examine(_message_text(), dict(declared)))
     )
 
 
@@ -52,30 +52,29 @@ def _verdict(reason: Column, bad_fields: Column | None = None) -> Column:
     return F.struct(reason.alias("reason"), F.lit(bad_fields).cast("string").alias("bad_fields"))
 
 
-def _examine(text: Column) -> Column:
+def _examine(text: Column, declared: Columns) -> Column:
     return let(
-        F.sort_array(F.filter(json_members(text), _is_misfit)["name"]),
+        F.sort_array(F.filter(json_members(text), lambda member: ~_fits(member, declared))["name"]),
         lambda misfits: F.when(F.isnull(misfits), _verdict(non_object_reason(text))).when(
             F.size(misfits) > 0, _verdict(F.lit("wrong_type"), F.array_join(misfits, ","))
         ),
     )
 
 
-def _declared_as(name: Column, *types: str) -> Column:
-    return name.isin([field for field, kind in RAW_FIELDS.items() if kind in types])
+def _fields_of_type(declared: Columns, *types: str) -> list[str]:
+    return [field for field, kind in declared.items() if kind in types]
 
 
-def _is_misfit(member: Column) -> Column:
+def _fits(member: Column, declared: Columns) -> Column:
     name, json_type = member["name"], member["json_type"]
     is_number = json_type == "number"
-    fits = (
+    return (
         F.when(json_type == "null", True)
-        .when(_declared_as(name, "double"), is_number)
-        .when(_declared_as(name, "int"), is_number & F.isnotnull(member["value"].try_cast("int")))
-        .when(_declared_as(name, "boolean"), json_type == "boolean")
+        .when(name.isin(_fields_of_type(declared, "double")), is_number)
+        .when(name.isin(_fields_of_type(declared, "int")), is_number & F.isnotnull(member["value"].try_cast("int")))
+        .when(name.isin(_fields_of_type(declared, "boolean")), json_type == "boolean")
         .otherwise(True)
     )
-    return ~fits
 
 
 def is_well_formed() -> Column:
@@ -144,6 +143,6 @@ def _repaired_member(member: Column) -> Column:
     """The member as JSON text under its declared name; null if it matches no declared field."""
     name = F.translate(member["name"], string.ascii_uppercase, string.ascii_lowercase)
     value = member["value"]
-    stands_bare = _declared_as(name, "int", "double", "boolean") & value.rlike(_JSON_SCALAR)
+    stands_bare = name.isin(_fields_of_type(RAW_FIELDS, "int", "double", "boolean")) & value.rlike(_JSON_SCALAR)
     literal = F.when(stands_bare, value).otherwise(json_string(value))
     return F.when(name.isin(*RAW_FIELDS), F.concat(F.lit('"'), name, F.lit('":'), literal))

@@ -10,7 +10,7 @@ from eventloom.functions.events import arrival_date, is_timed
 from eventloom.functions.text import is_filled
 from eventloom.functions.times import HOUR, MINUTE, floor_div, millis
 from eventloom.operators.lookup import look_up
-from eventloom.operators.ordered import exact_percentiles, join_groups
+from eventloom.operators.ordered import exact_percentiles, join_groups, value_counts
 
 
 def _delay_ms() -> Column:
@@ -22,16 +22,21 @@ def delay_profile(events: DataFrame) -> DataFrame:
     keys = ["source_producer", "arrival_date"]
     delay = F.col("delay")
     delays = events.select("source_producer", arrival_date().alias("arrival_date"), _delay_ms().alias("delay"))
-    counts = delays.groupBy(*keys).agg(
-        F.count("*").alias("events"),
-        F.count_if(F.isnull(delay)).alias("untimed"),
-        F.count_if(delay < 0).alias("early"),
-        F.count_if(delay > millis(MINUTE)).alias("over_minute"),
-        F.count_if(delay > millis(HOUR)).alias("over_hour"),
+
+    def events_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("times")).otherwise(0))
+
+    counts = value_counts(delays, keys, "delay")
+    totals = counts.groupBy(*keys).agg(
+        F.sum("times").alias("events"),
+        events_where(F.isnull(delay)).alias("untimed"),
+        events_where(delay < 0).alias("early"),
+        events_where(delay > millis(MINUTE)).alias("over_minute"),
+        events_where(delay > millis(HOUR)).alias("over_hour"),
         F.max(delay).alias("max_ms"),
     )
-    percentiles = exact_percentiles(delays, keys, "delay", {"p50_ms": 50, "p99_ms": 99})
-    return join_groups(counts, percentiles, keys).select(
+    percentiles = exact_percentiles(counts, keys, "delay", {"p50_ms": 50, "p99_ms": 99})
+    return join_groups(totals, percentiles, keys).select(
         *keys, "events", "untimed", "early", "over_minute", "over_hour", "p50_ms", "p99_ms", "max_ms"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventloom.workspace import fits_broadcast
 
-ROWS_PER_PIECE = 1_000_000
+ROWS_PER_PIECE = 50_000
 
 # Only this many keys are split, which bounds their list. Any other has under a 10,000th of the rows.
 _MAX_HOT_KEYS = 10_000

@@ -2,12 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.times import parse_event_time
 from eventloom.operators.decode import decode, is_well_formed
-from eventloom.schema import DEFAULT_VALUE, DEFAULTED_FIELDS, NORMALIZED_COLUMNS, VOCABULARIES, Vocabulary
+from eventloom.schema import (
+    DEFAULT_VALUE,
+    DEFAULTED_FIELDS,
+    EVENT_FIELDS,
+    NORMALIZED_COLUMNS,
+    VOCABULARIES,
+    Vocabulary,
+    declared_fields,
+)
 
 
 def normalize(
@@ -23,11 +31,9 @@ def normalize(
     ``raw_events`` has the declared fields and ``record_time``, and may be a stream. Both ids give
     two events and neither gives none. All vocabularies are served by one scan, without a shuffle.
     """
-    readings = ", ".join(_reading(vocabulary) for vocabulary in vocabularies)
+    arrival = F.unix_millis("record_time").alias("normalization_timestamp")
     events = (
-        raw_events.selectExpr(
-            *keep, "unix_millis(record_time) AS normalization_timestamp", f"inline(array({readings}))"
-        )
+        raw_events.select(*keep, arrival, F.inline(F.array(*map(_reading, vocabularies))))
         .where(F.isnotnull("event_id"))
         .withColumn("event_timestamp", parse_event_time(F.col("event_timestamp_raw"), strict=strict_time))
         .selectExpr(*keep, *NORMALIZED_COLUMNS)
@@ -35,9 +41,11 @@ def normalize(
     return with_defaults(events) if fill_defaults else events
 
 
-def _reading(vocabulary: Vocabulary) -> str:
-    renamed = ", ".join(f"`{sent}` AS {name}" for name, sent in vocabulary.names.items())
-    return f"struct({renamed}, '{vocabulary.source}' AS source_producer)"
+def _reading(vocabulary: Vocabulary) -> Column:
+    """A raw event as the vocabulary reads it: a struct of the canonical fields and the source."""
+    sent = {name: f"`{field}`" for name, field in vocabulary.names.items()}
+    renamed = ", ".join(f"CAST({sent.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in EVENT_FIELDS.items())
+    return F.expr(f"struct({renamed})").withField("source_producer", F.lit(vocabulary.source))
 
 
 def with_defaults(events: DataFrame) -> DataFrame:
@@ -45,11 +53,17 @@ def with_defaults(events: DataFrame) -> DataFrame:
     return events.fillna(DEFAULT_VALUE, list(DEFAULTED_FIELDS))
 
 
-def normalize_decoded(decoded: DataFrame, **options) -> DataFrame:
+def decode_for(messages: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
+    """``decode`` with the fields of further vocabularies declared beside the French and English ones."""
+    return decode(messages, declared_fields([*VOCABULARIES, *vocabularies]))
+
+
+def normalize_decoded(decoded: DataFrame, *, keep: Sequence[str] = (), **options) -> DataFrame:
     """``normalize`` the well-formed ones among decoded messages."""
-    return normalize(decoded.where(is_well_formed()).select("*", "fields.*"), **options)
+    carried = dict.fromkeys([*keep, "record_time"])
+    return normalize(decoded.where(is_well_formed()).select(*carried, "fields.*"), keep=keep, **options)
 
 
-def normalize_log(messages: DataFrame, **options) -> DataFrame:
+def normalize_log(messages: DataFrame, *, vocabularies: Sequence[Vocabulary] = VOCABULARIES, **options) -> DataFrame:
     """Decode and ``normalize`` JSON messages, leaving out those that are not well-formed."""
-    return normalize_decoded(decode(messages), **options)
+    return normalize_decoded(decode_for(messages, vocabularies), vocabularies=vocabularies, **options)

@@ -10,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventloom.workspace import materialize
+
 _VALUE_RANGE_BITS = 16
 
 
@@ -19,7 +21,7 @@ def neighbours(
     point: Column,
     position: Column,
     wanted: Callable[[Column, Column], Column],
-    range_bits: Sequence[int] = (20, 22),
+    range_bits: Sequence[int] = (12, 17, 17),
 ) -> DataFrame:
     """The ``wanted`` pairs of consecutive points of each group, as ``keys``, ``before`` and ``after``.
 
@@ -47,6 +49,32 @@ def neighbours(
     return spans.where(~unpaired).select(*keys, "before", "after")
 
 
+def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Per group, each range from ``first_missing`` to ``last_missing`` that lies between two of its numbers.
+
+    Numbers are packed into bitmaps of 64 before anything is shuffled, which also drops repeats.
+    Only runs of consecutive numbers are then put in order. Nulls are skipped.
+    """
+
+    def run_ends(shift: str) -> Column:
+        ends = f"filter(sequence(0, 63), bit -> bit_get(bits & ~{shift}(bits, 1), bit) = 1)"
+        return F.expr(f"transform({ends}, bit -> word * 64 + bit)")
+
+    runs = F.arrays_zip(run_ends("shiftleft").alias("first"), run_ends("shiftrightunsigned").alias("last"))
+    bitmaps = rows.groupBy(*keys, F.shiftright(number, 6).alias("word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, CAST({number} & 63 AS INT)))").alias("bits")
+    )
+    gaps = neighbours(
+        bitmaps.select(*keys, F.explode(runs).alias("run")),
+        keys,
+        point=F.col("run"),
+        position=F.col("run.first"),
+        wanted=lambda before, after: after["first"] - 1 > before["last"],
+        range_bits=(20, 22),
+    )
+    return gaps.selectExpr(*keys, "before.last + 1 AS first_missing", "after.first - 1 AS last_missing")
+
+
 def count_earlier(
     rows: DataFrame, key: str, order: Sequence[str], ranges: Sequence[Column | str], name: str
 ) -> DataFrame:
@@ -65,17 +93,19 @@ def count_earlier(
     return ranged.join(starts, [key, "_range"]).select(*rows.columns, (F.col("_start") + rank - 1).alias(name))
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
-    """Per group and named percent ``p``, the ``ceil(n * p / 100)``-th smallest of ``n`` whole numbers.
+def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """How many ``times`` each group has each value. The counts are stored, so that one scan serves many figures."""
+    return materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("times")), "value-counts")
+
+
+def exact_percentiles(counts: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """From ``value_counts``, per group and named percent ``p``, the ``ceil(n * p / 100)``-th of ``n`` whole numbers.
 
-    Equal values are counted before the first shuffle. Counts by range of values then show which
-    range holds each wanted position, and only those ranges are sorted. Null values are skipped.
+    Counts by range of values show which range holds each wanted position, and only those ranges are
+    sorted. Null values are skipped.
     """
-    counts = (
-        rows.where(F.isnotnull(value))
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("times"))
-        .select(F.struct(*keys).alias("group"), F.shiftright(value, _VALUE_RANGE_BITS).alias("range"), value, "times")
+    counts = counts.where(F.isnotnull(value)).select(
+        F.struct(*keys).alias("group"), F.shiftright(value, _VALUE_RANGE_BITS).alias("range"), value, "times"
     )
     positions = {name: F.expr(f"(total * {percent} + 99) DIV 100") for name, percent in percents.items()}
     whole_group = Window.partitionBy("group")

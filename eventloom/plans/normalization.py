@@ -9,7 +9,7 @@ from eventloom.jobs.load import load_dumps, rebuild_table, replay_rejected
 from eventloom.operators.decode import decode, raw_events, rejects, unrouted
 from eventloom.operators.normalize import normalize_log
 from eventloom.plans.inputs import fresh_run, raw_messages
-from eventloom.schema import ENGLISH, FRENCH, LOG_POSITION
+from eventloom.schema import ENGLISH, EVENT_FIELDS, FRENCH, LOG_POSITION, Vocabulary
 from eventloom.sources.stored import publish
 from eventloom.sources.tables import read_table
 from eventloom.streaming.catalog import STREAM_NAMES, define_streams, drop_streams, list_streams, start_passthrough
@@ -17,6 +17,9 @@ from eventloom.streaming.dedupe import start_deduplicator
 from eventloom.streaming.normalizer import start_branch, start_normalizer, start_takeover
 from eventloom.workspace import on_all_cores, scratch_folder
 
+# Some senders use the contract's own field names.
+CANONICAL = Vocabulary("canonical", {**{name: name for name in EVENT_FIELDS}, "event_timestamp_raw": "timestamp"})
+
 
 def normalize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log's French and English events into one canonical table, with defaults."""
@@ -92,6 +95,11 @@ def unrouted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return unrouted(decode(raw_messages(spark, data_dir)))
 
 
+def canonical_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalize a third vocabulary: the events that neither feed claims because they use the contract's names."""
+    return normalize_log(raw_messages(spark, data_dir), vocabularies=[CANONICAL], keep=LOG_POSITION)
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover events from messages with miscased names or with quoted numbers and booleans."""
     return replay_rejected(raw_messages(spark, data_dir), scratch_folder(spark, "replay"))

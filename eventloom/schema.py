@@ -1,6 +1,6 @@
 """Names and types of an event, in each feed's vocabulary and in canonical form."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 Columns = Mapping[str, str]
@@ -26,14 +26,23 @@ _FIELDS = (
     ("device_fingerprint", "empreinte_appareil", "device_hash", "string"),
 )
 
+EVENT_FIELDS: Columns = {name: kind for name, _, _, kind in _FIELDS}
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """How one feed spells an event: its source tag, the prefix of its ids and its field names."""
+    """How one feed spells an event: its source tag, its name for each canonical field, and the prefix of its ids.
+
+    Only ``event_id`` must be named. A field that the feed does not send is null in its events.
+    """
 
     source: str
-    id_prefix: str
     names: Mapping[str, str]
+    id_prefix: str = ""
+
+    def __post_init__(self) -> None:
+        if not {"event_id"} <= self.names.keys() <= EVENT_FIELDS.keys():
+            raise ValueError(f"{self.source} must name event_id, and no fields other than {list(EVENT_FIELDS)}")
 
     @property
     def id_field(self) -> str:
@@ -41,15 +50,21 @@ class Vocabulary:
         return self.names["event_id"]
 
 
-FRENCH = Vocabulary("producer1", "EV_", {name: french for name, french, _, _ in _FIELDS})
-ENGLISH = Vocabulary("producer2", "E", {name: english for name, _, english, _ in _FIELDS})
-VOCABULARIES = (FRENCH, ENGLISH)
+def declared_fields(vocabularies: Iterable[Vocabulary]) -> Columns:
+    """The fields that messages of any of the feeds may have. Feeds may share a name if they agree on its type."""
+    fields: dict[str, str] = {}
+    for vocabulary in vocabularies:
+        for name, sent in vocabulary.names.items():
+            if fields.setdefault(sent, EVENT_FIELDS[name]) != EVENT_FIELDS[name]:
+                raise ValueError(f"{sent} is {EVENT_FIELDS[name]} for {vocabulary.source} but {fields[sent]} elsewhere")
+    return fields
 
-EVENT_FIELDS: Columns = {name: kind for name, _, _, kind in _FIELDS}
 
-RAW_FIELDS: Columns = {
-    vocabulary.names[name]: kind for vocabulary in VOCABULARIES for name, kind in EVENT_FIELDS.items()
-}
+FRENCH = Vocabulary("producer1", {name: french for name, french, _, _ in _FIELDS}, id_prefix="EV_")
+ENGLISH = Vocabulary("producer2", {name: english for name, _, english, _ in _FIELDS}, id_prefix="E")
+VOCABULARIES = (FRENCH, ENGLISH)
+
+RAW_FIELDS = declared_fields(VOCABULARIES)
 
 NORMALIZED_COLUMNS: Columns = {
     "event_id": "string",

@@ -53,7 +53,10 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or just ``before`` the write of that number."""
-        names = self.current_writes(before)
+        return self.read_writes(self.current_writes(before))
+
+    def read_writes(self, names: Sequence[str]) -> DataFrame:
+        """The table's rows at the moment when ``names`` were its ``current_writes``."""
         if names:
             rows = self._read(names, self.columns)
         elif self.columns:
@@ -135,10 +138,13 @@ class KeyedTable:
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The rows now or just ``before`` a batch; with ``among``, those that match its key columns."""
-        rows = self.changes.read(before)
+        writes = self.changes.current_writes(before)
+        rows = self.changes.read_writes(writes)
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
-        return self._latest(rows).drop(DELETED, _WRITTEN_IN)
+        if len(writes) > 1:
+            rows = self._latest(rows)
+        return rows.where(~F.col(DELETED)).drop(DELETED, _WRITTEN_IN)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in changes.columns if name not in self.keys))

@@ -89,4 +89,6 @@ def stream_parquet(spark: SparkSession, path: str, columns: Columns, **options:
     # A stream's schema is fixed at its start, when an upstream job may not have written its first
     # batch folder yet. Declaring that partition column keeps the schema the same afterwards.
     schema = ddl({**columns, BATCH_COLUMN: "bigint"})
+    # By default a file is skipped if it turns up a week older than the newest one read.
+    options = {"maxFileAge": "36500d", **options}
     return spark.readStream.schema(schema).options(**options).parquet(path).select(*columns)

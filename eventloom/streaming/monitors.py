@@ -17,14 +17,7 @@ from eventloom.operators.visits import IDLE_LIMIT, join_pieces, visit_pieces
 from eventloom.schema import LOG_POSITION, Columns
 from eventloom.sources.stored import DELETED, KeyedTable
 from eventloom.streaming.dedupe import first_of_each
-from eventloom.streaming.runtime import (
-    StreamConfig,
-    StreamJob,
-    open_for_parsing,
-    open_stream,
-    start_batches,
-    start_upserting,
-)
+from eventloom.streaming.runtime import StreamConfig, StreamJob, open_for_parsing, start_batches, start_upserting
 from eventloom.workspace import cached, on_all_cores
 
 # The tables that these jobs keep, with their keys.
@@ -150,4 +143,4 @@ def start_visits(spark: SparkSession, config: StreamConfig, idle: timedelta = ID
             )
             visits.upsert(changes, batch_id)
 
-    return StreamJob(start_batches(open_stream(spark, config), config, "visits", update), visits.read)
+    return StreamJob(start_batches(open_for_parsing(spark, config), config, "visits", update), visits.read)

@@ -1,68 +1,69 @@
 """From the raw log to normalized events, as a table or as a log of Avro messages."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.operators import contract as contracts
 from eventloom.operators.avro_log import framed_record
-from eventloom.operators.decode import decode, rejects, without_accepted_bytes
+from eventloom.operators.decode import rejects, without_accepted_bytes
 from eventloom.operators.log_health import next_offsets
-from eventloom.operators.normalize import normalize_decoded, normalize_log
-from eventloom.schema import LOG_COLUMNS, LOG_ENVELOPE, LOG_POSITION, NORMALIZED_COLUMNS, Vocabulary
+from eventloom.operators.normalize import decode_for, normalize_decoded, normalize_log
+from eventloom.schema import LOG_COLUMNS, LOG_ENVELOPE, LOG_POSITION, NORMALIZED_COLUMNS, VOCABULARIES, Vocabulary
 from eventloom.sources.registry import Registry
 from eventloom.sources.stored import CONTRACT_REJECTS, EVENTS, NORMALIZED_LOG, QUARANTINE, StoredTable
 from eventloom.sources.tables import GROUP_OFFSET_COLUMNS
-from eventloom.streaming.runtime import (
-    StreamConfig,
-    StreamJob,
-    open_for_parsing,
-    open_stream,
-    start_appending,
-    start_batches,
-)
+from eventloom.streaming.runtime import StreamConfig, StreamJob, open_for_parsing, start_appending, start_batches
 from eventloom.workspace import cached, catalog_rows, on_all_cores, small_table
 
 DEFAULT_GROUP = "normalizer"
 OFFSETS = "offsets"
 
 
-class _BatchNormalizer:
-    """Writes a batch of raw messages to ``events`` and ``quarantine``, parsing it once for both."""
+@contextmanager
+def _decoded_batch(
+    messages: DataFrame, batch_id: int, config: StreamConfig, vocabularies: Sequence[Vocabulary] = VOCABULARIES
+) -> Iterator[DataFrame]:
+    """A batch of raw messages, parsed once for all that is written from it. Its rejects go to ``quarantine``."""
+    with cached(without_accepted_bytes(decode_for(on_all_cores(messages), vocabularies))) as decoded:
+        yield decoded
+        StoredTable(messages.sparkSession, config.table(QUARANTINE)).append(rejects(decoded), batch_id)
 
-    def __init__(self, spark: SparkSession, config: StreamConfig, keep: Sequence[str], **options: bool):
-        columns = {**{name: LOG_COLUMNS[name] for name in keep}, **NORMALIZED_COLUMNS}
-        self.events = StoredTable(spark, config.table(EVENTS), columns)
-        self.quarantine = StoredTable(spark, config.table(QUARANTINE))
-        self.options = {"keep": keep, **options}
 
-    def write(self, messages: DataFrame, batch_id: int) -> None:
-        with cached(without_accepted_bytes(decode(on_all_cores(messages)))) as decoded:
-            self.events.append(normalize_decoded(decoded, **self.options), batch_id)
-            self.quarantine.append(rejects(decoded), batch_id)
+def _events_table(spark: SparkSession, config: StreamConfig, keep: Sequence[str]) -> StoredTable:
+    columns = {**{name: LOG_COLUMNS[name] for name in keep}, **NORMALIZED_COLUMNS}
+    return StoredTable(spark, config.table(EVENTS), columns)
 
 
 def start_normalizer(
     spark: SparkSession,
     config: StreamConfig,
     *,
+    vocabularies: Sequence[Vocabulary] = VOCABULARIES,
     fill_defaults: bool = True,
     strict_time: bool = False,
     keep_position: bool = False,
 ) -> StreamJob:
-    """Append both feeds' events to ``events``; messages that are not well-formed go to ``quarantine``.
+    """Append all feeds' events to ``events``; messages that are not well-formed go to ``quarantine``.
 
-    The job has no state. To change ``fill_defaults`` or ``strict_time``, stop it and start it again
-    with the same ``config``: it goes on where it was, and rows already written stay as they are.
+    The job has no state. To add one of the ``vocabularies``, or to change ``fill_defaults`` or
+    ``strict_time``, stop it and start it again with the same ``config``: it goes on where it was,
+    and rows already written stay as they are.
     """
     keep = LOG_POSITION if keep_position else ()
-    normalizer = _BatchNormalizer(spark, config, keep, fill_defaults=fill_defaults, strict_time=strict_time)
-    query = start_batches(open_stream(spark, config), config, EVENTS, normalizer.write)
-    return StreamJob(query, normalizer.events.read)
+    definition = {"vocabularies": vocabularies, "fill_defaults": fill_defaults, "strict_time": strict_time}
+    events = _events_table(spark, config, keep)
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        with _decoded_batch(messages, batch_id, config, vocabularies) as decoded:
+            events.append(normalize_decoded(decoded, keep=keep, **definition), batch_id)
+
+    return StreamJob(start_batches(open_for_parsing(spark, config), config, EVENTS, write), events.read)
 
 
-def replace_normalizer(spark: SparkSession, config: StreamConfig, **definition: bool) -> StreamJob:
+def replace_normalizer(spark: SparkSession, config: StreamConfig, **definition) -> StreamJob:
     """Stop the normalizer that runs on ``config``, if one does, and resume under a new ``definition``."""
     for query in spark.streams.active:
         if query.name == config.table(EVENTS):
@@ -87,21 +88,21 @@ def start_takeover(
     own = group_offsets.where((F.col("consumer_group") == group) & (F.col("topic") == topic))
     own = own.select("log_partition", "next_offset")
     starts = catalog_rows(own)
-    unread = open_stream(spark, config)
-    for partition, next_offset in starts:
-        unread = unread.where((F.col("log_partition") != partition) | (F.col("log_offset") >= next_offset))
-    normalizer = _BatchNormalizer(spark, config, LOG_POSITION)
+    unread = open_for_parsing(spark, config)
+    if starts:
+        start = F.try_element_at(F.create_map(*(F.lit(part) for row in starts for part in row)), "log_partition")
+        unread = unread.where(F.isnull(start) | (F.col("log_offset") >= start))
+    events = _events_table(spark, config, LOG_POSITION)
     offsets = StoredTable(spark, config.table(OFFSETS), GROUP_OFFSET_COLUMNS)
+    reader = {"consumer_group": F.lit(group), "topic": F.lit(topic), "committed_at": F.current_timestamp()}
 
     def write(messages: DataFrame, batch_id: int) -> None:
         earlier = offsets.read(before=batch_id) if batch_id else small_table(spark, starts, dict(own.dtypes))
-        normalizer.write(messages, batch_id)
-        reached = next_offsets(messages, earlier).withColumns(
-            {"consumer_group": F.lit(group), "topic": F.lit(topic), "committed_at": F.current_timestamp()}
-        )
-        offsets.replace(reached, batch_id)
+        with _decoded_batch(messages, batch_id, config) as decoded:
+            events.append(normalize_decoded(decoded, keep=LOG_POSITION), batch_id)
+            offsets.replace(next_offsets(decoded, earlier).withColumns(reader), batch_id)
 
-    return StreamJob(start_batches(unread, config, EVENTS, write), normalizer.events.read)
+    return StreamJob(start_batches(unread, config, EVENTS, write), events.read)
 
 
 def start_avro_normalizer(spark: SparkSession, config: StreamConfig, registry: Registry) -> StreamJob:
@@ -117,13 +118,11 @@ def start_avro_normalizer(spark: SparkSession, config: StreamConfig, registry: R
     message = framed_record(contract).alias("msg_value")
     log = StoredTable(spark, config.table(NORMALIZED_LOG), {**LOG_COLUMNS, "source_producer": "string"})
     contract_rejects = StoredTable(spark, config.table(CONTRACT_REJECTS))
-    quarantine = StoredTable(spark, config.table(QUARANTINE))
 
     def publish(messages: DataFrame, batch_id: int) -> None:
-        with cached(without_accepted_bytes(decode(on_all_cores(messages)))) as decoded:
+        with _decoded_batch(messages, batch_id, config) as decoded:
             checked = contracts.check(normalize_decoded(decoded, keep=LOG_ENVELOPE), contract, carried)
             log.append(contracts.conforming(checked).select(*carried, message), batch_id)
             contract_rejects.append(contracts.violating(checked), batch_id)
-            quarantine.append(rejects(decoded), batch_id)
 
-    return StreamJob(start_batches(open_stream(spark, config), config, NORMALIZED_LOG, publish), log.read)
+    return StreamJob(start_batches(open_for_parsing(spark, config), config, NORMALIZED_LOG, publish), log.read)

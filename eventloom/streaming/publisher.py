@@ -8,7 +8,15 @@ from eventloom.schema import LOG_COLUMNS, Columns
 from eventloom.sources.kafka import Topic
 from eventloom.sources.stored import QUARANTINE, StoredTable
 from eventloom.sources.tables import CONNECTION_COLUMNS, FEED_LINE_COLUMNS, read_parquet
-from eventloom.streaming.runtime import StreamConfig, StreamJob, open_stream, start, start_appending, start_batches
+from eventloom.streaming.runtime import (
+    StreamConfig,
+    StreamJob,
+    open_for_parsing,
+    open_stream,
+    start,
+    start_appending,
+    start_batches,
+)
 from eventloom.workspace import cached, on_all_cores
 
 RAW_LOG = "raw_log"
@@ -45,7 +53,8 @@ def start_publisher(
             quarantine.append(feed.rejected_payloads(payloads), batch_id)
         log_ends.replace(next_offsets(written, ends), batch_id)
 
-    return StreamJob(start_batches(open_stream(spark, config, FEED_LINE_COLUMNS), config, RAW_LOG, publish), log.read)
+    captured = open_for_parsing(spark, config, FEED_LINE_COLUMNS)
+    return StreamJob(start_batches(captured, config, RAW_LOG, publish), log.read)
 
 
 def start_mirror(spark: SparkSession, config: StreamConfig) -> StreamJob:

@@ -24,6 +24,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk Spark's default way of writing progress starts a shell command for every rename.
+_ONE_MACHINE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamConfig:
@@ -70,13 +77,13 @@ def open_stream(spark: SparkSession, config: StreamConfig, columns: Columns = LO
     return stream_parquet(spark, config.source, columns, **pace)
 
 
-def open_for_parsing(spark: SparkSession, config: StreamConfig) -> DataFrame:
-    """The job's log as a stream, spread over the cores if it is one file too small to occupy them."""
-    log = open_stream(spark, config)
+def open_for_parsing(spark: SparkSession, config: StreamConfig, columns: Columns = LOG_COLUMNS) -> DataFrame:
+    """``open_stream``, spread over the cores if the source is one file too small to occupy them."""
+    rows = open_stream(spark, config, columns)
     one_file = not Topic.at(config.source) and Folder(spark, config.source).is_file()
-    if one_file and leaves_cores_idle(read_parquet(spark, config.source, LOG_COLUMNS)):
-        return log.repartition(cores(spark))
-    return log
+    if one_file and leaves_cores_idle(read_parquet(spark, config.source, columns)):
+        return rows.repartition(cores(spark))
+    return rows
 
 
 def start_appending(rows: DataFrame, config: StreamConfig, table: str) -> StreamJob:
@@ -118,17 +125,17 @@ def start_upserting(totals: DataFrame, config: StreamConfig, table: str, keys: t
 def start(spark: SparkSession, writer: DataStreamWriter, config: StreamConfig, name: str) -> StreamingQuery:
     """Start a query from the job's stored progress, or from the beginning if it has none."""
     trigger = {"processingTime": config.interval} if config.interval else {"availableNow": True}
-    with _state_defaults(spark):
+    with _streaming_defaults(spark):
         return writer.queryName(name).option("checkpointLocation", config.progress).trigger(**trigger).start()
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session lacks, for as long as a query takes to copy them."""
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Supply the settings that the session lacks, for as long as a query takes to copy them."""
     defaults = dict(_STATE_SETTINGS)
     if runs_locally(spark):
         # Every partition has a state store of its own, and Spark's 200 are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(cores(spark))
+        defaults |= {**_ONE_MACHINE_SETTINGS, "spark.sql.shuffle.partitions": str(cores(spark))}
     lacking = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in lacking.items():
         spark.conf.set(key, value)

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from eventloom.schema import Columns, ddl
 
@@ -68,7 +69,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether freshly read rows come in too few splits to occupy half of the cores."""
-    return 2 * rows.rdd.getNumPartitions() < cores(rows.sparkSession)
+    splits, available = rows.rdd.getNumPartitions(), cores(rows.sparkSession)
+    if available <= 2 * splits <= 2 * available and 0 < len(rows.inputFiles()) < splits:
+        # One task reads a whole Parquet row group, and the other splits that it spans stay empty.
+        splits = rows.select(F.spark_partition_id()).distinct().count()
+    return 2 * splits < available
 
 
 def cores(spark: SparkSession) -> int:

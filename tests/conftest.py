@@ -13,7 +13,10 @@ from tests.support import table_records
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone is far from UTC, so that any dependence on it shows."""
+    """A local session. Its time zone is far from UTC, so that any dependence on it shows.
+
+    Generated code is kept and shared among streams, because compiling it takes longer than most tests.
+    """
     return (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "6g")
@@ -21,6 +24,9 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "FATAL")

@@ -8,7 +8,7 @@ from eventloom.schema import PUBLISHED_COLUMNS
 from eventloom.sources.csv_files import read_csv
 from eventloom.sources.stored import StoredTable
 from eventloom.sources.tables import table_path
-from tests.support import assert_matches_sql, values
+from tests.support import assert_matches_sql, deliver, messages, values
 
 COMMANDS = [*cli._STREAM_JOBS.values(), *cli._BATCH_JOBS.values()]
 
@@ -59,3 +59,12 @@ def test_recorded_feeds_reach_csv_starting_from_nothing(spark, tmp_path, capsys)
     assert "version 1 has id 1" in capsys.readouterr().out
     exported = read_csv(spark, f"{tmp_path}/out/export/csv", PUBLISHED_COLUMNS)
     assert values(exported, "event_id", "timestamp", "device_type") == [("E1", "now", "unknown")]
+
+
+def test_a_feed_is_added_to_a_stream_by_a_vocabulary_file(spark, config, tmp_path):
+    (tmp_path / "partner.json").write_text('{"source": "partner", "names": {"event_id": "ref"}}')
+    command = f"stream normalize --source {config.source} --output {config.output} --progress {config.progress}"
+    for number, flag in enumerate(["", f" --vocabulary {tmp_path}/partner.json"]):
+        deliver(config.source, messages([{"evt_id": f"E{number}", "ref": f"P{number}"}], first_offset=number))
+        cli.main((command + flag).split())
+    assert values(StoredTable(spark, config.table("events")).read(), "event_id") == ["E0", "E1", "P1"]

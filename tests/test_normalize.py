@@ -1,10 +1,11 @@
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventloom.functions.times import parse_event_time, utc_date, utc_hour
 from eventloom.operators.normalize import normalize_log
-from eventloom.schema import ENGLISH, FRENCH, NORMALIZED_COLUMNS
+from eventloom.schema import ENGLISH, FRENCH, NORMALIZED_COLUMNS, Vocabulary
 from tests.support import START, assert_same_rows, at, epoch_ms, frame, log_of, records, values
 
 
@@ -77,3 +78,19 @@ def test_days_and_hours_are_utc_also_before_the_epoch(spark):
     rows = frame(spark, [{"instant": instant} for instant in instants], {"instant": "timestamp"})
     found = values(rows.select(utc_date("instant").alias("day"), utc_hour("instant").alias("hour")), "day", "hour")
     assert found == [(instant.date(), instant.replace(minute=0, second=0, microsecond=0)) for instant in instants]
+
+
+def test_a_further_vocabulary_may_name_only_some_fields(spark):
+    partner = Vocabulary("partner's", {"event_id": "ref.no", "event_type": "reason", "latitude": "lat"})
+    log = log_of(spark, [{"ref.no": 7, "reason": "lookup", "lat": 1, "evt_id": "E1"}, {"ref.no": "8", "lng": "far"}])
+    events = normalize_log(log, vocabularies=[ENGLISH, partner])
+    assert values(events, "source_producer", "event_id", "event_type", "latitude", "device_type", "user_id") == [
+        ("partner's", "7", "lookup", 1.0, "unknown", None),
+        ("producer2", "E1", None, 1.0, "unknown", None),
+    ]
+
+
+@pytest.mark.parametrize("names", [{"user_id": "who"}, {"event_id": "ref", "colour": "hue"}, {"event_id": "lat"}])
+def test_a_vocabulary_that_cannot_work_is_refused(spark, names):
+    with pytest.raises(ValueError, match="partner"):
+        normalize_log(log_of(spark, []), vocabularies=[Vocabulary("partner", names)])

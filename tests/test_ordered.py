@@ -6,7 +6,7 @@ from itertools import pairwise
 
 from pyspark.sql import functions as F
 
-from eventloom.operators.ordered import count_earlier, exact_percentiles, neighbours
+from eventloom.operators.ordered import count_earlier, exact_percentiles, missing_ranges, neighbours, value_counts
 from tests.support import assert_same_rows, frame, records
 
 COLUMNS = {"key": "string", "value": "bigint"}
@@ -57,4 +57,19 @@ def test_percentiles_are_exact(spark):
         {"key": key, **{name: sorted(found)[math.ceil(len(found) * p / 100) - 1] for name, p in percents.items()}}
         for key, found in groups.items()
     ]
-    assert_same_rows(records(exact_percentiles(rows, ["key"], "value", percents)), expected)
+    counts = value_counts(rows, ["key"], "value")
+    assert_same_rows(records(exact_percentiles(counts, ["key"], "value", percents)), expected)
+
+
+def test_missing_ranges_are_found_inside_and_between_bitmaps(spark):
+    groups = scattered(["hot", None, "pair", "single"])
+    groups["dense"] = [number for number in range(-200, 400) if number not in (-65, -64, 0, 63, 191, 192, 300)]
+    groups["extreme"] = [-(2**63), 2**63 - 1]
+    expected = [
+        {"key": key, "first_missing": before + 1, "last_missing": after - 1}
+        for key in groups
+        for before, after in pairwise(sorted(groups[key]))
+        if after > before + 1
+    ]
+    groups["pair"].append(None)
+    assert_same_rows(records(missing_ranges(as_frame(spark, groups), ["key"], "value")), expected)

@@ -4,16 +4,35 @@ import pytest
 
 from eventloom.plans import named_queries
 from eventloom.plans.sql import stated_queries, statement
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, settings
+
+# The queries that join in another way once a table is too large to broadcast.
+SIZE_DEPENDENT = (
+    "attack_exposure_hops",
+    "conflicting_event_ids",
+    "consumer_lag",
+    "device_account_clusters",
+    "feed_replays",
+    "feed_to_csv_stream",
+    "source_silences",
+    "value_vocabulary_drift",
+    "watermark_losses",
+)
 
 
-@pytest.mark.parametrize("name", stated_queries())
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", stated_queries())
 def test_query_returns_what_its_sql_states(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
     assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, statement(name))
 
 
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_query_returns_the_same_when_planned_for_huge_tables(spark, awkward_dir, name):
+    with settings(spark, AS_IF_HUGE):
+        assert_matches_sql(named_queries()[name](spark, awkward_dir), awkward_dir, statement(name))
+
+
 @pytest.mark.parametrize("name", sorted(set(named_queries()) - {*stated_queries(), "running_query_status"}))
 def test_query_without_sql_returns_nothing_for_empty_tables(spark, empty_dir, name):
     assert named_queries()[name](spark, empty_dir).collect() == []
