@@ -53,14 +53,15 @@ def score(events: DataFrame, habits: DataFrame, keep: list[str]) -> DataFrame:
     surprises = materialize(_surprises(asked, habits.withColumnRenamed("user_id", "account")), "surprises")
 
     scores = [f"{facet}_score" for facet in FACETS]
+    scored = described
     for facet, name in zip(FACETS, scores):
         answers = surprises.where(F.col("facet") == facet).selectExpr(
             "account", f"value AS {facet}", f"surprise AS {name}", f"own_events AS {facet}_history"
         )
-        described = look_up(described, answers, ["account", facet], "left")
+        scored = look_up(scored, answers, ["account", facet], "left", counted_in=described)
     known = F.array_compact(F.array(*scores))
     mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, bits: total + bits), F.size(known))
-    return described.select(
+    return scored.select(
         *keep,
         "user_id",
         F.greatest(F.lit(0), *(f"{facet}_history" for facet in FACETS)).alias("history_events"),
@@ -76,9 +77,11 @@ def _surprises(asked: DataFrame, habits: DataFrame) -> DataFrame:
     per_facet = common.groupBy("facet").agg(F.sum("all_times").alias("all_events"), F.count("*").alias("kinds"))
     common_share = (F.col("all_times") + 1) / (F.col("all_events") + F.col("kinds") + 1)
     probability = (F.col("times") + _PRIOR_EVENTS * common_share) / (F.col("own_events") + _PRIOR_EVENTS)
+    with_own = look_up(asked, own, ["account", "facet"], "left")
     return (
-        look_up(look_up(asked, own, ["account", "facet"], "left"), common, ["facet", "value"], "left")
+        look_up(with_own, common, ["facet", "value"], "left", counted_in=asked)
         .join(habits, asked.columns, "left")
+        # One row for each of the four facets.
         .join(F.broadcast(per_facet), "facet", "left")
         .fillna(0, ["times", "own_events", "all_times", "all_events", "kinds"])
         .select(*asked.columns, "own_events", F.log2(1 / probability).alias("surprise"))

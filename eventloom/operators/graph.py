@@ -5,7 +5,7 @@ The members of a link are never paired up, so a link shared by millions costs mi
 their square. Every step is written to the shared scratch folder, so none depends on an executor.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -38,11 +38,11 @@ def components(memberships: DataFrame) -> DataFrame:
             .agg(F.min("lowest")["name"].alias("into"))
         )
         steps.append(materialize(merges, "merges"))
-        edges = _edges_for_step(_renamed(_renamed(edges, "node", steps[-1]), "other", steps[-1]), len(steps))
+        edges = _edges_for_step(_renamed(edges, _ENDS, steps[-1]), len(steps))
 
     labels = steps.pop() if steps else edges.toDF("node", "into")
     for earlier in reversed(steps):
-        labels = materialize(_renamed(earlier, "into", labels), "labels")
+        labels = materialize(_renamed(earlier, ["into"], labels), "labels")
     return labels.selectExpr("node AS member", "into AS component")
 
 
@@ -74,10 +74,14 @@ def _edges_for_step(edges: DataFrame, step: int) -> DataFrame:
     return materialize(drawn.mapInPandas(as_stars, ordered.schema).where("node <> other"), "edges")
 
 
-def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by those they were merged into."""
-    joined = look_up(rows, merges.selectExpr(f"node AS {column}", "into AS successor"), [column], "left")
-    return joined.withColumn(column, F.coalesce("successor", column)).drop("successor")
+def _renamed(rows: DataFrame, columns: Sequence[str], merges: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` by those they were merged into."""
+    renamed = rows
+    for column in columns:
+        successors = merges.selectExpr(f"node AS {column}", "into AS successor")
+        joined = look_up(renamed, successors, [column], "left", counted_in=rows)
+        renamed = joined.withColumn(column, F.coalesce("successor", column)).drop("successor")
+    return renamed
 
 
 def nearest_origins(memberships: DataFrame, origins: DataFrame, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
@@ -109,7 +113,8 @@ def _edges_in_pieces(memberships: DataFrame, rows_per_piece: int) -> DataFrame:
     for end, other_end, least_degree in (("link", "member", 2), ("member", "link", 1)):
         degrees = memberships.groupBy(end).count().where(F.col("count") >= least_degree)
         pieces = degrees.select(end, F.ceil(F.col("count") / rows_per_piece).alias(f"{end}_pieces"))
-        edges = look_up(edges, pieces, [end]).withColumn(f"{end}_piece", F.pmod(F.xxhash64(other_end), f"{end}_pieces"))
+        edges = look_up(edges, pieces, [end], counted_in=memberships)
+        edges = edges.withColumn(f"{end}_piece", F.pmod(F.xxhash64(other_end), f"{end}_pieces"))
     return materialize(edges, "edges")
 
 

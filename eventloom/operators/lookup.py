@@ -13,31 +13,31 @@ from eventloom.workspace import fits_broadcast
 
 ROWS_PER_PIECE = 50_000
 
-# Only this many keys are split, which bounds their list. Any other has under a 10,000th of the rows.
+# Only this many keys are split, which bounds their list. Any other key has at most a 10,000th of
+# the rows and is joined whole.
 _MAX_HOT_KEYS = 10_000
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_piece: int = ROWS_PER_PIECE
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    counted_in: DataFrame | None = None,
+    rows_per_piece: int = ROWS_PER_PIECE,
 ) -> DataFrame:
     """``rows.join(table, keys, how)`` for an inner or any left join with a ``table`` of few rows per key.
 
-    A table that is checked to be small is broadcast. Otherwise the rows are counted by key first, so
-    they should be cheap to read twice. A hot key's rows are then cut into pieces, each of which meets
-    its own copy of that key's part of the table.
+    A table that is checked to be small is broadcast. Otherwise a hot key's rows are cut into pieces,
+    each of which meets its own copy of that key's part of the table. Finding the hot keys reads the
+    rows a second time; if that is costly, as after another join, let the keys be ``counted_in`` the
+    table that the rows came from.
     """
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_piece).cast("int").alias("_pieces"))
-        .where("_pieces > 1")
-        .orderBy(F.desc("_pieces"), *keys)
-        .limit(_MAX_HOT_KEYS)
-        .select(F.struct(*keys).alias("_key"), "_pieces")
-    )
+    hot_keys = F.broadcast(_hot_keys(rows if counted_in is None else counted_in, keys, rows_per_piece))
 
     def with_pieces(side: DataFrame) -> DataFrame:
         # Inside a struct null equals null, so rows without a key are spread like any others.
@@ -50,3 +50,14 @@ def look_up(
     split = with_pieces(rows).select(*rows.columns, own_piece.alias("_piece"))
     copied = with_pieces(table).select(*table.columns, every_piece.alias("_piece"))
     return split.join(copied, [*keys, "_piece"], how).drop("_piece")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str], rows_per_piece: int) -> DataFrame:
+    return (
+        rows.groupBy(*keys)
+        .agg(F.ceil(F.count("*") / rows_per_piece).cast("int").alias("_pieces"))
+        .where("_pieces > 1")
+        .orderBy(F.desc("_pieces"), *keys)
+        .limit(_MAX_HOT_KEYS)
+        .select(F.struct(*keys).alias("_key"), "_pieces")
+    )

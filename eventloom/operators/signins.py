@@ -10,8 +10,8 @@ from eventloom.functions.text import is_filled
 from eventloom.functions.times import HOUR, micros, time_slot, utc_hour
 from eventloom.operators.ordered import count_earlier, neighbours
 
-# Times in microseconds are cut into ranges of 2**30, about 18 minutes: 30,000 ranges in a year.
-_TIME_RANGE_BITS = (30,)
+# Times in microseconds are cut into ranges of 2**24, about 17 seconds: under two million ranges in a year.
+_TIME_RANGE_BITS = (24,)
 
 
 def successes_after_failures(

@@ -8,13 +8,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         """Whether anything is at the path."""
         return self._files.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._hadoop_path(self._path, name))
+
     def is_file(self) -> bool:
         """Whether the path names a single file."""
         return self._files.isFile(self._path)
@@ -29,7 +34,8 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
-    def rename_to(self, target: "Folder") -> None:
-        """Give the folder a name that is not taken yet."""
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise OSError(f"cannot rename {self.path} to {target.path}; is another job writing there?")
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry of the folder a name that is not taken yet."""
+        source, target = (self._hadoop_path(self._path, name) for name in (old, new))
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"cannot rename {old} to {new} in {self.path}; is another job writing there?")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 SCHEME = "kafka://"
+CONNECTOR = "kafka"
 
 # Log column: the connector's name for it.
 _RECORD_NAMES = {
@@ -37,17 +38,17 @@ class Topic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now, as log rows."""
-        return log_rows(spark.read.format("kafka").options(**self._from_start(spark)).load())
+        return log_rows(spark.read.format(CONNECTOR).options(**self._from_start(spark)).load())
 
     def stream(self, spark: SparkSession, max_messages: int) -> DataFrame:
         """The topic as a stream of log rows from its earliest offsets, ``max_messages`` per batch."""
         options = {**self._from_start(spark), "maxOffsetsPerTrigger": max_messages}
-        return log_rows(spark.readStream.format("kafka").options(**options).load())
+        return log_rows(spark.readStream.format(CONNECTOR).options(**options).load())
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream of log rows to the topic, each at least once."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
-        return topic_records(log).writeStream.format("kafka").options(**options)
+        return topic_records(log).writeStream.format(CONNECTOR).options(**options)
 
     def _from_start(self, spark: SparkSession) -> dict[str, str | int]:
         return {

@@ -30,6 +30,10 @@ _SNAPSHOT = "snapshot-"
 _WRITE_NAME = re.compile(rf"(?:{_ADDITION}|{_SNAPSHOT})(\d+)")
 
 
+def _write_names(number: int) -> tuple[str, str]:
+    return f"{_SNAPSHOT}{number}", f"{_ADDITION}{number}"
+
+
 class StoredTable:
     """Numbered writes: ``batch_id=N`` adds rows and ``snapshot-N`` replaces everything before it.
 
@@ -42,6 +46,7 @@ class StoredTable:
         self.path = path
         self.columns = columns
         self.origin = origin
+        self._folder = Folder(spark, path)
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. A ``number`` that is already stored is left as it is."""
@@ -69,31 +74,38 @@ class StoredTable:
 
     def has(self, number: int) -> bool:
         """Whether the write of that number is complete."""
-        return any(Folder(self.spark, f"{self.path}/{kind}{number}").exists() for kind in (_ADDITION, _SNAPSHOT))
+        return any(map(self._folder.holds, _write_names(number)))
 
     def current_writes(self, before: int | None = None) -> list[str]:
-        """The folders that make up the table: the last snapshot and every addition since."""
-        current: list[str] = []
-        for number, name in self._writes():
-            if before is None or number < before:
-                if name.startswith(_SNAPSHOT):
-                    current.clear()
-                current.append(name)
-        return current
+        """The folders that make up the table: the last snapshot and every addition since.
+
+        Counting back from ``before`` spares each batch of a long-running stream a listing of all earlier ones.
+        """
+        if before is None:
+            newest_first = (name for _, name in reversed(self._writes()))
+        else:
+            candidates = (name for number in reversed(range(before)) for name in _write_names(number))
+            newest_first = filter(self._folder.holds, candidates)
+        current = []
+        for name in newest_first:
+            current.append(name)
+            if name.startswith(_SNAPSHOT):
+                break
+        return current[::-1]
 
     def _writes(self) -> list[tuple[int, str]]:
-        matches = map(_WRITE_NAME.fullmatch, Folder(self.spark, self.path).names())
+        matches = map(_WRITE_NAME.fullmatch, self._folder.names())
         return sorted((int(match[1]), match[0]) for match in matches if match)
 
     def _write(self, rows: DataFrame, kind: str, number: int | None, partition_by: Sequence[str]) -> DataFrame:
         if number is None:
             number = 1 + max((stored for stored, _ in self._writes()), default=-1)
-        target = Folder(self.spark, f"{self.path}/{kind}{number}")
-        if not target.exists():
-            pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-            rows.write.parquet(pending, partitionBy=list(partition_by))
-            Folder(self.spark, pending).rename_to(target)
-        return self._read([f"{kind}{number}"], dict(rows.dtypes))
+        name = f"{kind}{number}"
+        if not self._folder.holds(name):
+            pending = f"_pending-{uuid.uuid4().hex}"
+            rows.write.parquet(f"{self.path}/{pending}", partitionBy=list(partition_by))
+            self._folder.rename(pending, name)
+        return self._read([name], dict(rows.dtypes))
 
     def _read(self, names: Sequence[str], columns: Columns | None) -> DataFrame:
         reader = self.spark.read.schema(ddl(columns)) if columns else self.spark.read

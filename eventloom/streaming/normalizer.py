@@ -89,9 +89,9 @@ def start_takeover(
     own = own.select("log_partition", "next_offset")
     starts = catalog_rows(own)
     unread = open_for_parsing(spark, config)
-    if starts:
-        start = F.try_element_at(F.create_map(*(F.lit(part) for row in starts for part in row)), "log_partition")
-        unread = unread.where(F.isnull(start) | (F.col("log_offset") >= start))
+    for partition, next_offset in starts:
+        # In this form the filter reaches the scan, which skips row groups that were all read before.
+        unread = unread.where((F.col("log_partition") != partition) | (F.col("log_offset") >= next_offset))
     events = _events_table(spark, config, LOG_POSITION)
     offsets = StoredTable(spark, config.table(OFFSETS), GROUP_OFFSET_COLUMNS)
     reader = {"consumer_group": F.lit(group), "topic": F.lit(topic), "committed_at": F.current_timestamp()}

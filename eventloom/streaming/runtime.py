@@ -12,7 +12,7 @@ from eventloom.sources.folders import Folder
 from eventloom.sources.kafka import Topic
 from eventloom.sources.stored import KeyedTable
 from eventloom.sources.tables import read_parquet, stream_parquet
-from eventloom.workspace import cores, leaves_cores_idle, runs_locally
+from eventloom.workspace import cores, leaves_cores_idle, runs_locally, spread
 
 # State grows with the data, so it is kept on disk and only its changes are uploaded per batch.
 _STATE_SETTINGS = {
@@ -82,7 +82,7 @@ def open_for_parsing(spark: SparkSession, config: StreamConfig, columns: Columns
     rows = open_stream(spark, config, columns)
     one_file = not Topic.at(config.source) and Folder(spark, config.source).is_file()
     if one_file and leaves_cores_idle(read_parquet(spark, config.source, columns)):
-        return rows.repartition(cores(spark))
+        return spread(rows)
     return rows
 
 

@@ -64,7 +64,13 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     Messages compress tenfold, so a few small files can be a lot of parsing. Input that already has
     enough splits, as all large input does, is not shuffled.
     """
-    return rows.repartition(cores(rows.sparkSession)) if leaves_cores_idle(rows) else rows
+    return spread(rows) if leaves_cores_idle(rows) else rows
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal messages or lines out to all cores by their position. Unlike dealing in turn, that needs no sort."""
+    position = [name for name, kind in rows.dtypes if kind not in ("string", "binary")]
+    return rows.repartition(cores(rows.sparkSession), *position)
 
 
 def leaves_cores_idle(rows: DataFrame) -> bool:

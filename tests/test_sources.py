@@ -8,12 +8,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from eventloom.schema import LOG_COLUMNS
 from eventloom.sources.csv_files import csv_writer, read_csv
-from eventloom.sources.kafka import Topic, log_rows, topic_records
 from eventloom.sources.stored import DELETED, KeyedTable, StoredTable
 from eventloom.workspace import MAX_CATALOG_ROWS, catalog_rows, fits_broadcast, scratch_folder
-from tests.support import START, assert_same_rows, at, frame, records, values
+from tests.support import assert_same_rows, at, frame, records, values
 
 
 def test_csv_gives_back_every_value(spark, tmp_path):
@@ -71,21 +69,6 @@ def test_a_keyed_table_follows_upserts_and_deletions_through_compaction(spark, t
     assert table.changes.current_writes() == ["snapshot-5", "batch_id=6"]
 
 
-def test_topics_are_named_by_location():
-    assert Topic.at("kafka://one:9092,two:9092/raw") == Topic("one:9092,two:9092", "raw")
-    assert Topic.at("hdfs://cluster/raw") is None
-    with pytest.raises(ValueError, match="expected kafka://"):
-        Topic.at("kafka://one:9092")
-
-
-def test_kafka_records_and_log_rows_convert_both_ways(spark):
-    record = dict(key=b"k", value=b"v", topic="raw", partition=2, offset=9, timestamp=START)
-    columns = dict(zip(record, ("binary", "binary", "string", "int", "bigint", "timestamp")))
-    log = log_rows(frame(spark, [record], columns))
-    assert log.dtypes == list(LOG_COLUMNS.items())
-    assert records(topic_records(log)) == [{"key": b"k", "value": b"v", "partition": 2}]
-
-
 def test_only_tables_checked_to_be_small_are_fetched_or_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))

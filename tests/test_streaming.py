@@ -1,6 +1,9 @@
 """Running, replacing and watching streaming jobs."""
 
+import os
+import time
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -55,6 +58,16 @@ def test_a_running_normalizer_is_replaced_without_touching_its_rows(spark, confi
     assert values(second.read(), "event_id", "device_type") == [("before", None), ("later", "unknown")]
 
 
+def test_a_file_that_turns_up_weeks_late_is_still_read(spark, config, tmp_path):
+    deliver(config.source, messages([{"evt_id": "fresh"}]))
+    start_normalizer(spark, config).finish()
+    deliver(tmp_path / "held_up", messages([{"evt_id": "late"}], first_offset=1))
+    (late_file,) = (tmp_path / "held_up").iterdir()
+    os.utime(late_file, (time.time() - timedelta(weeks=5).total_seconds(),) * 2)
+    late_file.rename(Path(config.source, late_file.name))
+    assert values(start_normalizer(spark, config).finish(), "event_id") == ["fresh", "late"]
+
+
 def test_output_is_not_continued_from_other_progress(spark, config):
     deliver(config.source, messages([{"evt_id": "E1"}]))
     start_normalizer(spark, config).finish()
