@@ -1,7 +1,6 @@
 """What all streaming jobs share: their locations and pace, and the three ways they store results."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from eventloom.sources.folders import Folder
 from eventloom.sources.kafka import Topic
 from eventloom.sources.stored import KeyedTable
 from eventloom.sources.tables import read_parquet, stream_parquet
-from eventloom.workspace import cores, leaves_cores_idle, runs_locally, spread
+from eventloom.workspace import cores, leaves_cores_idle, runs_locally, session_defaults, spread
 
 # State grows with the data, so it is kept on disk and only its changes are uploaded per batch.
 _STATE_SETTINGS = {
@@ -125,25 +124,16 @@ def start_upserting(totals: DataFrame, config: StreamConfig, table: str, keys: t
 def start(spark: SparkSession, writer: DataStreamWriter, config: StreamConfig, name: str) -> StreamingQuery:
     """Start a query from the job's stored progress, or from the beginning if it has none."""
     trigger = {"processingTime": config.interval} if config.interval else {"availableNow": True}
-    with _streaming_defaults(spark):
+    # A query copies the session's settings when it starts.
+    with session_defaults(spark, _streaming_settings(spark)):
         return writer.queryName(name).option("checkpointLocation", config.progress).trigger(**trigger).start()
 
 
-@contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Supply the settings that the session lacks, for as long as a query takes to copy them."""
-    defaults = dict(_STATE_SETTINGS)
-    if runs_locally(spark):
-        # Every partition has a state store of its own, and Spark's 200 are too many for one machine.
-        defaults |= {**_ONE_MACHINE_SETTINGS, "spark.sql.shuffle.partitions": str(cores(spark))}
-    lacking = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in lacking.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in lacking:
-            spark.conf.unset(key)
+def _streaming_settings(spark: SparkSession) -> dict[str, str]:
+    if not runs_locally(spark):
+        return _STATE_SETTINGS
+    # Every partition has a state store of its own, and Spark's 200 are too many for one machine.
+    return {**_STATE_SETTINGS, **_ONE_MACHINE_SETTINGS, "spark.sql.shuffle.partitions": str(cores(spark))}
 
 
 def _require_matching_progress(spark: SparkSession, config: StreamConfig, table: str) -> None:

@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +14,10 @@ from eventloom.schema import Columns, ddl
 
 MAX_CATALOG_ROWS = 10_000
 
+# A task that spills cached rows holds a hundred chunks of them on the heap. With Spark's 10,000
+# messages to a chunk, that is over half a gigabyte for each core.
+_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.batchSize": "500"}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path of its own below ``spark.checkpoint.dir``, which every executor can reach.
@@ -49,13 +54,31 @@ def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` computed while several outputs are written from them."""
-    rows.persist()
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Supply for a while the settings that the session lacks. Those that the user made always win."""
+    lacking = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+    for key, value in lacking.items():
+        spark.conf.set(key, value)
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        for key in lacking:
+            spark.conf.unset(key)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` computed while several outputs are written from them.
+
+    They are kept on disk, because a parsed batch is ten times the size of its files. What a lost
+    executor held is computed again.
+    """
+    with session_defaults(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist(StorageLevel.DISK_ONLY)
+        try:
+            yield rows
+        finally:
+            rows.unpersist()
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -78,7 +101,7 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
     splits, available = rows.rdd.getNumPartitions(), cores(rows.sparkSession)
     if available <= 2 * splits <= 2 * available and 0 < len(rows.inputFiles()) < splits:
         # One task reads a whole Parquet row group, and the other splits that it spans stay empty.
-        splits = rows.select(F.spark_partition_id()).distinct().count()
+        splits = len(rows.select(F.spark_partition_id()).distinct().take(splits))
     return 2 * splits < available
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from eventloom.sources.csv_files import csv_writer, read_csv
 from eventloom.sources.stored import DELETED, KeyedTable, StoredTable
-from eventloom.workspace import MAX_CATALOG_ROWS, catalog_rows, fits_broadcast, scratch_folder
+from eventloom.workspace import MAX_CATALOG_ROWS, cached, catalog_rows, fits_broadcast, scratch_folder
 from tests.support import assert_same_rows, at, frame, records, values
 
 
@@ -80,3 +80,13 @@ def test_scratch_folders_are_distinct_and_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cache_uses_small_chunks_unless_the_user_chose_a_size_and_leaves_nothing_behind(spark):
+    chunk_rows, rows = "spark.sql.inMemoryColumnarStorage.batchSize", spark.range(9)
+    with cached(rows):
+        assert int(spark.conf.get(chunk_rows)) <= 1000
+    assert spark.conf.get(chunk_rows, None) is None
+    with settings(spark, {chunk_rows: "7777"}), cached(rows):
+        assert spark.conf.get(chunk_rows) == "7777"
+    assert not rows.is_cached
