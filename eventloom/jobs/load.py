@@ -13,8 +13,9 @@ from eventloom.operators.decode import (
     is_routed,
     rejects,
     without_accepted_bytes,
+    without_events,
 )
-from eventloom.operators.normalize import decode_for, normalize_decoded
+from eventloom.operators.normalize import normalize_decoded
 from eventloom.schema import LOG_COLUMNS, LOG_POSITION, VOCABULARIES, Vocabulary
 from eventloom.sources.stored import EVENTS, QUARANTINE, publish
 from eventloom.workspace import cached
@@ -39,7 +40,7 @@ def rebuild_table(
     late events of an old day do not become one tiny file per task.
     """
     folders = ["event_date", "source_producer"]
-    with cached(without_accepted_bytes(decode_for(log, vocabularies))) as decoded:
+    with cached(without_accepted_bytes(decode(log, vocabularies))) as decoded:
         publish(rejects(decoded), f"{output}/{QUARANTINE}")
         events = normalize_decoded(decoded, vocabularies=vocabularies, strict_time=strict_time)
         dated = events.withColumn("event_date", utc_date("event_timestamp"))
@@ -52,8 +53,7 @@ def replay_rejected(log: DataFrame, output: str) -> DataFrame:
     ``log`` is a raw log or an earlier quarantine. What is well-formed but still has no id stays
     under the reason ``no_id``.
     """
-    failed = decode(log.select(*LOG_COLUMNS)).where(~is_routed()).select(*LOG_COLUMNS)
-    with cached(decode_repaired(failed)) as decoded:
+    with cached(decode_repaired(without_events(log.select(*LOG_COLUMNS)))) as decoded:
         unrecovered = decoded.where(~is_routed()).withColumn("reason", F.coalesce("reason", F.lit("no_id")))
         publish(rejects(unrecovered), f"{output}/{QUARANTINE}")
         return publish(normalize_decoded(decoded, keep=LOG_POSITION), f"{output}/{EVENTS}")

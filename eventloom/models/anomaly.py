@@ -12,6 +12,7 @@ from eventloom.operators.lookup import look_up
 from eventloom.workspace import materialize
 
 FACETS = ("place", "device", "hour", "latency")
+SCORED_FIELDS = ("user_id", "latitude", "longitude", "device_fingerprint", "event_timestamp_raw", "request_latency_ms")
 
 _PLACE_DEGREES = 2
 # Everyone's habits count as this many events of an account's own history.

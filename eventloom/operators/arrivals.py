@@ -6,15 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventloom.functions.times import DAY, floor_div, millis, time_slot, utc_hour
-from eventloom.operators.decode import is_well_formed
+from eventloom.operators.decode import decode, is_well_formed
 from eventloom.operators.lookup import look_up
 from eventloom.operators.ordered import missing_ranges
-from eventloom.schema import ENGLISH, ESSENTIAL_FIELDS, FRENCH, VOCABULARIES, Vocabulary
+from eventloom.schema import ENGLISH, ESSENTIAL_FIELDS, FRENCH, VOCABULARIES, Vocabulary, narrowed
 from eventloom.workspace import materialize
 
 
-def stage_counts(decoded: DataFrame) -> DataFrame:
-    """Per hour, what became of the decoded raw messages: rejected, dropped, or routed once or twice."""
+def stage_counts(log: DataFrame) -> DataFrame:
+    """Per hour, what became of the raw messages: rejected, dropped, or routed once or twice."""
 
     def yields(vocabulary: Vocabulary) -> Column:
         return is_well_formed() & F.isnotnull(f"fields.{vocabulary.id_field}")
@@ -23,6 +23,7 @@ def stage_counts(decoded: DataFrame) -> DataFrame:
         lacks = " OR ".join(f"fields.{vocabulary.names[name]} IS NULL" for name in ESSENTIAL_FIELDS)
         return F.count_if(yields(vocabulary) & F.expr(lacks))
 
+    decoded = decode(log, narrowed(ESSENTIAL_FIELDS))
     french, english = yields(FRENCH), yields(ENGLISH)
     return decoded.groupBy(utc_hour("record_time").alias("hour_start")).agg(
         F.count("*").alias("messages"),

@@ -1,6 +1,7 @@
 """From JSON messages to typed fields, with a reason for every message that does not fit."""
 
 import string
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,18 +16,22 @@ from eventloom.functions.json_text import (
     typed_fields,
 )
 from eventloom.functions.text import is_utf8, strip, utf8_text
-from eventloom.schema import LOG_POSITION, RAW_FIELDS, VOCABULARIES, Columns
+from eventloom.schema import LOG_POSITION, RAW_FIELDS, VOCABULARIES, Columns, Vocabulary, declared_fields, narrowed
 
 _JSON_SCALAR = r"\A(?:true|false|null|-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)\z"
 
 
-def decode(messages: DataFrame, declared: Columns = RAW_FIELDS) -> DataFrame:
-    """Add the ``declared`` fields of each ``msg_value`` as ``fields``, and a ``reason`` if it is not well-formed.
+def decode(messages: DataFrame, vocabularies: Sequence[Vocabulary] = VOCABULARIES) -> DataFrame:
+    """Add the ``fields`` that the vocabularies name in each ``msg_value``, and a ``reason`` if it is not well-formed.
 
     ``reason`` is null, ``no_value``, ``bad_encoding``, ``not_json``, ``not_object`` or ``wrong_type``,
-    and for the last ``bad_fields`` names the misfits. One misfit rejects the whole message. Most
-    messages are parsed once; only those that raise a doubt are examined member by member.
+    and for the last ``bad_fields`` names the misfits. One misfit rejects the whole message, also in a
+    French or English field that was not asked for. Most messages are parsed once; only those that
+    raise a doubt are examined member by member.
     """
+    # A string field takes any value, so one that was not asked for need not be read at all.
+    asked_for, checked = declared_fields(vocabularies), declared_fields([*VOCABULARIES, *vocabularies])
+    declared = {name: kind for name, kind in checked.items() if name in asked_for or kind != "string"}
     return (
         messages.withColumn("fields", once(typed_fields(_message_text(), declared)))
         .withColumn("verdict", _message_verdict(tuple(declared.items())))
@@ -115,11 +120,17 @@ def dump_messages(lines: DataFrame) -> DataFrame:
     )
 
 
-def unrouted(decoded: DataFrame) -> DataFrame:
+def without_events(log: DataFrame) -> DataFrame:
+    """The messages of a log that yield no event, because they are not well-formed or have no id."""
+    return decode(log, narrowed([])).where(~is_routed()).select(log.columns)
+
+
+def unrouted(log: DataFrame) -> DataFrame:
     """The well-formed messages that normalization drops for lack of an id, with the names they use."""
     names = F.sort_array(F.array_distinct(F.json_object_keys(_message_text())))
     declared_values = " + ".join(f"CAST(fields.{name} IS NOT NULL AS INT)" for name in RAW_FIELDS)
-    return decoded.where(is_well_formed() & ~is_routed()).select(
+    dropped = decode(without_events(log)).where(is_well_formed())
+    return dropped.select(
         *LOG_POSITION,
         "record_time",
         F.array_join(names, ",").alias("field_names"),

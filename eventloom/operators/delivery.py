@@ -7,7 +7,9 @@ from eventloom.functions.binding import once
 from eventloom.functions.json_text import first_filled, text_fields
 from eventloom.functions.text import digest, utf8_text
 from eventloom.functions.times import utc_hour
+from eventloom.operators.lookup import look_up
 from eventloom.schema import LOG_POSITION
+from eventloom.workspace import fits_broadcast, materialize
 
 # The names under which senders put an event's id and its user, in order of preference.
 EVENT_ID_FIELDS = ("id_evenement", "evt_id", "event_id", "id", "eventId")
@@ -23,6 +25,18 @@ def _content() -> Column:
     return digest("msg_key", "msg_value").alias("content")
 
 
+def _stored_contents(log: DataFrame, sought: DataFrame) -> DataFrame:
+    """The distinct ``content`` digests of a log's messages, or at least of those among the ``sought`` ones.
+
+    If few are sought, a cheap hash rules out nearly every message before it is digested and shuffled.
+    """
+    rough = F.xxhash64("msg_key", "msg_value").alias("rough")
+    hashes = sought.select(rough)
+    if fits_broadcast(hashes):
+        log = log.select("msg_key", "msg_value", rough).join(F.broadcast(hashes.distinct()), "rough", "left_semi")
+    return log.select(_content()).distinct()
+
+
 def audit_trail(reports: DataFrame) -> DataFrame:
     """Each confirmed message's event id, user id and position, in any vocabulary.
 
@@ -53,11 +67,17 @@ def failed_deliveries(reports: DataFrame) -> DataFrame:
 def reconcile(reports: DataFrame, log: DataFrame) -> DataFrame:
     """Where confirmations and the log disagree: ``lost``, ``different`` and ``unconfirmed`` messages.
 
-    Messages older than every report are not expected to have one. Digests are shuffled, not messages.
+    Messages older than every report are not expected to have one. Digests are shuffled, not
+    messages, and none for the part of a partition before its first confirmation.
     """
     position = list(LOG_POSITION)
     confirmations = reports.where(is_confirmed())
-    stored = log.select(*position, _content().alias("stored"))
+    starts = confirmations.groupBy("log_partition").agg(F.min("log_offset").alias("first_confirmed"))
+    stored = (
+        look_up(log, materialize(starts, "first-confirmed"), ["log_partition"])
+        .where("log_offset >= first_confirmed")
+        .select(*position, _content().alias("stored"))
+    )
     broken_promises = (
         confirmations.select("report_id", *position, _content())
         .distinct()
@@ -75,9 +95,9 @@ def reconcile(reports: DataFrame, log: DataFrame) -> DataFrame:
 
 def undelivered(reports: DataFrame, log: DataFrame) -> DataFrame:
     """Each message that failed and is nowhere in the log, once, with its bytes and its failures."""
+    failures = reports.where(~is_confirmed())
     failed = (
-        reports.where(~is_confirmed())
-        .select("report_id", "reported_at", "error_code", "msg_key", "msg_value")
+        failures.select("report_id", "reported_at", "error_code", "msg_key", "msg_value")
         .distinct()
         .groupBy("msg_key", "msg_value")
         .agg(
@@ -88,7 +108,7 @@ def undelivered(reports: DataFrame, log: DataFrame) -> DataFrame:
     )
     return (
         failed.select("*", _content())
-        .join(log.select(_content()).distinct(), "content", "left_anti")
+        .join(_stored_contents(log, failures), "content", "left_anti")
         .selectExpr(
             "first_report_id",
             "failures",
@@ -103,10 +123,10 @@ def undelivered(reports: DataFrame, log: DataFrame) -> DataFrame:
 def error_counts(reports: DataFrame, log: DataFrame) -> DataFrame:
     """Per feed, hour and error, the failed attempts, and how many of their messages are in the log anyway."""
     group = ["feed", "hour_start", "error_code"]
-    stored = log.select(_content(), F.lit(True).alias("is_stored")).distinct()
+    failures = reports.where(~is_confirmed())
+    stored = _stored_contents(log, failures).withColumn("is_stored", F.lit(True))
     return (
-        reports.where(~is_confirmed())
-        .withColumn("hour_start", utc_hour("reported_at"))
+        failures.withColumn("hour_start", utc_hour("reported_at"))
         .groupBy(*group, _content())
         .agg(F.count_distinct("report_id").alias("attempts"))
         .join(stored, "content", "left")

@@ -1,6 +1,6 @@
 """From either feed's field names to canonical events. Names are unified; values never are."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from eventloom.schema import (
     NORMALIZED_COLUMNS,
     VOCABULARIES,
     Vocabulary,
-    declared_fields,
+    narrowed,
 )
 
 
@@ -53,17 +53,26 @@ def with_defaults(events: DataFrame) -> DataFrame:
     return events.fillna(DEFAULT_VALUE, list(DEFAULTED_FIELDS))
 
 
-def decode_for(messages: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
-    """``decode`` with the fields of further vocabularies declared beside the French and English ones."""
-    return decode(messages, declared_fields([*VOCABULARIES, *vocabularies]))
-
-
 def normalize_decoded(decoded: DataFrame, *, keep: Sequence[str] = (), **options) -> DataFrame:
     """``normalize`` the well-formed ones among decoded messages."""
     carried = dict.fromkeys([*keep, "record_time"])
     return normalize(decoded.where(is_well_formed()).select(*carried, "fields.*"), keep=keep, **options)
 
 
-def normalize_log(messages: DataFrame, *, vocabularies: Sequence[Vocabulary] = VOCABULARIES, **options) -> DataFrame:
-    """Decode and ``normalize`` JSON messages, leaving out those that are not well-formed."""
-    return normalize_decoded(decode_for(messages, vocabularies), vocabularies=vocabularies, **options)
+def normalize_log(
+    messages: DataFrame,
+    *,
+    fields: Collection[str] = tuple(EVENT_FIELDS),
+    vocabularies: Sequence[Vocabulary] = VOCABULARIES,
+    **options,
+) -> DataFrame:
+    """Decode and ``normalize`` JSON messages, leaving out those that are not well-formed.
+
+    Catalyst cannot prune a strict parse. A job that needs only some canonical ``fields`` besides the
+    id names them, and gets the same events without the other columns, sooner.
+    """
+    vocabularies = narrowed(fields, vocabularies)
+    unread = EVENT_FIELDS.keys() - {"event_id", *fields}
+    if "event_timestamp_raw" in unread:
+        unread.add("event_timestamp")
+    return normalize_decoded(decode(messages, vocabularies), vocabularies=vocabularies, **options).drop(*unread)

@@ -6,7 +6,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.operators import arrivals, lateness, log_health
-from eventloom.operators.decode import decode
 from eventloom.plans.inputs import archive, both_logs, fresh_run, raw_messages
 from eventloom.sources.tables import read_table
 from eventloom.streaming.normalizer import start_normalizer
@@ -58,7 +57,7 @@ def running_query_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every raw message, by hour."""
-    return arrivals.stage_counts(decode(raw_messages(spark, data_dir)))
+    return arrivals.stage_counts(raw_messages(spark, data_dir))
 
 
 def source_silences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,5 +52,5 @@ def field_mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every event of the raw log by how unusual it is beside its account's archived habits."""
     habits = publish(anomaly.learn_habits(archive(spark, data_dir)), scratch_folder(spark, "habits"))
-    events = normalize_log(raw_messages(spark, data_dir), keep=LOG_POSITION)
+    events = normalize_log(raw_messages(spark, data_dir), fields=anomaly.SCORED_FIELDS, keep=LOG_POSITION)
     return anomaly.score(events, habits, [*LOG_POSITION, *EVENT_KEY, "event_timestamp"])

@@ -86,13 +86,13 @@ def raw_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw messages that are not well-formed, with their bytes, and list them with the reason."""
-    stored = publish(rejects(decode(raw_messages(spark, data_dir))), scratch_folder(spark, "raw-quarantine"))
-    return stored.drop("msg_key", "msg_value")
+    rejected = rejects(decode(raw_messages(spark, data_dir), vocabularies=[]))
+    return publish(rejected, scratch_folder(spark, "raw-quarantine")).drop("msg_key", "msg_value")
 
 
 def unrouted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed raw messages that yield no event because they have neither feed's id."""
-    return unrouted(decode(raw_messages(spark, data_dir)))
+    return unrouted(raw_messages(spark, data_dir))
 
 
 def canonical_branch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time formats in the raw log, and how many events in each can be parsed."""
-    return quality.time_formats(normalize_log(raw_messages(spark, data_dir)))
+    return quality.time_formats(normalize_log(raw_messages(spark, data_dir), fields=["event_timestamp_raw"]))
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,8 @@ def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category values of new traffic beside those of the archive."""
-    return quality.vocabulary_drift(archive(spark, data_dir), normalize_log(raw_messages(spark, data_dir)))
+    new = normalize_log(raw_messages(spark, data_dir), fields=quality.CATEGORY_FIELDS)
+    return quality.vocabulary_drift(archive(spark, data_dir), new)
 
 
 def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:

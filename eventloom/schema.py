@@ -1,7 +1,7 @@
 """Names and types of an event, in each feed's vocabulary and in canonical form."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 Columns = Mapping[str, str]
 """Column names, in order, with their Spark SQL types."""
@@ -102,6 +102,15 @@ LOG_COLUMNS: Columns = {
 }
 
 
+def narrowed(fields: Iterable[str], vocabularies: Iterable[Vocabulary] = VOCABULARIES) -> list[Vocabulary]:
+    """The vocabularies as if they had only an id and the given canonical ``fields``."""
+    kept = {"event_id", *fields}
+    return [
+        replace(vocabulary, names={name: sent for name, sent in vocabulary.names.items() if name in kept})
+        for vocabulary in vocabularies
+    ]
+
+
 def ddl(columns: Columns) -> str:
     """The columns as a DDL string, as readers and ``from_json`` take it."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())

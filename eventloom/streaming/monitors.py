@@ -43,8 +43,9 @@ def read_monitor(spark: SparkSession, output: str, table: str) -> DataFrame:
     return KeyedTable(spark, f"{output}/{table}", TABLE_KEYS[table]).read()
 
 
-def _events(spark: SparkSession, config: StreamConfig) -> DataFrame:
-    return normalize_log(open_for_parsing(spark, config), keep=(*LOG_POSITION, "record_time")).where(is_timed())
+def _timed_events(messages: DataFrame, *fields: str) -> DataFrame:
+    events = normalize_log(messages, fields=("event_timestamp_raw", *fields), keep=(*LOG_POSITION, "record_time"))
+    return events.where(is_timed())
 
 
 def _keep_up_to_date(totals: DataFrame, config: StreamConfig, table: str) -> StreamJob:
@@ -57,7 +58,7 @@ def start_hourly_counts(
     """Keep ``hourly_counts`` per feed and event type, counting late arrivals apart from the others."""
     late = F.unix_micros("record_time") - F.unix_micros("event_timestamp") > micros(late_after)
     counts = (
-        _events(spark, config)
+        _timed_events(open_for_parsing(spark, config), "event_type", "request_latency_ms")
         .groupBy(utc_hour("event_timestamp").alias("window_start"), "source_producer", "event_type")
         .agg(
             F.count_if(~late).alias("on_time_events"),
@@ -83,7 +84,7 @@ def start_failure_alerts(
     """
     facts = F.stack(F.lit(2), "event_id", F.lit(None), F.lit(None), "event_timestamp").alias("failure_id", "failed_at")
     stated = (
-        _events(spark, config)
+        _timed_events(open_for_parsing(spark, config), "user_id", "event_type")
         .where(is_failure() & is_filled("user_id"))
         .withColumn("window_start", F.window("event_timestamp", window, slide)["start"])
         .select("user_id", "window_start", facts)
@@ -105,7 +106,7 @@ def start_account_state(spark: SparkSession, config: StreamConfig) -> StreamJob:
     """Keep in ``accounts`` each account's latest address, country, device and event type, by event time."""
     recency = ("event_timestamp", "record_time", *LOG_POSITION, "source_producer")
     accounts = (
-        _events(spark, config)
+        _timed_events(open_for_parsing(spark, config), "user_id", *_LATEST_FIELDS)
         .where(is_filled("user_id"))
         .groupBy("user_id")
         .agg(
@@ -133,7 +134,8 @@ def start_visits(spark: SparkSession, config: StreamConfig, idle: timedelta = ID
     visits = KeyedTable(spark, config.table("visits"), keys, _VISIT_COLUMNS)
 
     def update(messages: DataFrame, batch_id: int) -> None:
-        with cached(visit_pieces(normalize_log(on_all_cores(messages)), idle)) as pieces:
+        events = _timed_events(on_all_cores(messages), "user_id", "uses_vpn")
+        with cached(visit_pieces(events, idle)) as pieces:
             stored = visits.read(before=batch_id, among=pieces.select("user_id").distinct())
             joined = join_pieces(pieces.unionByName(stored), idle)
             changes = (

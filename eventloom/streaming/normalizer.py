@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from eventloom.operators import contract as contracts
 from eventloom.operators.avro_log import framed_record
-from eventloom.operators.decode import rejects, without_accepted_bytes
+from eventloom.operators.decode import decode, rejects, without_accepted_bytes
 from eventloom.operators.log_health import next_offsets
-from eventloom.operators.normalize import decode_for, normalize_decoded, normalize_log
+from eventloom.operators.normalize import normalize_decoded, normalize_log
 from eventloom.schema import LOG_COLUMNS, LOG_ENVELOPE, LOG_POSITION, NORMALIZED_COLUMNS, VOCABULARIES, Vocabulary
 from eventloom.sources.registry import Registry
 from eventloom.sources.stored import CONTRACT_REJECTS, EVENTS, NORMALIZED_LOG, QUARANTINE, StoredTable
@@ -27,7 +27,7 @@ def _decoded_batch(
     messages: DataFrame, batch_id: int, config: StreamConfig, vocabularies: Sequence[Vocabulary] = VOCABULARIES
 ) -> Iterator[DataFrame]:
     """A batch of raw messages, parsed once for all that is written from it. Its rejects go to ``quarantine``."""
-    with cached(without_accepted_bytes(decode_for(on_all_cores(messages), vocabularies))) as decoded:
+    with cached(without_accepted_bytes(decode(on_all_cores(messages), vocabularies))) as decoded:
         yield decoded
         StoredTable(messages.sparkSession, config.table(QUARANTINE)).append(rejects(decoded), batch_id)
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.json_text import is_json, json_members, text_fields
 from eventloom.operators.decode import decode, decode_repaired, raw_events, rejects, unrouted
+from eventloom.operators.quality import sent_fields
 from eventloom.schema import RAW_FIELDS
-from tests.support import frame, log_of, records, values
+from tests.support import at, frame, log_of, records, values
 
 JSON_TYPES = {type(None): "null", str: "string", bool: "boolean", list: "array", dict: "object"}
 NOT_JSON = object()
@@ -73,6 +74,22 @@ def test_verdicts_and_values_match_a_strict_parser(spark, mangled_texts):
                 assert (json.loads(value) if as_text else value) == sent.get(name), text
 
 
+def test_verdicts_are_the_same_when_no_field_is_asked_for(spark, mangled_texts):
+    for row in records(decode(log_of(spark, mangled_texts).repartition(8), vocabularies=[])):
+        assert (row["reason"], row["bad_fields"]) == verdict(row["msg_value"].decode()), row
+
+
+def test_variant_members_match_a_strict_parser(spark, mangled_texts):
+    expected = [
+        (at(seconds=number, microseconds=999), name, JSON_TYPES.get(type(value), "number"))
+        for number, parsed in enumerate(map(strictly_parsed, mangled_texts))
+        if isinstance(parsed, dict)
+        for name, value in parsed.items()
+    ]
+    found = sent_fields(log_of(spark, mangled_texts).repartition(8))
+    assert values(found, "record_time", "name", "json_type") == sorted(expected)
+
+
 def test_json_functions_match_a_strict_parser(spark, mangled_texts):
     text = F.col("text")
     texts = frame(spark, [{"text": each} for each in mangled_texts], {"text": "string"}).repartition(8)
@@ -122,7 +139,7 @@ def test_long_values_are_read_whole(spark):
 
 def test_unrouted_messages_list_each_name_once(spark):
     log = log_of(spark, ['{"b": 1, "Z": null, "b": 2, "uid": "u", "evt_id": null}', "{}", {"evt_id": ""}])
-    assert values(unrouted(decode(log)), "field_names", "declared_values") == [("", 0), ("Z,b,evt_id,uid", 1)]
+    assert values(unrouted(log), "field_names", "declared_values") == [("", 0), ("Z,b,evt_id,uid", 1)]
 
 
 def test_repair_forgives_case_and_quotes_and_nothing_else(spark):

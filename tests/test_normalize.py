@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.times import parse_event_time, utc_date, utc_hour
 from eventloom.operators.normalize import normalize_log
 from eventloom.schema import ENGLISH, FRENCH, NORMALIZED_COLUMNS, Vocabulary
+from eventloom.sources.tables import read_table
 from tests.support import START, assert_same_rows, at, epoch_ms, frame, log_of, records, values
 
 
@@ -30,6 +31,20 @@ def test_each_id_yields_one_event_from_its_own_vocabulary(spark):
     assert_same_rows(records(events), branches)
 
 
+def test_asking_for_fewer_fields_changes_the_columns_but_not_the_events(spark):
+    log = log_of(spark, [{"evt_id": "E1", "uid": "u", "region": {}}, {"evt_id": "E2", "utilise_vpn": "oui"}])
+    assert records(normalize_log(log, fields=["user_id"])) == [
+        {"event_id": "E1", "user_id": "u", "source_producer": "producer2", "normalization_timestamp": epoch_ms(START)}
+    ]
+
+
+def test_normalization_is_one_scan_in_the_jvm_without_a_shuffle(spark, sample_dir, capsys):
+    normalize_log(read_table(spark, sample_dir, "raw_log")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1
+    assert not any(step in plan for step in ("Exchange", "Python", "msg_key"))
+
+
 def test_defaults_replace_only_nulls(spark):
     log = log_of(spark, [{"evt_id": "E1", "platform": "", "auth_type": "Unknown"}])
     columns = ("device_type", "operating_system", "auth_method", "user_id", "normalization_timestamp")

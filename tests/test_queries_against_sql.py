@@ -16,7 +16,10 @@ SIZE_DEPENDENT = (
     "attack_exposure_hops",
     "conflicting_event_ids",
     "consumer_lag",
+    "delivery_errors",
+    "delivery_reconciliation",
     "device_account_clusters",
+    "failed_delivery_resend",
     "feed_replays",
     "feed_to_csv_stream",
     "source_silences",

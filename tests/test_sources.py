@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from eventloom.sources.csv_files import csv_writer, read_csv
 from eventloom.sources.stored import DELETED, KeyedTable, StoredTable
 from eventloom.workspace import MAX_CATALOG_ROWS, cached, catalog_rows, fits_broadcast, scratch_folder
-from tests.support import assert_same_rows, at, frame, records, values
+from tests.support import assert_same_rows, at, frame, records, settings, values
 
 
 def test_csv_gives_back_every_value(spark, tmp_path):
