@@ -10,7 +10,8 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from eventloom.jobs import archive, captures, delivery, load, schemas
+from eventloom.jobs import archive, captures, delivery, load, schemas, summaries
+from eventloom.models import signin_failure
 from eventloom.operators import feed
 from eventloom.plans import named_queries
 from eventloom.schema import LOG_COLUMNS, NORMALIZED_COLUMNS, VOCABULARIES, Columns, Vocabulary
@@ -65,6 +66,7 @@ _EVENTS = _table("--events", "events", "normalized events", NORMALIZED_COLUMNS)
 _CAPTURES = _location("--captures", "lines", "a folder of recorded feed responses", read_text_folder)
 _DUMPS = _location("--dumps", "lines", "a folder of newline-delimited JSON files", read_text_folder)
 _ORIGIN = _location("--archive", "origin", "the archive, which is only read")
+_MODEL = _location("--model", "model", "the folder of a model")
 _OUTPUT = _location("--output", "output", "the folder for the job's tables")
 
 _SINGLE_FILE = _switch("--single-file", "single_file", "write one file per folder")
@@ -121,6 +123,9 @@ _BATCH_JOBS = {
     "audit-deliveries": (delivery.write_audit, _REPORTS, _OUTPUT),
     "queue-resends": (delivery.write_resend_queue, _REPORTS, _LOG, _OUTPUT),
     "upgrade-log": (schemas.upgrade_log, _LOG, _REGISTRY, _OUTPUT),
+    "sketch-users": (summaries.write_user_sketches, _EVENTS, _OUTPUT),
+    "train-signins": (signin_failure.train, _EVENTS, _MODEL._replace(parameter="path")),
+    "score-signins": (summaries.score_signins, _EVENTS, _MODEL, _OUTPUT),
 }
 _SCHEMA_JOBS = {
     "register": (schemas.register_schema, _REGISTRY_FOLDER, _SCHEMA_FILE, _SUBJECT),

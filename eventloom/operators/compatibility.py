@@ -24,6 +24,7 @@ _VERDICT_COLUMNS: Columns = {
     "schema_id": "bigint",
     "writer_subject": "string",
     "writer_version": "int",
+    "shared_fields": "int",
     "unreadable_fields": "string",
 }
 
@@ -54,6 +55,7 @@ def reader_report(log: DataFrame, registry: Registry) -> DataFrame:
     """For each subject's latest schema as a reader, which registered writers in the log it can read.
 
     ``messages`` and ``last_written_at`` tell how much would be lost, and how long ago it was written.
+    A reader without ``shared_fields`` may count as able to read, but sees only its own defaults.
     """
     verdicts = [
         (
@@ -62,6 +64,7 @@ def reader_report(log: DataFrame, registry: Registry) -> DataFrame:
             writer.schema_id,
             writer.subject,
             writer.version,
+            len({field.name for field in reader.fields} & {field.name for field in writer.fields}),
             ",".join(unreadable_fields(reader, writer)),
         )
         for reader in filter(registry.is_latest, registry)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventloom.jobs.summaries import write_user_sketches
 from eventloom.operators import activity, sketches
 from eventloom.plans.inputs import archive, fresh_run
-from eventloom.sources.stored import publish
 from eventloom.streaming import monitors
 from eventloom.workspace import scratch_folder
 
@@ -26,8 +26,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each feed's accounts per day, and estimate daily and weekly accounts from those."""
-    stored = publish(sketches.daily_user_sketches(archive(spark, data_dir)), scratch_folder(spark, "user-sketches"))
-    return sketches.active_users(stored)
+    return sketches.active_users(write_user_sketches(archive(spark, data_dir), scratch_folder(spark, "summaries")))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

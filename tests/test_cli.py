@@ -4,11 +4,11 @@ import pytest
 
 from eventloom import cli
 from eventloom.plans.sql import statement
-from eventloom.schema import PUBLISHED_COLUMNS
+from eventloom.schema import NORMALIZED_COLUMNS, PUBLISHED_COLUMNS
 from eventloom.sources.csv_files import read_csv
 from eventloom.sources.stored import StoredTable
 from eventloom.sources.tables import table_path
-from tests.support import assert_matches_sql, deliver, messages, values
+from tests.support import assert_matches_sql, deliver, messages, stored_event, values
 
 COMMANDS = [*cli._STREAM_JOBS.values(), *cli._BATCH_JOBS.values()]
 
@@ -68,3 +68,14 @@ def test_a_feed_is_added_to_a_stream_by_a_vocabulary_file(spark, config, tmp_pat
         deliver(config.source, messages([{"evt_id": f"E{number}", "ref": f"P{number}"}], first_offset=number))
         cli.main((command + flag).split())
     assert values(StoredTable(spark, config.table("events")).read(), "event_id") == ["E0", "E1", "P1"]
+
+
+def test_later_signins_are_scored_with_a_stored_model(spark, tmp_path):
+    outcomes = {"password": "signin_denied", "passkey": "signin_ok", "none": "lookup"}
+    history = [stored_event(auth_method=method, event_type=outcome) for method, outcome in outcomes.items()]
+    deliver(tmp_path / "history", history * 20, NORMALIZED_COLUMNS)
+    deliver(tmp_path / "later", history, NORMALIZED_COLUMNS)
+    cli.main(f"batch train-signins --events {tmp_path}/history --model {tmp_path}/model".split())
+    cli.main(f"batch score-signins --events {tmp_path}/later --model {tmp_path}/model --output {tmp_path}".split())
+    scored = values(StoredTable(spark, f"{tmp_path}/scored_signins").read(), "failure_probability", "auth_method")
+    assert [method for _, method in scored] == ["passkey", "password"]

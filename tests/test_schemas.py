@@ -50,6 +50,10 @@ def test_the_report_covers_every_registered_writer_in_the_log(spark, sample_dir,
     }
     report = records(reader_compatibility(spark, sample_dir))
     assert {(row["reader_subject"], row["schema_id"]): (row["messages"], row["readable"]) for row in report} == expected
+    shared = {(row["reader_subject"], row["schema_id"]): row["shared_fields"] for row in report}
+    contract = registry.latest()
+    assert shared[contract.subject, contract.schema_id] == len(contract.fields)
+    assert shared["normalized-value", contract.schema_id] == 0
 
 
 def test_the_standard_contract_is_the_one_that_consumers_use(registry):
