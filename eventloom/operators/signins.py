@@ -7,49 +7,62 @@ from pyspark.sql import functions as F
 
 from eventloom.functions import events as event
 from eventloom.functions.text import is_filled
-from eventloom.functions.times import HOUR, micros, time_slot, utc_hour
+from eventloom.functions.times import HOUR, MINUTE, micros, time_slot, utc_hour
 from eventloom.operators.ordered import count_earlier, neighbours
 
 # Times in microseconds are cut into ranges of 2**24, about 17 seconds: under two million ranges in a year.
 _TIME_RANGE_BITS = (24,)
+# A second's microseconds divide evenly by this, so any look-back is a whole number of slots.
+_LOOK_BACK_SLOTS = 64
 
 
-def successes_after_failures(
-    events: DataFrame, min_failures: int = 5, within: timedelta = timedelta(minutes=10)
-) -> DataFrame:
-    """Successful sign-ins with at least ``min_failures`` on the same account ``within`` the time before.
+def successes_after_failures(events: DataFrame, min_failures: int = 5, within_seconds: int = 600) -> DataFrame:
+    """Successful sign-ins with at least ``min_failures`` on the same account in the seconds before.
 
-    Time is cut into slots as long as the look-back, and a failure also appears, one slot later, as
-    its own expiry. The failures that count for a success are then those before it in its slot plus
-    the expiries still to come there: two running totals, where a sliding window would be quadratic.
+    The look-back is cut into short slots, and a failure appears a second time where it expires. What
+    counts for a success is then the failures before it in its slot, the expiries still to come there,
+    and the totals of the slots in between. Only slots that can reach the minimum are sorted, each on
+    its own, so a burst is neither put into one task nor paired up with its successes.
     """
-    failed, expiry = F.col("failed"), F.col("expiry")
-    moment = F.unix_micros("event_timestamp") + F.when(expiry, micros(within)).otherwise(0)
-    marks = (
-        events.where(event.is_signin() & event.is_timed() & is_filled("user_id"))
-        .select("user_id", "event_id", "event_timestamp", event.is_failure().alias("failed"))
-        .distinct()
-        .withColumn("expiry", F.explode(F.when(failed, F.lit([False, True])).otherwise(F.lit([False]))))
-        .withColumn("moment", F.timestamp_micros(moment))
-        .withColumn("slot", time_slot("moment", within))
+    marks = _signin_marks(events, timedelta(seconds=within_seconds))
+    between = Window.partitionBy("user_id").orderBy("slot").rangeBetween(1 - _LOOK_BACK_SLOTS, -1)
+    suspect_slots = (
+        marks.groupBy("user_id", "slot")
+        .agg(
+            F.count_if("failed").alias("failure_marks"),
+            F.count_if(~F.col("failed")).alias("successes"),
+            F.coalesce(F.sum(F.count("fresh")).over(between), F.lit(0)).alias("failures_between"),
+            F.min(F.min("fresh")).over(between).alias("first_between"),
+        )
+        .where((F.col("successes") > 0) & (F.col("failures_between") + F.col("failure_marks") >= min_failures))
     )
     in_slot = Window.partitionBy("user_id", "slot").rowsBetween(Window.unboundedPreceding, 0)
     so_far = in_slot.orderBy("moment", "failed")
     to_come = in_slot.orderBy(F.desc("moment"), F.desc("failed"))
-    fresh = F.when(failed & ~expiry, F.col("event_timestamp"))
-    expiring = F.when(expiry, F.col("event_timestamp"))
+    failures = F.count("fresh").over(so_far) + F.col("failures_between") + F.count("expiring").over(to_come)
+    first = F.least(F.min("fresh").over(so_far), "first_between", F.min("expiring").over(to_come))
     return (
-        marks.withColumns(
-            {
-                "failures": F.count(fresh).over(so_far) + F.count(expiring).over(to_come),
-                "first_failure_at": F.least(F.min(fresh).over(so_far), F.min(expiring).over(to_come)),
-            }
-        )
-        .where(~failed & (F.col("failures") >= min_failures))
+        marks.join(suspect_slots, ["user_id", "slot"])
+        .withColumns({"failures": failures, "first_failure_at": first})
+        .where(~F.col("failed") & (F.col("failures") >= min_failures))
         .select("user_id", "event_id", "event_timestamp", "failures", "first_failure_at")
     )
 
 
+def _signin_marks(events: DataFrame, within: timedelta) -> DataFrame:
+    """Each distinct sign-in at its ``moment``. A failure is ``fresh`` then, and ``expiring`` after the look-back."""
+    failed, expiry, time = F.col("failed"), F.col("expiry"), F.col("event_timestamp")
+    moment = F.timestamp_micros(F.unix_micros(time) + F.when(expiry, micros(within)).otherwise(0))
+    return (
+        events.where(event.is_signin() & event.is_timed() & is_filled("user_id"))
+        .select("user_id", "event_id", time, event.is_failure().alias("failed"))
+        .distinct()
+        .withColumn("expiry", F.explode(F.when(failed, F.lit([False, True])).otherwise(F.lit([False]))))
+        .withColumns({"fresh": F.when(failed & ~expiry, time), "expiring": F.when(expiry, time), "moment": moment})
+        .withColumn("slot", time_slot("moment", within / _LOOK_BACK_SLOTS))
+    )
+
+
 def impossible_travel(events: DataFrame, min_km: float = 500.0, max_kmh: float = 1000.0) -> DataFrame:
     """Consecutive events of an account, not through a VPN, too far apart for the time between them."""
 
@@ -87,7 +100,7 @@ def new_device_signins(events: DataFrame) -> DataFrame:
         .groupBy("user_id", "device_fingerprint")
         .agg(F.min("event_timestamp").alias("first_signin_at"))
     )
-    order, ranges = ["first_signin_at"], [time_slot("first_signin_at", HOUR)]
+    order, ranges = ["first_signin_at"], [time_slot("first_signin_at", MINUTE)]
     per_user = count_earlier(firsts, "user_id", order, ranges, "known_devices")
     per_device = count_earlier(firsts, "device_fingerprint", order, ranges, "earlier_users")
     return per_user.where("known_devices > 0").join(per_device, firsts.columns)
