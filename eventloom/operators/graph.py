@@ -9,7 +9,8 @@ from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,21 +58,22 @@ def _edges_for_step(edges: DataFrame, step: int) -> DataFrame:
     can reach there. That saves the many last steps in which few edges are left.
     """
 
-    def as_stars(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def as_stars(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            ends = pd.concat([chunk["node"], chunk["other"]])
-            by_lot = pd.Index(ends.iloc[np.argsort(np.r_[chunk["node_lot"], chunk["other_lot"]])].unique())
-            pairs = by_lot.get_indexer(ends).reshape(2, -1)
+            ends = pa.concat_arrays([chunk["node"], chunk["other"]])
+            by_lot = ends.take(np.argsort(np.concatenate([chunk["node_lot"], chunk["other_lot"]]))).unique()
+            pairs = pc.index_in(ends, by_lot).to_numpy().reshape(2, len(chunk))
+            # Union-find: hang each edge's higher root under its lower one, then flatten the trees.
             root = np.arange(len(by_lot))
             while (root[pairs[0]] != root[pairs[1]]).any():
                 np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
                 while (root != root[root]).any():
                     root = root[root]
-            yield pd.DataFrame({"node": by_lot, "other": by_lot[root]})
+            yield pa.record_batch({"node": by_lot, "other": by_lot.take(root)})
 
     ordered = edges.where("node <> other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
     drawn = ordered.distinct().withColumns({f"{end}_lot": _lot(end, step) for end in _ENDS})
-    return materialize(drawn.mapInPandas(as_stars, ordered.schema).where("node <> other"), "edges")
+    return materialize(drawn.mapInArrow(as_stars, ordered.schema).where("node <> other"), "edges")
 
 
 def _renamed(rows: DataFrame, columns: Sequence[str], merges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from eventloom.sources.folders import Folder
 from eventloom.sources.kafka import Topic
 from eventloom.sources.stored import KeyedTable
 from eventloom.sources.tables import read_parquet, stream_parquet
-from eventloom.workspace import cores, leaves_cores_idle, runs_locally, session_defaults, spread
+from eventloom.workspace import cores, on_all_cores, runs_locally, session_defaults
 
 # State grows with the data, so it is kept on disk and only its changes are uploaded per batch.
 _STATE_SETTINGS = {
@@ -79,10 +79,9 @@ def open_stream(spark: SparkSession, config: StreamConfig, columns: Columns = LO
 def open_for_parsing(spark: SparkSession, config: StreamConfig, columns: Columns = LOG_COLUMNS) -> DataFrame:
     """``open_stream``, spread over the cores if the source is one file too small to occupy them."""
     rows = open_stream(spark, config, columns)
-    one_file = not Topic.at(config.source) and Folder(spark, config.source).is_file()
-    if one_file and leaves_cores_idle(read_parquet(spark, config.source, columns)):
-        return spread(rows)
-    return rows
+    if Topic.at(config.source) or not Folder(spark, config.source).is_file():
+        return rows
+    return on_all_cores(rows, read_parquet(spark, config.source, columns))
 
 
 def start_appending(rows: DataFrame, config: StreamConfig, table: str) -> StreamJob:

@@ -14,6 +14,9 @@ from eventloom.schema import Columns, ddl
 
 MAX_CATALOG_ROWS = 10_000
 
+# Every task writes files of its own, so a small batch is not dealt out to a whole cluster.
+_MAX_TASKS_PER_SPLIT = 8
+
 # A task that spills cached rows holds a hundred chunks of them on the heap. With Spark's 10,000
 # messages to a chunk, that is over half a gigabyte for each core.
 _CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.batchSize": "500"}
@@ -81,28 +84,27 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             rows.unpersist()
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread freshly read rows over the cores if their files would leave most of them idle.
+def on_all_cores(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Spread freshly read messages or lines over more cores if their files would leave most of them idle.
 
     Messages compress tenfold, so a few small files can be a lot of parsing. Input that already has
-    enough splits, as all large input does, is not shuffled.
+    enough splits, as all large input does, is not shuffled. A stream is measured by a batch read of
+    its ``files``.
     """
-    return spread(rows) if leaves_cores_idle(rows) else rows
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal messages or lines out to all cores by their position. Unlike dealing in turn, that needs no sort."""
+    splits, available = _occupied_splits(rows if files is None else files), cores(rows.sparkSession)
+    if not 0 < 2 * splits < available:
+        return rows
+    # Dealing rows out by their position needs no sort, as dealing them in turn would.
     position = [name for name, kind in rows.dtypes if kind not in ("string", "binary")]
-    return rows.repartition(cores(rows.sparkSession), *position)
+    return rows.repartition(min(available, _MAX_TASKS_PER_SPLIT * splits), *position)
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether freshly read rows come in too few splits to occupy half of the cores."""
+def _occupied_splits(rows: DataFrame) -> int:
     splits, available = rows.rdd.getNumPartitions(), cores(rows.sparkSession)
-    if available <= 2 * splits <= 2 * available and 0 < len(rows.inputFiles()) < splits:
+    if available / 2 <= splits <= available and 0 < len(rows.inputFiles()) < splits:
         # One task reads a whole Parquet row group, and the other splits that it spans stay empty.
-        splits = len(rows.select(F.spark_partition_id()).distinct().take(splits))
-    return 2 * splits < available
+        return len(rows.select(F.spark_partition_id()).distinct().take(splits))
+    return splits
 
 
 def cores(spark: SparkSession) -> int:
@@ -119,7 +121,7 @@ def catalog_rows(catalog: DataFrame) -> list[Row]:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of the files behind ``rows`` puts them within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``rows``, as Spark sizes them from their files, are within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 

@@ -1,3 +1,5 @@
+"""The command line, from arguments to stored rows."""
+
 import inspect
 
 import pytest

@@ -50,6 +50,12 @@ def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
         assert len(distances(pairs, unlabelled)) == 1
 
 
+def test_names_that_differ_only_after_a_nul_character_stay_apart(spark):
+    pairs = {("a\0b", "one"), ("x", "one"), ("a\0c", "two"), ("y", "two")}
+    label = dict(values(components(as_frame(spark, pairs)), "member", "component"))
+    assert label["a\0b"] == label["x"] != label["y"] == label["a\0c"]
+
+
 def test_nearest_origin_ties_go_to_the_least(spark):
     pairs = chain("c", 20) | tangle(150, 260)
     origins = ["c0000", "c0008", "m1", "m2", "m3", "unlinked"]

@@ -1,3 +1,5 @@
+"""Routing, renaming, defaults and times."""
+
 from datetime import UTC, datetime
 
 import pytest

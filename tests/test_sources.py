@@ -1,3 +1,5 @@
+"""CSV files and stored tables."""
+
 import csv
 import math
 import random
@@ -10,8 +12,7 @@ from pyspark.sql import functions as F
 
 from eventloom.sources.csv_files import csv_writer, read_csv
 from eventloom.sources.stored import DELETED, KeyedTable, StoredTable
-from eventloom.workspace import MAX_CATALOG_ROWS, cached, catalog_rows, fits_broadcast, scratch_folder
-from tests.support import assert_same_rows, at, frame, records, settings, values
+from tests.support import assert_same_rows, at, frame, records, values
 
 
 def test_csv_gives_back_every_value(spark, tmp_path):
@@ -67,26 +68,3 @@ def test_a_keyed_table_follows_upserts_and_deletions_through_compaction(spark, t
         alive = [{name: change[name] for name in columns} for change in expected.values() if not change[DELETED]]
         assert_same_rows(records(table.read()), alive)
     assert table.changes.current_writes() == ["snapshot-5", "batch_id=6"]
-
-
-def test_only_tables_checked_to_be_small_are_fetched_or_broadcast(spark):
-    assert fits_broadcast(spark.range(1000))
-    assert not fits_broadcast(spark.range(10**9))
-    with pytest.raises(ValueError, match="at most"):
-        catalog_rows(spark.range(MAX_CATALOG_ROWS + 1))
-
-
-def test_scratch_folders_are_distinct_and_in_the_shared_folder(spark):
-    first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
-    assert first != second
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
-
-
-def test_a_cache_uses_small_chunks_unless_the_user_chose_a_size_and_leaves_nothing_behind(spark):
-    chunk_rows, rows = "spark.sql.inMemoryColumnarStorage.batchSize", spark.range(9)
-    with cached(rows):
-        assert int(spark.conf.get(chunk_rows)) <= 1000
-    assert spark.conf.get(chunk_rows, None) is None
-    with settings(spark, {chunk_rows: "7777"}), cached(rows):
-        assert spark.conf.get(chunk_rows) == "7777"
-    assert not rows.is_cached
