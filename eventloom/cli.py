@@ -94,7 +94,7 @@ _SUBJECT = Option("--subject", "subject", {"default": CONTRACT_SUBJECT})
 _DAYS = Option("--days", "days", {"nargs": "+", "type": date.fromisoformat, "default": (), "help": "default: all"})
 
 _STREAM_JOBS = {
-    "chain": (chain.start_chain, _CONNECTIONS, _REGISTRY),
+    "chain": (chain.start_chain, _CONNECTIONS, _REGISTRY, _KEY_RULE, _PARTITIONS, _SINGLE_FILE),
     "publish": (publisher.start_publisher, _CONNECTIONS, _KEY_RULE, _PARTITIONS),
     "normalize": (normalizer.start_normalizer, _VOCABULARY, _NO_DEFAULTS, _STRICT_TIME, _KEEP_POSITION),
     "passthrough": (catalog.start_passthrough,),

@@ -46,7 +46,7 @@ class Topic:
         return log_rows(spark.readStream.format(CONNECTOR).options(**options).load())
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
-        """A writer that sends a stream of log rows to the topic, each at least once."""
+        """A writer that sends a stream of log rows to the topic: each at least once, a batch in no set order."""
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
         return topic_records(log).writeStream.format(CONNECTOR).options(**options)
 

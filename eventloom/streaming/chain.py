@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from eventloom.operators.contract import require_fit
+from eventloom.operators.feed import DEFAULT_KEY_RULE, RAW_LOG_PARTITIONS
 from eventloom.schema import NORMALIZED_COLUMNS
 from eventloom.sources.folders import Folder
 from eventloom.sources.registry import Registry
@@ -35,7 +36,16 @@ def stages(config: StreamConfig) -> Stages:
     return Stages(publish, normalize, stage("export", normalize.table(NORMALIZED_LOG)))
 
 
-def start_chain(spark: SparkSession, config: StreamConfig, connections: str, registry: Registry) -> StreamJob:
+def start_chain(
+    spark: SparkSession,
+    config: StreamConfig,
+    connections: str,
+    registry: Registry,
+    *,
+    key_rule: str = DEFAULT_KEY_RULE,
+    partitions: int = RAW_LOG_PARTITIONS,
+    single_file: bool = False,
+) -> StreamJob:
     """Check the contract, create the logs, start all stages and return the last, the CSV export.
 
     With an ``interval`` the stages run side by side. Without one, each works through its input
@@ -50,6 +60,6 @@ def start_chain(spark: SparkSession, config: StreamConfig, connections: str, reg
         if not config.interval:
             job.query.awaitTermination()
 
-    hand_over(start_publisher(spark, publish, connections))
+    hand_over(start_publisher(spark, publish, connections, key_rule, partitions))
     hand_over(start_avro_normalizer(spark, normalize, registry))
-    return start_exporter(spark, export, registry)
+    return start_exporter(spark, export, registry, single_file=single_file)

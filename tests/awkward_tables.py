@@ -3,7 +3,7 @@
 import json
 import math
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from eventloom.functions.events import FAILURE_TYPES
 from eventloom.schema import ENGLISH, FRENCH
@@ -32,7 +32,7 @@ def awkward_tables(sample_dir, seed=7):
     texts = [message["msg_value"].decode(errors="replace") for message in log if message["msg_value"] is not None]
     stored_offsets = [message["log_offset"] for message in log if message["log_partition"] == 0]
     return {
-        "event_archive": archive + archive[:60] + [archive[0]] * 500,
+        "event_archive": archive + archive[:60] + [archive[0]] * 500 + _extremes(archive),
         "raw_log": log,
         "normalized_log": table_records(sample_dir, "normalized_log")[::7],
         "schema_versions": table_records(sample_dir, "schema_versions"),
@@ -108,6 +108,18 @@ def _event(chance):
     }
 
 
+def _extremes(archive):
+    """Ordinary events, each with one value at the edge of its type."""
+    texts = ["a\0b", "a\0c", "\ufeffx", "#comment", "%41/..", "x" * 70_000]
+    changes = [
+        *({name: text} for name in ("event_id", "user_id", "session_id", "device_fingerprint") for text in texts),
+        *({"event_timestamp": datetime(year, 10, 10, tzinfo=UTC)} for year in (2, 1582, 1969, 9998)),
+        *({"normalization_timestamp": arrival} for arrival in (-1, 0)),
+        *({"source_producer": source} for source in ("", "a/b=c")),
+    ]
+    return [{**event, **change} for event, change in zip(archive, changes * 3)]
+
+
 def _sent_form(event):
     vocabulary = FRENCH if event["source_producer"] == FRENCH.source else ENGLISH
     return {

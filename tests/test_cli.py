@@ -55,12 +55,13 @@ def test_recorded_feeds_reach_csv_starting_from_nothing(spark, tmp_path, capsys)
         "schema register --registry {0}/schemas",
         "batch import-captures --captures {0}/captures --feed producer2 --output {0}/in",
         "stream chain --source {0}/in/feed_lines --connections {0}/in/feed_connections --registry {0}/schemas"
-        " --output {0}/out --progress {0}/at",
+        " --output {0}/out --progress {0}/at --single-file",
     ):
         cli.main(command.format(tmp_path).split())
     assert "version 1 has id 1" in capsys.readouterr().out
     exported = read_csv(spark, f"{tmp_path}/out/export/csv", PUBLISHED_COLUMNS)
     assert values(exported, "event_id", "timestamp", "device_type") == [("E1", "now", "unknown")]
+    assert len(list(tmp_path.rglob("*.csv"))) == 1
 
 
 def test_a_feed_is_added_to_a_stream_by_a_vocabulary_file(spark, config, tmp_path):
