@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.functions.forests import united
 from eventloom.operators.lookup import ROWS_PER_PIECE, look_up
 from eventloom.workspace import materialize, scratch_folder, write_and_reread
 
@@ -21,15 +22,19 @@ _ENDS = ("node", "other")
 
 
 def components(memberships: DataFrame) -> DataFrame:
-    """A ``component`` label for each ``member`` that shares a link. The label is one of the members.
+    """A ``component`` label for each ``member`` that shares a link. The label is one of the members."""
+    hubs = memberships.groupBy("link").agg(F.min("member").alias("other"), F.count("*").alias("members"))
+    return connected(look_up(memberships, hubs.where("members > 1"), ["link"]).selectExpr("member AS node", "other"))
+
+
+def connected(pairs: DataFrame) -> DataFrame:
+    """``components`` of a graph that is given as pairs of a ``node`` and an ``other`` one.
 
     Each step merges every node into the neighbour that draws the lowest lot, and drops the edges
     inside a merged node. Lots are hashes that change with the step, so even a chain shrinks by a
     constant factor each time: the number of steps grows with the logarithm of a component's size.
     """
-    hubs = memberships.groupBy("link").agg(F.min("member").alias("other"), F.count("*").alias("members"))
-    spokes = look_up(memberships, hubs.where("members > 1"), ["link"]).selectExpr("member AS node", "other")
-    edges = _edges_for_step(spokes, 0)
+    edges = _edges_for_step(pairs, 0)
     steps: list[DataFrame] = []
     while not edges.isEmpty():
         lowest = F.least(*(F.struct(_lot(end, len(steps)), F.col(end).alias("name")) for end in _ENDS))
@@ -63,12 +68,7 @@ def _edges_for_step(edges: DataFrame, step: int) -> DataFrame:
             ends = pa.concat_arrays([chunk["node"], chunk["other"]])
             by_lot = ends.take(np.argsort(np.concatenate([chunk["node_lot"], chunk["other_lot"]]))).unique()
             pairs = pc.index_in(ends, by_lot).to_numpy().reshape(2, len(chunk))
-            # Union-find: hang each edge's higher root under its lower one, then flatten the trees.
-            root = np.arange(len(by_lot))
-            while (root[pairs[0]] != root[pairs[1]]).any():
-                np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
-                while (root != root[root]).any():
-                    root = root[root]
+            root = united(np.arange(len(by_lot)), pairs)
             yield pa.record_batch({"node": by_lot, "other": by_lot.take(root)})
 
     ordered = edges.where("node <> other").selectExpr("least(node, other) AS node", "greatest(node, other) AS other")

@@ -1,5 +1,6 @@
 """Shared scratch space, caching and size checks for jobs that run in several steps."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -7,7 +8,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.schema import Columns, ddl
@@ -56,6 +57,27 @@ def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def bucketed(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+    """``materialize`` in one bucket per shuffle partition, so that a join on ``keys`` leaves these rows where they are.
+
+    Every task writes a file for each bucket that it has rows of. Unless a task holds only a few
+    keys, repartition by them first.
+    """
+    spark, table = rows.sparkSession, f"eventloom_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_partitions(spark), *keys)
+    writer.saveAsTable(table, "parquet", path=scratch_folder(spark, label), compression="zstd")
+    try:
+        return spark.table(table)
+    finally:
+        # The table is external: its files stay, and the DataFrame remembers how they are bucketed.
+        spark.sql(f"DROP TABLE {table}")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Supply for a while the settings that the session lacks. Those that the user made always win."""
@@ -126,6 +148,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
 
 
+def constant(value: list | dict, data_type: str) -> Column:
+    """Nested lists and dicts as a single literal, which the optimizer parses once."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: Columns) -> DataFrame:
     """A DataFrame of a few literal rows that the optimizer knows to be small."""
     arrays = {name: [row[index] for row in rows] for index, name in enumerate(columns)}
