@@ -149,11 +149,11 @@ def _blocks(batches: Iterable[pa.RecordBatch], pattern: str, block_bytes: int) -
 
     for number, parts in groupby(numbered_parts(), key=lambda numbered: numbered[0]):
         name = number << 32 | TaskContext.get().partitionId()
-        yield _block(name, (part for _, part in parts), regex.compile(pattern))
+        yield _block(name, (part for _, part in parts), pattern)
 
 
-def _block(name: int, parts: Iterable[pa.RecordBatch], splitter: regex.Pattern) -> pa.RecordBatch:
-    numbers = defaultdict(count().__next__)
+def _block(name: int, parts: Iterable[pa.RecordBatch], pattern: str) -> pa.RecordBatch:
+    splitter, numbers = regex.compile(pattern), defaultdict(count().__next__)
     uses, word_counts, kept = array.array("I"), [], []
     for part in parts:
         # A copy, because a slice would keep the part's texts in memory.
