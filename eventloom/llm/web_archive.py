@@ -2,8 +2,8 @@
 
 An archive is a folder with two Parquet tables. ``payloads`` holds each distinct payload once,
 compressed, under its SHA-256 ``digest``. ``heads`` holds the exact header bytes of every record and
-the digest of its payload. Joining them gives the records back byte for byte. Digests are verified
-on the way in and on the way out, and a mismatch fails the job.
+the digest of its payload, if it has one. Joining them gives the records back byte for byte. Digests
+are verified on the way in and on the way out, and a mismatch fails the job.
 """
 
 from datetime import UTC, datetime
@@ -69,13 +69,16 @@ class WebArchive:
             .where("pages > 1")
         )
         heads = look_up(described, materialize(originals, "revisited"), ["digest"], "left").select(
-            F.lit(None).cast("string").alias("file"), "page.position", _page_head(captured_at).alias("head"), "digest"
+            F.lit(None).cast("string").alias("file"),
+            "page.position",
+            _page_head(captured_at).alias("head"),
+            F.when(_is_revisit(), None).otherwise(F.col("digest")).alias("digest"),
         )
         self._add(heads, captures)
 
     def records(self) -> DataFrame:
         """Every record exactly as it was stored: ``file``, ``position``, ``head`` and ``payload``."""
-        return self._with_payloads(self._table("heads"))
+        return self._with_payloads(self._table("heads")).withColumn("payload", F.coalesce("payload", F.lit(b"")))
 
     def pages(self) -> DataFrame:
         """The ``page_id``, ``url``, ``record_type``, ``refers_to`` and full ``payload`` of each response and revisit.
@@ -131,9 +134,13 @@ class WebArchive:
         return joined.withColumn("payload", verified).drop("digest", "packed")
 
 
+def _is_revisit() -> Column:
+    return F.col("original.position") != F.col("page.position")
+
+
 def _page_head(captured_at: datetime) -> Column:
     date = F.lit(captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
-    is_revisit = F.col("original.position") != F.col("page.position")
+    is_revisit = _is_revisit()
 
     def record_id(page: str) -> Column:
         name = F.sha1(F.concat(date, F.hex("digest"), F.to_json(page)))
