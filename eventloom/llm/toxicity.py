@@ -31,7 +31,9 @@ MAX_CONFIRMED = 20_000
 _STEM_LENGTHS = (4, 5, 6, 7)
 # The least log likelihood ratio by which a cue must be commoner in confirmed documents than by chance.
 _MIN_EVIDENCE = 6.0
-_STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.05, 1e-6
+_STEPS, _LEARNING_RATE = 300, 0.05
+# Weights are drawn towards their mean, not towards 0, so that a rare cue counts about as much as any other.
+_SHRINKAGE = 1e-4
 
 
 class ToxicityModel(NamedTuple):
@@ -104,7 +106,7 @@ def fit_toxicity(
     features = _features_of(cues).alias("features")
     examples = confirmed.select("lot", features).toArrow().sort_by("lot")["features"].combine_chunks()
     shared = confirmed.sparkSession.sparkContext.broadcast(examples)
-    start = np.append(np.ones(2 * len(cues)), bias)
+    start = np.append(np.zeros(2 * len(cues)), bias)
 
     def trained(shard: pa.Table) -> pa.Table:
         others = _Features.of(shard.sort_by("lot")["features"].combine_chunks())
@@ -148,7 +150,8 @@ def _least_risk(confirmed: _Features, unlabelled: _Features, prior: float, weigh
         flagged, flagged_gradient = unlabelled.mean_score(weights)
         harmless_gradient = flagged_gradient - prior * caught_gradient
         gradient = harmless_gradient - prior * caught_gradient if flagged >= prior * caught else -harmless_gradient
-        gradient[:-1] += _WEIGHT_DECAY * weights[:-1]
+        by_cue = weights[:-1].reshape(-1, 2)
+        gradient[:-1] += _SHRINKAGE * (by_cue - by_cue.mean(axis=0)).ravel()
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.999 * energy + 0.001 * gradient**2
         weights = weights - _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
     return weights
