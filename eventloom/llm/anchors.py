@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.forests import united
 from eventloom.operators.lookup import look_up
-from eventloom.workspace import constant, materialize
+from eventloom.workspace import constant, materialize, shuffle_partitions
 
 COVERING_RADIUS = 1
 # Copies of a fingerprint grow about eightfold for every two bits, to 1,300 at this distance.
@@ -44,7 +44,9 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, rows_per_cell: in
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be between 0 and {MAX_DISTANCE} bits")
     grids = materialize(_grids(fingerprints, max_distance, rows_per_cell), "crowded-anchors")
-    copies = look_up(_copies(fingerprints, max_distance), grids, ["anchor"], "left").fillna(1, ["height", "width"])
+    # One file holds millions of fingerprints, whose copies would be too much for one task.
+    spread = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "bits")
+    copies = look_up(_copies(spread, max_distance), grids, ["anchor"], "left").fillna(1, ["height", "width"])
     at_home = F.col("at_home")
     own = F.pmod(F.xxhash64("bits", "anchor"), F.when(at_home, F.col("height")).otherwise(F.col("width")))
     each = F.explode(F.sequence(F.lit(0), F.when(at_home, F.col("width")).otherwise(F.col("height")) - 1))
