@@ -3,16 +3,20 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.schema import Columns, ddl
 
+Result = TypeVar("Result")
+
 MAX_CATALOG_ROWS = 10_000
 
 # Every task writes files of its own, so a small batch is not dealt out to a whole cluster.
@@ -93,7 +97,7 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` computed while several outputs are written from them.
+    """Keep ``rows``, such as one batch of a stream, computed while several outputs are written from them.
 
     They are kept on disk, because a parsed batch is ten times the size of its files. What a lost
     executor held is computed again.
@@ -106,6 +110,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             rows.unpersist()
 
 
+def together(spark: SparkSession, main: Callable[[], Result], *others: Callable[[], object]) -> Result:
+    """Run independent Spark actions side by side and return the result of ``main``. Any failure is raised."""
+    with ThreadPoolExecutor(len(others)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in others]
+        result = main()
+        for action in running:
+            action.result()
+        return result
+
+
 def on_all_cores(rows: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Spread freshly read messages or lines over more cores if their files would leave most of them idle.
 

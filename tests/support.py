@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from eventloom.schema import LOG_COLUMNS, NORMALIZED_COLUMNS
-from eventloom.sources.tables import TABLES, table_path
+from eventloom.sources.tables import table_path
 
 START = datetime(2026, 4, 6, tzinfo=UTC)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -80,6 +80,14 @@ def deliver(folder, records, columns=LOG_COLUMNS):
     (Path(folder) / f".{name}").rename(Path(folder) / name)
 
 
+def forget_last_commits(progress):
+    """Leave the progress as a crash would that comes after a batch's output but before its commit."""
+    for commits in Path(progress).rglob("commits"):
+        last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
 def messages(values, first_offset=0, partition=0):
     """Log rows, a second apart, for values given as bytes, text, JSON-able dicts or None."""
 
@@ -154,8 +162,9 @@ def assert_same_rows(actual, expected, digits=17):
 def run_sql(data_dir, sql):
     """DuckDB's answer over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in sql:
+                database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return pa.table(database.sql(sql))
 
 

@@ -1,18 +1,15 @@
 """Every named query that SQL can state returns the rows of that SQL."""
 
-import re
-
 import pytest
 
 from eventloom.plans import named_queries
 from eventloom.plans.sql import stated_queries, statement
+from tests.plans import UNSCALABLE_STEPS, executed_plans
 from tests.support import AS_IF_HUGE, assert_matches_sql, settings
 
-# Joins without keys, and Python that is called row by row.
-UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
-
 # The queries that join in another way once a table is too large to broadcast.
 SIZE_DEPENDENT = (
+    "archive_upsert",
     "attack_exposure_hops",
     "conflicting_event_ids",
     "consumer_lag",
@@ -23,6 +20,7 @@ SIZE_DEPENDENT = (
     "feed_replays",
     "feed_to_csv_stream",
     "source_silences",
+    "user_visits_stream",
     "value_vocabulary_drift",
     "watermark_losses",
 )
@@ -30,12 +28,11 @@ SIZE_DEPENDENT = (
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_returns_what_its_sql_states(spark, request, capsys, tables, name):
+def test_query_returns_what_its_sql_states(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
-    result = named_queries()[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, statement(name))
-    result.explain()
-    assert not UNSCALABLE_STEPS.findall(capsys.readouterr().out)
+    with executed_plans(spark) as plans:
+        assert_matches_sql(named_queries()[name](spark, data_dir), data_dir, statement(name))
+    assert plans and not UNSCALABLE_STEPS.findall("".join(plans))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
