@@ -9,28 +9,36 @@ from eventloom.functions.binding import let
 from eventloom.schema import Columns, ddl
 
 _FAULT = "_fault"
+_NO_LIMIT = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": _FAULT,
+    "maxNestingDepth": _NO_LIMIT,
+    "maxNumLen": _NO_LIMIT,
+    "maxStringLen": _NO_LIMIT,
 }
 
+# Among texts that each follow a NUL: one that looks like a double as Java prints it, or may hold one.
+_MAY_BE_REPRINTED = r'\x00(?:[\[{"]|-?\d++\.\d++(?![^E\x00]))'
+# All that comes before the next number outside a string, and that number.
+_NEXT_NUMBER = r"""\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)"""
+
 
 def is_json(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON value of any kind. Never null.
 
-    Spark's parsers stop after the first value and ignore what follows. Here the text is parsed as
-    the middle one of three array elements, so anything extra breaks the array. The outer elements
-    are the text's own hash, which keeps a text from closing the array and supplying its own.
+    Spark's parsers stop after the first value and ignore what follows. Only a single value can stand
+    both as a member of an object and as the content of an array, so the text is skipped over in both
+    places. The member after it is its own hash, which a text that closes the object cannot supply.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    seal = F.xxhash64(text)
 
-    def is_intact(parsed: Column) -> Column:
-        items = parsed["items"]
-        return F.isnull(parsed[_FAULT]) & items.eqNullSafe(F.array(seal, F.get(items, 1), seal))
+    def stands_in(opening: str, closing: str) -> Column:
+        wrapped = F.concat(F.lit('{"text":' + opening), text, F.lit(closing + ',"seal":'), seal, F.lit("}"))
+        return _parsed(wrapped, {"seal": "bigint"}).eqNullSafe(F.struct(seal, F.lit(None).cast("string")))
 
-    return let(typed_fields(wrapped, {"items": "array<string>"}), is_intact)
+    return stands_in("", "") & stands_in("[", "]")
 
 
 def non_object_reason(text: Column) -> Column:
@@ -39,10 +47,46 @@ def non_object_reason(text: Column) -> Column:
 
 
 def typed_fields(text: Column, fields: Columns) -> Column:
-    """A struct of the declared fields in one fast parse, to be checked with ``parsed_cleanly``."""
+    """A struct of the declared fields, nearly always in one fast parse, to be checked with ``parsed_cleanly``.
+
+    A number in a string field keeps its spelling. The parser would pass a fraction through a double,
+    so the few texts in which that may have happened are read again.
+    """
+    strings = [name for name, kind in fields.items() if kind == "string"]
+    if not strings:
+        return _parsed(text, fields)
+    reread = F.from_json(_with_sealed_numbers(text), ddl(dict.fromkeys(strings, "string")), _STRICT)
+    as_sent = F.transform(
+        let(reread, lambda sealed: F.array(*(sealed[name] for name in strings))), lambda value: _unsealed(value, text)
+    )
+
+    def exact(parsed: Column) -> Column:
+        found = {name: parsed[name] for name in (*fields, _FAULT)}
+
+        def with_strings(values: Column) -> Column:
+            replaced = found | {name: F.get(values, index) for index, name in enumerate(strings)}
+            return F.struct(*(value.alias(name) for name, value in replaced.items()))
+
+        is_doubtful = F.concat_ws("\0", F.lit(""), *(found[name] for name in strings)).rlike(_MAY_BE_REPRINTED)
+        return F.when(is_doubtful, let(as_sent, with_strings)).otherwise(parsed)
+
+    return let(_parsed(text, fields), exact)
+
+
+def _parsed(text: Column, fields: Columns) -> Column:
     return F.from_json(text, ddl({**fields, _FAULT: "string"}), _STRICT)
 
 
+def _with_sealed_numbers(text: Column) -> Column:
+    """The JSON with each number as a string that begins with the whole text's hash."""
+    return F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), F.hex(F.xxhash64(text)), F.lit('$2"')))
+
+
+def _unsealed(value: Column, text: Column) -> Column:
+    """A value read from ``_with_sealed_numbers(text)``, with its numbers bare again."""
+    return F.regexp_replace(value, F.concat(F.lit('"?'), F.hex(F.xxhash64(text)), F.lit('([^"]*)"?')), F.lit("$1"))
+
+
 def parsed_cleanly(text: Column, parsed: Column) -> Column:
     """Whether ``typed_fields`` met exactly one object and no value of a wrong type."""
     return F.isnotnull(parsed) & F.isnull(parsed[_FAULT]) & _nothing_follows_object(text)
@@ -79,10 +123,12 @@ def json_members(text: Column) -> Column:
     # makes every string start with a space, so the first character tells the type.
     marked = F.replace(text, F.lit('"'), F.lit('" '))
     members = F.zip_with(
-        F.map_entries(F.from_json(text, "map<string,string>", _STRICT)),
+        F.map_entries(F.from_json(_with_sealed_numbers(text), "map<string,string>", _STRICT)),
         F.map_values(F.from_json(marked, "map<string,string>", _STRICT)),
         lambda entry, mark: F.struct(
-            entry["key"].alias("name"), _marked_type(mark).alias("json_type"), entry["value"].alias("value")
+            entry["key"].alias("name"),
+            _marked_type(mark).alias("json_type"),
+            F.when(mark.startswith(" "), entry["value"]).otherwise(_unsealed(entry["value"], text)).alias("value"),
         ),
     )
     return F.when(is_json(text), let(members, _last_of_each_name))

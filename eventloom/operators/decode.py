@@ -33,7 +33,7 @@ def decode(messages: DataFrame, vocabularies: Sequence[Vocabulary] = VOCABULARIE
     asked_for, checked = declared_fields(vocabularies), declared_fields([*VOCABULARIES, *vocabularies])
     declared = {name: kind for name, kind in checked.items() if name in asked_for or kind != "string"}
     return (
-        messages.withColumn("fields", once(typed_fields(_message_text(), declared)))
+        messages.withColumn("fields", once(_message_fields(tuple(declared.items()))))
         .withColumn("verdict", _message_verdict(tuple(declared.items())))
         .selectExpr(*messages.columns, "fields", "verdict.reason", "verdict.bad_fields")
     )
@@ -43,6 +43,11 @@ def _message_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
+@cache
+def _message_fields(declared: tuple[tuple[str, str], ...]) -> Column:
+    return typed_fields(_message_text(), dict(declared))
+
+
 @cache
 def _message_verdict(declared: tuple[tuple[str, str], ...]) -> Column:
     """Null for a well-formed message. The expression is large, so it is not built anew for every batch."""

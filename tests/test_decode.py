@@ -26,6 +26,10 @@ def strictly_parsed(text):
         return NOT_JSON
 
 
+def with_spelt_numbers(text):
+    return json.loads(text, parse_float=str.encode)
+
+
 def fits(value, kind):
     allowed = {"double": (int, float), "int": (int,), "boolean": (bool,)}.get(kind)
     if value is None or allowed is None:
@@ -70,8 +74,28 @@ def test_verdicts_and_values_match_a_strict_parser(spark, mangled_texts):
         if row["reason"] is None:
             sent = json.loads(text)
             for name, kind in RAW_FIELDS.items():
-                value, as_text = row["fields"][name], kind == "string" and not isinstance(sent.get(name), str | None)
-                assert (json.loads(value) if as_text else value) == sent.get(name), text
+                if kind == "string" and not isinstance(sent.get(name), str | None):
+                    assert with_spelt_numbers(row["fields"][name]) == with_spelt_numbers(text)[name], text
+                else:
+                    assert row["fields"][name] == sent.get(name), text
+
+
+def test_numbers_in_string_fields_keep_their_digits(spark):
+    nested = '{"a":[1.50,-0,2E+3,"1.50 \\" 7"],"9.0":true}'
+    spellings = ["1775433600.5", "12345678901234567890.123", "1e999", "-1e999", "1.10", "-0.0", "5e-1", "7", nested]
+    log = log_of(spark, [f'{{"ts": "1.0", "evt_id": {sent}, "lat": 1.50}}' for sent in spellings])
+    found = values(raw_events(decode(log), keep=("log_offset",)), "log_offset", "evt_id", "ts", "lat")
+    assert found == [(offset, sent, "1.0", 1.5) for offset, sent in enumerate(spellings)]
+    repaired = decode_repaired(log_of(spark, [f'{{"EVT_ID": {sent}}}' for sent in spellings]))
+    assert values(raw_events(repaired), "evt_id") == sorted(spellings)
+
+
+def test_deep_nesting_and_long_numbers_do_not_cost_an_event(spark):
+    extras = ["9" * 50_000, "0." + "1" * 5000, "[" * 100_000 + "]" * 100_000, '{"a":' * 100_000 + "1" + "}" * 100_000]
+    sent = [*(f'{{"x": {extra}, "evt_id": "a"}}' for extra in extras), f'{{"evt_id": {extras[0]}}}', extras[2]]
+    decoded = decode(log_of(spark, sent))
+    assert values(raw_events(decoded), "evt_id") == [extras[0], *"aaaa"]
+    assert values(rejects(decoded), "reason") == ["not_object"]
 
 
 def test_verdicts_are_the_same_when_no_field_is_asked_for(spark, mangled_texts):
