@@ -5,20 +5,27 @@ The members of a link are never paired up, so a link shared by millions costs mi
 their square. Every step is written to the shared scratch folder, so none depends on an executor.
 """
 
+import sys
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.forests import united
-from eventloom.operators.lookup import ROWS_PER_PIECE, look_up
-from eventloom.workspace import materialize, scratch_folder, write_and_reread
+from eventloom.operators.lookup import ROWS_PER_PIECE, look_up, piece_counter
+from eventloom.workspace import bucketed, materialize, scratch_folder, shuffle_partitions, write_and_reread
+
+# Tasks receive the code itself, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENDS = ("node", "other")
+_FIRST_HOPS = 4
 
 
 def components(memberships: DataFrame) -> DataFrame:
@@ -89,42 +96,89 @@ def _renamed(rows: DataFrame, columns: Sequence[str], merges: DataFrame) -> Data
 def nearest_origins(memberships: DataFrame, origins: DataFrame, rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
     """For each ``member`` that some member of ``origins`` can reach: the fewest ``hops`` and that ``origin``.
 
-    Ties go to the least origin. The search widens by one hop at a time from all origins at once. A
-    neighbour of the newest members is new unless it is among the last two generations, so a step's
-    cost does not grow with the number of steps before it.
+    Ties go to the least origin. The search widens from all origins at once, and from time to time
+    splits what is left of the graph into its components. Those that it cannot reach are dropped. One
+    with at most ``rows_per_piece`` memberships is finished by a single task, however long its chains
+    are. In the larger ones it goes on hop by hop, twice as far before each further split.
     """
     spark = memberships.sparkSession
-    generations = scratch_folder(spark, "generations")
-    edges = _edges_in_pieces(memberships, rows_per_piece)
-    starts = origins.join(edges.select("member", "member_pieces").distinct(), "member", "left")
-    previous = newest = write_and_reread(starts.withColumn("origin", F.col("member")), f"{generations}/hops=0")
-    for hops in count(1):
-        reached = _passed_on(_passed_on(newest, edges, "member", "link"), edges, "link", "member")
-        unseen = reached.join(newest.unionByName(previous), "member", "left_anti")
-        previous, newest = newest, write_and_reread(unseen, f"{generations}/hops={hops}")
-        if newest.isEmpty():
-            return spark.read.schema(f"{newest.schema.toDDL()}, hops int").parquet(generations).drop("member_pieces")
-
-
-def _edges_in_pieces(memberships: DataFrame, rows_per_piece: int) -> DataFrame:
-    """The memberships of shared links, salted once for all hops.
-
-    At each end an edge gets a ``piece``, out of as many ``pieces`` as that member or link needs.
-    """
-    edges = memberships
-    for end, other_end, least_degree in (("link", "member", 2), ("member", "link", 1)):
-        degrees = memberships.groupBy(end).count().where(F.col("count") >= least_degree)
-        pieces = degrees.select(end, F.ceil(F.col("count") / rows_per_piece).alias(f"{end}_pieces"))
-        edges = look_up(edges, pieces, [end], counted_in=memberships)
-        edges = edges.withColumn(f"{end}_piece", F.pmod(F.xxhash64(other_end), f"{end}_pieces"))
-    return materialize(edges, "edges")
-
-
-def _passed_on(reached: DataFrame, edges: DataFrame, end: str, other_end: str) -> DataFrame:
-    """The least ``origin`` that arrives at each ``other_end`` of the edges whose ``end`` is reached."""
-    every_piece = F.explode(F.sequence(F.lit(0), F.col(f"{end}_pieces") - 1))
-    return (
-        edges.join(reached.select(end, every_piece.alias(f"{end}_piece"), "origin"), [end, f"{end}_piece"])
-        .groupBy(other_end, f"{other_end}_pieces")
-        .agg(F.min("origin").alias("origin"))
+    results = scratch_folder(spark, "reached")
+    folders = (f"{results}/step={step}" for step in count())
+    newest = write_and_reread(origins.selectExpr("member", "0 AS hops", "member AS origin"), next(folders))
+    for split in count():
+        small, memberships = _reachable_components(memberships, newest, rows_per_piece)
+        finished = look_up(small, newest, ["member"], "left").groupBy("component").applyInArrow(_finish, newest.schema)
+        finished.write.parquet(next(folders))
+        if memberships.isEmpty():
+            break
+        previous, hop = newest, _Hop(memberships, rows_per_piece)
+        for _ in range(_FIRST_HOPS << split):
+            # A neighbour of the newest members is new unless it is among the last two generations.
+            unseen = hop.neighbours(newest).join(newest.unionByName(previous), "member", "left_anti")
+            previous, newest = newest, write_and_reread(unseen, next(folders))
+            if newest.isEmpty():
+                break
+        settled = spark.read.schema(newest.schema).parquet(results).join(newest, "member", "left_anti")
+        memberships = materialize(look_up(memberships, settled.select("member"), ["member"], "left_anti"), "unsettled")
+    return spark.read.schema(newest.schema).parquet(results).drop("step")
+
+
+def _reachable_components(memberships: DataFrame, starts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The memberships of the components that hold one of ``starts``: those of at most ``size``, and the others."""
+    labels = components(memberships)
+    reachable = labels.join(starts, "member", "left_semi").select("component").distinct()
+    labelled = materialize(look_up(memberships, labels, ["member"]), "labelled")
+    sizes = materialize(labelled.groupBy("component").count().join(reachable, "component"), "component-sizes")
+    small, large = (
+        look_up(labelled, sizes.where(fits).select("component"), ["component"])
+        for fits in (F.col("count") <= size, F.col("count") > size)
     )
+    return small, materialize(large.drop("component"), "large-components")
+
+
+def _finish(component: pa.Table) -> pa.Table:
+    """Breadth-first search from the members that have an origin. The least origins go first, and so win ties."""
+    links, members, reached = defaultdict(list), defaultdict(list), {}
+    for row in component.to_pylist():
+        links[row["member"]].append(row["link"])
+        members[row["link"]].append(row["member"])
+        if row["origin"] is not None:
+            reached[row["member"]] = row["hops"], row["origin"]
+    queue, found = sorted(reached, key=reached.get), []
+    for member in queue:
+        hops, origin = reached[member]
+        for other in (other for link in links[member] for other in members.pop(link, ()) if other not in reached):
+            reached[other] = hops + 1, origin
+            queue.append(other)
+            found.append({"member": other, "hops": hops + 1, "origin": origin})
+    return pa.Table.from_pylist(found, component.select(["member", "hops", "origin"]).schema)
+
+
+class _Hop:
+    """Memberships stored in buckets by either end, so that a hop shuffles only the members that it starts from.
+
+    At each end a membership gets a ``piece``, out of as many ``pieces`` as that member or link needs.
+    """
+
+    def __init__(self, memberships: DataFrame, rows_per_piece: int):
+        self._with_pieces, self._stored = {}, {}
+        for end, other_end in (("member", "link"), ("link", "member")):
+            self._with_pieces[end] = piece_counter(memberships, [end], rows_per_piece, store=True)
+            piece = F.pmod(F.hash(other_end), "_pieces").alias("piece")
+            salted = self._with_pieces[end](memberships).select(end, other_end, piece)
+            dealt = salted.repartition(shuffle_partitions(memberships.sparkSession), end, "piece")
+            self._stored[end] = bucketed(dealt, [end, "piece"], f"by-{end}")
+
+    def neighbours(self, members: DataFrame) -> DataFrame:
+        """The members that share a link with those of one generation, one hop further and with the least origin."""
+        reached = self._passed_on(self._passed_on(members, "member", "link"), "link", "member")
+        return reached.withColumn("hops", F.col("hops") + 1)
+
+    def _passed_on(self, reached: DataFrame, end: str, other_end: str) -> DataFrame:
+        every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("piece")
+        return (
+            self._stored[end]
+            .join(self._with_pieces[end](reached).select(end, every_piece, "hops", "origin"), [end, "piece"])
+            .groupBy(other_end)
+            .agg(F.min("hops").alias("hops"), F.min("origin").alias("origin"))
+        )

@@ -4,12 +4,12 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 alone the commonest case here, rows joined to an aggregate of themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.workspace import fits_broadcast
+from eventloom.workspace import fits_broadcast, materialize
 
 ROWS_PER_PIECE = 50_000
 
@@ -37,12 +37,7 @@ def look_up(
     keys = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    hot_keys = F.broadcast(_hot_keys(rows if counted_in is None else counted_in, keys, rows_per_piece))
-
-    def with_pieces(side: DataFrame) -> DataFrame:
-        # Inside a struct null equals null, so rows without a key are spread like any others.
-        return side.withColumn("_key", F.struct(*keys)).join(hot_keys, "_key", "left").fillna(1, ["_pieces"])
-
+    with_pieces = piece_counter(rows if counted_in is None else counted_in, keys, rows_per_piece)
     # The piece follows from the task that holds a row. That parts identical rows too, and unlike a
     # random number it is the same when a lost task runs again.
     own_piece = F.spark_partition_id() % F.col("_pieces")
@@ -52,7 +47,20 @@ def look_up(
     return split.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_piece: int) -> DataFrame:
+def piece_counter(
+    rows: DataFrame, keys: Sequence[str], rows_per_piece: int = ROWS_PER_PIECE, *, store: bool = False
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds to a table ``_pieces``: into how many pieces the ``rows`` of each key should be cut.
+
+    If it is to serve several jobs, ``store`` the counts so that they are taken once.
+    """
+    counted = _hot_keys(rows, keys, rows_per_piece)
+    hot_keys = F.broadcast(materialize(counted, "hot-keys") if store else counted)
+    # Inside a struct null equals null, so rows without a key are spread like any others.
+    return lambda table: table.withColumn("_key", F.struct(*keys)).join(hot_keys, "_key", "left").fillna(1, ["_pieces"])
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_piece: int) -> DataFrame:
     return (
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_piece).cast("int").alias("_pieces"))

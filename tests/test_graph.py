@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from eventloom.operators.graph import components, nearest_origins
+from tests.plans import executed_plans, scans, shuffle_keys
 from tests.support import AS_IF_HUGE, frame, settings, values
 
 
@@ -56,13 +57,28 @@ def test_names_that_differ_only_after_a_nul_character_stay_apart(spark):
     assert label["a\0b"] == label["x"] != label["y"] == label["a\0c"]
 
 
-def test_nearest_origin_ties_go_to_the_least(spark):
-    pairs = chain("c", 20) | tangle(150, 260)
-    origins = ["c0000", "c0008", "m1", "m2", "m3", "unlinked"]
+def searched(spark, pairs, origins, **options):
+    """The plans of a search, whose result is checked on the way."""
     nearest = {}
     for origin in origins:
         for member, hops in distances(pairs, origin).items():
             nearest[member] = min(nearest.get(member, (hops, origin)), (hops, origin))
     starts = frame(spark, [{"member": origin} for origin in origins], {"member": "string"})
-    found = values(nearest_origins(as_frame(spark, pairs), starts, rows_per_piece=2), "member", "hops", "origin")
+    with executed_plans(spark) as plans:
+        found = values(nearest_origins(as_frame(spark, pairs), starts, **options), "member", "hops", "origin")
     assert found == sorted((member, *way) for member, way in nearest.items())
+    return plans
+
+
+@pytest.mark.parametrize("rows_per_piece", [12, 1000])
+def test_nearest_origin_ties_go_to_the_least(spark, rows_per_piece):
+    pairs = chain("c", 16) | tangle(60, 160) | {(f"m{number}", "hub") for number in range(30, 70)}
+    plans = searched(spark, pairs, ["c0000", "c0008", "m1", "m2", "m3", "unlinked"], rows_per_piece=rows_per_piece)
+    hops = [plan for plan in plans if scans([plan], "by-member") and scans([plan], "by-link")]
+    assert bool(hops) == (rows_per_piece < 1000)
+    # Of the two sides of each join, only the members that a hop starts from may be shuffled.
+    assert all(shuffle_keys([plan]).count(keys) <= 1 for plan in hops for keys in ("member,piece", "link,piece"))
+
+
+def test_a_long_chain_takes_far_fewer_steps_than_hops(spark):
+    assert len(searched(spark, chain("c", 500), ["c0000"])) < 50
