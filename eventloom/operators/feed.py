@@ -1,5 +1,7 @@
 """From the captured lines of server-sent event feeds to keyed messages for the raw log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from eventloom.functions.binding import once
 from eventloom.functions.json_text import first_filled, non_object_reason, text_fields
 from eventloom.functions.text import digest, strip
 from eventloom.operators.lookup import look_up
-from eventloom.operators.ordered import count_earlier
+from eventloom.operators.ordered import ROWS_PER_RANGE, count_earlier, even_ranges
 from eventloom.workspace import materialize
 
 DATA_PREFIX = "data: "
@@ -23,8 +25,7 @@ KEY_RULES = {
 DEFAULT_KEY_RULE = "any_user_field"
 
 _LINE_IDENTITY = ("connection_id", "line_no")
-_CONNECTION_BUNDLES = 4096
-_LINE_RANGE_BITS = 18
+ARRIVAL_ORDER = ("record_time", *_LINE_IDENTITY)
 
 
 def payloads(lines: DataFrame, connections: DataFrame) -> DataFrame:
@@ -66,31 +67,31 @@ def rejected_payloads(payloads: DataFrame) -> DataFrame:
 def keyed_messages(
     payloads: DataFrame, key_rule: str = DEFAULT_KEY_RULE, partitions: int = RAW_LOG_PARTITIONS
 ) -> DataFrame:
-    """The publishable payloads as key and value bytes, each with its log partition.
-
-    Equal keys share a partition. Messages without a key have no order to keep and are spread evenly.
-    """
+    """The publishable payloads as key and value bytes, each with its log partition."""
     key = _key(key_rule)
-    placement = F.when(key != "", F.xxhash64(key)).otherwise(F.xxhash64(*_LINE_IDENTITY))
     return payloads.where(_is_object()).select(
         *_LINE_IDENTITY,
         "feed",
         F.col("received_at").alias("record_time"),
         key.cast("binary").alias("msg_key"),
         F.col("payload").cast("binary").alias("msg_value"),
-        F.pmod(placement, partitions).cast("int").alias("log_partition"),
+        partition_of(key, _LINE_IDENTITY, partitions).alias("log_partition"),
     )
 
 
-def with_offsets(messages: DataFrame, log_ends: DataFrame) -> DataFrame:
-    """Number each partition's messages without gaps from its ``next_offset`` in ``log_ends``, or from 0.
+def partition_of(key: Column, identity: Sequence[str], partitions: int) -> Column:
+    """Equal keys share a partition. Messages without a key have no order to keep, and are spread by ``identity``."""
+    return F.pmod(F.when(F.length(key) > 0, F.xxhash64(key)).otherwise(F.xxhash64(*identity)), partitions).cast("int")
+
+
+def with_offsets(messages: DataFrame, log_ends: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Number each partition's messages in ``ARRIVAL_ORDER`` from its ``next_offset`` in ``log_ends``, or from 0.
 
-    The messages of one connection keep their order. A partition is numbered by many tasks: short
-    connections are dealt into bundles, and a long one is cut into ranges of lines.
+    There are no gaps, although a partition is numbered by many tasks.
     """
-    ranges = (F.pmod("connection_id", _CONNECTION_BUNDLES), F.shiftright("line_no", _LINE_RANGE_BITS))
+    ranges = even_ranges(messages, (F.unix_micros("record_time"), *_LINE_IDENTITY), rows_per_range)
     return (
-        count_earlier(messages, "log_partition", _LINE_IDENTITY, ranges, "turn")
+        count_earlier(messages, "log_partition", ARRIVAL_ORDER, [ranges], "turn")
         # The log has a fixed number of partitions, and log_ends at most one row for each.
         .join(F.broadcast(log_ends), "log_partition", "left")
         .select(*messages.columns, (F.coalesce("next_offset", F.lit(0)) + F.col("turn")).alias("log_offset"))

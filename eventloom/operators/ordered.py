@@ -10,8 +10,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.workspace import materialize
+from eventloom.workspace import constant, materialize
 
+ROWS_PER_RANGE = 200_000
+
+_MAX_RANGES = 10_000
 _VALUE_RANGE_BITS = 16
 
 
@@ -93,6 +96,24 @@ def count_earlier(
     return ranged.join(starts, [key, "_range"]).select(*rows.columns, (F.col("_start") + rank - 1).alias(name))
 
 
+def even_ranges(rows: DataFrame, order: Sequence[Column | str], rows_per_range: int = ROWS_PER_RANGE) -> Column:
+    """A coarser form of an ``order`` by whole numbers that tells all rows apart: the number of each row's range.
+
+    The ranges are cut at rows drawn by their hashes, so they are about equally full however many rows
+    share an instant. Any cuts give the same order. At most 10,000 are fetched.
+    """
+    place = F.array(*order).cast("array<long>")
+    drawn = rows.select(place.alias("place")).where(F.xxhash64("place") % rows_per_range == 0)
+    cuts = sorted(row.place for row in drawn.orderBy(F.xxhash64("place")).take(_MAX_RANGES))
+    listed = constant(cuts, "array<array<long>>")
+    halvings = constant([1 << power for power in reversed(range(len(cuts).bit_length()))], "array<int>")
+
+    def advanced(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    return F.aggregate(halvings, F.lit(0), advanced)
+
+
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """How many ``times`` each group has each value. The counts are stored, so that one scan serves many figures."""
     return materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("times")), "value-counts")
