@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from eventloom.functions.events import valid_latency, valid_latitude, valid_longitude
 from eventloom.functions.text import filled, is_filled
 from eventloom.functions.times import part_of_day
-from eventloom.operators.lookup import look_up
-from eventloom.workspace import materialize
+from eventloom.operators.lookup import ROWS_PER_PIECE, look_up, piece_counter
+from eventloom.workspace import materialize, session_defaults, shuffle_partitions
 
 FACETS = ("place", "device", "hour", "latency")
 SCORED_FIELDS = ("user_id", "latitude", "longitude", "device_fingerprint", "event_timestamp_raw", "request_latency_ms")
@@ -17,6 +17,8 @@ SCORED_FIELDS = ("user_id", "latitude", "longitude", "device_fingerprint", "even
 _PLACE_DEGREES = 2
 # Everyone's habits count as this many events of an account's own history.
 _PRIOR_EVENTS = 5.0
+# Lets a join use sides that are partitioned by only some of its keys.
+_KEEP_PARTITIONING = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def _facet_values() -> dict[str, Column]:
@@ -31,8 +33,8 @@ def _facet_values() -> dict[str, Column]:
     return {facet: values[facet].cast("string") for facet in FACETS}
 
 
-def _observations(described: DataFrame, account: str) -> DataFrame:
-    return described.unpivot(account, list(FACETS), "facet", "value").where(F.isnotnull("value"))
+def _observations(described: DataFrame, *owner: str) -> DataFrame:
+    return described.unpivot(list(owner), list(FACETS), "facet", "value").where(F.isnotnull("value"))
 
 
 def learn_habits(events: DataFrame) -> DataFrame:
@@ -41,38 +43,46 @@ def learn_habits(events: DataFrame) -> DataFrame:
     return seen.groupBy("user_id", "facet", "value").agg(F.count("*").alias("times"))
 
 
-def score(events: DataFrame, habits: DataFrame, keep: list[str]) -> DataFrame:
+def score(events: DataFrame, habits: DataFrame, keep: list[str], rows_per_piece: int = ROWS_PER_PIECE) -> DataFrame:
     """Per event, its ``keep`` columns, its surprise in bits for each facet and their mean, the ``anomaly_score``.
 
     A value's probability is its share in the account's history, drawn towards its share among all
     accounts; an account without history is judged by the latter alone. A facet that the event leaves
     open has no score, and with none the event scores 0.
+
+    Events are shuffled once, by account, and meet all four facets there. The ``keep`` columns should
+    tell events apart, for they cut a busy account into pieces.
     """
+    spark, piece = events.sparkSession, ("account", "piece")
     described = events.withColumns({"account": F.coalesce("user_id", F.lit("")), **_facet_values()})
     described = materialize(described.select(*keep, "user_id", "account", *FACETS), "described-events")
-    asked = _observations(described, "account").distinct()
+    with_pieces = piece_counter(described, ["account"], rows_per_piece, store=True)
+    described = with_pieces(described).withColumn("piece", F.pmod(F.xxhash64(*keep), "_pieces"))
+    asked = materialize(_observations(described, *piece).distinct(), "observations")
     surprises = materialize(_surprises(asked, habits.withColumnRenamed("user_id", "account")), "surprises")
 
     scores = [f"{facet}_score" for facet in FACETS]
-    scored = described
+    scored = described.repartition(shuffle_partitions(spark), *piece)
     for facet, name in zip(FACETS, scores):
         answers = surprises.where(F.col("facet") == facet).selectExpr(
-            "account", f"value AS {facet}", f"surprise AS {name}", f"own_events AS {facet}_history"
+            *piece, f"value AS {facet}", f"surprise AS {name}", f"own_events AS {facet}_history"
         )
-        scored = look_up(scored, answers, ["account", facet], "left", counted_in=described)
+        scored = scored.join(answers.repartition(shuffle_partitions(spark), *piece), [*piece, facet], "left")
     known = F.array_compact(F.array(*scores))
     mean = F.try_divide(F.aggregate(known, F.lit(0.0), lambda total, bits: total + bits), F.size(known))
-    return scored.select(
+    result = scored.select(
         *keep,
         "user_id",
         F.greatest(F.lit(0), *(f"{facet}_history" for facet in FACETS)).alias("history_events"),
         *scores,
         F.coalesce(mean, F.lit(0.0)).alias("anomaly_score"),
     )
+    with session_defaults(spark, _KEEP_PARTITIONING):
+        return materialize(result, "anomaly-scores")
 
 
 def _surprises(asked: DataFrame, habits: DataFrame) -> DataFrame:
-    """The ``surprise`` of each distinct account, facet and value, however many events show it."""
+    """The ``surprise`` of each account, facet and value that is ``asked`` about, however many events show it."""
     own = habits.groupBy("account", "facet").agg(F.sum("times").alias("own_events"))
     common = habits.groupBy("facet", "value").agg(F.sum("times").alias("all_times"))
     per_facet = common.groupBy("facet").agg(F.sum("all_times").alias("all_events"), F.count("*").alias("kinds"))
@@ -81,7 +91,7 @@ def _surprises(asked: DataFrame, habits: DataFrame) -> DataFrame:
     with_own = look_up(asked, own, ["account", "facet"], "left")
     return (
         look_up(with_own, common, ["facet", "value"], "left", counted_in=asked)
-        .join(habits, asked.columns, "left")
+        .join(habits, ["account", "facet", "value"], "left")
         # One row for each of the four facets.
         .join(F.broadcast(per_facet), "facet", "left")
         .fillna(0, ["times", "own_events", "all_times", "all_events", "kinds"])

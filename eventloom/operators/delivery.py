@@ -31,9 +31,9 @@ def _stored_contents(log: DataFrame, sought: DataFrame) -> DataFrame:
     If few are sought, a cheap hash rules out nearly every message before it is digested and shuffled.
     """
     rough = F.xxhash64("msg_key", "msg_value").alias("rough")
-    hashes = sought.select(rough)
+    hashes = materialize(sought.select(rough).distinct(), "sought-hashes")
     if fits_broadcast(hashes):
-        log = log.select("msg_key", "msg_value", rough).join(F.broadcast(hashes.distinct()), "rough", "left_semi")
+        log = log.select("msg_key", "msg_value", rough).join(F.broadcast(hashes), "rough", "left_semi")
     return log.select(_content()).distinct()
 
 

@@ -11,6 +11,7 @@ from eventloom.functions.text import is_filled
 from eventloom.functions.times import HOUR, MINUTE, floor_div, millis
 from eventloom.operators.lookup import look_up
 from eventloom.operators.ordered import exact_percentiles, join_groups, value_counts
+from eventloom.workspace import materialize
 
 
 def _delay_ms() -> Column:
@@ -48,7 +49,9 @@ def watermark_losses(
 
     The job takes a batch every ``interval`` and drops what is more than the allowance behind the newest
     event time of the batches before. One clock that runs ahead moves that mark for everyone, so
-    ``dropped_if_capped`` tells the loss if no event could count as newer than its arrival.
+    ``dropped_if_capped`` tells the loss if no event could count as newer than its arrival. Those two
+    are for a job per feed. A job on the raw log has one mark for all feeds, and loses
+    ``dropped_if_shared`` or ``dropped_if_shared_and_capped``.
     """
     batch = ["source_producer", "batch"]
     timed = events.where(is_timed()).select(
@@ -57,19 +60,24 @@ def watermark_losses(
         F.unix_millis("event_timestamp").alias("sent"),
         F.least(F.unix_millis("event_timestamp"), "normalization_timestamp").alias("capped"),
     )
-    # This window sees one row per batch, a number that the calendar bounds.
-    before = Window.partitionBy("source_producer").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = timed.groupBy(*batch).agg(
-        *(F.max(F.max(clock)).over(before).alias(f"newest_{clock}") for clock in ("sent", "capped"))
-    )
+    # These windows see one row per batch and feed, a number that the calendar bounds.
+    shared = Window.orderBy("batch").rangeBetween(Window.unboundedPreceding, -1)
+    own = shared.partitionBy("source_producer")
+    policies = {
+        "dropped": ("sent", own),
+        "dropped_if_capped": ("capped", own),
+        "dropped_if_shared": ("sent", shared),
+        "dropped_if_shared_and_capped": ("capped", shared),
+    }
+    newest = (F.max(F.max(clock)).over(before).alias(name) for name, (clock, before) in policies.items())
+    marks = materialize(timed.groupBy(*batch).agg(*newest), "watermarks")
 
     def losses(minutes: int) -> Column:
         allowance = minutes * millis(MINUTE)
         return F.struct(
             F.lit(minutes).alias("allowed_minutes"),
             F.count("*").alias("events"),
-            F.count_if(F.col("newest_sent") - F.col("sent") > allowance).alias("dropped"),
-            F.count_if(F.col("newest_capped") - F.col("capped") > allowance).alias("dropped_if_capped"),
+            *(F.count_if(F.col(name) - F.col(clock) > allowance).alias(name) for name, (clock, _) in policies.items()),
         )
 
     return (

@@ -20,10 +20,15 @@ def _by_topic(logs: Logs) -> DataFrame:
 
 
 def peek(logs: Logs, messages: int = 5) -> DataFrame:
-    """The first ``messages`` of each log by partition and offset, with key and value in hex."""
+    """The first ``messages`` of each log by partition and offset, with key and value in hex.
+
+    Their positions are found first, so that keys and values are read only where they lie.
+    """
 
     def first_of(log: DataFrame) -> DataFrame:
-        first = log.orderBy(*LOG_POSITION).limit(messages)
+        positions = log.select(*LOG_POSITION).orderBy(*LOG_POSITION).take(messages)
+        up_to = (f"log_partition = {partition} AND log_offset <= {last}" for partition, last in dict(positions).items())
+        first = log.where(" OR ".join(up_to) or "false").orderBy(*LOG_POSITION).limit(messages)
         listed = first.agg(F.sort_array(F.collect_list(F.struct(*log.columns))).alias("listed"))
         return listed.select(F.posexplode("listed")).select((F.col("pos") + 1).alias("position"), "col.*")
 

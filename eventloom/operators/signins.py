@@ -9,6 +9,7 @@ from eventloom.functions import events as event
 from eventloom.functions.text import is_filled
 from eventloom.functions.times import HOUR, MINUTE, micros, time_slot, utc_hour
 from eventloom.operators.ordered import count_earlier, neighbours
+from eventloom.workspace import materialize
 
 # Times in microseconds are cut into ranges of 2**24, about 17 seconds: under two million ranges in a year.
 _TIME_RANGE_BITS = (24,)
@@ -100,6 +101,7 @@ def new_device_signins(events: DataFrame) -> DataFrame:
         .groupBy("user_id", "device_fingerprint")
         .agg(F.min("event_timestamp").alias("first_signin_at"))
     )
+    firsts = materialize(firsts, "first-signins")
     order, ranges = ["first_signin_at"], [time_slot("first_signin_at", MINUTE)]
     per_user = count_earlier(firsts, "user_id", order, ranges, "known_devices")
     per_device = count_earlier(firsts, "device_fingerprint", order, ranges, "earlier_users")

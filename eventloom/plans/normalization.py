@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.jobs.load import load_dumps, rebuild_table, replay_rejected
-from eventloom.operators.decode import decode, raw_events, rejects, unrouted
-from eventloom.operators.normalize import normalize_log
+from eventloom.operators.decode import decode, is_routed, raw_events, rejects, unrouted
+from eventloom.operators.normalize import normalize_decoded, normalize_log
 from eventloom.plans.inputs import fresh_run, raw_messages
-from eventloom.schema import ENGLISH, EVENT_FIELDS, FRENCH, LOG_POSITION, Vocabulary
+from eventloom.schema import ENGLISH, EVENT_FIELDS, FRENCH, LOG_POSITION, Vocabulary, narrowed
 from eventloom.sources.stored import publish
 from eventloom.sources.tables import read_table
 from eventloom.streaming.catalog import STREAM_NAMES, define_streams, drop_streams, list_streams, start_passthrough
@@ -97,7 +97,8 @@ def unrouted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize a third vocabulary: the events that neither feed claims because they use the contract's names."""
-    return normalize_log(raw_messages(spark, data_dir), vocabularies=[CANONICAL], keep=LOG_POSITION)
+    unclaimed = decode(raw_messages(spark, data_dir), [*narrowed([]), CANONICAL]).where(~is_routed())
+    return normalize_decoded(unclaimed, vocabularies=[CANONICAL], keep=LOG_POSITION)
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:

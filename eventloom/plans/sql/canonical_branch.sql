@@ -6,7 +6,7 @@ renamed AS (
         "longitude": "DOUBLE", "request_latency_ms": "INT", "auth_method": "TEXT", "account_age_days": "INT",
         "uses_vpn": "BOOLEAN", "device_fingerprint": "TEXT"
     }'))
-    FROM decoded
+    FROM (FROM decoded WHERE (doc ->> 'id_evenement') IS NULL AND (doc ->> 'evt_id') IS NULL)
     WHERE reason IS NULL AND coalesce(json_type(doc -> 'uses_vpn'), 'NULL') IN ('NULL', 'BOOLEAN') AND list_bool_and([
         coalesce(json_type(doc -> name), 'NULL') = 'NULL'
             OR json_type(doc -> name) IN ('BIGINT', 'UBIGINT') AND try_cast(doc ->> name AS INTEGER) IS NOT NULL
