@@ -33,6 +33,17 @@ _TYPES = {
 _FLOATS = {"float": np.dtype("<f4"), "double": np.dtype("<f8")}
 
 
+class AvroName(NamedTuple):
+    """The full name of a record, enum or fixed type, and the full names that it had before."""
+
+    full: str = ""
+    aliases: tuple[str, ...] = ()
+
+    def reads(self, written: "AvroName") -> bool:
+        """Whether a type of this name resolves one ``written`` under another. Namespaces count only in aliases."""
+        return self.full.rpartition(".")[2] == written.full.rpartition(".")[2] or written.full in self.aliases
+
+
 class AvroType(NamedTuple):
     """A field's type, or one branch of its union."""
 
@@ -40,6 +51,8 @@ class AvroType(NamedTuple):
     logical: str | None = None
     symbols: tuple[str, ...] = ()
     size: int = 0
+    named: AvroName = AvroName()
+    default_symbol: str | None = None
 
 
 class AvroField(NamedTuple):
@@ -49,6 +62,8 @@ class AvroField(NamedTuple):
     branches: tuple[AvroType, ...]
     is_union: bool
     has_default: bool
+    default: object = None
+    aliases: tuple[str, ...] = ()
 
     @property
     def value_types(self) -> tuple[AvroType, ...]:
@@ -70,6 +85,11 @@ Layout = Sequence[tuple[AvroField, str | None]]
 """A writer's fields in order, each with the name to return it under, or None to skip it."""
 
 
+def spark_type(avro_type: str) -> str:
+    """The type in which values of an Avro type are decoded."""
+    return _TYPES[avro_type][0]
+
+
 def encode_record(fields: Sequence[AvroField], values: Sequence[Column]) -> Column:
     """The record's bytes. ``values`` match ``fields`` in order, type and nullability."""
 

@@ -1,11 +1,11 @@
 """The normalized log: events as framed Avro messages, written and read by registered schemas."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.functions.avro import Layout, decode_record, decoded_slots, encode_record
+from eventloom.functions.avro import Layout, decode_record, decoded_slots, encode_record, spark_type
 from eventloom.functions.binding import once
 from eventloom.functions.frames import frame, frame_body, frame_schema_id, frame_status
 from eventloom.functions.times import utc_date
@@ -43,18 +43,46 @@ def decode_frames(log: DataFrame, registry: Registry, columns: Columns, subject:
     writers = registry.versions(subject) if subject else list(registry)
     layouts = {writer.schema_id: _layout(writer, columns) for writer in writers}
     slots = decoded_slots(layouts)
+    fields = ", ".join(f"{_converted(slots.get(name, {}), kind)} AS `{name}`" for name, kind in columns.items())
+    return _decoded(log, registry, layouts, F.expr(f"struct({fields})"))
+
+
+def resolve_frames(log: DataFrame, registry: Registry, reader: RecordSchema) -> DataFrame:
+    """``decode_frames`` of any writer into the fields of ``reader``, so that it can write them again.
+
+    A field is also found under its aliases, and one that the writer lacks gets its default. A value
+    that the field's type cannot hold unchanged gives the ``reason`` ``changed_type``.
+    """
+    columns = contract_columns(reader)
+    former_names = {field.name: field.aliases for field in reader.fields}
+    layouts = {writer.schema_id: _layout(writer, columns, former_names) for writer in registry}
+    slots = decoded_slots(layouts)
+    values, losses = [], ["false"]
+    for field in reader.fields:
+        kind, own_slots = columns[field.name], slots.get(field.name, {})
+        lacking = [schema_id for schema_id, layout in layouts.items() if all(name != field.name for _, name in layout)]
+        default = F.timestamp_millis(F.lit(field.default)) if kind == "timestamp" else F.lit(field.default).cast(kind)
+        written = F.expr(_converted(own_slots, kind))
+        values.append(F.when(F.col("schema_id").isin(lacking), default).otherwise(written).alias(field.name))
+        losses += [_is_changed(slot, avro_type, kind) for slot, avro_type in own_slots.items()]
+    return _decoded(log, registry, layouts, F.struct(*values), F.when(F.expr(" OR ".join(losses)), "changed_type"))
+
+
+def _decoded(
+    log: DataFrame, registry: Registry, layouts: Mapping[int, Layout], fields: Column, fault: Column | None = None
+) -> DataFrame:
     schema_id = F.col("schema_id")
     reason = (
         F.when(F.isnull(schema_id), "bad_header")
         .when(~schema_id.isin([schema.schema_id for schema in registry]), "unknown_schema")
         .when(~schema_id.isin(list(layouts)), "other_subject")
         .when(F.isnull("record"), "bad_body")
+        .otherwise(fault)
     )
-    fields = ", ".join(f"{_converted(slots.get(name, {}), kind)} AS `{name}`" for name, kind in columns.items())
     return (
         log.withColumn("schema_id", frame_schema_id(F.col("msg_value")))
         .withColumn("record", once(decode_record(schema_id, frame_body(F.col("msg_value")), layouts)))
-        .select(*log.columns, schema_id, F.expr(f"struct({fields})").alias("fields"), reason.alias("reason"))
+        .select(*log.columns, schema_id, fields.alias("fields"), reason.alias("reason"))
     )
 
 
@@ -63,15 +91,26 @@ def decoded_events(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return decoded.where(F.isnull("reason")).select(*keep, "fields.*")
 
 
-def _layout(writer: RecordSchema, columns: Columns) -> Layout:
+def _layout(writer: RecordSchema, columns: Columns, former_names: Mapping[str, Sequence[str]] | None = None) -> Layout:
     written = {field.name.lower() for field in writer.fields}
     wanted = {name.lower(): name for name in columns}
-    for name, stand_in in COLUMN_OF_FIELD.items():
-        if name in wanted and name not in written:
-            wanted.setdefault(stand_in, wanted[name])
+    for name in columns:
+        spellings = (name, *(former_names or {}).get(name, ()), COLUMN_OF_FIELD.get(name.lower(), name))
+        if found := [spelling.lower() for spelling in spellings if spelling.lower() in written]:
+            wanted.setdefault(found[0], name)
     return [(field, wanted.get(field.name.lower())) for field in writer.fields]
 
 
+def _is_changed(slot: str, avro_type: str, column_type: str) -> str:
+    """SQL for whether a slot's value does not come back from ``column_type`` as it was."""
+    converted, written_type = _converted({slot: avro_type}, column_type), spark_type(avro_type)
+    if written_type == column_type:
+        return "false"
+    if (avro_type, column_type) == ("long", "timestamp") or written_type == "binary":
+        return f"(record.`{slot}` IS NOT NULL AND {converted} IS NULL)"
+    return f"NOT try_cast({converted} AS {written_type}) <=> record.`{slot}`"
+
+
 def _converted(slots: dict[str, str], column_type: str) -> str:
     """SQL for whichever slot a writer filled, as ``column_type``; null where it cannot be that."""
     choices = []

@@ -32,22 +32,27 @@ _VERDICT_COLUMNS: Columns = {
 def unreadable_fields(reader: RecordSchema, writer: RecordSchema) -> list[str]:
     """The reader's fields that some record of the writer cannot fill under Avro's schema resolution.
 
-    Either the writer lacks the field and it has no default, or it can hold a type, null included,
-    that the reader does not take.
+    Either the writer lacks the field, under its name and its aliases, and it has no default, or it can
+    hold a type, null included, that the reader does not take. A record of another name fills none.
     """
-    written = {field.name: field for field in writer.fields}
 
     def is_readable(field: AvroField) -> bool:
-        if field.name not in written:
-            return field.has_default
-        return all(any(_reads(own, sent) for own in field.branches) for sent in written[field.name].branches)
+        written = _written_as(field, writer)
+        if len(written) != 1:
+            return field.has_default and not written
+        return all(any(_reads(own, sent) for own in field.branches) for sent in written[0].branches)
 
-    return [field.name for field in reader.fields if not is_readable(field)]
+    return [field.name for field in reader.fields if not (reader.named.reads(writer.named) and is_readable(field))]
+
+
+def _written_as(field: AvroField, writer: RecordSchema) -> list[AvroField]:
+    return [written for written in writer.fields if written.name in (field.name, *field.aliases)]
 
 
 def _reads(reader: AvroType, writer: AvroType) -> bool:
     if reader.name == writer.name:
-        return reader.size == writer.size and set(writer.symbols) <= set(reader.symbols)
+        takes_symbols = reader.default_symbol is not None or set(writer.symbols) <= set(reader.symbols)
+        return reader.named.reads(writer.named) and reader.size == writer.size and takes_symbols
     return reader.name in _PROMOTIONS.get(writer.name, ())
 
 
@@ -64,7 +69,7 @@ def reader_report(log: DataFrame, registry: Registry) -> DataFrame:
             writer.schema_id,
             writer.subject,
             writer.version,
-            len({field.name for field in reader.fields} & {field.name for field in writer.fields}),
+            sum(bool(_written_as(field, writer)) for field in reader.fields),
             ",".join(unreadable_fields(reader, writer)),
         )
         for reader in filter(registry.is_latest, registry)

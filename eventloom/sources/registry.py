@@ -6,11 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventloom.functions.avro import AvroField, AvroType
+from eventloom.functions.avro import AvroField, AvroName, AvroType
 from eventloom.sources.tables import SCHEMA_VERSION_COLUMNS, read_parquet
 from eventloom.workspace import catalog_rows
 
 CONTRACT_SUBJECT = "event_normalized-value"
+STREAM_SUBJECT = "normalized-value"
 
 
 class ContractError(ValueError):
@@ -25,6 +26,12 @@ class RecordSchema:
     subject: str
     version: int
     fields: tuple[AvroField, ...]
+    named: AvroName = AvroName()
+
+    @classmethod
+    def parse(cls, schema_id: int, subject: str, version: int, schema_text: str) -> "RecordSchema":
+        """An Avro record schema in JSON. Raises ``ContractError`` on any other text."""
+        return cls(schema_id, subject, version, record_fields(schema_text), _avro_name(json.loads(schema_text)))
 
 
 class Registry:
@@ -37,7 +44,7 @@ class Registry:
     def from_table(cls, schema_versions: DataFrame) -> "Registry":
         """Load rows of ``schema_id``, ``subject``, ``schema_version`` and ``schema_text``."""
         return cls(
-            RecordSchema(row.schema_id, row.subject, row.schema_version, record_fields(row.schema_text))
+            RecordSchema.parse(row.schema_id, row.subject, row.schema_version, row.schema_text)
             for row in catalog_rows(schema_versions)
         )
 
@@ -68,19 +75,35 @@ class Registry:
 def record_fields(schema_text: str) -> tuple[AvroField, ...]:
     """The fields that an Avro record schema in JSON declares. Raises ``ContractError`` on any other text."""
     try:
-        return tuple(map(_avro_field, json.loads(schema_text)["fields"]))
+        record = json.loads(schema_text)
+        return tuple(_avro_field(field, _avro_name(record)) for field in record["fields"])
     except (ValueError, LookupError, TypeError) as error:
         raise ContractError(f"not an Avro record schema: {error!r}") from error
 
 
-def _avro_field(declared: dict) -> AvroField:
+def _avro_name(declared: dict, within: AvroName = AvroName()) -> AvroName:
+    def qualified(name: str, namespace: str) -> str:
+        return f"{namespace}.{name}" if name and namespace and "." not in name else name
+
+    full = qualified(declared.get("name", ""), declared.get("namespace", within.full.rpartition(".")[0]))
+    return AvroName(full, tuple(qualified(alias, full.rpartition(".")[0]) for alias in declared.get("aliases", ())))
+
+
+def _avro_field(declared: dict, record: AvroName) -> AvroField:
     is_union = isinstance(declared["type"], list)
-    branches = declared["type"] if is_union else [declared["type"]]
-    return AvroField(declared["name"], tuple(map(_avro_type, branches)), is_union, "default" in declared)
+    branches = tuple(_avro_type(branch, record) for branch in (declared["type"] if is_union else [declared["type"]]))
+    aliases = tuple(declared.get("aliases", ()))
+    return AvroField(declared["name"], branches, is_union, "default" in declared, declared.get("default"), aliases)
 
 
-def _avro_type(declared: str | dict) -> AvroType:
+def _avro_type(declared: str | dict, record: AvroName) -> AvroType:
     if isinstance(declared, str):
         return AvroType(declared)
-    symbols = tuple(declared.get("symbols", ()))
-    return AvroType(declared["type"], declared.get("logicalType"), symbols, declared.get("size", 0))
+    return AvroType(
+        name=declared["type"],
+        logical=declared.get("logicalType"),
+        symbols=tuple(declared.get("symbols", ())),
+        size=declared.get("size", 0),
+        named=_avro_name(declared, record),
+        default_symbol=declared.get("default") if declared["type"] == "enum" else None,
+    )

@@ -17,6 +17,8 @@ FIELD_TYPES = [
     ["null", "double", "string"],
     {"type": "enum", "name": "Kind", "symbols": ["a"]},
     {"type": "enum", "name": "Kind", "symbols": ["a", "b"]},
+    {"type": "enum", "name": "Kind", "symbols": ["b"], "default": "b"},
+    {"type": "enum", "name": "Sort", "symbols": ["a", "b"], "aliases": ["Kind"]},
     {"type": "fixed", "name": "Token", "size": 2},
     {"type": "fixed", "name": "Token", "size": 3},
 ]
@@ -24,15 +26,22 @@ FIELD_TYPES = [
 
 def avro_can_read(spark, reader_text, writer_text):
     avro = spark._jvm.org.apache.avro
-    same_name = ({**json.loads(text), "name": "Sample"} for text in (reader_text, writer_text))
-    reader, writer = (avro.Schema.Parser().parse(json.dumps(schema)) for schema in same_name)
+    reader, writer = (avro.Schema.Parser().parse(text) for text in (reader_text, writer_text))
     return avro.SchemaCompatibility.checkReaderWriterCompatibility(reader, writer).getType().name() == "COMPATIBLE"
 
 
 def test_fields_are_readable_exactly_when_apache_avro_says_so(spark):
     texts = [schema_text(value=kind) for kind in FIELD_TYPES]
     texts += [schema_text(Value="int"), schema_text("value", value=["null", "long"])]
-    schemas = {text: RecordSchema(1, "sample", 1, record_fields(text)) for text in texts}
+    renamings = [
+        {"name": "Other"},
+        {"name": "Other", "aliases": ["Sample"]},
+        {"namespace": "elsewhere"},
+        {"name": "elsewhere.Third", "aliases": ["Sample"]},
+        {"fields": [{"name": "amount", "type": "long", "aliases": ["value"]}]},
+    ]
+    texts += [json.dumps(json.loads(texts[0]) | renaming) for renaming in renamings]
+    schemas = {text: RecordSchema.parse(1, "sample", 1, text) for text in texts}
     for reader in texts:
         for writer in texts:
             readable = not unreadable_fields(schemas[reader], schemas[writer])
