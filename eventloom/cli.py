@@ -1,4 +1,8 @@
-"""The command line: ``stream`` and ``batch`` run jobs, ``query`` a named query, ``schema`` changes the registry."""
+"""The command line.
+
+``stream`` and ``batch`` run jobs and ``query`` a named query. ``schema`` registers schemas and named
+streams, and ``show`` looks at jobs and streams from outside.
+"""
 
 import json
 from argparse import ArgumentParser, Namespace
@@ -10,17 +14,30 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
-from eventloom.jobs import archive, captures, delivery, load, schemas, summaries
+from eventloom.jobs import archive, captures, delivery, load, rekey, schemas, summaries
 from eventloom.models import signin_failure
 from eventloom.operators import feed
 from eventloom.plans import named_queries
 from eventloom.schema import LOG_COLUMNS, NORMALIZED_COLUMNS, VOCABULARIES, Columns, Vocabulary
+from eventloom.sources.kafka import Topic
 from eventloom.sources.locations import read_location
 from eventloom.sources.registry import CONTRACT_SUBJECT, ContractError, Registry
 from eventloom.sources.tables import GROUP_OFFSET_COLUMNS, REPORT_COLUMNS
 from eventloom.sources.text_files import read_text_folder
-from eventloom.streaming import catalog, chain, confirmations, dedupe, exporter, monitors, normalizer, publisher
+from eventloom.streaming import (
+    archiver,
+    catalog,
+    chain,
+    confirmations,
+    dedupe,
+    exporter,
+    monitors,
+    normalizer,
+    publisher,
+    status,
+)
 from eventloom.streaming.runtime import StreamConfig
+from eventloom.workspace import MAX_CATALOG_ROWS
 
 
 class Option(NamedTuple):
@@ -45,6 +62,14 @@ def _switch(flag: str, parameter: str, what: str) -> Option:
     return Option(flag, parameter, {"action": action, "help": what})
 
 
+def _topic(flag: str, parameter: str, what: str) -> Option:
+    return Option(flag, parameter, {"type": Topic.named, "help": f"send {what} to kafka://host:port/topic"})
+
+
+def _jobs_by_folder(_: SparkSession, folders: Sequence[str]) -> dict[str, str]:
+    return {folder: folder for folder in folders}
+
+
 def _file_text(path: str) -> str:
     return Path(path).read_text("utf-8")
 
@@ -92,15 +117,29 @@ _VOCABULARY = Option(
 )
 _SUBJECT = Option("--subject", "subject", {"default": CONTRACT_SUBJECT})
 _DAYS = Option("--days", "days", {"nargs": "+", "type": date.fromisoformat, "default": (), "help": "default: all"})
+_PUBLISHING = (_CONNECTIONS, _KEY_RULE, _PARTITIONS)
+_DEFINITION = (_VOCABULARY, _NO_DEFAULTS, _STRICT_TIME)
+_FILL_DEFAULTS = _switch("--fill-defaults", "fill_defaults", "fill null fields that have a default")
+_ALLOW_FRACTIONS = _switch("--allow-fractions", "allow_fractions", "also parse times with fractions of a second")
+_TOPIC = _topic("--topic", "topic", "the messages")
+_CHAIN_TOPICS = (
+    _topic("--raw-topic", "raw_topic", "the raw log"),
+    _topic("--normalized-topic", "normalized_topic", "the normalized log"),
+)
+_CATALOG = _location("--catalog", "catalog", "the folder of named streams")
+_STREAM_SOURCE = _location("--source", "source", "the raw log")
+_JOBS = Option("--progress", "jobs", {"nargs": "+", "required": True, "metavar": "FOLDER"}, _jobs_by_folder)
 
 _STREAM_JOBS = {
-    "chain": (chain.start_chain, _CONNECTIONS, _REGISTRY, _KEY_RULE, _PARTITIONS, _SINGLE_FILE),
-    "publish": (publisher.start_publisher, _CONNECTIONS, _KEY_RULE, _PARTITIONS),
-    "normalize": (normalizer.start_normalizer, _VOCABULARY, _NO_DEFAULTS, _STRICT_TIME, _KEEP_POSITION),
+    "chain": (chain.start_chain, *_PUBLISHING, _REGISTRY, *_DEFINITION, *_CHAIN_TOPICS, _SINGLE_FILE),
+    "publish": (publisher.start_publisher, *_PUBLISHING, _TOPIC),
+    "normalize": (normalizer.start_normalizer, *_DEFINITION, _KEEP_POSITION),
     "passthrough": (catalog.start_passthrough,),
     "branch": (normalizer.start_branch, _FEED),
     "take-over": (normalizer.start_takeover, _COMMITTED, _GROUP),
-    "normalize-to-avro": (normalizer.start_avro_normalizer, _REGISTRY),
+    "normalize-to-avro": (normalizer.start_avro_normalizer, _REGISTRY, *_DEFINITION, _TOPIC),
+    "passthrough-to-avro": (normalizer.start_topic_normalizer, _REGISTRY, _FILL_DEFAULTS, _ALLOW_FRACTIONS, _TOPIC),
+    "archive": (archiver.start_archiver, _REGISTRY, _ORIGIN),
     "export-csv": (exporter.start_exporter, _REGISTRY, _SINGLE_FILE),
     "mirror": (publisher.start_mirror,),
     "dedupe": (dedupe.start_deduplicator,),
@@ -115,6 +154,7 @@ _BATCH_JOBS = {
     "load-dumps": (load.load_dumps, _DUMPS, _OUTPUT),
     "rebuild": (load.rebuild_table, _LOG, _OUTPUT, _VOCABULARY, _STRICT_TIME),
     "replay": (load.replay_rejected, _LOG, _OUTPUT),
+    "rekey": (rekey.rekey_log, _LOG, _OUTPUT, _PARTITIONS),
     "merge": (archive.merge_log, _LOG, _ORIGIN, _OUTPUT),
     "backfill": (archive.backfill_dumps, _DUMPS, _ORIGIN, _OUTPUT),
     "dedupe": (archive.remove_copies, _EVENTS, _OUTPUT),
@@ -129,6 +169,11 @@ _BATCH_JOBS = {
 }
 _SCHEMA_JOBS = {
     "register": (schemas.register_schema, _REGISTRY_FOLDER, _SCHEMA_FILE, _SUBJECT),
+    "name-streams": (catalog.store_streams, _CATALOG, _STREAM_SOURCE, _NO_DEFAULTS),
+}
+_REPORTS_FROM_OUTSIDE = {
+    "jobs": (status.job_progress, _JOBS),
+    "streams": (catalog.open_stored_streams, _CATALOG),
 }
 
 
@@ -157,8 +202,13 @@ def _run_batch(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_schema(spark: SparkSession, args: Namespace) -> None:
-    schema = args.job(spark, **_job_arguments(spark, args))
-    print(f"{schema.subject} version {schema.version} has id {schema.schema_id}")
+    if schema := args.job(spark, **_job_arguments(spark, args)):
+        print(f"{schema.subject} version {schema.version} has id {schema.schema_id}")
+
+
+def _run_show(spark: SparkSession, args: Namespace) -> None:
+    report = args.job(spark, **_job_arguments(spark, args))
+    report.orderBy(report.columns[:2]).show(MAX_CATALOG_ROWS, truncate=False)
 
 
 def _run_query(spark: SparkSession, args: Namespace) -> None:
@@ -193,6 +243,7 @@ def _parser() -> ArgumentParser:
         ("stream", _run_stream, [streaming], _STREAM_JOBS),
         ("batch", _run_batch, [], _BATCH_JOBS),
         ("schema", _run_schema, [], _SCHEMA_JOBS),
+        ("show", _run_show, [], _REPORTS_FROM_OUTSIDE),
         ("query", _run_query, [querying], {name: (query,) for name, query in named_queries().items()}),
     ):
         commands = kinds.add_parser(kind).add_subparsers(required=True, metavar="NAME")

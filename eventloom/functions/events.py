@@ -1,9 +1,12 @@
 """What the columns of a normalized event mean."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventloom.functions.times import utc_date
+from eventloom.functions.times import DAY, millis, utc_date
 
 # The event types of sign-ins, in the French and the English feed's own words.
 SUCCESS_TYPES = ("acces_accorde", "signin_ok")
@@ -41,6 +44,14 @@ def arrival_date() -> Column:
     return utc_date(F.timestamp_millis("normalization_timestamp"))
 
 
+def arrived_on(days: Iterable[date]) -> Column:
+    """Whether ``arrival_date`` is one of ``days``, as ranges by which a scan can skip files."""
+    starts = {millis(day - date(1970, 1, 1)) for day in days}
+    edges = sorted(starts ^ {start + millis(DAY) for start in starts})
+    ranges = (f"normalization_timestamp BETWEEN {start} AND {end - 1}" for start, end in zip(edges[::2], edges[1::2]))
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def valid_latitude() -> Column:
     """Whether the latitude exists on Earth. NaN does not."""
     return F.abs("latitude") <= 90

@@ -6,38 +6,61 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.functions.events import arrival_date
+from eventloom.functions.events import arrival_date, arrived_on
 from eventloom.operators import contract as contracts
-from eventloom.operators.copies import first_arrivals, latest_versions, missing_events, unidentified_rows
+from eventloom.operators.copies import (
+    contested_keys,
+    first_arrivals,
+    latest_versions,
+    missing_events,
+    unidentified_rows,
+)
 from eventloom.operators.decode import dump_messages
+from eventloom.operators.lookup import look_up
 from eventloom.operators.normalize import normalize_log
-from eventloom.schema import NORMALIZED_COLUMNS
+from eventloom.schema import EVENT_KEY, NORMALIZED_COLUMNS
 from eventloom.sources.csv_files import csv_writer, read_csv
 from eventloom.sources.folders import Folder
 from eventloom.sources.registry import Registry
 from eventloom.sources.stored import CONTRACT_REJECTS, EVENTS, StoredTable, publish
-from eventloom.workspace import cached
+from eventloom.sources.working_copy import WorkingCopy
+from eventloom.workspace import materialize, together
 
 UNIDENTIFIED = "unidentified"
 
+_MERGE = "merge"
 
-def working_copy(spark: SparkSession, origin: str, output: str) -> StoredTable:
-    """The archive at ``origin`` with all merges and backfills into ``output``. The origin is only read."""
-    return StoredTable(spark, f"{output}/{EVENTS}", NORMALIZED_COLUMNS, origin)
+
+def working_copy(spark: SparkSession, origin: str, output: str) -> WorkingCopy:
+    """The archive at ``origin`` with all that jobs have changed in ``output``. The origin is only read."""
+    return WorkingCopy(spark, f"{output}/{EVENTS}", origin)
 
 
 def merge_log(log: DataFrame, origin: str, output: str) -> DataFrame:
     """Merge a raw log into the archive's working copy, leaving each event once, in its latest version.
 
-    Returns the merged table with each row's ``change``. Rows without an id move to ``unidentified``,
-    which is written first, so that a merge stopped at any point loses nothing.
+    The key columns show which stored events are contested. Only their rows are compared, and only the
+    days that hold them are rewritten. Returns the merged table with each row's ``change``. Rows without
+    an id move to ``unidentified``, which is written first, so that a merge stopped at any point loses nothing.
     """
-    archive = working_copy(log.sparkSession, origin, output)
-    side_table = StoredTable(log.sparkSession, f"{output}/{UNIDENTIFIED}", {**NORMALIZED_COLUMNS, "copies": "bigint"})
-    stored = archive.read()
-    with cached(normalize_log(log)) as new:
-        side_table.replace(unidentified_rows(stored, new, side_table.read()))
-        return archive.replace(latest_versions(stored, new))
+    spark = log.sparkSession
+    archive = working_copy(spark, origin, output)
+    side_table = StoredTable(spark, f"{output}/{UNIDENTIFIED}", {**NORMALIZED_COLUMNS, "copies": "bigint"})
+    new = materialize(normalize_log(log), "new-events")
+    earlier = archive.labels()
+    unmerged_from = max((number + 1 for number, label in enumerate(earlier) if label == _MERGE), default=-1)
+    keys = contested_keys(archive.read(stop=unmerged_from), archive.read(start=unmerged_from), new)
+    keys = materialize(keys, "contested-keys")
+    # The calendar bounds this list.
+    days = [row.day for row in keys.select(F.explode("days").alias("day")).distinct().collect()]
+
+    affected, kept = archive.read().where(arrived_on(days)), F.lit("kept")
+    contested, others = (look_up(affected, keys.drop("days"), EVENT_KEY, how) for how in ("left_semi", "left_anti"))
+    contested = materialize(contested, "contested-rows")
+    side_table.replace(unidentified_rows(contested, new, side_table.read()))
+    winners = latest_versions(contested, new).withColumn("day", arrival_date()).hint("rebalance", "day").drop("day")
+    written = archive.write(winners.unionByName(others.withColumn("change", kept)), _MERGE, replacing=days)
+    return written.unionByName(archive.read(stop=len(earlier)).withColumn("change", kept))
 
 
 def backfill_dumps(lines: DataFrame, origin: str, output: str) -> DataFrame:
@@ -48,7 +71,7 @@ def backfill_dumps(lines: DataFrame, origin: str, output: str) -> DataFrame:
     archive = working_copy(lines.sparkSession, origin, output)
     order = ("record_time", "file_id", "line_no")
     dumped = normalize_log(dump_messages(lines), keep=order)
-    return archive.append(missing_events(dumped, archive.read(), F.struct(*order)))
+    return archive.write(missing_events(dumped, archive.read(), F.struct(*order)), "backfill")
 
 
 def remove_copies(events: DataFrame, output: str) -> DataFrame:
@@ -58,9 +81,13 @@ def remove_copies(events: DataFrame, output: str) -> DataFrame:
 
 def publish_under_contract(events: DataFrame, registry: Registry, output: str) -> DataFrame:
     """Write the rows that meet the contract to ``events``, in its form, and the others to ``contract_rejects``."""
-    checked = contracts.check(events, registry.latest())
-    publish(contracts.violating(checked), f"{output}/{CONTRACT_REJECTS}")
-    return publish(contracts.conforming(checked), f"{output}/{EVENTS}")
+    contract = registry.latest()
+    checked = contracts.check(events, contract)
+    return together(
+        events.sparkSession,
+        lambda: publish(contracts.conforming(checked, contract), f"{output}/{EVENTS}"),
+        lambda: publish(contracts.violating(checked, contract), f"{output}/{CONTRACT_REJECTS}"),
+    )
 
 
 def export_days(events: DataFrame, output: str, days: Sequence[date] = (), *, single_file: bool = False) -> DataFrame:
@@ -72,7 +99,7 @@ def export_days(events: DataFrame, output: str, days: Sequence[date] = (), *, si
     folders = ["export_date", "source_producer"]
     dated = events.select(arrival_date().alias("export_date"), *NORMALIZED_COLUMNS)
     if days:
-        dated = dated.where(F.col("export_date").isin(*days))
+        dated = dated.where(arrived_on(days))
     arranged = dated.repartition(*folders) if single_file else dated.hint("rebalance", *folders)
     # The folder names a copy of the source, so that every file holds all columns.
     writer = csv_writer(arranged.withColumn("source", F.col("source_producer")), split_files=not single_file)

@@ -6,19 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.times import utc_date
-from eventloom.operators.decode import (
-    decode,
-    decode_repaired,
-    dump_messages,
-    is_routed,
-    rejects,
-    without_accepted_bytes,
-    without_events,
-)
-from eventloom.operators.normalize import normalize_decoded
-from eventloom.schema import LOG_COLUMNS, LOG_POSITION, VOCABULARIES, Vocabulary
+from eventloom.operators.decode import decode, decode_repaired, dump_messages, is_routed, rejects, without_events
+from eventloom.operators.normalize import normalize_decoded, normalize_log
+from eventloom.schema import EVENT_FIELDS, LOG_COLUMNS, LOG_POSITION, VOCABULARIES, Vocabulary, narrowed
 from eventloom.sources.stored import EVENTS, QUARANTINE, publish
-from eventloom.workspace import cached
+from eventloom.workspace import cached, together
 
 
 def load_dumps(lines: DataFrame, output: str) -> DataFrame:
@@ -26,9 +18,12 @@ def load_dumps(lines: DataFrame, output: str) -> DataFrame:
 
     Both keep their ``file_id``. Loading the same files again gives the same tables.
     """
-    with cached(without_accepted_bytes(decode(dump_messages(lines)))) as decoded:
-        publish(rejects(decoded), f"{output}/{QUARANTINE}")
-        return publish(normalize_decoded(decoded, keep=["file_id"]), f"{output}/{EVENTS}")
+    messages = dump_messages(lines)
+    return together(
+        lines.sparkSession,
+        lambda: publish(normalize_log(messages, keep=["file_id"]), f"{output}/{EVENTS}"),
+        lambda: _quarantine(messages, VOCABULARIES, output),
+    )
 
 
 def rebuild_table(
@@ -40,11 +35,19 @@ def rebuild_table(
     late events of an old day do not become one tiny file per task.
     """
     folders = ["event_date", "source_producer"]
-    with cached(without_accepted_bytes(decode(log, vocabularies))) as decoded:
-        publish(rejects(decoded), f"{output}/{QUARANTINE}")
-        events = normalize_decoded(decoded, vocabularies=vocabularies, strict_time=strict_time)
-        dated = events.withColumn("event_date", utc_date("event_timestamp"))
-        return publish(dated.hint("rebalance", *folders), f"{output}/{EVENTS}", folders)
+    events = normalize_log(log, vocabularies=vocabularies, strict_time=strict_time)
+    dated = events.withColumn("event_date", utc_date("event_timestamp"))
+    return together(
+        log.sparkSession,
+        lambda: publish(dated.hint("rebalance", *folders), f"{output}/{EVENTS}", folders),
+        lambda: _quarantine(log, vocabularies, output),
+    )
+
+
+def _quarantine(messages: DataFrame, vocabularies: Sequence[Vocabulary], output: str) -> None:
+    """Find the rejects in a pass of their own, which skips the text fields, so that nothing parsed has to be kept."""
+    checked = narrowed((name for name, kind in EVENT_FIELDS.items() if kind != "string"), vocabularies)
+    publish(rejects(decode(messages, checked)), f"{output}/{QUARANTINE}")
 
 
 def replay_rejected(log: DataFrame, output: str) -> DataFrame:

@@ -5,16 +5,16 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventloom.operators.avro_log import decode_frames, decoded_events, framed_record
+from eventloom.operators.avro_log import decoded_events, framed_record, resolve_frames
 from eventloom.operators.compatibility import unreadable_fields
-from eventloom.operators.contract import COLUMN_OF_FIELD, contract_columns, missing_fields
-from eventloom.operators.decode import rejects, without_accepted_bytes
+from eventloom.operators.contract import COLUMN_OF_FIELD, lacks_required
+from eventloom.operators.decode import rejects
 from eventloom.schema import ESSENTIAL_FIELDS, LOG_ENVELOPE, PUBLISHED_COLUMNS
 from eventloom.sources.folders import Folder
-from eventloom.sources.registry import CONTRACT_SUBJECT, ContractError, RecordSchema, Registry, record_fields
+from eventloom.sources.registry import CONTRACT_SUBJECT, ContractError, RecordSchema, Registry
 from eventloom.sources.stored import NORMALIZED_LOG, QUARANTINE, publish
 from eventloom.sources.tables import SCHEMA_VERSION_COLUMNS
-from eventloom.workspace import cached, small_table
+from eventloom.workspace import small_table, together
 
 
 def standard_contract() -> str:
@@ -35,22 +35,22 @@ def register_schema(
 ) -> RecordSchema:
     """Add an Avro schema, by default the standard contract, to the registry folder as the subject's next version.
 
-    A schema with the fields of an earlier version is not added again. Raises ``ContractError`` if it
-    is not flat, or if consumers that move to it could no longer read what the earlier versions wrote.
+    A schema with the name and fields of an earlier version is not added again. Raises ``ContractError`` if
+    it is not flat, or if consumers that move to it could no longer read what the earlier versions wrote.
     """
     schema_text = schema_text or standard_contract()
     registered = list(Registry.read(spark, path)) if Folder(spark, path).exists() else []
     earlier = [schema for schema in registered if schema.subject == subject]
-    proposed = RecordSchema(
+    proposed = RecordSchema.parse(
         schema_id=1 + max((schema.schema_id for schema in registered), default=0),
         subject=subject,
         version=1 + max((schema.version for schema in earlier), default=0),
-        fields=record_fields(schema_text),
+        schema_text=schema_text,
     )
     if nested := [field.name for field in proposed.fields if not field.is_flat]:
         raise ContractError(f"only flat records can be registered, but {nested} are nested")
     for schema in earlier:
-        if schema.fields == proposed.fields:
+        if schema.fields == proposed.fields and schema.named.reads(proposed.named):
             return schema
     for schema in earlier:
         if fields := unreadable_fields(proposed, schema):
@@ -64,15 +64,18 @@ def upgrade_log(log: DataFrame, registry: Registry, output: str) -> DataFrame:
     """Rewrite a normalized log under the latest contract, so that the schemas before it can be retired.
 
     Messages of any registered writer keep their position, time and key, and ``written_as`` is the
-    schema id they had. Those that are damaged, or lack a required field (``breaks_contract``), go to
-    ``quarantine`` with their original bytes.
+    schema id they had. A field that their writer lacked gets the contract's default. Messages that
+    are damaged, would lose a value (``changed_type``) or lack a required field (``breaks_contract``)
+    go to ``quarantine`` with their original bytes.
     """
     contract = registry.latest()
-    breach = F.when(missing_fields(contract, within="fields") != "", "breaks_contract")
-    decoded = decode_frames(log, registry, contract_columns(contract))
-    with cached(without_accepted_bytes(decoded.withColumn("reason", F.coalesce("reason", breach)))) as judged:
-        publish(rejects(judged), f"{output}/{QUARANTINE}")
-        upgraded = decoded_events(judged, keep=(*LOG_ENVELOPE, "schema_id")).select(
-            *LOG_ENVELOPE, framed_record(contract).alias("msg_value"), F.col("schema_id").alias("written_as")
-        )
-        return publish(upgraded, f"{output}/{NORMALIZED_LOG}")
+    breach = F.when(lacks_required(contract, within="fields"), "breaks_contract")
+    judged = resolve_frames(log, registry, contract).withColumn("reason", F.coalesce("reason", breach))
+    upgraded = decoded_events(judged, keep=(*LOG_ENVELOPE, "schema_id")).select(
+        *LOG_ENVELOPE, framed_record(contract).alias("msg_value"), F.col("schema_id").alias("written_as")
+    )
+    return together(
+        log.sparkSession,
+        lambda: publish(upgraded, f"{output}/{NORMALIZED_LOG}"),
+        lambda: publish(rejects(judged), f"{output}/{QUARANTINE}"),
+    )

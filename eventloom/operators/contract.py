@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.avro import AvroField
-from eventloom.schema import Columns
+from eventloom.schema import NEVER_NULL_COLUMNS, NORMALIZED_COLUMNS, Columns
 from eventloom.sources.registry import ContractError, RecordSchema, Registry
 from eventloom.workspace import small_table
 
@@ -74,6 +74,14 @@ def require_fit(contract: RecordSchema, columns: Columns) -> list[FieldFit]:
     return fits
 
 
+def require_room_for_all(schema: RecordSchema) -> None:
+    """Raise ``ContractError`` unless the schema can hold every column of every normalized event, nulls included."""
+    fits = require_fit(schema, NORMALIZED_COLUMNS)
+    held = {column for field, column, _ in fits if not field.required or column in NEVER_NULL_COLUMNS}
+    if lost := [name for name in NORMALIZED_COLUMNS if name not in held]:
+        raise ContractError(f"{schema.subject} version {schema.version} cannot hold every value of {lost}")
+
+
 def check(events: DataFrame, contract: RecordSchema, keep: tuple[str, ...] = ()) -> DataFrame:
     """The events in the contract's form, and in ``missing_fields`` the required fields that are null.
 
@@ -85,24 +93,29 @@ def check(events: DataFrame, contract: RecordSchema, keep: tuple[str, ...] = ())
         for field, column, _ in require_fit(contract, dict(events.dtypes))
     ]
     carried = [name for name in keep if name.lower() not in map(str.lower, types)]
-    return events.selectExpr(*carried, *values).withColumn("missing_fields", missing_fields(contract))
+    return events.selectExpr(*carried, *values).withColumn("missing_fields", _missing_fields(contract))
 
 
-def missing_fields(contract: RecordSchema, within: str | None = None) -> Column:
-    """The required fields that are null in a row, or ``within`` one of its structs, joined by commas."""
-    prefix = f"{within}." if within else ""
+def _missing_fields(contract: RecordSchema) -> Column:
     required = (field.name for field in contract.fields if field.required)
-    return F.concat_ws(",", *(F.when(F.isnull(prefix + name), name) for name in required))
+    return F.concat_ws(",", *(F.when(F.isnull(name), name) for name in required))
+
+
+def lacks_required(contract: RecordSchema, within: str | None = None) -> Column:
+    """Whether a required field is null in a row, or ``within`` one of its structs. A scan can apply this test."""
+    prefix = f"{within}." if within else ""
+    tests = [f"{prefix}`{field.name}` IS NULL" for field in contract.fields if field.required]
+    return F.expr(" OR ".join(tests) or "false")
 
 
-def conforming(checked: DataFrame) -> DataFrame:
+def conforming(checked: DataFrame, contract: RecordSchema) -> DataFrame:
     """The checked events that meet the contract."""
-    return checked.where(F.col("missing_fields") == "").drop("missing_fields")
+    return checked.where(~lacks_required(contract)).drop("missing_fields")
 
 
-def violating(checked: DataFrame) -> DataFrame:
+def violating(checked: DataFrame, contract: RecordSchema) -> DataFrame:
     """The checked events that lack a required field."""
-    return checked.where(F.col("missing_fields") != "")
+    return checked.where(lacks_required(contract))
 
 
 def fit_report(events: DataFrame, registry: Registry) -> DataFrame:

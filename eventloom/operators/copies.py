@@ -7,6 +7,7 @@ window, so the copies in each task are reduced to one before anything is shuffle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.functions.events import arrival_date
 from eventloom.operators.lookup import look_up
 from eventloom.schema import EVENT_FIELDS, EVENT_KEY, NORMALIZED_COLUMNS
 from eventloom.workspace import materialize
@@ -57,6 +58,28 @@ def conflicting_ids(events: DataFrame) -> DataFrame:
     )
 
 
+def contested_keys(merged: DataFrame, unmerged: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored events that a merge with ``new`` has to look at, each with the ``days`` on which its rows arrived.
+
+    They are those that come again or are stored twice, and the rows without an id. ``merged`` rows are
+    known to be distinct events, so only their keys that others have too are grouped.
+    """
+
+    def keys(rows: DataFrame, day: Column) -> DataFrame:
+        return rows.select(*EVENT_KEY, day.alias("day"))
+
+    claims = keys(unmerged, arrival_date()).unionByName(keys(new, F.lit(None)))
+    claimed = claims.groupBy(*EVENT_KEY).agg(F.count("*").alias("rows"), F.collect_set("day").alias("days"))
+    claimed = materialize(claimed, "claimed-keys")
+    earlier = keys(merged, arrival_date()).join(claimed, list(EVENT_KEY), "left_semi")
+    return (
+        claimed.join(earlier, list(EVENT_KEY), "left")
+        .where((F.col("rows") > 1) | F.isnotnull("day") | ~has_id())
+        .select(*EVENT_KEY, F.array_compact(F.array_append("days", F.col("day"))).alias("days"))
+        .where(F.size("days") > 0)
+    )
+
+
 def latest_versions(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Each event's latest row in either table, and whether that ``change``s the stored table.
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.events import is_timed
 from eventloom.functions.text import is_filled
-from eventloom.functions.times import micros, time_slot
+from eventloom.functions.times import DAY, micros, time_slot
+from eventloom.workspace import constant
 
 IDLE_LIMIT = timedelta(minutes=30)
+VISIT_DAYS = ("first_day", "last_day")
 
 
 def visit_pieces(events: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
@@ -30,6 +32,22 @@ def visit_pieces(events: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
     )
 
 
+def with_days(visits: DataFrame) -> DataFrame:
+    """Add the ``VISIT_DAYS``, counted from the epoch."""
+    return visits.withColumns({"first_day": time_slot("visit_start", DAY), "last_day": time_slot("visit_end", DAY)})
+
+
+def visits_near(visits: DataFrame, pieces: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
+    """Of ``visits`` with their days, those within ``idle`` of a piece of their account. No other can change."""
+    reach = pieces.select("user_id", pieces.visit_start - idle, pieces.visit_end + idle).toDF("account", "from", "to")
+    touched = reach.select(F.explode(F.sequence(time_slot("from", DAY), time_slot("to", DAY)))).distinct()
+    # The calendar bounds this list.
+    days = constant([day for (day,) in touched.collect()], "array<long>")
+    overlaps = F.expr("user_id = account AND visit_start <= `to` AND visit_end >= `from`")
+    on_those_days = F.exists(days, lambda day: day.between(*map(F.col, VISIT_DAYS)))
+    return visits.where(on_those_days).join(reach, overlaps, "left_semi")
+
+
 def join_pieces(pieces: DataFrame, idle: timedelta = IDLE_LIMIT) -> DataFrame:
     """Whole visits from partial ones, which may overlap."""
     in_order = Window.partitionBy("user_id").orderBy("visit_start")

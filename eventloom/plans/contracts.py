@@ -10,9 +10,10 @@ from eventloom.plans.inputs import archive, fresh_run, registry
 from eventloom.schema import LOG_POSITION, PUBLISHED_COLUMNS
 from eventloom.sources.registry import CONTRACT_SUBJECT
 from eventloom.sources.stored import publish
-from eventloom.sources.tables import read_table
+from eventloom.sources.tables import read_table, table_path
+from eventloom.streaming.archiver import start_archiver
 from eventloom.streaming.exporter import start_exporter
-from eventloom.streaming.normalizer import start_avro_normalizer
+from eventloom.streaming.normalizer import start_avro_normalizer, start_topic_normalizer
 from eventloom.workspace import scratch_folder
 
 
@@ -26,6 +27,18 @@ def normalize_to_avro_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.selectExpr(*LOG_POSITION, "source_producer", "record_time", "hex(msg_value) AS value_hex")
 
 
+def normalized_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream every event of the raw log into Avro under the normalized stream's own schema, and show it in hex."""
+    log = start_topic_normalizer(spark, fresh_run(spark, data_dir, "raw_log"), registry(spark, data_dir)).finish()
+    return log.selectExpr(*LOG_POSITION, "source_producer", "record_time", "hex(msg_value) AS value_hex")
+
+
+def archive_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the normalized log into a working copy of the archive, and return that whole table."""
+    run, origin = fresh_run(spark, data_dir, "normalized_log"), table_path(data_dir, "event_archive")
+    return start_archiver(spark, run, registry(spark, data_dir), origin).finish()
+
+
 def export_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the normalized log into CSV files, batch by batch, and read them back."""
     return start_exporter(spark, fresh_run(spark, data_dir, "normalized_log"), registry(spark, data_dir)).finish()
@@ -73,7 +86,8 @@ def contract_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived events that break the contract, with the required fields they lack."""
-    return contract.violating(contract.check(archive(spark, data_dir), registry(spark, data_dir).latest()))
+    latest = registry(spark, data_dir).latest()
+    return contract.violating(contract.check(archive(spark, data_dir), latest), latest)
 
 
 def contract_fit_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.jobs.delivery import write_audit, write_resend_queue
+from eventloom.jobs.rekey import rekey_log
 from eventloom.operators import delivery, feed
-from eventloom.plans.inputs import fresh_run, registry
+from eventloom.plans.inputs import fresh_run, raw_messages, registry
 from eventloom.sources.tables import read_table, table_path
 from eventloom.streaming.chain import start_chain
 from eventloom.streaming.confirmations import start_confirmation_matcher
@@ -41,6 +42,12 @@ def feed_to_csv_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return start_chain(spark, run, table_path(data_dir, "feed_connections"), registry(spark, data_dir)).finish()
 
 
+def raw_log_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the raw log with each user's messages in one partition and in order, and show it in hex."""
+    log = rekey_log(raw_messages(spark, data_dir), scratch_folder(spark, "rekeyed"))
+    return log.selectExpr("* EXCEPT (msg_key, msg_value)", "hex(msg_key) AS key_hex", "hex(msg_value) AS value_hex")
+
+
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed payloads that are no JSON objects and so cannot be published, with the reason."""
     return feed.rejected_payloads(feed.payloads(*_feed_tables(spark, data_dir)))

@@ -90,6 +90,7 @@ DEFAULT_VALUE = "unknown"
 ESSENTIAL_FIELDS = ("event_timestamp_raw", "user_id", "ip_address", "country_code", "event_type")
 
 EVENT_KEY = ("source_producer", "event_id")
+NEVER_NULL_COLUMNS = (*EVENT_KEY, "normalization_timestamp")
 LOG_POSITION = ("log_partition", "log_offset")
 LOG_ENVELOPE = (*LOG_POSITION, "record_time", "msg_key")
 

@@ -1,5 +1,7 @@
 """Folder operations on whatever file system a path names: local, HDFS or an object store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,10 @@ class Folder:
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def full_path(self) -> str:
+        """The path in a form that means the same in any process, whatever its working folder."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at the path."""
         return self._files.exists(self._path)
@@ -39,3 +45,23 @@ class Folder:
         source, target = (self._hadoop_path(self._path, name) for name in (old, new))
         if self._files.exists(target) or not self._files.rename(source, target):
             raise OSError(f"cannot rename {old} to {new} in {self.path}; is another job writing there?")
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file in the folder. Raises ``FileNotFoundError`` if there is none."""
+        if not self.holds(name):
+            raise FileNotFoundError(f"{self.path} has no {name}")
+        stream = self._files.open(self._hadoop_path(self._path, name))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file under a name that is not taken yet. It appears whole or not at all."""
+        pending = f"_pending-{uuid.uuid4().hex}"
+        stream = self._files.create(self._hadoop_path(self._path, pending))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(pending, name)

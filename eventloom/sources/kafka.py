@@ -1,5 +1,6 @@
 """Kafka topics as message logs. Spark's ``spark-sql-kafka-0-10`` connector must be on the classpath."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,18 @@ class Topic:
             raise ValueError(f"expected {SCHEME}host:port/topic, got {location!r}")
         return cls(brokers, name)
 
+    @classmethod
+    def named(cls, location: str) -> "Topic":
+        """Like ``at``, but any other location is a ``ValueError``."""
+        if topic := cls.at(location):
+            return topic
+        raise ValueError(f"expected {SCHEME}host:port/topic, got {location!r}")
+
+    @property
+    def location(self) -> str:
+        """The topic as ``at`` takes it."""
+        return f"{SCHEME}{self.brokers}/{self.name}"
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now, as log rows."""
         return log_rows(spark.read.format(CONNECTOR).options(**self._from_start(spark)).load())
@@ -47,8 +60,19 @@ class Topic:
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream of log rows to the topic: each at least once, a batch in no set order."""
-        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
-        return topic_records(log).writeStream.format(CONNECTOR).options(**options)
+        return topic_records(log).writeStream.format(CONNECTOR).options(**self._destination())
+
+    def send(self, log: DataFrame, order: Sequence[str]) -> None:
+        """Send a batch of log rows, each at least once, and those of one key in ``order``.
+
+        A broker keeps the order of a single sender only, so one task sends all messages of a key.
+        """
+        sender = F.when(F.length("msg_key") > 0, F.xxhash64("msg_key")).otherwise(F.xxhash64(*order))
+        records = topic_records(log.repartition(sender).sortWithinPartitions(*order))
+        records.write.format(CONNECTOR).options(**self._destination()).mode("append").save()
+
+    def _destination(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.brokers, "topic": self.name}
 
     def _from_start(self, spark: SparkSession) -> dict[str, str | int]:
         return {

@@ -6,11 +6,14 @@ from eventloom.schema import Columns
 from eventloom.sources.kafka import Topic
 from eventloom.sources.stored import StoredTable
 from eventloom.sources.tables import read_parquet
+from eventloom.sources.working_copy import WorkingCopy
 
 
 def read_location(spark: SparkSession, location: str, columns: Columns) -> DataFrame:
     """The current rows of a Kafka topic, of a table that a job stored, or of plain Parquet files."""
     if topic := Topic.at(location):
         return topic.read(spark)
+    if WorkingCopy.is_at(spark, location):
+        return WorkingCopy(spark, location).read().select(*columns)
     stored = StoredTable(spark, location, columns)
     return stored.read() if stored.current_writes() else read_parquet(spark, location, columns)

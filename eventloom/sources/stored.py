@@ -6,20 +6,21 @@ a stopped job leaves the table as it was. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.schema import Columns, ddl
 from eventloom.sources.folders import Folder
-from eventloom.sources.tables import BATCH_COLUMN, read_parquet
+from eventloom.sources.tables import BATCH_COLUMN
 from eventloom.workspace import small_table
 
 # The tables that several jobs keep in their output folders.
 EVENTS = "events"
 QUARANTINE = "quarantine"
 CONTRACT_REJECTS = "contract_rejects"
+RAW_LOG = "raw_log"
 NORMALIZED_LOG = "normalized_log"
 
 DELETED = "_deleted"
@@ -37,20 +38,18 @@ def _write_names(number: int) -> tuple[str, str]:
 class StoredTable:
     """Numbered writes: ``batch_id=N`` adds rows and ``snapshot-N`` replaces everything before it.
 
-    Without ``columns`` the schema is read from the files. With ``origin`` the table is a working
-    copy of the Parquet data there: it starts with those rows, but neither copies nor changes them.
+    Without ``columns`` the schema is read from the files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns | None = None, origin: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, columns: Columns | None = None):
         self.spark = spark
         self.path = path
         self.columns = columns
-        self.origin = origin
         self._folder = Folder(spark, path)
 
-    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` and return them as stored. A ``number`` that is already stored is left as it is."""
-        return self._write(rows, _ADDITION, number, ())
+        return self._write(rows, _ADDITION, number, partition_by)
 
     def replace(self, rows: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
@@ -63,14 +62,15 @@ class StoredTable:
     def read_writes(self, names: Sequence[str]) -> DataFrame:
         """The table's rows at the moment when ``names`` were its ``current_writes``."""
         if names:
-            rows = self._read(names, self.columns)
-        elif self.columns:
-            rows = small_table(self.spark, [], self.columns)
-        else:
+            return self._read(names, self.columns)
+        if not self.columns:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        if self.origin and not any(name.startswith(_SNAPSHOT) for name in names):
-            return read_parquet(self.spark, self.origin, dict(rows.dtypes)).unionByName(rows)
-        return rows
+        return small_table(self.spark, [], self.columns)
+
+    def lone_snapshot(self) -> str | None:
+        """The folder of the last write if that is a snapshot, and so holds the whole table."""
+        last = "".join(self.current_writes()[-1:])
+        return f"{self.path}/{last}" if last.startswith(_SNAPSHOT) else None
 
     def has(self, number: int) -> bool:
         """Whether the write of that number is complete."""
@@ -109,7 +109,8 @@ class StoredTable:
 
     def _read(self, names: Sequence[str], columns: Columns | None) -> DataFrame:
         reader = self.spark.read.schema(ddl(columns)) if columns else self.spark.read
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
+        # Each write may have partition folders of its own, which Spark would take for separate tables.
+        rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*(f"{self.path}/{name}" for name in names))
         return rows.select(*columns) if columns and rows.columns != list(columns) else rows
 
 
@@ -132,28 +133,34 @@ class KeyedTable:
         keys: Sequence[str],
         columns: Columns | None = None,
         compact_every: int = 50,
+        partition_by: Sequence[str] = (),
     ):
         stored_columns = columns and {**columns, DELETED: "boolean", _WRITTEN_IN: "bigint"}
         self.changes = StoredTable(spark, path, stored_columns)
         self.keys = keys
         self.compact_every = compact_every
+        self.partition_by = partition_by
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store at most one row per key. A row whose optional ``DELETED`` column is true removes its key."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         rows = rows.withColumn(_WRITTEN_IN, F.lit(batch_id).cast("bigint"))
-        if (batch_id + 1) % self.compact_every:
-            self.changes.append(rows, batch_id)
-        else:
-            self.changes.replace(self._latest(self.changes.read(batch_id).unionByName(rows)), batch_id)
+        write = self.changes.append
+        if (batch_id + 1) % self.compact_every == 0:
+            write, rows = self.changes.replace, self._latest(self.changes.read(batch_id).unionByName(rows))
+        write(rows.hint("rebalance", *self.partition_by) if self.partition_by else rows, batch_id, self.partition_by)
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The rows now or just ``before`` a batch; with ``among``, those that match its key columns."""
+    def read(self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows now or just ``before`` a batch.
+
+        ``narrow`` filters the stored versions before the latest are picked. With any version of a row
+        it must keep all later ones.
+        """
         writes = self.changes.current_writes(before)
         rows = self.changes.read_writes(writes)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+        if narrow and writes:
+            rows = narrow(rows)
         if len(writes) > 1:
             rows = self._latest(rows)
         return rows.where(~F.col(DELETED)).drop(DELETED, _WRITTEN_IN)

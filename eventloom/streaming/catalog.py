@@ -1,14 +1,20 @@
 """The stages of normalization as named views, for people who work in SQL."""
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventloom.operators.decode import decode, raw_events
 from eventloom.operators.normalize import normalize
-from eventloom.schema import ENGLISH, FRENCH
-from eventloom.sources.stored import EVENTS
+from eventloom.schema import ENGLISH, FRENCH, LOG_COLUMNS
+from eventloom.sources.folders import Folder
+from eventloom.sources.kafka import Topic
+from eventloom.sources.locations import read_location
+from eventloom.sources.stored import EVENTS, StoredTable
 from eventloom.streaming.runtime import StreamConfig, StreamJob, open_for_parsing, start_appending
+from eventloom.workspace import catalog_rows, small_table
 
 
 class StreamNames(NamedTuple):
@@ -31,6 +37,8 @@ class StreamNames(NamedTuple):
 
 STREAM_NAMES = StreamNames()
 
+_CATALOG_COLUMNS = {**dict.fromkeys(StreamNames._fields, "string"), "source": "string", "fill_defaults": "boolean"}
+
 
 def define_streams(
     log: DataFrame, names: StreamNames = STREAM_NAMES, *, fill_defaults: bool = True, replace_raw: bool = False
@@ -49,6 +57,30 @@ def define_streams(
     normalize(raw, fill_defaults=fill_defaults).createOrReplaceTempView(names.united)
 
 
+def store_streams(
+    spark: SparkSession, catalog: str, source: str, names: StreamNames = STREAM_NAMES, *, fill_defaults: bool = True
+) -> None:
+    """Note in the folder ``catalog`` that the named streams read the log at ``source``, for any later session.
+
+    Streams of other names stay, and those of the same names are replaced. No message is copied.
+    """
+    table = StoredTable(spark, catalog, _CATALOG_COLUMNS)
+    others = [row for row in catalog_rows(table.read()) if not set(row[: len(names)]) & set(names)]
+    location = source if Topic.at(source) else Folder(spark, source).full_path()
+    table.replace(small_table(spark, [*others, (*names, location, fill_defaults)], _CATALOG_COLUMNS))
+
+
+def open_stored_streams(spark: SparkSession, catalog: str) -> DataFrame:
+    """Make the streams in ``catalog`` queryable by name in this session, and list them with their ``source``."""
+    listings = []
+    for row in catalog_rows(StoredTable(spark, catalog).read()):
+        names = StreamNames(*(row[role] for role in StreamNames._fields))
+        log = read_location(spark, row.source, LOG_COLUMNS)
+        define_streams(log, names, fill_defaults=row.fill_defaults, replace_raw=True)
+        listings.append(list_streams(spark, names).withColumn("source", F.lit(row.source)))
+    return reduce(DataFrame.unionByName, listings)
+
+
 def drop_streams(spark: SparkSession, names: StreamNames = STREAM_NAMES) -> None:
     """Forget the views. Nothing that is stored is touched."""
     for name in (*names, names.timed_raw):

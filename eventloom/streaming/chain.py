@@ -1,19 +1,22 @@
-"""The whole way from feed lines to CSV files: three jobs with a stored log between each two."""
+"""The whole way from feed lines to CSV files: three jobs with a log between each two."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
 from eventloom.operators.contract import require_fit
 from eventloom.operators.feed import DEFAULT_KEY_RULE, RAW_LOG_PARTITIONS
-from eventloom.schema import NORMALIZED_COLUMNS
+from eventloom.schema import NORMALIZED_COLUMNS, VOCABULARIES, Vocabulary
 from eventloom.sources.folders import Folder
+from eventloom.sources.kafka import Topic
 from eventloom.sources.registry import Registry
-from eventloom.sources.stored import NORMALIZED_LOG
+from eventloom.sources.stored import NORMALIZED_LOG, RAW_LOG
 from eventloom.streaming.exporter import start_exporter
 from eventloom.streaming.normalizer import start_avro_normalizer
-from eventloom.streaming.publisher import RAW_LOG, start_publisher
+from eventloom.streaming.publisher import start_publisher
 from eventloom.streaming.runtime import StreamConfig, StreamJob
 
 
@@ -25,15 +28,16 @@ class Stages(NamedTuple):
     export: StreamConfig
 
 
-def stages(config: StreamConfig) -> Stages:
+def stages(config: StreamConfig, raw_topic: Topic | None = None, normalized_topic: Topic | None = None) -> Stages:
     """Give each stage a folder of its own in the chain's output and progress."""
+    publish = _stage(config, "publish", config.source)
+    normalize = _stage(config, "normalize", raw_topic.location if raw_topic else publish.table(RAW_LOG))
+    normalized_log = normalized_topic.location if normalized_topic else normalize.table(NORMALIZED_LOG)
+    return Stages(publish, normalize, _stage(config, "export", normalized_log))
 
-    def stage(name: str, source: str) -> StreamConfig:
-        return replace(config, source=source, output=f"{config.output}/{name}", progress=f"{config.progress}/{name}")
 
-    publish = stage("publish", config.source)
-    normalize = stage("normalize", publish.table(RAW_LOG))
-    return Stages(publish, normalize, stage("export", normalize.table(NORMALIZED_LOG)))
+def _stage(config: StreamConfig, name: str, source: str) -> StreamConfig:
+    return replace(config, source=source, output=f"{config.output}/{name}", progress=f"{config.progress}/{name}")
 
 
 def start_chain(
@@ -44,22 +48,38 @@ def start_chain(
     *,
     key_rule: str = DEFAULT_KEY_RULE,
     partitions: int = RAW_LOG_PARTITIONS,
+    vocabularies: Sequence[Vocabulary] = VOCABULARIES,
+    fill_defaults: bool = True,
+    strict_time: bool = False,
+    raw_topic: Topic | None = None,
+    normalized_topic: Topic | None = None,
     single_file: bool = False,
 ) -> StreamJob:
     """Check the contract, create the logs, start all stages and return the last, the CSV export.
 
     With an ``interval`` the stages run side by side. Without one, each works through its input
-    before the next starts, so that one call carries every line to the end.
+    before the next starts, so that one call carries every line to the end. Either log is a stored
+    table unless a topic is given for it.
+
+    Each of the ``vocabularies`` other than the French and the English one gets a normalizer of its
+    own. Whenever it is added, it catches up from the start of the raw log. What is already written
+    stays, and a mistyped field of the new feed never costs another feed its event.
     """
     require_fit(registry.latest(), NORMALIZED_COLUMNS)
-    publish, normalize, export = stages(config)
+    publish, normalize, export = stages(config, raw_topic, normalized_topic)
     for log in (normalize.source, export.source):
-        Folder(spark, log).create()
+        if not Topic.at(log):
+            Folder(spark, log).create()
 
     def hand_over(job: StreamJob) -> None:
         if not config.interval:
             job.query.awaitTermination()
 
-    hand_over(start_publisher(spark, publish, connections, key_rule, partitions))
-    hand_over(start_avro_normalizer(spark, normalize, registry))
+    hand_over(start_publisher(spark, publish, connections, key_rule, partitions, raw_topic))
+    options = {"fill_defaults": fill_defaults, "strict_time": strict_time, "topic": normalized_topic}
+    if standard := [vocabulary for vocabulary in vocabularies if vocabulary in VOCABULARIES]:
+        hand_over(start_avro_normalizer(spark, normalize, registry, vocabularies=standard, **options))
+    for added in (vocabulary for vocabulary in vocabularies if vocabulary not in VOCABULARIES):
+        own = _stage(config, f"normalize-{quote(added.source, safe='')}", normalize.source)
+        hand_over(start_avro_normalizer(spark, own, registry, vocabularies=[added], beside=normalize, **options))
     return start_exporter(spark, export, registry, single_file=single_file)

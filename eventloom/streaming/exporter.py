@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventloom.operators.avro_log import decode_frames, decoded_events
 from eventloom.operators.contract import contract_columns
-from eventloom.operators.decode import rejects, without_accepted_bytes
+from eventloom.operators.decode import without_accepted_bytes
 from eventloom.sources.csv_files import csv_writer, read_csv
 from eventloom.sources.registry import CONTRACT_SUBJECT, Registry
-from eventloom.sources.stored import QUARANTINE, StoredTable
 from eventloom.sources.tables import BATCH_COLUMN
-from eventloom.streaming.runtime import StreamConfig, StreamJob, open_stream, start_batches
+from eventloom.streaming.runtime import StreamConfig, StreamJob, account_for, open_stream, start_batches
 from eventloom.workspace import cached
 
 CSV = "csv"
@@ -26,14 +25,13 @@ def start_exporter(
     subject is not registered.
     """
     columns = contract_columns(registry.latest())
-    quarantine = StoredTable(spark, config.table(QUARANTINE))
 
     def export(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             events = decoded_events(batch)
             writer = csv_writer(events.repartition(1) if single_file else events, split_files=not single_file)
             writer.mode("overwrite").save(f"{config.table(CSV)}/{BATCH_COLUMN}={batch_id}")
-            quarantine.append(rejects(batch), batch_id)
+            account_for(batch, batch_id, config)
 
     decoded = without_accepted_bytes(decode_frames(open_stream(spark, config), registry, columns, CONTRACT_SUBJECT))
     return StreamJob(start_batches(decoded, config, CSV, export), lambda: read_csv(spark, config.table(CSV), columns))

@@ -13,7 +13,7 @@ from eventloom.functions.events import is_failure, is_timed
 from eventloom.functions.text import is_filled
 from eventloom.functions.times import micros, utc_hour
 from eventloom.operators.normalize import normalize_log
-from eventloom.operators.visits import IDLE_LIMIT, join_pieces, visit_pieces
+from eventloom.operators.visits import IDLE_LIMIT, VISIT_DAYS, join_pieces, visit_pieces, visits_near, with_days
 from eventloom.schema import LOG_POSITION, Columns
 from eventloom.sources.stored import DELETED, KeyedTable
 from eventloom.streaming.dedupe import first_of_each
@@ -40,9 +40,16 @@ _VISIT_COLUMNS: Columns = {
 
 def read_monitor(spark: SparkSession, output: str, table: str) -> DataFrame:
     """The current rows of one of the ``TABLE_KEYS`` tables in a job's output folder."""
+    if table == "visits":
+        return _visits_table(spark, output).read().drop(*VISIT_DAYS)
     return KeyedTable(spark, f"{output}/{table}", TABLE_KEYS[table]).read()
 
 
+def _visits_table(spark: SparkSession, output: str) -> KeyedTable:
+    columns = {**_VISIT_COLUMNS, **dict.fromkeys(VISIT_DAYS, "bigint")}
+    return KeyedTable(spark, f"{output}/visits", TABLE_KEYS["visits"], columns, partition_by=VISIT_DAYS)
+
+
 def _timed_events(messages: DataFrame, *fields: str) -> DataFrame:
     events = normalize_log(messages, fields=("event_timestamp_raw", *fields), keep=(*LOG_POSITION, "record_time"))
     return events.where(is_timed())
@@ -128,21 +135,25 @@ def start_account_state(spark: SparkSession, config: StreamConfig) -> StreamJob:
 def start_visits(spark: SparkSession, config: StreamConfig, idle: timedelta = IDLE_LIMIT) -> StreamJob:
     """Keep each account's ``visits``, open ones included. A late event extends or joins stored visits.
 
-    Only the visits of accounts in the batch are shuffled, and only those that change are written.
+    Visits are stored by the days they span. A batch reads only the folders of the days it touches, joins
+    only the visits next to its events, and writes only those that change.
     """
-    keys = TABLE_KEYS["visits"]
-    visits = KeyedTable(spark, config.table("visits"), keys, _VISIT_COLUMNS)
+    keys, visits = list(TABLE_KEYS["visits"]), _visits_table(spark, config.output)
 
     def update(messages: DataFrame, batch_id: int) -> None:
         events = _timed_events(on_all_cores(messages), "user_id", "uses_vpn")
-        with cached(visit_pieces(events, idle)) as pieces:
-            stored = visits.read(before=batch_id, among=pieces.select("user_id").distinct())
-            joined = join_pieces(pieces.unionByName(stored), idle)
+        with (
+            cached(visit_pieces(events, idle)) as pieces,
+            cached(visits.read(batch_id, lambda rows: visits_near(rows, pieces, idle)).drop(*VISIT_DAYS)) as near,
+        ):
+            # Every visit that is near a piece grows, or ends up inside one that starts earlier.
             changes = (
-                joined.join(stored.select(*keys, F.col("events").alias("stored_events")), list(keys), "full")
-                .where(~F.col("events").eqNullSafe(F.col("stored_events")))
+                join_pieces(pieces.unionByName(near), idle)
+                .join(near.select(*keys, F.col("visit_end").alias("stored_end")), keys, "full")
+                .withColumn("visit_end", F.coalesce("visit_end", "stored_end"))
                 .select(*_VISIT_COLUMNS, F.isnull("events").alias(DELETED))
             )
-            visits.upsert(changes, batch_id)
+            visits.upsert(with_days(changes), batch_id)
 
-    return StreamJob(start_batches(open_for_parsing(spark, config), config, "visits", update), visits.read)
+    query = start_batches(open_for_parsing(spark, config), config, "visits", update)
+    return StreamJob(query, lambda: read_monitor(spark, config.output, "visits"))

@@ -1,35 +1,45 @@
 """From the raw log to normalized events, as a table or as a log of Avro messages."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import zlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.operators import contract as contracts
 from eventloom.operators.avro_log import framed_record
-from eventloom.operators.decode import decode, rejects, without_accepted_bytes
+from eventloom.operators.decode import decode, is_well_formed, without_accepted_bytes
 from eventloom.operators.log_health import next_offsets
 from eventloom.operators.normalize import normalize_decoded, normalize_log
 from eventloom.schema import LOG_COLUMNS, LOG_ENVELOPE, LOG_POSITION, NORMALIZED_COLUMNS, VOCABULARIES, Vocabulary
-from eventloom.sources.registry import Registry
-from eventloom.sources.stored import CONTRACT_REJECTS, EVENTS, NORMALIZED_LOG, QUARANTINE, StoredTable
+from eventloom.sources.kafka import Topic
+from eventloom.sources.registry import CONTRACT_SUBJECT, STREAM_SUBJECT, Registry
+from eventloom.sources.stored import CONTRACT_REJECTS, EVENTS, NORMALIZED_LOG, StoredTable
 from eventloom.sources.tables import GROUP_OFFSET_COLUMNS
-from eventloom.streaming.runtime import StreamConfig, StreamJob, open_for_parsing, start_appending, start_batches
-from eventloom.workspace import cached, catalog_rows, on_all_cores, small_table
+from eventloom.streaming.runtime import (
+    StreamConfig,
+    StreamJob,
+    account_for,
+    open_for_parsing,
+    start_appending,
+    start_batches,
+)
+from eventloom.workspace import cached, catalog_rows, on_all_cores, small_table, together
 
 DEFAULT_GROUP = "normalizer"
 OFFSETS = "offsets"
 
+# Jobs that append to one log number their batches in separate ranges of this length.
+_BATCHES_PER_JOB = 10**9
 
-@contextmanager
-def _decoded_batch(
-    messages: DataFrame, batch_id: int, config: StreamConfig, vocabularies: Sequence[Vocabulary] = VOCABULARIES
-) -> Iterator[DataFrame]:
-    """A batch of raw messages, parsed once for all that is written from it. Its rejects go to ``quarantine``."""
-    with cached(without_accepted_bytes(decode(on_all_cores(messages), vocabularies))) as decoded:
-        yield decoded
-        StoredTable(messages.sparkSession, config.table(QUARANTINE)).append(rejects(decoded), batch_id)
+
+def _decoded(messages: DataFrame, vocabularies: Sequence[Vocabulary] = VOCABULARIES) -> DataFrame:
+    return without_accepted_bytes(decode(on_all_cores(messages), vocabularies))
+
+
+def _one_row_per_event(decoded: DataFrame, vocabularies: Sequence[Vocabulary] = VOCABULARIES) -> DataFrame:
+    ids = ", ".join(f"fields.`{vocabulary.id_field}`" for vocabulary in vocabularies)
+    return decoded.where(is_well_formed()).selectExpr("log_partition", f"explode(array({ids}))").dropna()
 
 
 def _events_table(spark: SparkSession, config: StreamConfig, keep: Sequence[str]) -> StoredTable:
@@ -57,8 +67,9 @@ def start_normalizer(
     events = _events_table(spark, config, keep)
 
     def write(messages: DataFrame, batch_id: int) -> None:
-        with _decoded_batch(messages, batch_id, config, vocabularies) as decoded:
+        with cached(_decoded(messages, vocabularies)) as decoded:
             events.append(normalize_decoded(decoded, keep=keep, **definition), batch_id)
+            account_for(decoded, batch_id, config, _one_row_per_event(decoded, vocabularies))
 
     return StreamJob(start_batches(open_for_parsing(spark, config), config, EVENTS, write), events.read)
 
@@ -98,31 +109,83 @@ def start_takeover(
 
     def write(messages: DataFrame, batch_id: int) -> None:
         earlier = offsets.read(before=batch_id) if batch_id else small_table(spark, starts, dict(own.dtypes))
-        with _decoded_batch(messages, batch_id, config) as decoded:
+        with cached(_decoded(messages)) as decoded:
             events.append(normalize_decoded(decoded, keep=LOG_POSITION), batch_id)
+            account_for(decoded, batch_id, config, _one_row_per_event(decoded))
             offsets.replace(next_offsets(decoded, earlier).withColumns(reader), batch_id)
 
     return StreamJob(start_batches(unread, config, EVENTS, write), events.read)
 
 
-def start_avro_normalizer(spark: SparkSession, config: StreamConfig, registry: Registry) -> StreamJob:
+def start_avro_normalizer(
+    spark: SparkSession,
+    config: StreamConfig,
+    registry: Registry,
+    *,
+    subject: str = CONTRACT_SUBJECT,
+    vocabularies: Sequence[Vocabulary] = VOCABULARIES,
+    fill_defaults: bool = True,
+    strict_time: bool = False,
+    topic: Topic | None = None,
+    beside: StreamConfig | None = None,
+) -> StreamJob:
     """Append each event that meets the contract to ``normalized_log`` as a framed Avro message.
 
-    A message keeps the position, time and key of the raw message it came from. Events that break
-    the contract go to ``contract_rejects`` and ill-formed messages to ``quarantine``. Raises
-    ``ContractError``, before anything is written, if the contract is absent or does not fit.
+    The contract is the latest schema of ``subject``. A message keeps the position, time and key of
+    the raw message it came from. Events that break the contract go to ``contract_rejects`` and
+    ill-formed messages to ``quarantine``. Raises ``ContractError``, before anything is written, if
+    the contract is absent or does not fit.
+
+    With a ``topic``, messages are sent there instead, each at least once. A job that runs ``beside``
+    another serves further ``vocabularies`` from the same raw log: it appends to that job's log, and
+    quarantines only messages that carry one of its own ids.
     """
-    contract = registry.latest()
+    contract = registry.latest(subject)
     contracts.require_fit(contract, NORMALIZED_COLUMNS)
+    definition = {"vocabularies": vocabularies, "fill_defaults": fill_defaults, "strict_time": strict_time}
     carried = (*LOG_ENVELOPE, "source_producer")
     message = framed_record(contract).alias("msg_value")
-    log = StoredTable(spark, config.table(NORMALIZED_LOG), {**LOG_COLUMNS, "source_producer": "string"})
+    log = StoredTable(spark, (beside or config).table(NORMALIZED_LOG), {**LOG_COLUMNS, "source_producer": "string"})
     contract_rejects = StoredTable(spark, config.table(CONTRACT_REJECTS))
+    first_number, is_own = 0, F.lit(True)
+    if beside:
+        first_number = (1 + zlib.crc32(vocabularies[0].source.encode())) * _BATCHES_PER_JOB
+        is_own = F.isnotnull(F.coalesce(*(F.col("fields")[vocabulary.id_field] for vocabulary in vocabularies)))
+
+    def publish(raw: DataFrame, batch_id: int) -> None:
+        with cached(_decoded(raw, vocabularies)) as decoded:
+            checked = contracts.check(normalize_decoded(decoded, keep=LOG_ENVELOPE, **definition), contract, carried)
+            messages = contracts.conforming(checked, contract).select(*carried, message)
+            if topic:
+                topic.send(messages, (*LOG_POSITION, "source_producer"))
+            else:
+                messages = log.append(messages, first_number + batch_id)
+            own = decoded.withColumn("reason", F.when(is_own, F.col("reason")))
+            together(
+                raw.sparkSession,
+                lambda: contract_rejects.append(contracts.violating(checked, contract), batch_id),
+                lambda: account_for(own, batch_id, config, messages),
+            )
+
+    table = CONTRACT_REJECTS if topic or beside else NORMALIZED_LOG
+    query = start_batches(open_for_parsing(spark, config), config, table, publish)
+    return StreamJob(query, lambda: topic.read(spark) if topic else log.read())
+
+
+def start_topic_normalizer(
+    spark: SparkSession,
+    config: StreamConfig,
+    registry: Registry,
+    *,
+    fill_defaults: bool = False,
+    allow_fractions: bool = False,
+    topic: Topic | None = None,
+) -> StreamJob:
+    """Publish every event, none held back, as Avro under the normalized stream's own schema of all its columns.
 
-    def publish(messages: DataFrame, batch_id: int) -> None:
-        with _decoded_batch(messages, batch_id, config) as decoded:
-            checked = contracts.check(normalize_decoded(decoded, keep=LOG_ENVELOPE), contract, carried)
-            log.append(contracts.conforming(checked).select(*carried, message), batch_id)
-            contract_rejects.append(contracts.violating(checked), batch_id)
-
-    return StreamJob(start_batches(open_for_parsing(spark, config), config, NORMALIZED_LOG, publish), log.read)
+    By default nulls stay null and only whole-second times are parsed. Raises ``ContractError`` if
+    that schema is absent or could not hold every event.
+    """
+    contracts.require_room_for_all(registry.latest(STREAM_SUBJECT))
+    options = {"fill_defaults": fill_defaults, "strict_time": not allow_fractions, "topic": topic}
+    return start_avro_normalizer(spark, config, registry, subject=STREAM_SUBJECT, **options)

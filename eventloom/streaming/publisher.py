@@ -6,7 +6,7 @@ from eventloom.operators import feed
 from eventloom.operators.log_health import next_offsets
 from eventloom.schema import LOG_COLUMNS, Columns
 from eventloom.sources.kafka import Topic
-from eventloom.sources.stored import QUARANTINE, StoredTable
+from eventloom.sources.stored import QUARANTINE, RAW_LOG, StoredTable
 from eventloom.sources.tables import CONNECTION_COLUMNS, FEED_LINE_COLUMNS, read_parquet
 from eventloom.streaming.runtime import (
     StreamConfig,
@@ -17,9 +17,8 @@ from eventloom.streaming.runtime import (
     start_appending,
     start_batches,
 )
-from eventloom.workspace import cached, on_all_cores
+from eventloom.workspace import cached, on_all_cores, together
 
-RAW_LOG = "raw_log"
 LOG_ENDS = "log_ends"
 MIRROR = "log"
 
@@ -32,11 +31,13 @@ def start_publisher(
     connections: str,
     key_rule: str = feed.DEFAULT_KEY_RULE,
     partitions: int = feed.RAW_LOG_PARTITIONS,
+    topic: Topic | None = None,
 ) -> StreamJob:
     """Publish the JSON objects among feed lines to ``raw_log``; other payloads go to ``quarantine``.
 
     The table at ``connections`` is read anew for each batch, so that it can grow with the lines.
-    ``log_ends`` holds the offset at which each partition goes on.
+    ``log_ends`` holds the offset at which each partition goes on. With a ``topic`` of that many
+    ``partitions``, messages are sent there instead, each at least once, and the brokers number them.
     """
     if key_rule not in feed.KEY_RULES:
         raise ValueError(f"key_rule must be one of {list(feed.KEY_RULES)}")
@@ -46,15 +47,22 @@ def start_publisher(
 
     def publish(lines: DataFrame, batch_id: int) -> None:
         known = read_parquet(lines.sparkSession, connections, CONNECTION_COLUMNS)
-        ends = log_ends.read(before=batch_id)
         with cached(feed.payloads(on_all_cores(lines), known)) as payloads:
-            messages = feed.with_offsets(feed.keyed_messages(payloads, key_rule, partitions), ends)
-            written = log.append(messages, batch_id)
-            quarantine.append(feed.rejected_payloads(payloads), batch_id)
+            messages = feed.keyed_messages(payloads, key_rule, partitions)
+            together(
+                lines.sparkSession,
+                lambda: topic.send(messages, feed.ARRIVAL_ORDER) if topic else store(messages, batch_id),
+                lambda: quarantine.append(feed.rejected_payloads(payloads), batch_id),
+            )
+
+    def store(messages: DataFrame, batch_id: int) -> None:
+        ends = log_ends.read(before=batch_id)
+        written = log.append(feed.with_offsets(messages, ends), batch_id)
         log_ends.replace(next_offsets(written, ends), batch_id)
 
     captured = open_for_parsing(spark, config, FEED_LINE_COLUMNS)
-    return StreamJob(start_batches(captured, config, RAW_LOG, publish), log.read)
+    query = start_batches(captured, config, QUARANTINE if topic else RAW_LOG, publish)
+    return StreamJob(query, lambda: topic.read(spark) if topic else log.read())
 
 
 def start_mirror(spark: SparkSession, config: StreamConfig) -> StreamJob:

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from eventloom.operators.decode import is_well_formed, rejects
 from eventloom.schema import LOG_COLUMNS, Columns
 from eventloom.sources.folders import Folder
 from eventloom.sources.kafka import Topic
-from eventloom.sources.stored import KeyedTable
+from eventloom.sources.stored import QUARANTINE, KeyedTable, StoredTable
 from eventloom.sources.tables import read_parquet, stream_parquet
-from eventloom.workspace import cores, on_all_cores, runs_locally, session_defaults
+from eventloom.streaming.ledger import Ledger
+from eventloom.workspace import cores, on_all_cores, runs_locally, session_defaults, together
 
 # State grows with the data, so it is kept on disk and only its changes are uploaded per batch.
 _STATE_SETTINGS = {
@@ -73,7 +75,12 @@ def open_stream(spark: SparkSession, config: StreamConfig, columns: Columns = LO
     if topic := Topic.at(config.source):
         return topic.stream(spark, config.max_messages)
     pace = {"maxFilesPerTrigger": config.max_files} if config.max_files else {"maxBytesPerTrigger": config.max_bytes}
-    return stream_parquet(spark, config.source, columns, **pace)
+    return stream_parquet(spark, _source_files(spark, config), columns, **pace)
+
+
+def _source_files(spark: SparkSession, config: StreamConfig) -> str:
+    """The source's own path or, if it is a table that a batch job wrote whole, that of its current content."""
+    return StoredTable(spark, config.source).lone_snapshot() or config.source
 
 
 def open_for_parsing(spark: SparkSession, config: StreamConfig, columns: Columns = LOG_COLUMNS) -> DataFrame:
@@ -106,6 +113,20 @@ def start_batches(
     return start(rows.sparkSession, writer, config, config.table(table))
 
 
+def account_for(decoded: DataFrame, batch_id: int, config: StreamConfig, written: DataFrame | None = None) -> None:
+    """End a batch: its messages that have a ``reason`` go to ``quarantine``, and the job's totals are updated.
+
+    ``written`` has the ``log_partition`` of each row that the batch gave, by default one per other message.
+    """
+    spark = decoded.sparkSession
+    written = decoded.where(is_well_formed()) if written is None else written
+    together(
+        spark,
+        lambda: StoredTable(spark, config.table(QUARANTINE)).append(rejects(decoded), batch_id),
+        lambda: Ledger(spark, config.progress).record_batch(batch_id, decoded, written),
+    )
+
+
 def start_upserting(totals: DataFrame, config: StreamConfig, table: str, keys: tuple[str, ...]) -> StreamJob:
     """Keep a ``KeyedTable`` equal to a streaming aggregate, writing only the rows each batch changes."""
     stored = KeyedTable(totals.sparkSession, config.table(table), keys, dict(totals.dtypes))
@@ -123,6 +144,7 @@ def start_upserting(totals: DataFrame, config: StreamConfig, table: str, keys: t
 def start(spark: SparkSession, writer: DataStreamWriter, config: StreamConfig, name: str) -> StreamingQuery:
     """Start a query from the job's stored progress, or from the beginning if it has none."""
     trigger = {"processingTime": config.interval} if config.interval else {"availableNow": True}
+    Ledger(spark, config.progress).record_source(Topic.at(config.source) or _source_files(spark, config))
     # A query copies the session's settings when it starts.
     with session_defaults(spark, _streaming_settings(spark)):
         return writer.queryName(name).option("checkpointLocation", config.progress).trigger(**trigger).start()

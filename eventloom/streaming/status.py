@@ -1,13 +1,18 @@
-"""Which streaming jobs run in this session, and whether they get anywhere."""
+"""Whether streaming jobs get anywhere: those of this session, and those of any other process."""
 
 import json
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventloom.schema import Columns
-from eventloom.workspace import small_table
+from eventloom.streaming.ledger import TOTALS_COLUMNS, Ledger
+from eventloom.workspace import catalog_rows, small_table
 
+_COUNTS = ("messages_read", "rejected", "rows_written")
 _STATUS_COLUMNS: Columns = {
     "query_name": "string",
     "query_id": "string",
@@ -25,13 +30,42 @@ _STATUS_COLUMNS: Columns = {
 def running_queries(spark: SparkSession) -> DataFrame:
     """One row per active query. A job's query is named after the table it writes.
 
-    ``state`` is ``starting``, ``processing`` or ``caught_up``. ``rows_read`` covers the recent
-    batches that Spark keeps progress for; the rates are those of the last batch that had rows.
+    ``state`` is ``starting``, ``processing`` or ``caught_up``. ``rows_read`` counts from the job's first
+    start, and is null for a query that this library did not start. The rates are those of the last
+    batch that had rows.
     """
-    return small_table(spark, [_status(query) for query in spark.streams.active], _STATUS_COLUMNS)
+    return small_table(spark, [_status(spark, query) for query in spark.streams.active], _STATUS_COLUMNS)
 
 
-def _status(query: StreamingQuery) -> tuple:
+def job_progress(spark: SparkSession, jobs: Mapping[str, str]) -> DataFrame:
+    """Per job and partition of its log, its totals since its first start and its ``pending_messages``.
+
+    ``jobs`` maps names to progress folders. Only these and the positions in the logs are read, so
+    the jobs may be running in other processes, or stopped.
+    """
+
+    def progress_of(job: str, ledger: Ledger) -> DataFrame:
+        totals = small_table(spark, catalog_rows(ledger.totals()), TOTALS_COLUMNS)
+        pending = (
+            ledger.source_positions()
+            .join(F.broadcast(totals), "log_partition", "left")
+            .groupBy("log_partition")
+            .agg(F.count_if(F.expr("log_offset >= coalesce(next_offset, log_offset)")).alias("pending_messages"))
+            .dropna()
+        )
+        counts = (f"if(messages_read IS NULL, 0, {name}) AS {name}" for name in _COUNTS)
+        return (
+            pending.join(totals, "log_partition", "full")
+            .withColumn("job", F.lit(job))
+            .selectExpr("job", "log_partition", *counts, "next_offset", "pending_messages")
+            .fillna(0, ["pending_messages"])
+        )
+
+    return reduce(DataFrame.unionByName, (progress_of(job, Ledger(spark, folder)) for job, folder in jobs.items()))
+
+
+def _status(spark: SparkSession, query: StreamingQuery) -> tuple:
+    ledger = Ledger(spark, query._jsq.streamingQuery().resolvedCheckpointRoot())
     status = query.status
     reports = [json.loads(progress.json) for progress in query.recentProgress]
     with_rows = [report for report in reports if _rows_read(report)]
@@ -43,7 +77,7 @@ def _status(query: StreamingQuery) -> tuple:
         state,
         status["message"],
         last.get("batchId"),
-        sum(map(_rows_read, reports)),
+        sum(row.messages_read for row in catalog_rows(ledger.totals())) if ledger.exists() else None,
         last.get("inputRowsPerSecond"),
         last.get("processedRowsPerSecond"),
         json.dumps([source["description"] for source in last["sources"]]),

@@ -9,7 +9,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from eventloom.jobs.schemas import upgrade_log
+from eventloom.jobs.schemas import register_schema, upgrade_log
 from eventloom.operators.avro_log import decode_frames, decoded_events, framed_record
 from eventloom.operators.contract import contract_columns
 from eventloom.plans import contracts
@@ -156,6 +156,49 @@ def test_an_upgraded_log_holds_the_same_events_under_the_contract(spark, damaged
     assert {row["log_offset"]: (row["reason"], row["msg_value"]) for row in quarantine} == refused
 
 
+def test_a_new_required_field_gets_its_default_in_an_upgrade(spark, sample_dir, schemas, registry, tmp_path):
+    log, path = read_table(spark, sample_dir, "normalized_log"), f"{tmp_path}/schemas"
+    read_table(spark, sample_dir, "schema_versions").write.parquet(path)
+    extended = json.loads(schemas[registry.latest().schema_id]["schema_text"])
+    extended["fields"].append({"name": "tenant", "type": "string", "default": "main"})
+    header = b"\0" + register_schema(spark, path, json.dumps(extended)).schema_id.to_bytes(4)
+    before = values(upgrade_log(log, registry, f"{tmp_path}/before"), "msg_value")
+    after = values(upgrade_log(log, Registry.read(spark, path), f"{tmp_path}/after"), "msg_value")
+    assert len(before) > 1000 and after == [header + message[5:] + b"\x08main" for message in before]
+
+
+def test_an_upgrade_follows_aliases_and_refuses_to_change_a_value(spark, tmp_path):
+    old = schema_text(amount="double", note=["null", "string"])
+    fields = [
+        {"name": "count", "type": "int", "aliases": ["amount"]},
+        {"name": "note", "type": ["string", "null"], "default": "unused"},
+    ]
+    new = json.dumps({**json.loads(old), "fields": fields})
+    registry = Registry(RecordSchema.parse(n, CONTRACT_SUBJECT, n, text) for n, text in enumerate([old, new]))
+    sent = [bytes(5) + java_encoded(spark, old, {"amount": amount, "note": None}) for amount in (7.0, 7.5, 1e12)]
+    upgraded = values(upgrade_log(log_of(spark, sent), registry, str(tmp_path)), "msg_value")
+    assert upgraded == [b"\0\0\0\0\1" + java_encoded(spark, new, {"count": 7, "note": None})]
+    assert values(StoredTable(spark, f"{tmp_path}/quarantine").read(), "reason") == ["changed_type"] * 2
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_the_streams_own_schema_carries_every_event_whole(spark, request, schemas, registry, tables):
+    data_dir, writer = request.getfixturevalue(tables), registry.latest("normalized-value").schema_id
+    published = []
+    for row in records(contracts.normalized_topic_stream(spark, data_dir)):
+        stream = io.BytesIO(bytes.fromhex(row["value_hex"]))
+        assert stream.read(5) == writer.to_bytes(5)
+        fields = json.loads(schemas[writer]["schema_text"])["fields"]
+        published.append({field["name"].lower(): read_value(stream, field["type"]) for field in fields})
+        assert not stream.read()
+    sql = """
+        WITH {{raw_log_events}}
+        SELECT * REPLACE (if(contains(event_timestamp_raw, '.'), NULL, epoch_ms(event_timestamp)) AS event_timestamp)
+        FROM (SELECT {{normalized_columns}} FROM branches)
+    """
+    assert_same_rows(published, run_sql(data_dir, with_shared_parts(sql)).to_pylist())
+
+
 def test_extreme_values_are_written_as_apache_avro_writes_them_and_read_back(spark):
     types = {"s": ["null", "string"], "i": ["int", "null"], "n": "long", "d": ["null", "double"], "b": ["boolean"]}
     text = schema_text(**types)

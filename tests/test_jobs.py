@@ -9,6 +9,7 @@ from eventloom.jobs.captures import import_captures
 from eventloom.jobs.delivery import write_audit, write_resend_queue
 from eventloom.jobs.load import load_dumps, rebuild_table, replay_rejected
 from eventloom.schema import NORMALIZED_COLUMNS
+from eventloom.sources.locations import read_location
 from eventloom.sources.stored import StoredTable
 from eventloom.sources.tables import REPORT_COLUMNS
 from eventloom.sources.text_files import read_text_folder
@@ -103,6 +104,30 @@ def test_merging_again_changes_no_event_and_no_side_row(spark, tmp_path):
     assert spark.read.parquet(origin).count() == 4
 
 
+def test_a_merge_rewrites_only_the_days_of_contested_events(spark, tmp_path):
+    origin, copy = f"{tmp_path}/origin", f"{tmp_path}/copy"
+    days = [("quiet", -4), ("twice", -3), ("twice", -2), ("beside", -3), ("moved", -1)]
+    old = [stored_event(event_id=name, normalization_timestamp=epoch_ms(at(days=day))) for name, day in days]
+    deliver(origin, old, NORMALIZED_COLUMNS)
+
+    def merged(*names):
+        log = log_of(spark, [{"evt_id": name} for name in names])
+        changes = dict(values(merge_log(log, origin, copy), "event_id", "change"))
+        table = read_location(spark, f"{copy}/events", NORMALIZED_COLUMNS)
+        assert values(table, "event_id") == sorted(changes)
+        return changes, set(table.inputFiles())
+
+    first, first_files = merged("fresh")
+    assert first == {**dict.fromkeys(["quiet", "twice", "beside", "moved"], "kept"), "fresh": "inserted"}
+    second, second_files = merged("moved")
+    assert second == {**dict.fromkeys(first, "kept"), "moved": "updated"}
+    assert first_files < second_files
+    assert values(spark.read.parquet(*second_files - first_files), "event_id") == ["moved"]
+
+    working_copy(spark, origin, copy).write(archive_of(spark, old[:2]), "appended")
+    assert merged()[0] == dict.fromkeys(first, "kept")
+
+
 def test_backfill_takes_the_first_line_of_each_missing_event_once(spark, tmp_path):
     origin, copy = f"{tmp_path}/origin", f"{tmp_path}/copy"
     deliver(origin, [stored_event(user_id="stored")] * 2, NORMALIZED_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceStreamWriter,
+    DataSourceWriter,
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
@@ -15,6 +16,8 @@ from pyspark.sql.datasource import (
 from eventloom.schema import LOG_COLUMNS
 from eventloom.sources import kafka
 from eventloom.sources.locations import read_location
+from eventloom.sources.tables import CONNECTION_COLUMNS, FEED_LINE_COLUMNS
+from eventloom.streaming.chain import start_chain
 from eventloom.streaming.normalizer import start_normalizer
 from eventloom.streaming.publisher import start_mirror
 from eventloom.streaming.runtime import StreamConfig
@@ -51,7 +54,7 @@ def stand_in_connector(spark, tmp_path, monkeypatch):
         def readBetweenOffsets(self, start, end):
             return iter(self.stored()[start["next"] : end["next"]])
 
-    class StreamWriter(TopicFile, DataSourceStreamWriter):
+    class Appender(TopicFile):
         def write(self, rows):
             stored = self.stored()
             for row in rows:
@@ -59,6 +62,12 @@ def stand_in_connector(spark, tmp_path, monkeypatch):
             self.path.write_bytes(pickle.dumps(stored))
             return WriterCommitMessage()
 
+    class Writer(Appender, DataSourceWriter):
+        """Sends one batch."""
+
+    class StreamWriter(Appender, DataSourceStreamWriter):
+        """Sends a stream."""
+
     class StandIn(DataSource):
         def schema(self):
             return RECORD_COLUMNS
@@ -71,6 +80,9 @@ def stand_in_connector(spark, tmp_path, monkeypatch):
                 raise ValueError("a stream would miss the topic's older messages")
             return StreamReader(self.options, "subscribe")
 
+        def writer(self, schema, overwrite):
+            return Writer(self.options, "topic")
+
         def streamWriter(self, schema, overwrite):
             return StreamWriter(self.options, "topic")
 
@@ -97,3 +109,16 @@ def test_a_log_is_mirrored_to_a_topic_and_normalized_from_there(spark, config, t
     events = start_normalizer(spark, StreamConfig(topic, f"{tmp_path}/events", f"{tmp_path}/events-at")).finish()
     arrival = epoch_ms(BROKER_TIME)
     assert values(events, "event_id", "normalization_timestamp") == [("E1", arrival), ("EV_1", arrival)]
+
+
+@pytest.mark.usefixtures("stand_in_connector")
+def test_the_chain_runs_through_topics_without_stored_logs(spark, config, tmp_path, registry):
+    event = '{"evt_id": "E%d", "ts": "", "uid": "u", "source_ip": "", "region": "", "action": ""}'
+    lines = [dict(connection_id=1, line_no=n, received_at=at(days=-n), line_text=f"data: {event % n}") for n in (1, 2)]
+    deliver(config.source, lines, FEED_LINE_COLUMNS)
+    deliver(tmp_path / "connections", [dict(connection_id=1, feed="producer2", http_status=200)], CONNECTION_COLUMNS)
+    topics = {f"{name}_topic": kafka.Topic("broker:9092", name) for name in ("raw", "normalized")}
+    exported = start_chain(spark, config, f"{tmp_path}/connections", registry, fill_defaults=False, **topics).finish()
+    assert values(exported, "event_id", "device_type") == [("E1", None), ("E2", None)]
+    assert [row["msg_value"].decode() for row in records(topics["raw_topic"].read(spark))] == [event % 2, event % 1]
+    assert not list(tmp_path.glob("output/*/*_log"))

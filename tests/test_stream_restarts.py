@@ -2,8 +2,10 @@
 
 import json
 import random
+import re
 from collections import defaultdict
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -14,6 +16,7 @@ from eventloom.schema import ENGLISH, FRENCH
 from eventloom.sources.stored import StoredTable
 from eventloom.sources.tables import TABLES, read_table, table_path
 from eventloom.streaming import monitors
+from eventloom.streaming.archiver import start_archiver
 from eventloom.streaming.catalog import STREAM_NAMES, start_passthrough
 from eventloom.streaming.chain import start_chain
 from eventloom.streaming.confirmations import start_confirmation_matcher
@@ -21,7 +24,16 @@ from eventloom.streaming.dedupe import start_deduplicator
 from eventloom.streaming.exporter import start_exporter
 from eventloom.streaming.normalizer import start_avro_normalizer, start_branch, start_normalizer, start_takeover
 from eventloom.streaming.publisher import start_publisher
-from tests.support import assert_matches_sql, assert_same_rows, deliver, records, run_sql, table_records, values
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    deliver,
+    forget_last_commits,
+    records,
+    run_sql,
+    table_records,
+    values,
+)
 
 PARTS = 3
 
@@ -32,14 +44,6 @@ def shuffled_parts(data_dir, table):
     return [rows[part::PARTS] for part in range(PARTS)]
 
 
-def forget_last_commits(progress):
-    """Leave the progress as a crash would that comes after a batch's output but before its commit."""
-    for commits in Path(progress).rglob("commits"):
-        last = max(int(entry.name) for entry in commits.iterdir() if entry.name.isdigit())
-        for name in (str(last), f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-
-
 def run_with_interruptions(start, config, data_dir, table):
     """Deliver a table out of order: two batches, a crash, a third batch, and a restart with nothing new."""
     config = replace(config, max_files=1)
@@ -147,6 +151,29 @@ def test_exporter(spark, config, sample_dir, registry):
     assert exported.count() + refused.count() == len(table_records(sample_dir, "normalized_log"))
 
 
+def test_archiver(spark, config, sample_dir, registry):
+    def start(run):
+        return start_archiver(spark, run, registry, table_path(sample_dir, "event_archive"))
+
+    archived = run_with_interruptions(start, config, sample_dir, "normalized_log")
+    decoded = contracts.avro_decode_any_writer(spark, sample_dir).drop("log_partition", "log_offset", "schema_id")
+    expected = table_records(sample_dir, "event_archive")
+    for row in records(decoded.dropna(subset=["event_id", "source_producer", "normalization_timestamp"])):
+        text = row.pop("timestamp")
+        expected.append({**row, "event_timestamp_raw": text, "event_timestamp": instant_of(text)})
+    assert_same_rows(records(archived), expected)
+    refused = StoredTable(spark, config.table("quarantine")).read().count()
+    given = table_records(sample_dir, "event_archive") + table_records(sample_dir, "normalized_log")
+    assert len(expected) + refused == len(given)
+
+
+def instant_of(text):
+    try:
+        return datetime.fromisoformat(re.fullmatch(r"[\d-]{10}T[\d:]{8}(\.\d{1,6})?(Z|[+-](\d\d){1,2})", text)[0])
+    except (TypeError, ValueError):
+        return None
+
+
 def test_chain(spark, config, awkward_dir, registry):
     connections = table_path(awkward_dir, "feed_connections")
     exported = run_with_interruptions(

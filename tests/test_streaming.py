@@ -9,14 +9,21 @@ from pathlib import Path
 import pytest
 
 from eventloom.plans.health import running_query_status
-from eventloom.schema import FRENCH, NORMALIZED_COLUMNS
-from eventloom.sources.registry import CONTRACT_SUBJECT, ContractError, Registry
+from eventloom.schema import ENGLISH, FRENCH, NORMALIZED_COLUMNS, VOCABULARIES, Vocabulary
+from eventloom.sources.registry import CONTRACT_SUBJECT, STREAM_SUBJECT, ContractError, Registry
+from eventloom.sources.stored import StoredTable
 from eventloom.sources.tables import CONNECTION_COLUMNS, FEED_LINE_COLUMNS
 from eventloom.streaming import monitors
 from eventloom.streaming.catalog import STREAM_NAMES, define_streams, list_streams
 from eventloom.streaming.chain import start_chain
 from eventloom.streaming.exporter import start_exporter
-from eventloom.streaming.normalizer import replace_normalizer, start_avro_normalizer, start_branch, start_normalizer
+from eventloom.streaming.normalizer import (
+    replace_normalizer,
+    start_avro_normalizer,
+    start_branch,
+    start_normalizer,
+    start_topic_normalizer,
+)
 from eventloom.streaming.publisher import start_publisher
 from eventloom.streaming.runtime import StreamConfig, open_stream, start_appending
 from tests.support import START, at, deliver, log_of, messages, table_records, time_text, values
@@ -94,6 +101,15 @@ def test_the_chain_runs_side_by_side_from_empty_logs(spark, config, connections,
     assert values(export.read(), "user_id", "timestamp", "session_id") == [("data: u", "", None)]
 
 
+def test_a_feed_added_to_the_chain_catches_up_and_costs_the_others_nothing(spark, config, connections, registry):
+    partner = Vocabulary("partner", {**ENGLISH.names, "event_id": "ref", "latitude": "north"})
+    deliver_lines(config, *(COMPLETE_EVENT.replace("}", f', "ref": "P{n}", "north": {n}}}') for n in (1, "[]")))
+    start_chain(spark, config, connections, registry).finish()
+    exported = start_chain(spark, config, connections, registry, vocabularies=[*VOCABULARIES, partner]).finish()
+    assert values(exported, "event_id", "latitude") == [("E1", None), ("E1", None), ("P1", 1.0)]
+    assert values(StoredTable(spark, config.table("normalize-partner/quarantine")).read(), "bad_fields") == ["north"]
+
+
 def test_jobs_refuse_an_absent_or_unfit_contract_before_writing(spark, config, connections, registry):
     unfit = Registry([replace(registry.latest("event_draft-value"), subject=CONTRACT_SUBJECT)])
     for start in (
@@ -101,6 +117,8 @@ def test_jobs_refuse_an_absent_or_unfit_contract_before_writing(spark, config, c
         lambda: start_avro_normalizer(spark, config, Registry([])),
         lambda: start_avro_normalizer(spark, config, unfit),
         lambda: start_chain(spark, config, connections, unfit),
+        lambda: start_topic_normalizer(spark, config, Registry([])),
+        lambda: start_topic_normalizer(spark, config, Registry([replace(registry.latest(), subject=STREAM_SUBJECT)])),
     ):
         with pytest.raises(ContractError):
             start()
