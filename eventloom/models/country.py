@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.events import valid_country, valid_latitude, valid_longitude
+from eventloom.operators.lookup import look_up
+from eventloom.workspace import materialize
 
 # The finest cells are a quarter of a degree wide. Each level doubles that; the last covers the world.
 _CELLS_PER_DEGREE = 4
@@ -59,5 +61,5 @@ def predict(events: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("x", "y")
         .agg(F.min_by("country", preference).alias("predicted_country"))
     )
-    # There is at most one answer for each of the map's million cells, so the events stay where they are.
-    return placed.join(F.broadcast(answers), ["x", "y"], "left").select(*events.columns, "predicted_country")
+    answered = look_up(placed, materialize(answers, "cell-countries"), ["x", "y"], "left")
+    return answered.select(*events.columns, "predicted_country")

@@ -11,6 +11,7 @@ from eventloom.functions.times import utc_date
 
 SENDER_FIELDS = ("user_id", "ip_address", "device_fingerprint")
 
+_MERGE_GROUPS = 512
 # 2**14 HyperLogLog registers give a standard error of 0.8 percent.
 _REGISTER_BITS = 14
 # A quantile is off by at most one in this many positions.
@@ -67,18 +68,23 @@ def heavy_senders(events: DataFrame, share: float = 0.01) -> DataFrame:
     """The accounts, addresses and devices with at least ``share`` of the events, from one scan.
 
     So that the sketch's error hides none of them, values estimated at three quarters of the share
-    are reported too.
+    are reported too. The tasks' sketches are merged in groups first, so no task has to merge them all.
     """
     threshold = 0.75 * share
     candidates = 2 * int(1 / threshold + 1)
+    counters = max(_COUNTERS, 16 * candidates)
     sketches = ", ".join(
-        f"struct('{name}' AS column_name, count_if({name} <> '') AS total_events, "
-        f"approx_top_k({name}, {candidates}, {max(_COUNTERS, 16 * candidates)}) FILTER (WHERE {name} <> '') AS top)"
+        f"struct('{name}' AS column_name, count_if({name} <> '') AS events, "
+        f"approx_top_k_accumulate({name}, {counters}) FILTER (WHERE {name} <> '') AS sketch)"
         for name in SENDER_FIELDS
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
     return (
-        events.selectExpr(f"array({sketches}) AS sketches")
+        events.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.expr(f"array({sketches})").alias("sketches"))
         .select(F.inline("sketches"))
+        .groupBy("column_name")
+        .agg(F.sum("events").alias("total_events"), top.alias("top"))
         .select("column_name", F.inline("top").alias("value", "estimated_events"), "total_events")
         .where(F.col("estimated_events") >= F.col("total_events") * threshold)
     )
