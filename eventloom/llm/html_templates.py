@@ -6,13 +6,12 @@
    gathered in one place.
 2. The valid classes, those that keep one order on all pages and nest in the host's markup, are the
    template. Whatever else a page says fills the slots between the template's tokens.
-3. The article is what fills the slots of the innermost template element that holds most of the
-   host's slot prose. Parts that the markup itself calls menus, adverts, comments and the like are
-   not prose.
+3. The article is what fills the slots of the innermost template element that dominates the host's
+   slot prose. Links are not prose, nor is what the markup itself calls a menu, advert or comment.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,13 +27,14 @@ from eventloom.workspace import materialize
 MIN_PAGES = 5
 MIN_SHARE = 0.1
 
-# The share of the slot prose of its pages that an element must hold to be taken for the article.
-_ARTICLE_SHARE = 0.6
+# An element dominates if it has this share of the prose of its pages. So does one of a kind, inside
+# such an element, that has so many times the prose of anything beside it.
+_DOMINANT_SHARE, _DOMINANT_LEAD = 0.6, 1.5
 _PAGE_KEY = 0
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _OCCURRENCES = (
     "host string, page long, key long, parent long, position long, count long, is_element boolean, "
-    "may_hold_article boolean, prose long, page_prose long"
+    "may_hold_article boolean, is_unlike_siblings boolean, prose long, page_prose long"
 )
 
 
@@ -47,11 +47,21 @@ class _Frequent(NamedTuple):
     pages: int
     is_element: bool
     may_hold_article: bool
+    is_unlike_siblings: bool
     is_ordered: bool
     prose: int
     page_prose: int
 
 
+class _Weighed(NamedTuple):
+    """An element, the slot prose in it, and that of the pages on which it stands."""
+
+    parent: int
+    is_unlike_siblings: bool
+    prose: float
+    page_prose: float
+
+
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """For each ``host`` with enough pages, the keys of its ``fixed_blocks`` and of its ``article_elements``.
 
@@ -60,7 +70,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
     """
     hosted = pages.select(_host(), whole_text("html")).where("host IS NOT NULL")
     occurrences = materialize(hosted.mapInArrow(_occurrences, _OCCURRENCES), "page-tokens")
-    tokens = occurrences.groupBy("host", "key", "parent", "is_element", "may_hold_article").agg(
+    tokens = occurrences.groupBy("host", "key", "parent", "is_element", "may_hold_article", "is_unlike_siblings").agg(
         F.bit_xor(F.xxhash64("page", "count")).alias("vector"),
         F.count("*").alias("pages"),
         F.sum("prose").alias("prose"),
@@ -134,8 +144,9 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for position, token in enumerate(tokens):
                     if count := counts.pop(token.key, 0):
                         parent = tokens[token.parent].key if position else -1
-                        facts = token.text is None, token.may_hold_article, count * token.prose, tokens[0].prose
-                        rows.append((host, page, token.key, parent, position, count, *facts))
+                        kind = token.text is None, token.may_hold_article, token.is_unlike_siblings
+                        prose = count * token.prose, tokens[0].prose
+                        rows.append((host, page, token.key, parent, position, count, *kind, *prose))
             yield pa.record_batch(dict(zip(names, map(list, zip(*rows)))))
 
 
@@ -149,16 +160,38 @@ def _template(frequent: pa.Table) -> pa.Table:
             fixed_prose[element] += block.prose
             element = tokens[element].parent
     fixed_per_page = fixed_prose[_PAGE_KEY] / tokens[_PAGE_KEY].pages
-
-    def holds_article(element: _Frequent) -> bool:
-        on_its_pages = element.page_prose - element.pages * fixed_per_page
-        return element.prose - fixed_prose[element.key] > max(_ARTICLE_SHARE * on_its_pages, 0)
-
-    elements = [token for token in tokens.values() if token.may_hold_article and holds_article(token)]
+    weighed = {
+        key: _Weighed(
+            token.parent,
+            token.is_unlike_siblings,
+            token.prose - fixed_prose[key],
+            token.page_prose - token.pages * fixed_per_page,
+        )
+        for key, token in tokens.items()
+        if token.is_element
+    }
+    elements = [tokens[key] for key in _dominant(weighed) if tokens[key].may_hold_article]
     keys = (pa.array([sorted(token.key for token in group)], pa.list_(pa.int64())) for group in (fixed, elements))
     return pa.table([frequent["host"][:1], *keys], ["host", "fixed_blocks", "article_elements"])
 
 
+def _dominant(elements: Mapping[int, _Weighed]) -> set[int]:
+    children = defaultdict(list)
+    for name, element in elements.items():
+        children[element.parent].append((element.prose, name))
+    found = {name for name, element in elements.items() if element.prose > max(_DOMINANT_SHARE * element.page_prose, 0)}
+    waiting = list(found)
+    for name in waiting:
+        if children[name]:
+            *others, (most, heaviest) = sorted(children[name])
+            rivals = [prose for prose, _ in others]
+            leads = most > _DOMINANT_LEAD * max(0, elements[name].prose - most - sum(rivals), *rivals)
+            if leads and elements[heaviest].is_unlike_siblings and heaviest not in found:
+                found.add(heaviest)
+                waiting.append(heaviest)
+    return found
+
+
 def _fixed_blocks(tokens: dict[int, _Frequent]) -> list[_Frequent]:
     """The blocks of text in valid classes.
 
@@ -186,18 +219,18 @@ def _fixed_blocks(tokens: dict[int, _Frequent]) -> list[_Frequent]:
 
 
 def _main_text(tokens: list[Token], fixed_blocks: Collection[int], article_elements: Collection[int]) -> str:
-    candidates = [index for index, token in enumerate(tokens) if token.key in article_elements]
-    if not candidates:
-        fixed_blocks, most = (), _ARTICLE_SHARE * tokens[0].prose
-        candidates = [index for index, token in enumerate(tokens) if token.may_hold_article and token.prose > most]
-    start = max(candidates, default=0)
+    start = max((index for index, token in enumerate(tokens) if token.key in article_elements), default=0)
+    if tokens[start].label in ("", "html", "body"):
+        # The template does not say where on this page the article is.
+        fixed_blocks = fixed_blocks if article_elements else ()
+        start = _dominant_on_page(tokens, fixed_blocks)
 
     def fills_slot(token: Token) -> bool:
         return token.text is not None and not token.is_furniture and token.key not in fixed_blocks
 
     inside, blocks = {start}, []
     for index, token in enumerate(tokens[start + 1 :], start + 1):
-        if token.parent in inside:
+        if token.parent in inside and not token.is_menu:
             inside.add(index)
             if fills_slot(token):
                 blocks.append(token)
@@ -206,3 +239,15 @@ def _main_text(tokens: list[Token], fixed_blocks: Collection[int], article_eleme
         titles = [token for token in tokens[:start] if token.label == "h1" and token.prose and fills_slot(token)]
         blocks = titles[-1:] + blocks
     return "\n".join(block.text for block in blocks)
+
+
+def _dominant_on_page(tokens: list[Token], fixed_blocks: Collection[int]) -> int:
+    prose = [0 if token.text is None or token.key in fixed_blocks else token.prose for token in tokens]
+    for index in range(len(tokens) - 1, 0, -1):
+        prose[tokens[index].parent] += prose[index]
+    weighed = {
+        index: _Weighed(token.parent, token.is_unlike_siblings, prose[index], prose[0])
+        for index, token in enumerate(tokens)
+        if token.text is None
+    }
+    return max((index for index in _dominant(weighed) if tokens[index].may_hold_article), default=0)

@@ -62,10 +62,18 @@ class Token:
     text: str | None = None
     is_furniture: bool = False
     may_hold_article: bool = False
-    # The characters in it that are neither furniture nor part of a link.
+    # Whether it is the only element with its label under its parent.
+    is_unlike_siblings: bool = False
+    # The characters in it that are part of a link, and those that are neither that nor furniture.
+    linked: int = 0
     prose: int = 0
     key: int = 0
 
+    @property
+    def is_menu(self) -> bool:
+        """Whether it is a list or a division of hardly anything but links."""
+        return self.text is None and self.linked > 4 * self.prose and self.label.startswith(("ul#", "ol#", "div#"))
+
 
 class _Open(NamedTuple):
     """An element that has not ended yet, and what holds for the text in it."""
@@ -135,7 +143,8 @@ class _Page:
             inside = self._open[-1]
             if text := " ".join("".join(self._pieces).split()):
                 prose = 0 if inside.in_furniture else max(len(text) - self._linked, 0)
-                self.tokens.append(Token(inside.container, inside.block, text, inside.in_furniture, prose=prose))
+                sizes = {"linked": min(self._linked, len(text)), "prose": prose}
+                self.tokens.append(Token(inside.container, inside.block, text, inside.in_furniture, **sizes))
             self._pieces, self._linked = [], 0
 
     def _opened(self, tag: str, attributes: str, outer: _Open) -> _Open:
@@ -176,7 +185,9 @@ def _with_keys_and_totals(tokens: list[Token]) -> list[Token]:
             place = token.parent, token.label
             seen[place] += 1
             what = f"\n{seen[place]}/{alike[place]}"
+            token.is_unlike_siblings = alike[place] == 1
         token.key = xxhash.xxh64_intdigest(f"{token.label}\n{what}".encode(), tokens[token.parent].key) >> 1
     for token in tokens[:0:-1]:
+        tokens[token.parent].linked += token.linked
         tokens[token.parent].prose += token.prose
     return tokens

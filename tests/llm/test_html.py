@@ -46,6 +46,32 @@ def test_the_template_is_removed_and_nothing_else(spark, planned):
     ]
 
 
+@pytest.mark.parametrize("names", ["per host", "per page", "no host"])
+def test_an_article_is_found_among_unmarked_comments_and_teasers_that_outweigh_it(spark, names):
+    def page(seed):
+        mark = chr(ord("a") + seed) if names == "per page" else "x"
+        remarks = "".join(f"<div class={mark}r><p>{prose(seed + 100 * number, 20)}</div>" for number in (1, 2, 3))
+        links = f"<ul><li><a href=/a>{prose(seed, 4)}</a><li><a href=/b>{prose(-seed, 4)}</a></ul>"
+        return (
+            f"<body><div class={mark}w><div class={mark}s>{prose(-seed, 60)}</div>"
+            f"<div class={mark}b><p>{'<p>'.join(paragraphs(seed, 120))}{links}</div>"
+            f"<div class={mark}c>{remarks}</div></div><div class={mark}f>{prose(seed + 50, 30)}</div>"
+        )
+
+    pages = pages_of(spark, [(n, None if names == "no host" else "http://a.example", page(n)) for n in range(9)])
+    assert values(extract_main_text(pages), "page_id", "text") == [(n, "\n".join(paragraphs(n, 120))) for n in range(9)]
+
+
+def test_sections_of_an_article_stay_together(spark):
+    def sections(seed):
+        return [prose(10 * seed + n, 10 + 90 * (n == seed % 3)).replace("\n", " ") for n in range(2 + seed % 2)]
+
+    layout = "<div id=story><section>{}</section></div><div id=other>Page {}</div>"
+    pages = [(n, "http://a.example", layout.format("</section><section>".join(sections(n)), n)) for n in range(30)]
+    found = values(extract_main_text(pages_of(spark, pages)), "page_id", "text")
+    assert found == [(n, "\n".join(sections(n))) for n in range(30)]
+
+
 def test_blocks_that_change_places_are_no_template_and_templates_serve_new_pages(spark):
     def page(seed):
         moving = ["Heads", "Tails"][:: 1 if seed % 2 else -1]
