@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventloom.llm.rows import CARRIED, DOC_ID, carried, offsets_and_bytes, portions, unpacked, whole_text
-from eventloom.workspace import bucketed, small_table
+from eventloom.workspace import bucketed
 
 # The split pattern that the public 50k rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -99,20 +99,17 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] =
     A null or empty list gives no bytes, and a list with a null or unknown id gives null. Repeated
     rows are repeated in the result. An empty table gives no rows.
 
-    The ids are exploded and joined to the table of token bytes, which has at most ``MAX_TOKENS`` rows.
-    A broadcast join keeps their order, so the pieces are put together again without a shuffle.
+    The table of token bytes has at most ``MAX_TOKENS`` rows and is broadcast. Each task joins its
+    flattened ids to it, which keeps their order, so nothing is shuffled.
     """
-    tokens = small_table(encoded.sparkSession, list(vocabulary.ranks.items()), {"piece": "binary", "token_id": "int"})
-    pieces = (
-        encoded.select(carried(keep), "token_ids")
-        .select(CARRIED, F.posexplode_outer("token_ids").alias("position", "token_id"))
-        .join(F.broadcast(tokens), "token_id", "left")
-        .select(
-            F.when(F.coalesce("position", F.lit(0)) == 0, F.col(CARRIED)).alias(CARRIED),
-            F.when(F.isnull("position"), F.lit(b"")).otherwise(F.col("piece")).alias("decoded"),
-        )
-    )
-    return unpacked(pieces.mapInArrow(_concatenated, pieces.schema), "decoded")
+    table = {"token_id": pa.array(vocabulary.ranks.values(), pa.int32()), "piece": list(vocabulary.ranks)}
+    tokens = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(table))
+
+    @F.arrow_udf("binary")
+    def token_bytes(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_joined(lists[rows], tokens.value) for rows in portions(lists, 1 << 20)])
+
+    return unpacked(encoded.select(carried(keep), token_bytes("token_ids").alias("decoded")), "decoded")
 
 
 def merge_pairs(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -199,29 +196,7 @@ def _reassembled(block: pa.Table, encoded_words: pa.Table, id_type: str) -> pa.T
     return pa.Table.from_batches(pa.table(documents).to_batches(max_chunksize=256))
 
 
-def _concatenated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each run of pieces. The first row of a run has the carried columns, and a run may span batches."""
-
-    def finished(kept: pa.Array, runs: list[list[bytes | None]]) -> pa.RecordBatch:
-        decoded = [None if None in run else b"".join(run) for run in runs]
-        return pa.record_batch({CARRIED: kept, "decoded": pa.array(decoded, pa.binary())})
-
-    held, runs = [], []
-    for batch in batches:
-        pieces = batch["decoded"]
-        offsets, data = offsets_and_bytes(pieces)
-        firsts = pc.indices_nonzero(batch[CARRIED].is_valid())
-        cuts = [0, *firsts.to_pylist(), len(batch)]
-        continued, *begun = (
-            None if pieces[start:end].null_count else bytes(data[offsets[start] : offsets[end]])
-            for start, end in zip(cuts, cuts[1:])
-        )
-        if runs:
-            runs[-1].append(continued)
-        if begun:
-            kept = pa.concat_arrays([*held, batch[CARRIED].take(firsts)])
-            runs += [[part] for part in begun]
-            yield finished(kept[:-1], runs[:-1])
-            held, runs = [kept[-1:]], runs[-1:]
-    if runs:
-        yield finished(held[0], runs)
+def _joined(lists: pa.ListArray, tokens: pa.RecordBatch) -> pa.BinaryArray:
+    pieces = tokens["piece"].take(pc.index_in(lists.flatten(), tokens["token_id"]))
+    bounds = np.r_[0, lists.value_lengths().fill_null(0).to_numpy().cumsum()]
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), b"")

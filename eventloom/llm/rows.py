@@ -48,8 +48,9 @@ def to_fit_and_to_apply(measures: DataFrame, label: str) -> tuple[DataFrame, Dat
 
 
 def portions(texts: pa.Array, size: int = 1 << 22) -> Iterator[slice]:
-    """Consecutive ranges of ``texts`` that have at most ``size`` bytes besides their last text."""
-    lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
+    """Consecutive ranges of texts, or of lists, that have at most ``size`` bytes or items besides their last one."""
+    lengths = pc.list_value_length(texts) if pa.types.is_list(texts.type) else pc.binary_length(texts)
+    lengths = lengths.fill_null(0).to_numpy().astype(np.int64)
     _, starts = np.unique((lengths.cumsum() - lengths) // size, return_index=True)
     return map(slice, starts.tolist(), [*starts[1:].tolist(), len(texts)])
 
