@@ -76,7 +76,8 @@ def encode(
     blocks = bucketed(split, ["block"], "word-blocks")
     encoded_words = (
         blocks.select(F.col("block").alias("home"), F.posexplode("words").alias("slot", "word"))
-        .repartition("word")
+        # In ranges of a sorted list, neighbours share their beginnings and the shuffle compresses well.
+        .repartitionByRange("word")
         .sortWithinPartitions("word")
         .mapInArrow(lambda batches: _encoded_words(batches, ranks.value, id_type), "home long, slot int, ids binary")
     )
@@ -159,17 +160,28 @@ def _block(name: int, parts: Iterable[pa.RecordBatch], pattern: str) -> pa.Recor
             words = splitter.findall(text)
             uses.extend(map(numbers.__getitem__, words))
             word_counts.append(len(words))
-    # With frequent words in low slots and the slots' bytes stored by significance, a position takes about 11 bits.
-    by_frequency = np.argsort(-np.bincount(uses, minlength=len(numbers)), kind="stable")
-    slots = np.argsort(by_frequency).astype("<u4")[np.asarray(uses)]
+    distinct = pa.array(list(numbers), pa.string())
+    in_order = pc.sort_indices(distinct).to_numpy()
+    slots = np.argsort(in_order).astype(np.uint32)[np.asarray(uses)]
     lists = {
-        "words": pa.array(list(numbers), pa.string()).take(by_frequency),
+        "words": distinct.take(in_order),
         "word_counts": pa.array(word_counts, pa.int32()),
         CARRIED: pa.concat_arrays(kept),
     }
     cells = {column: pa.ListArray.from_arrays([0, len(values)], values) for column, values in lists.items()}
-    packed = zstandard.compress(slots.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-    return pa.record_batch({"block": [name], **cells, "slots": [packed]})
+    return pa.record_batch({"block": [name], **cells, "slots": [_packed(slots)]})
+
+
+def _packed(slots: np.ndarray) -> bytes:
+    """The slots by frequency, then each position's rank among them. Sorted by significance, the bytes compress well."""
+    by_frequency = np.argsort(-np.bincount(slots), kind="stable").astype("<u4")
+    numbers = np.concatenate([by_frequency, np.argsort(by_frequency).astype("<u4")[slots]])
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _slots(packed: bytes, words: int) -> np.ndarray:
+    numbers = np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), "<u4")
+    return numbers[:words][numbers[words:]]
 
 
 def _encoded_words(
@@ -187,9 +199,8 @@ def _encoded_words(
 
 
 def _reassembled(block: pa.Table, encoded_words: pa.Table, id_type: str) -> pa.Table:
-    planes = np.frombuffer(zstandard.decompress(block["slots"][0].as_py()), np.uint8).reshape(4, -1)
     by_slot = encoded_words["ids"].take(pc.sort_indices(encoded_words["slot"])).combine_chunks()
-    offsets, data = offsets_and_bytes(by_slot.take(np.frombuffer(planes.T.tobytes(), "<u4")))
+    offsets, data = offsets_and_bytes(by_slot.take(_slots(block["slots"][0].as_py(), len(by_slot))))
     ids = np.frombuffer(data[: offsets[-1]], id_type)
     bounds = offsets[np.r_[0, block["word_counts"][0].values.to_numpy().cumsum()]] // ids.itemsize
     documents = {CARRIED: block[CARRIED][0].values, "token_ids": pa.ListArray.from_arrays(bounds, ids.astype(np.int32))}
