@@ -10,7 +10,7 @@ from eventloom.functions.json_text import first_filled, non_object_reason, text_
 from eventloom.functions.text import digest, strip
 from eventloom.operators.lookup import look_up
 from eventloom.operators.ordered import ROWS_PER_RANGE, count_earlier, even_ranges
-from eventloom.workspace import materialize
+from eventloom.workspace import fits_broadcast, materialize
 
 DATA_PREFIX = "data: "
 ACCEPTED_STATUS = 200
@@ -34,6 +34,10 @@ def payloads(lines: DataFrame, connections: DataFrame) -> DataFrame:
     A JSON object has its ``key_fields`` read and a null ``reason``; anything else has a reason.
     """
     accepted = connections.where(F.col("http_status") == ACCEPTED_STATUS).select("connection_id", "feed")
+    if not fits_broadcast(accepted):
+        # A batch has lines of few of all connections, and those can be sent to the lines instead.
+        occurring = lines.select("connection_id").distinct()
+        accepted = materialize(accepted.join(occurring, "connection_id", "left_semi"), "connections")
     return (
         look_up(lines, accepted, ["connection_id"])
         .where(_is_data_line())

@@ -26,6 +26,10 @@ class Folder:
         """Whether the folder has an entry of that name."""
         return self._files.exists(self._hadoop_path(self._path, name))
 
+    def holds_any(self, pattern: str) -> bool:
+        """Whether an entry's name matches the glob ``pattern``. No listing passes through Python."""
+        return bool(self._files.globStatus(self._hadoop_path(self._path, pattern)))
+
     def is_file(self) -> bool:
         """Whether the path names a single file."""
         return self._files.isFile(self._path)

@@ -69,7 +69,7 @@ class StoredTable:
 
     def lone_snapshot(self) -> str | None:
         """The folder of the last write if that is a snapshot, and so holds the whole table."""
-        last = "".join(self.current_writes()[-1:])
+        last = "".join(self.current_writes()[-1:]) if self._folder.holds_any(f"{_SNAPSHOT}*") else ""
         return f"{self.path}/{last}" if last.startswith(_SNAPSHOT) else None
 
     def has(self, number: int) -> bool:

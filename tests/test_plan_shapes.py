@@ -5,8 +5,10 @@ import re
 import pytest
 
 from eventloom.jobs.archive import export_days
+from eventloom.operators.feed import payloads
 from eventloom.plans import named_queries
 from eventloom.plans.inputs import archive
+from eventloom.sources.tables import read_table
 from eventloom.streaming.monitors import start_visits
 from tests.plans import executed_plans, scans, shuffle_keys
 from tests.support import AS_IF_HUGE, at, deliver, epoch_ms, messages, settings, time_text, values
@@ -48,6 +50,14 @@ def test_few_failures_among_many_reports_still_filter_the_log(plans_of):
     assert re.search(r"BroadcastHashJoin \[rough.*LeftSemi", "".join(plans))
 
 
+def test_a_few_lines_are_not_shuffled_to_meet_many_connections(spark, sample_dir):
+    lines = read_table(spark, sample_dir, "feed_lines")
+    connections = spark.range(10**6).selectExpr("id AS connection_id", "'producer1' AS feed", "200 AS http_status")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}), executed_plans(spark) as plans:
+        assert payloads(lines, connections).collect()
+    assert shuffle_keys(plans[-1:]) == []
+
+
 def test_first_signins_are_found_once(plans_of):
     assert len(scans(plans_of("new_device_signins"), "event_archive")) == 1
 
