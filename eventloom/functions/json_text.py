@@ -36,7 +36,7 @@ def is_json(text: Column) -> Column:
 
     def stands_in(opening: str, closing: str) -> Column:
         wrapped = F.concat(F.lit('{"text":' + opening), text, F.lit(closing + ',"seal":'), seal, F.lit("}"))
-        return _parsed(wrapped, {"seal": "bigint"}).eqNullSafe(F.struct(seal, F.lit(None).cast("string")))
+        return typed_fields(wrapped, {"seal": "bigint"}).eqNullSafe(F.struct(seal, F.lit(None).cast("string")))
 
     return stands_in("", "") & stands_in("[", "]")
 
@@ -47,34 +47,24 @@ def non_object_reason(text: Column) -> Column:
 
 
 def typed_fields(text: Column, fields: Columns) -> Column:
-    """A struct of the declared fields, nearly always in one fast parse, to be checked with ``parsed_cleanly``.
-
-    A number in a string field keeps its spelling. The parser would pass a fraction through a double,
-    so the few texts in which that may have happened are read again.
-    """
-    strings = [name for name, kind in fields.items() if kind == "string"]
-    if not strings:
-        return _parsed(text, fields)
-    reread = F.from_json(_with_sealed_numbers(text), ddl(dict.fromkeys(strings, "string")), _STRICT)
-    as_sent = F.transform(
-        let(reread, lambda sealed: F.array(*(sealed[name] for name in strings))), lambda value: _unsealed(value, text)
-    )
-
-    def exact(parsed: Column) -> Column:
-        found = {name: parsed[name] for name in (*fields, _FAULT)}
-
-        def with_strings(values: Column) -> Column:
-            replaced = found | {name: F.get(values, index) for index, name in enumerate(strings)}
-            return F.struct(*(value.alias(name) for name, value in replaced.items()))
-
-        is_doubtful = F.concat_ws("\0", F.lit(""), *(found[name] for name in strings)).rlike(_MAY_BE_REPRINTED)
-        return F.when(is_doubtful, let(as_sent, with_strings)).otherwise(parsed)
+    """A struct of the declared fields in one fast parse, for ``parsed_cleanly`` to check and ``as_spelt`` to finish."""
+    return F.from_json(text, ddl({**fields, _FAULT: "string"}), _STRICT)
 
-    return let(_parsed(text, fields), exact)
 
+def as_spelt(text: Column, parsed: Column, fields: Columns) -> Column:
+    """The ``typed_fields`` of a JSON object, with every number in a string field spelt as it was sent.
 
-def _parsed(text: Column, fields: Columns) -> Column:
-    return F.from_json(text, ddl({**fields, _FAULT: "string"}), _STRICT)
+    The parser passes such a fraction through a double. In the few texts where that may have happened,
+    the string fields are read again with their numbers sealed, and appended: the last of a name counts.
+    """
+    strings = {name: kind for name, kind in fields.items() if kind == "string"}
+    if not strings:
+        return parsed
+    sealed, seal = F.to_json(F.from_json(_with_sealed_numbers(text), ddl(strings), _STRICT)), F.hex(F.xxhash64(text))
+    exact = F.regexp_replace(sealed, F.concat(F.lit(r'\\"'), seal, F.lit(r'([^"\\]*)\\"|'), seal), F.lit("$1"))
+    amended = F.concat(F.regexp_replace(text, r"\}\s*\z", ","), F.substr(exact, F.lit(2)))
+    is_doubtful = F.concat_ws("\0", F.lit(""), *(parsed[name] for name in strings)).rlike(_MAY_BE_REPRINTED)
+    return F.when(is_doubtful, typed_fields(amended, fields)).otherwise(parsed)
 
 
 def _with_sealed_numbers(text: Column) -> Column:
@@ -103,8 +93,9 @@ def _nothing_follows_object(text: Column) -> Column:
 
 def text_fields(text: Column, names: Iterable[str]) -> Column:
     """A struct of the named top-level fields, non-strings as compact JSON; null for a non-object."""
-    parsed = typed_fields(text, dict.fromkeys(names, "string"))
-    return let(parsed, lambda fields: F.when(parsed_cleanly(text, fields), fields))
+    fields = dict.fromkeys(names, "string")
+    parsed = typed_fields(text, fields)
+    return let(parsed, lambda found: F.when(parsed_cleanly(text, found), as_spelt(text, found, fields)))
 
 
 def first_filled(fields: Column, names: Iterable[str]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventloom.functions.binding import let, once
 from eventloom.functions.json_text import (
+    as_spelt,
     json_members,
     json_string,
     non_object_reason,
@@ -32,9 +33,10 @@ def decode(messages: DataFrame, vocabularies: Sequence[Vocabulary] = VOCABULARIE
     # A string field takes any value, so one that was not asked for need not be read at all.
     asked_for, checked = declared_fields(vocabularies), declared_fields([*VOCABULARIES, *vocabularies])
     declared = {name: kind for name, kind in checked.items() if name in asked_for or kind != "string"}
+    readings = _message_readings(tuple(declared.items()))
     return (
-        messages.withColumn("fields", once(_message_fields(tuple(declared.items()))))
-        .withColumn("verdict", _message_verdict(tuple(declared.items())))
+        messages.withColumn("parsed", once(typed_fields(_message_text(), declared)))
+        .withColumns(readings)
         .selectExpr(*messages.columns, "fields", "verdict.reason", "verdict.bad_fields")
     )
 
@@ -44,18 +46,18 @@ def _message_text() -> Column:
 
 
 @cache
-def _message_fields(declared: tuple[tuple[str, str], ...]) -> Column:
-    return typed_fields(_message_text(), dict(declared))
+def _message_readings(declared: tuple[tuple[str, str], ...]) -> dict[str, Column]:
+    """A ``parsed`` message's ``fields``, and its ``verdict``, which is null if it is well-formed.
 
-
-@cache
-def _message_verdict(declared: tuple[tuple[str, str], ...]) -> Column:
-    """Null for a well-formed message. The expression is large, so it is not built anew for every batch."""
-    return (
+    The expressions are large, so they are not built anew for every batch.
+    """
+    text, parsed = _message_text(), F.col("parsed")
+    verdict = (
         F.when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, _verdict(F.lit("no_value")))
         .when(~is_utf8("msg_value"), _verdict(F.lit("bad_encoding")))
-        .when(~parsed_cleanly(_message_text(), F.col("fields")), _examine(_message_text(), dict(declared)))
+        .when(~parsed_cleanly(text, parsed), _examine(text, dict(declared)))
     )
+    return {"fields": as_spelt(text, parsed, dict(declared)), "verdict": verdict}
 
 
 def _verdict(reason: Column, bad_fields: Column | None = None) -> Column:

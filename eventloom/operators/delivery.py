@@ -47,7 +47,8 @@ def audit_trail(reports: DataFrame) -> DataFrame:
     user_id = F.when(unreadable, utf8_text("msg_key")).otherwise(first_filled(ids, USER_ID_FIELDS))
     return (
         reports.where(is_confirmed())
-        .withColumn("ids", once(text_fields(utf8_text("msg_value"), EVENT_ID_FIELDS + USER_ID_FIELDS)))
+        .withColumn("text", utf8_text("msg_value"))
+        .withColumn("ids", once(text_fields(F.col("text"), EVENT_ID_FIELDS + USER_ID_FIELDS)))
         .select(
             "report_id",
             "feed",

@@ -1,6 +1,7 @@
 """From the captured lines of server-sent event feeds to keyed messages for the raw log."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +39,23 @@ def payloads(lines: DataFrame, connections: DataFrame) -> DataFrame:
         # A batch has lines of few of all connections, and those can be sent to the lines instead.
         occurring = lines.select("connection_id").distinct()
         accepted = materialize(accepted.join(occurring, "connection_id", "left_semi"), "connections")
+    key_fields, reason = _payload_readings()
     return (
         look_up(lines, accepted, ["connection_id"])
         .where(_is_data_line())
         .select(*_LINE_IDENTITY, "feed", "received_at", _payload().alias("payload"))
-        .withColumn("key_fields", once(text_fields(F.col("payload"), KEY_RULES[DEFAULT_KEY_RULE])))
-        .withColumn("reason", F.when(~_is_object(), non_object_reason(F.col("payload"))))
+        .withColumn("key_fields", key_fields)
+        .withColumn("reason", reason)
     )
 
 
+@cache
+def _payload_readings() -> tuple[Column, Column]:
+    """The expressions are large, so they are not built anew for every batch."""
+    payload = F.col("payload")
+    return once(text_fields(payload, KEY_RULES[DEFAULT_KEY_RULE])), F.when(~_is_object(), non_object_reason(payload))
+
+
 def _is_data_line() -> Column:
     return strip("line_text").startswith(DATA_PREFIX)
 
