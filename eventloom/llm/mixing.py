@@ -13,6 +13,7 @@ Documents are touched by built-in functions only and are never shuffled: every s
 they are, so a source of any size is as good as another.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import cycle
 
@@ -31,8 +32,7 @@ Weights = Mapping[Source, float]
 MAX_SOURCES = 100_000
 
 # Multiples of the Newton step that one aggregation tries together.
-_STEP_LENGTHS = (1 / 256, 1 / 16, 0.25, 0.5, 1.0, 2.0, 4.0, 16.0)
-_MAX_ITERATIONS = 60
+_STEP_LENGTHS = (0.5, 1.0, 2.0, 4.0, 16.0)
 _TOLERANCE_WORDS, _TOLERANCE_SHARE = 0.01, 1e-9
 _PRIORITY_BITS, _DIGIT_BITS = 50, 10
 
@@ -133,37 +133,56 @@ def _tilted(exposure: Column, max_copies: int) -> Column:
     return F.least(F.exp(F.col("multiplier") * exposure), F.lit(float(max_copies)))
 
 
+class NewtonSearch:
+    """Newton's method for one source's multiplier, kept within a bracket that at least halves with each iteration."""
+
+    def __init__(self, size: int, target: float):
+        # No exposure is below 1, so this multiplier takes every rate at least as far from 1 as the target asks.
+        self._low, self._high = sorted((0.0, math.log(target / size)))
+        self._tolerance = max(_TOLERANCE_WORDS, _TOLERANCE_SHARE * target)
+        self.trials = sorted({self._low, self._high})
+        self.multiplier = 0.0
+
+    def advance(self, measured: Sequence[tuple[float, float, float]]) -> None:
+        """Take each trial with the dual's gradient and curvature there. No ``trials`` are left at the minimum."""
+        self._low = max([self._low, *(trial for trial, gradient, _ in measured if gradient <= 0)])
+        self._high = min([self._high, *(trial for trial, gradient, _ in measured if gradient > 0)])
+        miss, self.multiplier = min((abs(gradient), trial) for trial, gradient, _ in measured)
+        proposals = {
+            trial - length * gradient / curvature
+            for trial, gradient, curvature in measured
+            for length in _STEP_LENGTHS
+            if curvature and trial in (self._low, self._high)
+        }
+        inside = (trial for trial in proposals | {(self._low + self._high) / 2} if self._low < trial < self._high)
+        self.trials = sorted(inside) if miss > self._tolerance else []
+
+
 def _multipliers(
     histogram: DataFrame, sizes: Mapping[Source, int], targets: Mapping[Source, float], max_copies: int
 ) -> dict[Source, float]:
-    """Minimise the dual by Newton's method with a line search. Sources at 0 or at their cap need no multiplier."""
+    """Minimise the dual, for all sources in the same aggregations. Those at 0 or at their cap need no multiplier."""
     rate = _tilted(F.col("exposure"), max_copies)
     gradient = F.sum(F.col("words") * rate) - F.first("target")
-    curvature = F.sum(F.when(rate < max_copies, F.col("words") * F.col("exposure") * rate))
-    # Just below 0, where no rate is at its cap even if that is a single copy.
-    trials = {source: [-1e-12] for source in sizes if 0 < targets[source] < max_copies * sizes[source]}
-    solved = {}
-    for _ in range(_MAX_ITERATIONS):
-        if not trials:
-            return solved
-        entries = [(source, targets[source], multipliers) for source, multipliers in trials.items()]
-        best = (
+    curvature = F.sum(F.when(rate < max_copies, F.col("words") * F.col("exposure") * rate).otherwise(0.0))
+    searches = {
+        source: NewtonSearch(size, targets[source])
+        for source, size in sizes.items()
+        if 0 < targets[source] < max_copies * size
+    }
+    while entries := [(source, targets[source], search.trials) for source, search in searches.items() if search.trials]:
+        measured = (
             _by_source(histogram, entries, "target double, trials array<double>")
-            .withColumn("multiplier", F.explode(F.array_distinct("trials")))
+            .withColumn("multiplier", F.explode("trials"))
             .groupBy("source", "multiplier")
             .agg(gradient.alias("gradient"), curvature.alias("curvature"))
-            .where("curvature > 0")
             .groupBy("source")
-            .agg(F.min(F.struct(F.abs("gradient"), "multiplier", F.col("gradient") / F.col("curvature"))))
+            .agg(F.collect_list(F.struct("multiplier", "gradient", "curvature")))
         )
-        for source, (miss, multiplier, step) in best.collect():
-            if miss <= max(_TOLERANCE_WORDS, _TOLERANCE_SHARE * targets[source]):
-                # The last digits depend on the order in which tasks were summed.
-                solved[source] = float(f"{multiplier:.10g}")
-                del trials[source]
-            else:
-                trials[source] = [multiplier - length * step for length in _STEP_LENGTHS]
-    raise ArithmeticError(f"no rates were found that meet the targets of the sources {list(trials)[:5]}")
+        for source, trials in measured.collect():
+            searches[source].advance(trials)
+    # The last digits depend on the order in which tasks were summed.
+    return {source: float(f"{search.multiplier:.10g}") for source, search in searches.items()}
 
 
 def _priority() -> Column:

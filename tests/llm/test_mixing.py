@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from eventloom.llm.mixing import capped_targets, in_turn, mix_sources, repeated
+from eventloom.llm.mixing import NewtonSearch, capped_targets, in_turn, mix_sources, repeated
 from eventloom.llm.queries import source_mix
 from tests.llm.support import document, documents_of, odd_documents, words_of
 from tests.support import assert_same_rows, records, table_records, values
@@ -50,6 +50,28 @@ def test_the_excess_of_capped_sources_goes_to_the_others(sources, share):
     assert capped_targets(sizes, weights, share, 3) == pytest.approx(expected, abs=1e-3)
 
 
+def test_the_search_converges_for_extreme_sizes_and_targets():
+    chance, iterations = random.Random(9), []
+    for _ in range(2000):
+        sizes = {int(math.exp(chance.uniform(0, 17))) for _ in range(chance.choice([1, 2, 3, 30]))}
+        words = {size: size * int(math.exp(chance.uniform(0, chance.choice([0, 18])))) for size in sizes}
+        ratio = chance.choice([chance.uniform(0, 3), 3 - 10 ** chance.uniform(-12, 0), 10 ** chance.uniform(-9, 0), 1])
+        target = ratio * sum(words.values())
+
+        def measured(multiplier):
+            rates = {size: min(math.exp(min(multiplier * size, 2)), 3) for size in sizes}
+            curvature = sum(words[size] * size * rate for size, rate in rates.items() if rate < 3)
+            return multiplier, sum(words[size] * rate for size, rate in rates.items()) - target, curvature
+
+        search = NewtonSearch(sum(words.values()), target)
+        iterations.append(0)
+        while search.trials:
+            search.advance([measured(trial) for trial in search.trials])
+            iterations[-1] += 1
+        assert abs(measured(search.multiplier)[1]) <= max(0.01, 1e-9 * target)
+    assert max(iterations) < 40 and sum(iterations) < 7 * len(iterations)
+
+
 def test_rates_are_tilted_exponentially_and_meet_each_target(spark, skewed):
     docs = documents_of(spark, skewed)
     mixed = records(mix_sources(docs, in_turn(5, 2, 1), keep=["doc_id", "source"]))
