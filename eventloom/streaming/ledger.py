@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventloom.operators.lookup import look_up
@@ -36,18 +36,22 @@ class Ledger:
             location = source.location if isinstance(source, Topic) else Folder(self._spark, source).full_path()
             self._folder().write_text(_SOURCE, location)
 
-    def record_batch(self, batch_id: int, decoded: DataFrame, written: DataFrame) -> None:
-        """Add a batch to the totals: its messages with their ``reason``, and the rows written from them."""
+    def record_batch(self, batch_id: int, decoded: DataFrame, written: Column | DataFrame) -> None:
+        """Add a batch of messages, each with its ``reason``, to the totals.
+
+        ``written`` is the number of rows that a message without a reason gave, or else those rows.
+        """
         folder = self._folder(_TOTALS)
         earlier = self._recorded(batch_id - 1) if batch_id else []
         if earlier is None or folder.holds(str(batch_id)):
             return
-        tallies = (
-            decoded.select(*LOG_POSITION, "reason")
-            .unionByName(written.selectExpr("log_partition", "true AS is_written"), allowMissingColumns=True)
-            .groupBy("log_partition")
-            .agg(F.count("log_offset"), F.count("reason"), F.count("is_written"), F.max("log_offset") + 1)
-        )
+        if isinstance(written, DataFrame):
+            rows = written.selectExpr("log_partition", "1 AS written")
+            rows = decoded.select(*LOG_POSITION, "reason").unionByName(rows, allowMissingColumns=True)
+        else:
+            rows = decoded.withColumn("written", written)
+        sums = ("count(log_offset)", "count(reason)", "sum(nvl2(reason, 0, nvl(written, 0)))", "max(log_offset) + 1")
+        tallies = rows.groupBy("log_partition").agg(*map(F.expr, sums))
         totals = {}
         for partition, *counts, next_offset in (*earlier, *catalog_rows(tallies)):
             *so_far, reached = totals.get(partition, (0, 0, 0, next_offset))

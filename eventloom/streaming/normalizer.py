@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventloom.operators import contract as contracts
 from eventloom.operators.avro_log import framed_record
-from eventloom.operators.decode import decode, is_well_formed, without_accepted_bytes
+from eventloom.operators.decode import decode, without_accepted_bytes
 from eventloom.operators.log_health import next_offsets
 from eventloom.operators.normalize import normalize_decoded, normalize_log
 from eventloom.schema import LOG_COLUMNS, LOG_ENVELOPE, LOG_POSITION, NORMALIZED_COLUMNS, VOCABULARIES, Vocabulary
@@ -37,9 +37,10 @@ def _decoded(messages: DataFrame, vocabularies: Sequence[Vocabulary] = VOCABULAR
     return without_accepted_bytes(decode(on_all_cores(messages), vocabularies))
 
 
-def _one_row_per_event(decoded: DataFrame, vocabularies: Sequence[Vocabulary] = VOCABULARIES) -> DataFrame:
-    ids = ", ".join(f"fields.`{vocabulary.id_field}`" for vocabulary in vocabularies)
-    return decoded.where(is_well_formed()).selectExpr("log_partition", f"explode(array({ids}))").dropna()
+def _decoded_and_counted(messages: DataFrame, vocabularies: Sequence[Vocabulary] = VOCABULARIES) -> DataFrame:
+    """The number of ``ids`` in each message spares the totals a second reading of its fields."""
+    ids = " + ".join(f"int(fields.`{vocabulary.id_field}` IS NOT NULL)" for vocabulary in vocabularies)
+    return _decoded(messages, vocabularies).selectExpr("*", f"{ids} AS ids")
 
 
 def _events_table(spark: SparkSession, config: StreamConfig, keep: Sequence[str]) -> StoredTable:
@@ -67,9 +68,9 @@ def start_normalizer(
     events = _events_table(spark, config, keep)
 
     def write(messages: DataFrame, batch_id: int) -> None:
-        with cached(_decoded(messages, vocabularies)) as decoded:
+        with cached(_decoded_and_counted(messages, vocabularies)) as decoded:
             events.append(normalize_decoded(decoded, keep=keep, **definition), batch_id)
-            account_for(decoded, batch_id, config, _one_row_per_event(decoded, vocabularies))
+            account_for(decoded, batch_id, config, "ids")
 
     return StreamJob(start_batches(open_for_parsing(spark, config), config, EVENTS, write), events.read)
 
@@ -109,9 +110,9 @@ def start_takeover(
 
     def write(messages: DataFrame, batch_id: int) -> None:
         earlier = offsets.read(before=batch_id) if batch_id else small_table(spark, starts, dict(own.dtypes))
-        with cached(_decoded(messages)) as decoded:
+        with cached(_decoded_and_counted(messages)) as decoded:
             events.append(normalize_decoded(decoded, keep=LOG_POSITION), batch_id)
-            account_for(decoded, batch_id, config, _one_row_per_event(decoded))
+            account_for(decoded, batch_id, config, "ids")
             offsets.replace(next_offsets(decoded, earlier).withColumns(reader), batch_id)
 
     return StreamJob(start_batches(unread, config, EVENTS, write), events.read)

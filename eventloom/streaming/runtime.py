@@ -4,9 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from eventloom.operators.decode import is_well_formed, rejects
+from eventloom.operators.decode import rejects
 from eventloom.schema import LOG_COLUMNS, Columns
 from eventloom.sources.folders import Folder
 from eventloom.sources.kafka import Topic
@@ -113,16 +114,21 @@ def start_batches(
     return start(rows.sparkSession, writer, config, config.table(table))
 
 
-def account_for(decoded: DataFrame, batch_id: int, config: StreamConfig, written: DataFrame | None = None) -> None:
+def account_for(
+    decoded: DataFrame, batch_id: int, config: StreamConfig, written: str | DataFrame | None = None
+) -> None:
     """End a batch: its messages that have a ``reason`` go to ``quarantine``, and the job's totals are updated.
 
-    ``written`` has the ``log_partition`` of each row that the batch gave, by default one per other message.
+    Every other message gave one row, unless ``written`` names a column with their number, or is those rows.
     """
-    spark = decoded.sparkSession
-    written = decoded.where(is_well_formed()) if written is None else written
+    spark, refused = decoded.sparkSession, rejects(decoded)
+    if isinstance(written, str):
+        refused, written = refused.drop(written), F.col(written)
+    elif written is None:
+        written = F.lit(1)
     together(
         spark,
-        lambda: StoredTable(spark, config.table(QUARANTINE)).append(rejects(decoded), batch_id),
+        lambda: StoredTable(spark, config.table(QUARANTINE)).append(refused, batch_id),
         lambda: Ledger(spark, config.progress).record_batch(batch_id, decoded, written),
     )
 
