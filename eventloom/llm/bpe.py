@@ -23,18 +23,21 @@ import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventloom.functions.binding import let
 from eventloom.llm.rows import CARRIED, DOC_ID, carried, offsets_and_bytes, portions, unpacked, whole_text
-from eventloom.workspace import bucketed
+from eventloom.workspace import bucketed, constant
 
 # The split pattern that the public 50k rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_TOKENS = 1 << 20
 BLOCK_BYTES = 32 << 20
 
+_DOCUMENTS_AT_ONCE = 256
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -100,17 +103,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] =
     A null or empty list gives no bytes, and a list with a null or unknown id gives null. Repeated
     rows are repeated in the result. An empty table gives no rows.
 
-    The table of token bytes has at most ``MAX_TOKENS`` rows and is broadcast. Each task joins its
-    flattened ids to it, which keeps their order, so nothing is shuffled.
+    This is a map-side join, so nothing is shuffled: every task receives the table of token bytes,
+    which has at most ``MAX_TOKENS`` rows, with each token's bytes at the index of its id.
     """
-    table = {"token_id": pa.array(vocabulary.ranks.values(), pa.int32()), "piece": list(vocabulary.ranks)}
-    tokens = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(table))
+    by_id = {token_id: base64.b64encode(piece).decode() for piece, token_id in vocabulary.ranks.items()}
+    table = constant([by_id.get(index) for index in range(max(by_id) + 1)], "array<binary>")
 
-    @F.arrow_udf("binary")
-    def token_bytes(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_joined(lists[rows], tokens.value) for rows in portions(lists, 1 << 20)])
+    def concatenated(pieces: Column) -> Column:
+        # A search for what no token is gives null, not false, exactly if some piece is null.
+        return F.when(~F.array_contains(pieces, ""), F.array_join(pieces, "").cast("binary"))
 
-    return unpacked(encoded.select(carried(keep), token_bytes("token_ids").alias("decoded")), "decoded")
+    # Only strings can be concatenated from an array. They hold any bytes as long as nothing reads them as text.
+    joined = F.transform(F.coalesce("token_ids", F.array()), lambda token_id: F.get(table, token_id).cast("string"))
+    return unpacked(encoded.select(carried(keep), let(joined, concatenated).alias("decoded")), "decoded")
 
 
 def merge_pairs(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -200,14 +205,14 @@ def _encoded_words(
 
 def _reassembled(block: pa.Table, encoded_words: pa.Table, id_type: str) -> pa.Table:
     by_slot = encoded_words["ids"].take(pc.sort_indices(encoded_words["slot"])).combine_chunks()
-    offsets, data = offsets_and_bytes(by_slot.take(_slots(block["slots"][0].as_py(), len(by_slot))))
-    ids = np.frombuffer(data[: offsets[-1]], id_type)
-    bounds = offsets[np.r_[0, block["word_counts"][0].values.to_numpy().cumsum()]] // ids.itemsize
-    documents = {CARRIED: block[CARRIED][0].values, "token_ids": pa.ListArray.from_arrays(bounds, ids.astype(np.int32))}
-    return pa.Table.from_batches(pa.table(documents).to_batches(max_chunksize=256))
+    slots = _slots(block["slots"][0].as_py(), len(by_slot))
+    kept, first_words = block[CARRIED][0].values, np.r_[0, block["word_counts"][0].values.to_numpy().cumsum()]
 
+    def documents(first: int) -> pa.RecordBatch:
+        bounds = first_words[first : first + _DOCUMENTS_AT_ONCE + 1]
+        offsets, data = offsets_and_bytes(by_slot.take(slots[bounds[0] : bounds[-1]]))
+        ids = np.frombuffer(data[: offsets[-1]], id_type)
+        lists = pa.ListArray.from_arrays(offsets[bounds - bounds[0]] // ids.itemsize, pa.array(ids, pa.int32()))
+        return pa.record_batch({CARRIED: kept[first : first + _DOCUMENTS_AT_ONCE], "token_ids": lists})
 
-def _joined(lists: pa.ListArray, tokens: pa.RecordBatch) -> pa.BinaryArray:
-    pieces = tokens["piece"].take(pc.index_in(lists.flatten(), tokens["token_id"]))
-    bounds = np.r_[0, lists.value_lengths().fill_null(0).to_numpy().cumsum()]
-    return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces), b"")
+    return pa.Table.from_batches(map(documents, range(0, len(kept), _DOCUMENTS_AT_ONCE)))
