@@ -28,6 +28,9 @@ _CODE_BITS = 4 * _DIGITS
 _CODE_MASK = (1 << _CODE_BITS) - 1
 # Scores are below 32. In fixed point above the code, the least long holds the least score's code.
 _SCORE_SCALE = 2.0 ** (63 - 5 - _CODE_BITS)
+# The least score of a text of n words is exponential with rate n. It exceeds this over n twice in a
+# billion times, and the sample then reads 0: a far rarer error than two codes that look alike.
+_HOPELESS = 20.0
 
 
 def weighted_fingerprints(docs: DataFrame, samples: int = 64, *, keep: Sequence[str] = DOC_ID) -> DataFrame:
@@ -72,7 +75,10 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def _weighted_terms(text: Column) -> Column:
-    """Each distinct word's hash as ``term``, and its count as ``weight``: the runs among the sorted hashes."""
+    """Each distinct word's hash as ``term``, its count as ``weight``, and the ``limit`` above which no score wins.
+
+    The counts are the runs among the sorted hashes.
+    """
 
     def runs(terms: Column) -> Column:
         ends = F.transform(terms, lambda term, index: F.when(term == F.get(terms, index + 1), -1).otherwise(index))
@@ -81,7 +87,8 @@ def _weighted_terms(text: Column) -> Column:
     def weighted(terms: Column, ends: Column) -> Column:
         def run(end: Column, index: Column) -> Column:
             length = end - F.coalesce(F.get(ends, index - 1), F.lit(-1))
-            return F.struct(F.get(terms, end).alias("term"), length.cast("double").alias("weight"))
+            limit = (_HOPELESS / F.size(terms)).alias("limit")
+            return F.struct(F.get(terms, end).alias("term"), length.cast("double").alias("weight"), limit)
 
         return F.transform(ends, run)
 
@@ -89,11 +96,12 @@ def _weighted_terms(text: Column) -> Column:
 
 
 def _scored_code(sample: int) -> Column:
-    """A term's score in one sample, above a code of the term and its level.
+    """A term's score in one sample, above a code of the term and its level; null if it cannot win.
 
     With four uniform numbers, ``r = -ln(u1 * u2)``, ``beta = -ln(u1) / r`` and ``c = -ln(u3 * u4)`` are
     independent and distributed as required. The score is then ``c * u2 * exp(-r * level)``, and the
-    level is 0 unless ``weight * u2 >= 1``, which spares most terms all but one logarithm.
+    level is 0 unless ``weight * u2 >= 1``. Since ``c >= 1 - u3 * u4``, most terms are seen to be above
+    the ``limit`` without any logarithm.
     """
     bits = f"xxhash64(term ^ {sample})"
 
@@ -105,9 +113,10 @@ def _scored_code(sample: int) -> Column:
     level = f"floor(ln(weight / {u1}) / {r})"
     term_code = f"shiftrightunsigned(term, {sample % (64 - _CODE_BITS + 1)})"
 
-    def packed(score: str, code: str) -> str:
-        return f"shiftleft(floor({score} * {_SCORE_SCALE}D), {_CODE_BITS}) | (({code}) & {_CODE_MASK})"
+    def packed(at_least: str, score: str, code: str) -> str:
+        scored = f"shiftleft(floor({score} * {_SCORE_SCALE}D), {_CODE_BITS}) | (({code}) & {_CODE_MASK})"
+        return f"if((1 - {u3} * {u4}) * {at_least} < `limit`, {scored}, NULL)"
 
-    at_ground = packed(f"{c} * {u2}", term_code)
-    higher = packed(f"{c} * {u2} * exp(-({r}) * {level})", f"{term_code} ^ {level}")
+    at_ground = packed(u2, f"{c} * {u2}", term_code)
+    higher = packed(f"{u1} * {u2} / weight", f"{c} * {u2} * exp(-({r}) * {level})", f"{term_code} ^ {level}")
     return F.expr(f"if(weight * {u2} < 1, {at_ground}, {higher})")
