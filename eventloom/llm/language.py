@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.binding import once
@@ -48,22 +48,22 @@ def learn_languages(labelled: DataFrame, passages: int = 800) -> list[Language]:
     texts = labelled.select("lang", whole_text()).where(F.isnotnull("lang") & F.col("text").rlike(LETTER))
     texts = texts.withColumn("lot", F.xxhash64("text"))
 
-    def lowest_lots(rows: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-        return rows.distinct().withColumn("place", place).where(F.col("place") <= passages)
+    def drawn(rows: DataFrame, *columns: str) -> DataFrame:
+        """Per language, the row with the lowest lot in each of ``passages`` urns."""
+        urns = rows.groupBy("lang", F.pmod("lot", F.lit(passages)))
+        return urns.agg(F.min(F.struct("lot", *columns)).alias("lowest")).select("lang", "lowest.*")
 
-    highest = lowest_lots(texts.select("lang", "lot")).groupBy("lang").agg(F.max("lot").alias("highest"))
-    limits = highest.limit(MAX_LANGUAGES + 1).toArrow()
-    if len(limits) > MAX_LANGUAGES:
+    chosen = drawn(texts).limit(MAX_LANGUAGES * passages + 1).toArrow()
+    if len(chosen["lang"].unique()) > MAX_LANGUAGES:
         raise ValueError(f"lang should have at most {MAX_LANGUAGES} values")
     cut = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0))
-    drawn = (
-        texts.join(F.broadcast(labelled.sparkSession.createDataFrame(limits)), "lang")
-        .where("lot <= highest")
+    pieces = (
+        texts.join(F.broadcast(labelled.sparkSession.createDataFrame(chosen)), ["lang", "lot"], "left_semi")
         .select("lang", cut.alias("passage"))
         .withColumn("lot", F.xxhash64("passage"))
     )
-    built = lowest_lots(drawn).groupBy("lang").applyInArrow(_built, "lang string, size long, edges binary").collect()
+    references = drawn(pieces, "passage").groupBy("lang")
+    built = references.applyInArrow(_built, "lang string, size long, edges binary").collect()
     return [Language(name, size, np.frombuffer(edges, np.int32).reshape(-1, 3)) for name, size, edges in sorted(built)]
 
 
