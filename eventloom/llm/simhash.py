@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventloom.functions.text import digest
 from eventloom.llm.anchors import spanning_links
 from eventloom.llm.rows import CARRIED, DOC_ID, carried, to_fit_and_to_apply, unpacked, whole_text
 from eventloom.operators.graph import connected
@@ -71,16 +72,15 @@ def drop_near_duplicates(
     It is the row with the least ``doc_id``, null last. Ties go to the least digest of the text, and
     then to the row whose other columns are least when written as text.
     """
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", digest).alias("identity")
-    hashed = docs.select(identity, simhash(whole_text(), shingle_words).alias("bits"))
-    groups = _grouped(hashed, F.col("identity"), max_distance).groupBy("component")
+    identity = F.concat(digest("text"), F.array("doc_id").cast("string").cast("binary")).alias("identity")
+    hashed = docs.select("doc_id", identity, simhash(whole_text(), shingle_words).alias("bits"))
+    groups = _grouped(hashed, F.struct(F.isnull("doc_id"), "doc_id", "identity"), max_distance).groupBy("component")
     others = carried([name for name in docs.columns if name != "text"]).cast("string").alias("others")
     return (
         docs.select(identity, others, carried(docs.columns))
         .groupBy("identity")
         .agg(F.min_by(CARRIED, "others").alias(CARRIED))
-        .join(groups.agg(F.min("least").alias("identity")), "identity", "left_semi")
+        .join(groups.agg(F.min("least")["identity"].alias("identity")), "identity", "left_semi")
         .select(f"{CARRIED}.*")
     )
 

@@ -9,6 +9,7 @@ from eventloom.llm.anchors import spanning_links
 from eventloom.llm.queries import near_duplicates
 from eventloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import document, documents_of, odd_documents, prose
+from tests.plans import executed_plans, shuffle_keys
 from tests.support import AS_IF_HUGE, assert_same_rows, frame, records, settings, table_records, values
 
 
@@ -73,7 +74,10 @@ def test_one_row_of_each_group_stays_whatever_the_ties(spark):
     winners = [document(1, prose(1), source="a"), document(1, prose(2)), document(None, prose(3)), document(4, None)]
     losers = [document(1, prose(1), source="b"), document(None, prose(1)), document(2, prose(2).upper())]
     losers.append(document(5, ""))
-    assert_same_rows(records(drop_near_duplicates(documents_of(spark, losers + winners * 2))), winners)
+    with settings(spark, AS_IF_HUGE), executed_plans(spark) as plans:
+        assert_same_rows(records(drop_near_duplicates(documents_of(spark, losers + winners * 2))), winners)
+    # The texts are shuffled once, and the chosen ones' names once to meet them.
+    assert sum("identity" in keys for keys in shuffle_keys(plans)) == 2
 
 
 def test_the_sample_corpus_is_grouped_as_by_hand(spark, sample_dir):
