@@ -16,15 +16,13 @@ from pyspark.sql import functions as F
 from eventloom.functions.binding import once
 from eventloom.llm.letters import letters_only
 from eventloom.llm.rows import CARRIED, DOC_ID, carried, portions, unpacked, whole_text
-from eventloom.llm.suffix_automaton import PADDING, automaton_edges, count_phrases
+from eventloom.llm.suffix_automaton import Windows, automaton_edges, count_phrases
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
 MAX_LANGUAGES = 256
 PASSAGE_CHARS = 128
 
-# Texts are parsed side by side in windows of so many bytes, each of which begins a phrase.
-_WINDOW = 512
 # Text in none of the languages still matches about so many bytes at a time.
 _CHANCE_MATCH = 2.0
 
@@ -101,11 +99,8 @@ def _built(passages: pa.Table) -> pa.Table:
 def _verdicts(texts: Sequence[str], languages: Sequence[Language]) -> pa.StructArray:
     plain = [_spaced_words(text) for text in texts]
     sizes = np.array([len(text) for text in plain])
-    padded = b"".join(text + PADDING * (-len(text) % _WINDOW) for text in plain)
-    windows = np.frombuffer(padded, np.uint8).reshape(-1, _WINDOW).T.copy()
-    first_windows = np.r_[0, np.cumsum(-(-sizes[:-1] // _WINDOW))]
-
-    phrases = np.array([np.add.reduceat(count_phrases(each.edges, windows), first_windows) for each in languages])
+    windows = Windows.of(plain)
+    phrases = np.array([count_phrases(each.edges, windows) for each in languages])
     # A phrase costs at least the byte that it could be spelt with, however short the reference.
     bits_per_phrase = np.log2([max(each.reference_bytes, 256) for each in languages])
     bits = phrases * bits_per_phrase[:, None]

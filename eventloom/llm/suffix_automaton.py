@@ -1,12 +1,31 @@
 """Suffix automata, and greedy parsing of many texts at once into substrings of a reference."""
 
-import numpy as np
+from collections.abc import Sequence
+from typing import NamedTuple
 
-PADDING = b"\0"
+import numpy as np
 
+_PADDING = b"\0"
 _LANES = 16384
 
 
+class Windows(NamedTuple):
+    """Texts cut into the equally long ``columns`` of a byte matrix, and the column in which each text ``starts``."""
+
+    columns: np.ndarray
+    starts: np.ndarray
+    padding: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[bytes], size: int = 512) -> "Windows":
+        """Every text ends in at least one zero byte of ``padding``, a byte that no reference may have."""
+        sizes = np.array([len(text) for text in texts])
+        padding = size - sizes % size
+        padded = b"".join(text + _PADDING * count for text, count in zip(texts, padding.tolist()))
+        starts = np.r_[0, np.cumsum(sizes[:-1] // size + 1)]
+        return cls(np.frombuffer(padded, np.uint8).reshape(-1, size).T.copy(), starts, padding)
+
+
 def automaton_edges(reference: bytes) -> np.ndarray:
     """The automaton whose paths from state 0 spell the substrings of ``reference`` (Blumer et al., 1985).
 
@@ -38,21 +57,50 @@ def automaton_edges(reference: bytes) -> np.ndarray:
     return np.array(rows, np.int32).reshape(-1, 3)
 
 
-def count_phrases(edges: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Into how many longest matches each column of the byte matrix ``texts`` falls, ``PADDING`` at its end aside.
+def count_phrases(edges: np.ndarray, texts: Windows) -> np.ndarray:
+    """Into how many longest matches each whole text falls. A byte that the reference lacks is a phrase of its own.
 
-    A byte that the reference lacks is a phrase of its own.
+    All windows are parsed side by side. Parses that begin at different bytes soon fall into step,
+    so the state in which a window is entered is guessed from the last quarter of the one before.
+    Every guess is then checked, and the few wrong ones are parsed again in order: counts are exact.
     """
     symbol_of, steps = _step_table(edges)
+    columns = texts.columns
+    fresh = np.zeros(columns.shape[1], np.int32)
+    _, guessed = _parse_side_by_side(symbol_of, steps, columns[3 * len(columns) // 4 :], fresh)
+    entered = np.r_[fresh[:1], guessed[:-1]]
+    phrases, left = _parse_side_by_side(symbol_of, steps, columns, entered)
+    for window in (1 + np.flatnonzero(entered[1:] != left[:-1])).tolist():
+        while window < len(entered) and entered[window] != left[window - 1]:
+            entered[window] = left[window - 1]
+            phrases[window], left[window] = _parse_one(steps, symbol_of[columns[:, window]], int(entered[window]))
+            window += 1
+    return np.add.reduceat(phrases, texts.starts) - texts.padding
+
+
+def _parse_side_by_side(
+    symbol_of: np.ndarray, steps: np.ndarray, columns: np.ndarray, entered: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases that begin in each column, and the state in which it is left."""
     first_state = steps.shape[1] ** 2
-    phrases = -(texts == ord(PADDING)).sum(axis=0, dtype=np.int32)
-    for start in range(0, texts.shape[1], _LANES):
-        counted = phrases[start : start + _LANES]
-        at = np.zeros(len(counted), np.int32)
-        for next_bytes in texts[:, start : start + _LANES]:
+    phrases, left = np.zeros_like(entered), np.empty_like(entered)
+    for start in range(0, len(entered), _LANES):
+        lanes = slice(start, start + _LANES)
+        counted, at = phrases[lanes], entered[lanes]
+        for next_bytes in columns[:, lanes]:
             at = steps.take(at + symbol_of.take(next_bytes))
             counted += at < first_state
-    return phrases
+        left[lanes] = at
+    return phrases, left
+
+
+def _parse_one(steps: np.ndarray, symbols: np.ndarray, at: int) -> tuple[int, int]:
+    """The same for a single column, for which a plain loop is many times faster."""
+    first_state, flat, phrases = steps.shape[1] ** 2, memoryview(steps.ravel()), 0
+    for symbol in symbols.tolist():
+        at = flat[at + symbol]
+        phrases += at < first_state
+    return phrases, at
 
 
 def _step_table(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

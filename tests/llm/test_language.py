@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from eventloom.llm.language import identify_languages, learn_languages
 from eventloom.llm.queries import document_languages
-from eventloom.llm.suffix_automaton import PADDING, automaton_edges, count_phrases
+from eventloom.llm.suffix_automaton import Windows, automaton_edges, count_phrases
 from tests.llm.support import document, documents_of, numbered, prose
 from tests.support import records, table_records, values
 
@@ -21,14 +21,22 @@ def phrases_by_search(text, reference):
     return phrases
 
 
-@given(st.text("abc", min_size=1, max_size=60), st.lists(st.text("abcd", max_size=40), min_size=1))
-@search_settings(max_examples=300, deadline=None, database=None)
-def test_phrases_are_the_longest_matches(reference, texts):
-    columns = np.array([list(text.encode().ljust(40, PADDING)) for text in texts], np.uint8).T
-    counted = count_phrases(automaton_edges(reference.encode()), columns)
+@given(
+    st.text("abc", min_size=1, max_size=60),
+    st.lists(st.text("abcd", max_size=40), min_size=1),
+    st.integers(1, 41),
+)
+@search_settings(max_examples=500, deadline=None, database=None)
+def test_phrases_are_the_longest_matches_wherever_windows_end(reference, texts, window):
+    counted = count_phrases(automaton_edges(reference.encode()), Windows.of([text.encode() for text in texts], window))
     assert counted.tolist() == [phrases_by_search(text, reference) for text in texts]
 
 
+def test_periodic_texts_and_phrases_longer_than_a_window_are_counted_exactly():
+    texts = Windows.of([b"a" * 700_000, b"", b"b" * 4096, b"a" * 8])
+    assert count_phrases(automaton_edges(b"a" * 7 + b"b" * 2000), texts).tolist() == [100_000, 0, 3, 2]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     sizes = {"north": 300, "south": 3, "east": 20}
