@@ -48,6 +48,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# The next form tag, or before it a sign that the form holds the whole page: a landmark, or the page's saved state.
+_FORM_CONTENT = re.compile(r"</?form[\s>]|(?P<page><(?:article|main|nav)[\s>]|__viewstate)", re.IGNORECASE | re.ASCII)
 _DIGITS = re.compile(r"\d+")
 # A number too long to be a code point, and perhaps too long for Python to read at all.
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -96,13 +98,19 @@ def page_tokens(html: str) -> list[Token]:
         position = markup.end()
         if markup["end"]:
             page.end(markup["tag"].lower())
-        elif markup["tag"]:
+        elif markup["tag"] and not _is_form_around_page(markup):
             page.start(markup["tag"].lower(), markup["attributes"])
     page.read(html[position:])
     page.end_block()
     return _with_keys_and_totals(page.tokens)
 
 
+def _is_form_around_page(start: re.Match) -> bool:
+    """Whether a start tag opens a form in which a site keeps all of a page, its article included."""
+    found = start["tag"].lower() == "form" and _FORM_CONTENT.search(start.string, start.end())
+    return bool(found and found["page"])
+
+
 class _Page:
     def __init__(self):
         self.tokens = [Token(-1, "", may_hold_article=True)]

@@ -93,6 +93,9 @@ def test_lone_and_untidy_pages(spark):
         "<header>site</header><article><header><h1>T</h1></header><div>body</div><aside>s</aside></article>": "T\nbody",
         "<div class='has-sidebar'><table><tr><td>a<td>b<tr><td>c</table><p class=ad-slot>buy</div>": "a\nb\nc",
         "<footer>only furniture</footer>": "",
+        "<FORM id=all><nav>m</nav><article><p>story</article></FORM><form>Sign in</form>": "story",
+        "<form><input type=hidden name=__VIEWSTATE><div id=menu>m</div><div><p>story</div></form>": "story",
+        "<div><form>Search</form><p>story</div><nav>m</nav>": "story",
         "<div>" * 20_000 + "deep &#" + "9" * 5000 + ";" + "</b>" * 20_000: "deep �",
         "<p>long " * 50_000: "\n".join(["long"] * 50_000),
     }
