@@ -15,6 +15,7 @@ they are, so a source of any size is as good as another.
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from decimal import Decimal
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.binding import once
 from eventloom.llm.rows import CARRIED, DOC_ID, carried, to_fit_and_to_apply, unpacked, whole_text
 from eventloom.llm.text_statistics import words
+from eventloom.schema import ddl
 from eventloom.workspace import constant, materialize
 
 Source = str | None
@@ -34,7 +36,9 @@ MAX_SOURCES = 100_000
 # Multiples of the Newton step that one aggregation tries together.
 _STEP_LENGTHS = (0.5, 1.0, 2.0, 4.0, 16.0)
 _TOLERANCE_WORDS, _TOLERANCE_SHARE = 0.01, 1e-9
-_PRIORITY_BITS, _DIGIT_BITS = 50, 10
+# A priority is one of so many places in a queue, followed by one of so many positions in the input.
+_PLACES, _POSITIONS, _PRIORITY_TYPE = 2**50, 2**63, "decimal(35, 0)"
+_RANGES_AT_ONCE = 1024
 
 
 def mix_sources(
@@ -57,14 +61,16 @@ def mix_sources(
     repeated, and those are the long ones. With 0 every word counts alike, and lengths are preserved.
 
     Null is a source like any other. A text without words is taken once, unless its source's target
-    is 0. Rounding follows from ``seed``, ``doc_id`` and the text, so reruns agree, and rows that
-    repeat both are rounded as one document. An empty table gives no rows.
+    is 0. Rounding follows from ``seed``, ``doc_id`` and the text, so reruns agree. Rows that repeat
+    both are rounded alike, unless the target needs only some of them rounded up: those are then the
+    first in the input, which should be a stored table if ``text`` is kept. An empty table gives no rows.
     """
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be at least 1")
     lot = ((F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52).alias("lot")
     size = once(F.size(words(whole_text())).cast("long")).alias("size")
-    stored, sized = to_fit_and_to_apply(docs.select(carried(keep), "source", size, lot), "sizes")
+    position = F.monotonically_increasing_id().alias("position")
+    stored, sized = to_fit_and_to_apply(docs.select(carried(keep), "source", size, lot, position), "sizes")
     histogram = materialize(stored.groupBy("source", "size").agg(F.sum("size").alias("words")), "size-histogram")
 
     sizes = _source_sizes(histogram)
@@ -80,10 +86,11 @@ def mix_sources(
             .when(F.col("target") >= max_copies * F.col("source_size"), float(max_copies))
             .otherwise(_tilted(exposure, max_copies))
         )
-        return _by_source(rows, plan, "source_size long, target double, multiplier double").withColumn("rate", rate)
+        return _by_source(rows, plan, source_size="long", target="double", multiplier="double").withColumn("rate", rate)
 
     cutoffs = _cutoffs(rated(stored), rated(histogram))
-    rounded = _by_source(rated(sized), [(source, cutoffs.get(source, 0)) for source in sizes], "cutoff long")
+    entries = [(source, cutoffs.get(source, 0)) for source in sizes]
+    rounded = _by_source(rated(sized), entries, cutoff=_PRIORITY_TYPE)
     copies = F.floor("rate") + F.when(_priority() < F.col("cutoff"), 1).otherwise(0)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return unpacked(rounded.withColumn("copies", copies), "size", "source_size", "target", taken, "copies", "rate")
@@ -121,10 +128,10 @@ def _source_sizes(histogram: DataFrame) -> dict[Source, int]:
     return dict(totals)
 
 
-def _by_source(rows: DataFrame, entries: Sequence[tuple], columns: str) -> DataFrame:
-    """Join ``rows`` to ``entries`` of a source and further ``columns``. Rows of other sources are left out."""
-    names = ["entry_source", *(column.split()[0] for column in columns.split(","))]
-    listed = constant([dict(zip(names, entry)) for entry in entries], f"array<struct<entry_source string, {columns}>>")
+def _by_source(rows: DataFrame, entries: Sequence[tuple], **types: str) -> DataFrame:
+    """Join ``rows`` to ``entries`` of a source and columns of these ``types``. Rows of other sources are left out."""
+    columns = {"entry_source": "string", **types}
+    listed = constant([dict(zip(columns, entry)) for entry in entries], f"array<struct<{ddl(columns)}>>")
     table = rows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(listed))
     return rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("entry_source"))).drop("entry_source")
 
@@ -172,7 +179,7 @@ def _multipliers(
     }
     while entries := [(source, targets[source], search.trials) for source, search in searches.items() if search.trials]:
         measured = (
-            _by_source(histogram, entries, "target double, trials array<double>")
+            _by_source(histogram, entries, target="double", trials="array<double>")
             .withColumn("multiplier", F.explode("trials"))
             .groupBy("source", "multiplier")
             .agg(gradient.alias("gradient"), curvature.alias("curvature"))
@@ -186,33 +193,34 @@ def _multipliers(
 
 
 def _priority() -> Column:
-    """A document's place in the queue for being rounded up, or null if its rate is whole (Rosén's Pareto sampling)."""
+    """A row's own place in the queue for being rounded up, or null if its rate is whole (Rosén's Pareto sampling)."""
     lot, fraction = F.col("lot"), F.col("rate") % 1
-    place = lot * (1 - fraction) / (lot * (1 - fraction) + fraction * (1 - lot))
-    return F.when(fraction > 0, F.floor(place * (2**_PRIORITY_BITS - 1)))
+    place = F.floor(lot * (1 - fraction) / (lot * (1 - fraction) + fraction * (1 - lot)) * (_PLACES - 1))
+    priority = place.cast("decimal(16, 0)") * Decimal(_POSITIONS) + F.col("position")
+    return F.when(fraction > 0, priority.cast(_PRIORITY_TYPE))
 
 
 def _cutoffs(rated: DataFrame, rated_histogram: DataFrame) -> dict[Source, int]:
     """For each source, the priority below which rounding up best restores the words lost by rounding down.
 
-    It is found a digit at a time from sums per digit, so that no source has to be sorted.
+    It is narrowed down by sums over ever smaller ranges of priorities, so that no source has to be sorted.
     """
     lost = rated_histogram.groupBy("source").agg(F.sum(F.col("words") * (F.col("rate") % 1))).collect()
-    searches = [(source, 0, wanted) for source, wanted in lost if wanted > 0]
-    queue = rated.select("source", "size", _priority().alias("priority"))
-    before = F.sum("words").over(Window.partitionBy("source").orderBy("digits")) - F.col("words")
-    cutoffs, shift = {}, _PRIORITY_BITS
-    while searches:
-        shift -= _DIGIT_BITS
+    ranges = [(source, 0, _PLACES * _POSITIONS - 1, wanted) for source, wanted in lost if wanted > 0]
+    queue = rated.select("source", "size", once(_priority()).alias("priority"))
+    before = F.sum("words").over(Window.partitionBy("source").orderBy("low")) - F.col("words")
+    cutoffs = {}
+    while ranges:
+        entries = [(source, low, high, (high - low) // _RANGES_AT_ONCE + 1, rest) for source, low, high, rest in ranges]
         crossing = (
-            _by_source(queue, searches, "known long, wanted double")
-            .where(F.shiftright("priority", shift + _DIGIT_BITS) == F.col("known"))
-            .groupBy("source", "wanted", F.shiftright("priority", shift).alias("digits"))
-            .agg(F.sum("size").alias("words"), F.min("priority").alias("first"), F.max("priority").alias("last"))
+            _by_source(queue, entries, low=_PRIORITY_TYPE, high=_PRIORITY_TYPE, width=_PRIORITY_TYPE, wanted="double")
+            .where("priority >= low AND priority <= high")
+            .groupBy("source", "wanted", F.expr("(priority - low) DIV width"))
+            .agg(F.sum("size").alias("words"), F.min("priority").alias("low"), F.max("priority").alias("high"))
             .withColumn("wanted", F.col("wanted") - before)
             .where("wanted > 0 AND wanted <= words")
             .collect()
         )
-        cutoffs |= {row.source: row.first + (2 * row.wanted >= row.words) for row in crossing if row.first == row.last}
-        searches = [(row.source, row.digits, row.wanted) for row in crossing if row.first < row.last]
+        cutoffs |= {row.source: int(row.low) + (2 * row.wanted >= row.words) for row in crossing if row.low == row.high}
+        ranges = [(row.source, int(row.low), int(row.high), row.wanted) for row in crossing if row.low < row.high]
     return cutoffs

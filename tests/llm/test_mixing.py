@@ -108,6 +108,19 @@ def test_repeated_rows_get_the_same_copies(spark):
     assert len(set(values(mixed.where("doc_id = 100"), "text", "copies"))) == 2
 
 
+@pytest.mark.parametrize("keep", [["doc_id", "source"], ["doc_id", "source", "text"]], ids=["ids", "texts"])
+def test_a_flood_of_one_row_is_split_to_meet_the_target_however_it_is_stored(spark, tmp_path, keep):
+    rows = [document(7, "a b c")] * 900 + [document(None, "d e", source=None)] * 500
+    rows += [document(n, "w " * n) for n in range(10, 20)]
+    mixes = []
+    for files in (1, 5):
+        documents_of(spark, rows).repartition(files).write.parquet(f"{tmp_path}/{files}")
+        mixes.append(records(mix_sources(spark.read.parquet(f"{tmp_path}/{files}"), in_turn(1, 1), keep=keep)))
+    for of_source in by_source(mixes[0]).values():
+        assert_near_target(of_source)
+    assert_same_rows(*mixes, 7)
+
+
 def test_the_sample_corpus_comes_near_its_targets(spark, sample_dir):
     source_of = {row["doc_id"]: row["source"] for row in table_records(sample_dir, "documents")}
     mixed = [{**row, "source": source_of[row["doc_id"]]} for row in records(source_mix(spark, sample_dir))]
