@@ -23,13 +23,12 @@ import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventloom.functions.binding import let
 from eventloom.llm.rows import CARRIED, DOC_ID, carried, offsets_and_bytes, portions, unpacked, whole_text
-from eventloom.workspace import bucketed, constant
+from eventloom.workspace import bucketed, materialize, small_table
 
 # The split pattern that the public 50k rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,6 +36,8 @@ MAX_TOKENS = 1 << 20
 BLOCK_BYTES = 32 << 20
 
 _DOCUMENTS_AT_ONCE = 256
+# A row costs far more than a look into a broadcast table, so ids are not given a row each.
+_IDS_PER_RUN = 8
 
 
 @dataclass(frozen=True)
@@ -103,19 +104,23 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, *, keep: Sequence[str] =
     A null or empty list gives no bytes, and a list with a null or unknown id gives null. Repeated
     rows are repeated in the result. An empty table gives no rows.
 
-    This is a map-side join, so nothing is shuffled: every task receives the table of token bytes,
-    which has at most ``MAX_TOKENS`` rows, with each token's bytes at the index of its id.
+    The ids are exploded in short runs, and each place of a run is joined to the table of token bytes.
+    That table has at most ``MAX_TOKENS`` rows and is broadcast once. A broadcast join keeps the runs
+    in order, so they are put together again without a shuffle.
     """
-    by_id = {token_id: base64.b64encode(piece).decode() for piece, token_id in vocabulary.ranks.items()}
-    table = constant([by_id.get(index) for index in range(max(by_id) + 1)], "array<binary>")
-
-    def concatenated(pieces: Column) -> Column:
-        # A search for what no token is gives null, not false, exactly if some piece is null.
-        return F.when(~F.array_contains(pieces, ""), F.array_join(pieces, "").cast("binary"))
-
-    # Only strings can be concatenated from an array. They hold any bytes as long as nothing reads them as text.
-    joined = F.transform(F.coalesce("token_ids", F.array()), lambda token_id: F.get(table, token_id).cast("string"))
-    return unpacked(encoded.select(carried(keep), let(joined, concatenated).alias("decoded")), "decoded")
+    table = small_table(encoded.sparkSession, list(vocabulary.ranks.items()), {"piece": "binary", "id": "int"})
+    table, places = materialize(table, "token-bytes"), range(_IDS_PER_RUN)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_RUN))
+    cut = F.posexplode(F.transform(starts, lambda start: F.slice("ids", start, _IDS_PER_RUN)))
+    lists = encoded.select(carried(keep), F.coalesce("token_ids", F.array()).alias("ids"))
+    runs = lists.select(CARRIED, F.size("ids").alias("total"), cut.alias("number", "run"))
+    for place in places:
+        tokens = F.broadcast(table.toDF(f"piece_{place}", f"id_{place}"))
+        runs = runs.join(tokens, F.get("run", place) == F.col(f"id_{place}"), "left")
+    pieces = (F.when(F.size("run") > place, F.col(f"piece_{place}")).otherwise(F.lit(b"")) for place in places)
+    is_last = (F.col("number") + 1) * _IDS_PER_RUN >= F.col("total")
+    spelt = runs.select(F.when(is_last, F.col(CARRIED)).alias(CARRIED), F.concat(*pieces).alias("decoded"))
+    return unpacked(spelt.mapInArrow(_concatenated, spelt.schema), "decoded")
 
 
 def merge_pairs(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -216,3 +221,17 @@ def _reassembled(block: pa.Table, encoded_words: pa.Table, id_type: str) -> pa.T
         return pa.record_batch({CARRIED: kept[first : first + _DOCUMENTS_AT_ONCE], "token_ids": lists})
 
     return pa.Table.from_batches(map(documents, range(0, len(kept), _DOCUMENTS_AT_ONCE)))
+
+
+def _concatenated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's runs as one value. Only its last run has the carried columns, and they may span batches."""
+    waiting = []
+    for batch in batches:
+        is_last = batch[CARRIED].is_valid()
+        bounds = np.r_[0, sum(map(len, waiting)) + 1 + np.flatnonzero(is_last)]
+        waiting.append(batch["decoded"])
+        if is_last.true_count:
+            runs = pa.concat_arrays(waiting)
+            decoded = pc.binary_join(pa.ListArray.from_arrays(bounds, runs), pa.scalar(b"", runs.type))
+            yield pa.record_batch({CARRIED: batch[CARRIED].filter(is_last), "decoded": decoded})
+            waiting = [runs[bounds[-1] :]]

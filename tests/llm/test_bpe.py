@@ -64,6 +64,17 @@ def test_unknown_ids_decode_to_null_and_no_ids_to_nothing(spark, vocabulary):
     assert decoded == list(enumerate([b"a" * 120, b"", b"", None, None, None, b"\xff"]))
 
 
+def test_lists_of_every_length_are_decoded_by_a_join_without_a_shuffle(spark, vocabulary):
+    piece_of = {token_id: piece for piece, token_id in vocabulary.ranks.items()}
+    lists = [list(range(100 * length, 101 * length)) for length in (*range(34), 400, 400)]
+    encoded = spark.createDataFrame(list(enumerate(lists)), "doc_id long, token_ids array<int>").coalesce(2)
+    small_batches = {**AS_IF_HUGE, "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with settings(spark, small_batches), executed_plans(spark) as plans:
+        decoded = values(decode(encoded, vocabulary), "doc_id", "decoded")
+    assert decoded == list(enumerate(b"".join(map(piece_of.get, ids)) for ids in lists))
+    assert "BroadcastHashJoin" in "".join(plans) and not shuffle_keys(plans)
+
+
 def test_the_sample_corpus_makes_the_round_trip_and_only_words_are_shuffled(spark, sample_dir, vocabulary):
     ids_of = tiktoken_encoder(vocabulary)
     expected = [
