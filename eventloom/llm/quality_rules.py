@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.functions.binding import once
-from eventloom.llm.rows import CARRIED, DOC_ID, carried, to_fit_and_to_apply, unpacked, whole_text
+from eventloom.llm.rows import CARRIED, DOC_ID, carried, unpacked, whole_text
 from eventloom.llm.text_statistics import with_statistics
+from eventloom.workspace import materialize
 
 
 class Rule(NamedTuple):
@@ -107,9 +108,10 @@ def judge_by_rules(
         F.array(*(rule.vote() for rule in rules)).alias("votes"),
     )
     measured = with_statistics(docs.select(carried(keep), whole_text())).select(CARRIED, once(findings).alias("found"))
-    stored, voted = to_fit_and_to_apply(measured.select(CARRIED, "found.*"), "votes")
+    # Storing a kept text beside its votes costs far less than measuring it a second time.
+    voted = materialize(measured.select(CARRIED, "found.*"), "votes")
     return unpacked(
-        voted.withColumn("quality_probability", estimate_accuracies(stored).posterior(F.col("votes"))),
+        voted.withColumn("quality_probability", estimate_accuracies(voted).posterior(F.col("votes"))),
         *BASE_STATISTICS,
         "base_failed",
         (~F.col("base_failed") & (F.col("quality_probability") >= min_probability)).alias("kept"),

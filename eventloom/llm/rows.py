@@ -39,7 +39,7 @@ def unpacked(rows: DataFrame, *results: Column | str) -> DataFrame:
 def to_fit_and_to_apply(measures: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     """Measures of documents for two uses: stored, to fit a model to, and with the carried columns, to apply it to.
 
-    Texts are never copied to the scratch folder. Rows that carry them are measured a second time instead.
+    No text is copied to the scratch folder. Rows that carry them are measured a second time instead.
     """
     if "text" in measures.schema[CARRIED].dataType.names:
         return materialize(measures.drop(CARRIED), label), measures
