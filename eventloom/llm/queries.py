@@ -16,7 +16,7 @@ from eventloom.llm.quality_classifier import classify_quality
 from eventloom.llm.quality_rules import judge_by_rules
 from eventloom.llm.simhash import near_duplicate_groups
 from eventloom.llm.tables import read_corpus_table
-from eventloom.llm.toxicity import confirmed_documents, fit_toxicity, score_toxicity
+from eventloom.llm.toxicity import confirmed_documents, fit_toxicity, labelled_texts, score_toxicity, weigh_copies
 from eventloom.llm.web_archive import WebArchive
 from eventloom.workspace import scratch_folder
 
@@ -87,14 +87,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. A fifth of the labels is held out.
 
-    Of the other labels, the toxic ones name the confirmed examples, and their share is the class
-    prior. No document is ever shown to the model as harmless.
+    Of the other labels, the toxic ones name the confirmed examples, and their share among distinct
+    texts is the class prior. No document is ever shown to the model as harmless.
     """
     held_out = _in_fold(0, 5)
     docs = read_corpus_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out & F.col("toxic").isin(0, 1))
-    (prior,) = labels.select("doc_id", "toxic").distinct().agg(F.avg("toxic")).first()
-    model = fit_toxicity(confirmed_documents(docs, labels.where("toxic = 1")), docs, prior or 0.0)
+    copy_weights = weigh_copies(docs)
+    labelled = labelled_texts(docs, labels, copy_weights)
+    (prior,) = labelled.selectExpr("round(sum(toxic * weight) / sum(weight), 12)").first()
+    confirmed = confirmed_documents(docs, labelled.where("toxic = 1"))
+    model = fit_toxicity(confirmed, docs, prior or 0.0, copy_weights=copy_weights)
     return score_toxicity(docs, model, keep=_WITH_FOLD)
 
 

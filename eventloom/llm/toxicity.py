@@ -9,7 +9,11 @@ documents is toxic, the loss on harmless ones can be estimated without knowing w
 The maximum keeps a model from driving the second term below zero by learning its examples by heart.
 
 Features are cues: words and beginnings of words that are far commoner in the confirmed documents
-than in the corpus. No word list is built in, so it works in any language that has examples.
+than in the corpus. Every other word is hashed into a bucket, which gains weight if that lowers the
+risk by more than a penalty. No word list is built in, so it works in any language that has examples.
+
+Exact copies of a text count once and a group of near copies as about ten texts at most, so that a
+flood of them cannot make its own words look ordinary.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,11 +22,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.letters import letters_only
-from eventloom.llm.rows import CARRIED, DOC_ID, carried, portions, unpacked, whole_text
+from eventloom.llm.rows import CARRIED, DOC_ID, carried, offsets_and_bytes, portions, unpacked, whole_text
+from eventloom.operators.lookup import look_up
 from eventloom.workspace import materialize
 
 MAX_CONFIRMED = 20_000
@@ -34,38 +40,89 @@ _MIN_EVIDENCE = 6.0
 _STEPS, _LEARNING_RATE = 300, 0.05
 # Weights are drawn towards their mean, not towards 0, so that a rare cue counts about as much as any other.
 _SHRINKAGE = 1e-4
+_WORD_BUCKETS = 1 << 15
+# What a unit of a bucket's weight costs, times the prior and over the root of the number of confirmed texts.
+_BUCKET_PENALTY = 0.1
+# Most buckets stay at 0, so their gradients are taken only once in so many steps.
+_STEPS_PER_SWEEP = 30
+# Texts are near copies if all the MinHash values of their word pairs agree in one of these bands.
+_BANDS, _BAND_SIZE = 8, 4
+_GROUP_WEIGHT = 10
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class ToxicityModel(NamedTuple):
-    """A linear classifier. Each cue has two ``weights``, for its count and its density; the last is the bias."""
+    """A linear classifier. Each bucket, then each cue, has ``weights`` for count and density; the last is the bias."""
 
     cues: list[str]
     weights: np.ndarray
 
 
 class _Features(NamedTuple):
-    """A sparse matrix with a row per document."""
+    """A sparse matrix with a row per document, and each document's ``share`` in a mean.
+
+    An entry has the two ``values`` of a ``slot``, which is a bucket or a cue.
+    """
 
-    rows: int
+    share: np.ndarray
     row: np.ndarray
-    feature: np.ndarray
-    value: np.ndarray
+    slot: np.ndarray
+    values: tuple[np.ndarray, ...]
 
     @classmethod
-    def of(cls, lists: pa.ListArray) -> "_Features":
-        feature, value = (field.to_numpy() for field in lists.flatten().flatten())
-        return cls(len(lists), pc.list_parent_indices(lists).to_numpy(), feature, value)
+    def of(cls, counts: pa.StructArray, slots: int, share: np.ndarray) -> "_Features":
+        """From ``_slot_counts``, the logarithms of each count and of that count per hundred words."""
+        offsets, data = offsets_and_bytes(counts.field("entries"))
+        entries = np.frombuffer(data[offsets[0] : offsets[-1]], _entry_type(slots))
+        row = np.repeat(np.arange(len(counts)), np.diff(offsets) // entries.itemsize)
+        count = entries["log_count"].astype(np.float32)
+        density = np.log1p(100 * np.expm1(count) / counts.field("words").to_numpy().astype(np.float32)[row])
+        return cls(share, row, entries["slot"].astype(np.intp), (count, density))
+
+    def only(self, is_wanted: np.ndarray) -> "_Features":
+        kept = np.flatnonzero(is_wanted[self.slot])
+        return _Features(self.share, self.row[kept], self.slot[kept], tuple(value[kept] for value in self.values))
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
-        margins = np.bincount(self.row, weights[self.feature] * self.value, self.rows) + weights[-1]
+        terms = sum(weights[kind:-1:2][self.slot] * value for kind, value in enumerate(self.values))
+        margins = np.bincount(self.row, terms, len(self.share)) + weights[-1]
         return (1 + np.tanh(margins / 2)) / 2
 
-    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean score, which is the sigmoid loss if all documents are harmless, and its gradient."""
+    def mean_score(self, weights: np.ndarray) -> np.ndarray:
+        """These rows' part of the mean score, which is the sigmoid loss if all are harmless, and then its gradient."""
         scores = self.scores(weights)
-        slopes = scores * (1 - scores) / self.rows
-        gradient = np.bincount(self.feature, slopes[self.row] * self.value, len(weights) - 1)
-        return scores.mean(), np.append(gradient, slopes.sum())
+        slopes = scores * (1 - scores) * self.share
+        by_entry = slopes[self.row]
+        gradients = [np.bincount(self.slot, by_entry * value, len(weights) // 2) for value in self.values]
+        return np.concatenate([[(scores * self.share).sum()], np.column_stack(gradients).ravel(), [slopes.sum()]])
+
+
+def weigh_copies(docs: DataFrame) -> DataFrame:
+    """For each text with exact or many near copies: its hash ``lot``, its ``copies``, and their ``weight`` together."""
+
+    @F.arrow_udf("array<long>")
+    def bands(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_bands(texts[rows]) for rows in portions(texts)])
+
+    banded = _with_lots(docs).select("lot", bands("text").alias("bands"))
+    distinct = materialize(banded.groupBy("lot", "bands").agg(F.count("*").alias("copies")), "text-bands")
+    members = distinct.select("lot", "copies", F.explode("bands").alias("band"))
+    crowded = members.groupBy("band").agg(F.count("*").alias("texts")).where(F.col("texts") > _GROUP_WEIGHT)
+    weights = (
+        look_up(members, materialize(crowded, "crowded-bands"), ["band"], "left")
+        .where("copies > 1 OR texts IS NOT NULL")
+        .groupBy("lot", "copies")
+        .agg(F.coalesce(_GROUP_WEIGHT / F.max("texts"), F.lit(1.0)).alias("weight"))
+    )
+    return materialize(weights, "copy-weights")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, copy_weights: DataFrame) -> DataFrame:
+    """For each distinct text with a label: one ``doc_id``, its ``weight``, and ``toxic`` if any label says so."""
+    lots = docs.select("doc_id", F.xxhash64(whole_text()).alias("lot")).distinct()
+    verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = lots.join(verdicts, "doc_id").groupBy("lot").agg(F.max(F.struct("toxic", "doc_id")).alias("label"))
+    return _weighed(materialize(texts.select("lot", "label.*"), "labelled-texts"), copy_weights)
 
 
 def confirmed_documents(docs: DataFrame, toxic_ids: DataFrame, max_confirmed: int = MAX_CONFIRMED) -> DataFrame:
@@ -82,41 +139,45 @@ def fit_toxicity(
     max_confirmed: int = MAX_CONFIRMED,
     max_cues: int = 1024,
     shard_rows: int = 50_000,
+    copy_weights: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from the ``text`` of ``confirmed`` toxic documents and of ``unlabelled`` ones, toxic at the rate ``prior``.
 
     At most ``max_confirmed`` distinct confirmed texts are used, and all unlabelled ones. These are
     dealt into shards of about ``shard_rows`` distinct texts, each shard trains a classifier against
-    the confirmed texts, and the classifiers are averaged. Without confirmed texts, a positive prior
-    or any cue, the model gives every text the score ``prior``.
+    the confirmed texts, and the classifiers are averaged. Without a positive prior, or without a word
+    in either table, the model gives every text the score ``prior``.
+
+    Texts count as ``copy_weights`` says, by default ``weigh_copies(unlabelled)``. The prior is a share
+    of texts counted in the same way, such as the weighted mean of ``labelled_texts``.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior is a share between 0 and 1")
     bounded = min(max(prior, 1e-9), 1 - 1e-9)
     bias = np.log(bounded / (1 - bounded))
-    unlabelled, confirmed = (
-        texts.select(whole_text()).withColumn("lot", F.xxhash64("text")) for texts in (unlabelled, confirmed)
-    )
+    copy_weights = weigh_copies(unlabelled) if copy_weights is None else copy_weights
+    shards = -(-unlabelled.count() // shard_rows)
+    unlabelled, confirmed = _weighed(_with_lots(unlabelled), copy_weights), _with_lots(confirmed)
     drawn = F.broadcast(confirmed.select("lot").distinct().orderBy("lot").limit(max_confirmed))
     confirmed = materialize(confirmed.join(drawn, "lot", "left_semi").dropDuplicates(["lot"]), "confirmed-toxic")
-    cues = _cues(confirmed, unlabelled, prior, max_cues) if prior else []
-    if not cues:
-        return ToxicityModel([], np.array([bias]))
+    confirmed = _weighed(confirmed, copy_weights).withColumn("copies", F.lit(1))
+    cues = _cues(confirmed, unlabelled, prior, max_cues) if prior else None
+    if cues is None:
+        return ToxicityModel([], np.append(np.zeros(2 * _WORD_BUCKETS), bias))
 
-    features = _features_of(cues).alias("features")
-    examples = confirmed.select("lot", features).toArrow().sort_by("lot")["features"].combine_chunks()
-    shared = confirmed.sparkSession.sparkContext.broadcast(examples)
-    start = np.append(np.zeros(2 * len(cues)), bias)
+    slots = _WORD_BUCKETS + len(cues)
+    columns = "lot", "weight", _counts_of(cues, slots).alias("counts")
+    shared = confirmed.sparkSession.sparkContext.broadcast(confirmed.select(*columns).toArrow().sort_by("lot"))
+    start = np.append(np.zeros(2 * slots), bias)
 
     def trained(shard: pa.Table) -> pa.Table:
-        others = _Features.of(shard.sort_by("lot")["features"].combine_chunks())
-        weights = _least_risk(_Features.of(shared.value), others, prior, start)
+        weights = _least_risk(shared.value, shard.sort_by("lot"), prior, start)
         return pa.table({"feature": np.arange(len(weights)), "weight": weights})
 
     averaged = (
-        unlabelled.select("lot", features)
+        unlabelled.select(*columns)
         .dropDuplicates(["lot"])
-        .withColumn("shard", F.pmod("lot", F.lit(-(-unlabelled.count() // shard_rows))))
+        .withColumn("shard", F.pmod("lot", F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(trained, "feature long, weight double")
         .groupBy("feature")
@@ -136,39 +197,76 @@ def score_toxicity(
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(_Features.of(_cue_features(texts, model.cues)).scores(model.weights))
+        slots = len(model.weights) // 2
+        parts = (_Features.of(counts, slots, np.ones(len(counts))) for counts in _slot_counts(texts, model.cues, slots))
+        return pa.array(np.concatenate([part.scores(model.weights) for part in parts]))
 
     scored = docs.select(carried(keep), whole_text()).select(CARRIED, toxicity("text").alias("score"))
     return unpacked(scored, "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
-def _least_risk(confirmed: _Features, unlabelled: _Features, prior: float, weights: np.ndarray) -> np.ndarray:
-    """Descend the non-negative risk with Adam. While the harmless term is negative, climb it back instead."""
+def _with_lots(docs: DataFrame) -> DataFrame:
+    return docs.select(whole_text()).withColumn("lot", F.xxhash64("text"))
+
+
+def _weighed(texts: DataFrame, copy_weights: DataFrame) -> DataFrame:
+    return look_up(texts, copy_weights, ["lot"], "left").fillna(1, ["copies", "weight"])
+
+
+def _parts(texts: pa.Table, slots: int) -> Iterator[_Features]:
+    """The features of a table, unpacked a portion at a time."""
+    total = pc.sum(texts["weight"]).as_py()
+    for batch in texts.to_batches():
+        for rows in portions(batch["counts"].field("entries"), 1 << 21):
+            yield _Features.of(batch["counts"][rows], slots, batch["weight"][rows].to_numpy() / total)
+
+
+def _least_risk(confirmed: pa.Table, unlabelled: pa.Table, prior: float, weights: np.ndarray) -> np.ndarray:
+    """Descend the non-negative risk with Adam. While the harmless term is negative, climb it back instead.
+
+    No bucket's weight falls below 0, so that padding a text with harmless words cannot cancel its insults.
+    """
+    tables, slots, buckets = (confirmed, unlabelled), len(weights) // 2, slice(2 * _WORD_BUCKETS)
+    penalty = _BUCKET_PENALTY * prior / np.sqrt(len(confirmed))
     momentum, energy = np.zeros_like(weights), np.zeros_like(weights)
+
+    def mean_score(parts: Iterable[_Features]) -> tuple[float, np.ndarray]:
+        total = sum(part.mean_score(weights) for part in parts)
+        return total[0], total[1:]
+
     for step in range(1, _STEPS + 1):
-        caught, caught_gradient = confirmed.mean_score(weights)
-        flagged, flagged_gradient = unlabelled.mean_score(weights)
+        if step % _STEPS_PER_SWEEP == 1:
+            caught_gradient, flagged_gradient = (mean_score(_parts(table, slots))[1] for table in tables)
+            may_move = (weights > 0) | (2 * prior * caught_gradient - flagged_gradient > penalty)
+            is_active = may_move[:-1].reshape(-1, 2).any(axis=1) | (np.arange(slots) >= _WORD_BUCKETS)
+            active = [[part.only(is_active) for part in _parts(table, slots)] for table in tables]
+        (caught, caught_gradient), (flagged, flagged_gradient) = map(mean_score, active)
         harmless_gradient = flagged_gradient - prior * caught_gradient
         gradient = harmless_gradient - prior * caught_gradient if flagged >= prior * caught else -harmless_gradient
-        by_cue = weights[:-1].reshape(-1, 2)
-        gradient[:-1] += _SHRINKAGE * (by_cue - by_cue.mean(axis=0)).ravel()
+        gradient[buckets] += penalty
+        if slots > _WORD_BUCKETS:
+            by_cue = weights[buckets.stop : -1].reshape(-1, 2)
+            gradient[buckets.stop : -1] += _SHRINKAGE * (by_cue - by_cue.mean(axis=0)).ravel()
         momentum, energy = 0.9 * momentum + 0.1 * gradient, 0.999 * energy + 0.001 * gradient**2
         weights = weights - _LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
+        weights[buckets] = np.maximum(weights[buckets], 0)
     return weights
 
 
-def _cues(confirmed: DataFrame, unlabelled: DataFrame, prior: float, max_cues: int) -> list[str]:
-    """The cues with the strongest evidence, among those whose documents seem more often toxic than not."""
+def _cues(confirmed: DataFrame, unlabelled: DataFrame, prior: float, max_cues: int) -> list[str] | None:
+    """The strongest cues among those whose documents seem more often toxic than not. None if a table has no words."""
 
     def uses(texts: DataFrame, name: str) -> DataFrame:
-        return texts.select("text").mapInArrow(_document_frequencies, "word string, texts long").toDF("word", name)
+        rows = texts.select("text", (F.col("weight") / F.col("copies")).alias("weight"))
+        return rows.mapInArrow(_document_frequencies, "word string, texts double").toDF("word", name)
 
-    sums = [F.sum(name).alias(name) for name in ("toxic", "overall")]
+    # Rounding hides the order in which the fractions were added.
+    sums = [F.round(F.sum(name), 6).alias(name) for name in ("toxic", "overall")]
     both = uses(confirmed, "toxic").unionByName(uses(unlabelled, "overall"), allowMissingColumns=True)
     words = materialize(both.groupBy("word").agg(*sums), "word-frequencies")
     all_toxic, all_overall = words.agg(*sums).first()
     if not (all_toxic and all_overall):
-        return []
+        return None
     closed = F.concat("word", F.lit(" "))
     cue = F.explode(F.array_distinct(F.array(closed, *(F.left(closed, F.lit(length)) for length in _STEM_LENGTHS))))
     toxic = F.col("toxic")
@@ -192,40 +290,64 @@ def _word_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, pc.list_parent_indices(split).to_numpy()[is_word], words.indices.to_numpy()[is_word]
 
 
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words.cast(pa.binary()).to_numpy(False)), np.uint64, len(words))
+
+
+def _bands(texts: pa.Array) -> pa.ListArray:
+    """For each text, a hash of each band of MinHash values. Texts without words all have the same."""
+    words, text, word = _word_uses(texts)
+    hashes, starts = _word_hashes(words)[word], np.flatnonzero(np.diff(text, prepend=-1))
+    before = np.roll(hashes, 1)
+    before[starts] = 0
+    pairs = ((before * _MIXER + hashes) >> 32).astype(np.uint32)
+    bands = np.tile(np.arange(_BANDS, dtype=np.uint64), (len(texts), 1))
+    for number in range(_BANDS * _BAND_SIZE):
+        least = np.minimum.reduceat(pairs * np.uint32(xxhash.xxh32_intdigest(b"", number) | 1), starts)
+        place = text[starts], number // _BAND_SIZE
+        bands[place] = bands[place] * _MIXER + least
+    return pa.ListArray.from_arrays(_BANDS * np.arange(len(texts) + 1), bands.view(np.int64).ravel())
+
+
 def _document_frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in portions(batch["text"]):
             words, text, word = _word_uses(batch["text"][rows])
             pairs = np.sort(text * len(words) + word)
-            distinct = pairs[np.diff(pairs, prepend=-1) > 0]
-            yield pa.record_batch({"word": words, "texts": np.bincount(distinct % len(words), minlength=len(words))})
+            text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(words))
+            texts = np.bincount(word, batch["weight"][rows].to_numpy()[text], len(words))
+            yield pa.record_batch({"word": words, "texts": pa.array(texts, pa.float64())})
+
 
+def _entry_type(slots: int) -> np.dtype:
+    """An entry is small, because there is one for nearly every distinct word of every text."""
+    return np.dtype([("slot", np.min_scalar_type(slots)), ("log_count", np.float16)])
 
-def _features_of(cues: list[str]) -> Column:
-    @F.arrow_udf("array<struct<feature int, value double>>")
-    def cue_features(texts: pa.Array) -> pa.Array:
-        return _cue_features(texts, cues)
 
-    return cue_features("text")
+def _counts_of(cues: list[str], slots: int) -> Column:
+    @F.arrow_udf("struct<words long, entries binary>")
+    def slot_counts(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(_slot_counts(texts, cues, slots)))
 
+    return slot_counts("text")
 
-def _cue_features(texts: pa.Array, cues: list[str]) -> pa.ListArray:
-    """For each cue in a text, the logarithms of its count and of its count per hundred words."""
-    known, width = pa.array(cues, pa.string()), max(len(cues), 1)
 
-    def of_portion(portion: pa.Array) -> pa.ListArray:
+def _slot_counts(texts: pa.Array, cues: list[str], slots: int) -> Iterator[pa.StructArray]:
+    """In portions, each text's number of ``words``, and packed ``entries`` for its cues and its other words."""
+    known, entry = pa.array(cues, pa.string()), _entry_type(slots)
+    for portion in (texts[rows] for rows in portions(texts)):
         words, text, word = _word_uses(portion)
         closed = pc.binary_join_element_wise(words, " ", "")
         beginnings = (pc.utf8_slice_codeunits(closed, 0, length) for length in _STEM_LENGTHS)
-        hits = []
-        for forms in (closed, *(pc.if_else(pc.equal(stems, closed), "", stems) for stems in beginnings)):
-            cue = pc.index_in(forms, known).fill_null(-1).to_numpy()[word]
-            hits.append(text[cue >= 0] * width + cue[cue >= 0])
-        pairs, counts = np.unique(np.concatenate(hits), return_counts=True)
-        row, cue = np.divmod(pairs, width)
-        feature = np.column_stack([2 * cue, 2 * cue + 1]).astype(np.int32)
-        value = np.log1p(np.column_stack([counts, 100 * counts / np.bincount(text)[row]]))
-        entries = pa.StructArray.from_arrays([feature.ravel(), value.ravel()], ["feature", "value"])
-        return pa.ListArray.from_arrays(2 * np.searchsorted(row, np.arange(len(portion) + 1)), entries)
-
-    return pa.concat_arrays([of_portion(texts[rows]) for rows in portions(texts)])
+        forms = [closed, *(pc.if_else(pc.equal(stems, closed), "", stems) for stems in beginnings)]
+        cue = pc.index_in(pa.concat_arrays(forms), known).fill_null(-1).to_numpy().reshape(len(forms), len(words))
+        bucket = np.where((cue < 0).all(axis=0), (_word_hashes(words) % _WORD_BUCKETS).astype(np.int32), -1)
+        uses = (of_word[word] for of_word in (bucket, *np.where(cue < 0, -1, _WORD_BUCKETS + cue)))
+        hits = np.concatenate([text[slot >= 0] * slots + slot[slot >= 0] for slot in uses])
+        pairs, counts = np.unique(hits, return_counts=True)
+        entries = np.empty(len(pairs), entry)
+        entries["slot"], entries["log_count"] = pairs % slots, np.log1p(counts)
+        offsets = entry.itemsize * np.searchsorted(pairs, slots * np.arange(len(portion) + 1)).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.tobytes())]
+        packed = pa.Array.from_buffers(pa.binary(), len(portion), buffers)
+        yield pa.StructArray.from_arrays([np.bincount(text, minlength=len(portion)), packed], ["words", "entries"])

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 
 from eventloom.llm.queries import toxicity_scores
+from eventloom.llm.tables import LABEL_COLUMNS
 from eventloom.llm.toxicity import confirmed_documents, fit_toxicity, score_toxicity
 from tests.llm.support import documents_of, numbered, prose
-from tests.support import records, table_records, values
+from tests.support import frame, records, table_records, values
 
 INSULTS = ["grumbo", "Snarf", "“blöx”", *(f"zorgl{ending}" for ending in "aeiouy")]
 
@@ -40,6 +41,25 @@ def test_the_end_of_a_long_text_and_unseen_endings_count(spark, model):
     assert scored == list(enumerate([0, 0, 0, 1, 1]))
 
 
+@pytest.mark.parametrize("copies", ["exact", "near", "near and unlabelled"])
+def test_a_toxic_text_that_holds_a_third_of_the_rows_keeps_its_insults(spark, tmp_path, copies):
+    texts = [prose(seed) if seed % 5 else insulting(seed) for seed in range(1500)]
+    texts += [insulting(0) if copies == "exact" else f"{insulting(0)} {prose(seed, 3)}" for seed in range(750)]
+    toxic = [int(n % 5 == 0 or n >= 1500) for n in range(len(texts))]
+    labels = [{"doc_id": n, "toxic": toxic[n]} for n in range(0, 1500 if "unlabelled" in copies else len(texts), 2)]
+    documents_of(spark, numbered(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, labels, LABEL_COLUMNS).write.parquet(str(tmp_path / "labels.parquet"))
+    assert values(toxicity_scores(spark, str(tmp_path)), "doc_id", "predicted") == list(enumerate(toxic))
+
+
+def test_a_word_that_is_no_cue_can_decide(spark):
+    # Every text has the word, and only the toxic ones repeat it.
+    docs = documents_of(spark, numbered(prose(seed) + " grumbo" * (1 if seed % 5 else 40) for seed in range(1500)))
+    model = fit_toxicity(docs.where("doc_id % 15 = 0"), docs, 0.2)
+    assert not any(cue.startswith("grum") for cue in model.cues)
+    assert values(score_toxicity(docs, model).where("predicted = 1"), "doc_id") == list(range(0, 1500, 5))
+
+
 def test_without_examples_every_score_is_the_prior(corpus):
     model = fit_toxicity(corpus.limit(0), corpus, 0.25)
     assert values(score_toxicity(corpus.limit(2), model), "score") == pytest.approx([0.25] * 2)
