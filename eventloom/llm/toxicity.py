@@ -40,7 +40,8 @@ _MIN_EVIDENCE = 6.0
 _STEPS, _LEARNING_RATE = 300, 0.05
 # Weights are drawn towards their mean, not towards 0, so that a rare cue counts about as much as any other.
 _SHRINKAGE = 1e-4
-_WORD_BUCKETS = 1 << 15
+# The slots that cues beyond the strongest share, and those of the words that are no cue.
+_SHARED_SLOTS, _WORD_BUCKETS = 1024, 1 << 15
 # What a unit of a bucket's weight costs, times the prior and over the root of the number of confirmed texts.
 _BUCKET_PENALTY = 0.1
 # Most buckets stay at 0, so their gradients are taken only once in so many steps.
@@ -52,16 +53,19 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class ToxicityModel(NamedTuple):
-    """A linear classifier. Each bucket, then each cue, has ``weights`` for count and density; the last is the bias."""
+    """A linear classifier. Each slot has two ``weights``, for its count and its density; the last is the bias.
 
-    cues: list[str]
+    The first slots are the buckets. ``cues`` gives the slot of each cue.
+    """
+
+    cues: dict[str, int]
     weights: np.ndarray
 
 
 class _Features(NamedTuple):
     """A sparse matrix with a row per document, and each document's ``share`` in a mean.
 
-    An entry has the two ``values`` of a ``slot``, which is a bucket or a cue.
+    An entry has the two ``values`` of a ``slot``, which is a bucket or stands for cues.
     """
 
     share: np.ndarray
@@ -148,6 +152,10 @@ def fit_toxicity(
     the confirmed texts, and the classifiers are averaged. Without a positive prior, or without a word
     in either table, the model gives every text the score ``prior``.
 
+    No cue is dropped. The ``max_cues`` strongest have weights of their own, and the others are hashed
+    into 1,024 shared slots. That bounds the weights; the cues are at most five for each distinct word
+    of the confirmed texts.
+
     Texts count as ``copy_weights`` says, by default ``weigh_copies(unlabelled)``. The prior is a share
     of texts counted in the same way, such as the weighted mean of ``labelled_texts``.
     """
@@ -161,11 +169,12 @@ def fit_toxicity(
     drawn = F.broadcast(confirmed.select("lot").distinct().orderBy("lot").limit(max_confirmed))
     confirmed = materialize(confirmed.join(drawn, "lot", "left_semi").dropDuplicates(["lot"]), "confirmed-toxic")
     confirmed = _weighed(confirmed, copy_weights).withColumn("copies", F.lit(1))
-    cues = _cues(confirmed, unlabelled, prior, max_cues) if prior else None
-    if cues is None:
-        return ToxicityModel([], np.append(np.zeros(2 * _WORD_BUCKETS), bias))
+    ranked = _cues(confirmed, unlabelled, prior) if prior else None
+    if ranked is None:
+        return ToxicityModel({}, np.append(np.zeros(2 * _WORD_BUCKETS), bias))
 
-    slots = _WORD_BUCKETS + len(cues)
+    cues = _slots_of(ranked, max_cues)
+    slots = _WORD_BUCKETS + len(set(cues.values()))
     columns = "lot", "weight", _counts_of(cues, slots).alias("counts")
     shared = confirmed.sparkSession.sparkContext.broadcast(confirmed.select(*columns).toArrow().sort_by("lot"))
     start = np.append(np.zeros(2 * slots), bias)
@@ -253,8 +262,8 @@ def _least_risk(confirmed: pa.Table, unlabelled: pa.Table, prior: float, weights
     return weights
 
 
-def _cues(confirmed: DataFrame, unlabelled: DataFrame, prior: float, max_cues: int) -> list[str] | None:
-    """The strongest cues among those whose documents seem more often toxic than not. None if a table has no words."""
+def _cues(confirmed: DataFrame, unlabelled: DataFrame, prior: float) -> list[str] | None:
+    """The cues whose documents seem more often toxic than not, strongest first. None if a table has no words."""
 
     def uses(texts: DataFrame, name: str) -> DataFrame:
         rows = texts.select("text", (F.col("weight") / F.col("copies")).alias("weight"))
@@ -279,7 +288,14 @@ def _cues(confirmed: DataFrame, unlabelled: DataFrame, prior: float, max_cues: i
         .where((prior * toxic / expected > (1 + prior) / 2) & (F.col("evidence") >= _MIN_EVIDENCE))
         .orderBy(F.desc("evidence"), "cue")
     )
-    return [row.cue for row in strongest.take(max_cues)]
+    return strongest.select("cue").toArrow()["cue"].to_pylist()
+
+
+def _slots_of(ranked: list[str], max_cues: int) -> dict[str, int]:
+    """Each cue's slot. Shared slots into which no cue falls get no number."""
+    hashed = (max_cues + xxhash.xxh64_intdigest(cue.encode()) % _SHARED_SLOTS for cue in ranked[max_cues:])
+    _, numbers = np.unique([*range(min(len(ranked), max_cues)), *hashed], return_inverse=True)
+    return dict(zip(ranked, (_WORD_BUCKETS + numbers).tolist()))
 
 
 def _word_uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -324,7 +340,7 @@ def _entry_type(slots: int) -> np.dtype:
     return np.dtype([("slot", np.min_scalar_type(slots)), ("log_count", np.float16)])
 
 
-def _counts_of(cues: list[str], slots: int) -> Column:
+def _counts_of(cues: dict[str, int], slots: int) -> Column:
     @F.arrow_udf("struct<words long, entries binary>")
     def slot_counts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(list(_slot_counts(texts, cues, slots)))
@@ -332,9 +348,10 @@ def _counts_of(cues: list[str], slots: int) -> Column:
     return slot_counts("text")
 
 
-def _slot_counts(texts: pa.Array, cues: list[str], slots: int) -> Iterator[pa.StructArray]:
+def _slot_counts(texts: pa.Array, cues: dict[str, int], slots: int) -> Iterator[pa.StructArray]:
     """In portions, each text's number of ``words``, and packed ``entries`` for its cues and its other words."""
-    known, entry = pa.array(cues, pa.string()), _entry_type(slots)
+    known, entry = pa.array(list(cues), pa.string()), _entry_type(slots)
+    cue_slots = np.array([*cues.values(), -1], np.int32)
     for portion in (texts[rows] for rows in portions(texts)):
         words, text, word = _word_uses(portion)
         closed = pc.binary_join_element_wise(words, " ", "")
@@ -342,7 +359,7 @@ def _slot_counts(texts: pa.Array, cues: list[str], slots: int) -> Iterator[pa.St
         forms = [closed, *(pc.if_else(pc.equal(stems, closed), "", stems) for stems in beginnings)]
         cue = pc.index_in(pa.concat_arrays(forms), known).fill_null(-1).to_numpy().reshape(len(forms), len(words))
         bucket = np.where((cue < 0).all(axis=0), (_word_hashes(words) % _WORD_BUCKETS).astype(np.int32), -1)
-        uses = (of_word[word] for of_word in (bucket, *np.where(cue < 0, -1, _WORD_BUCKETS + cue)))
+        uses = (of_word[word] for of_word in (bucket, *cue_slots[cue]))
         hits = np.concatenate([text[slot >= 0] * slots + slot[slot >= 0] for slot in uses])
         pairs, counts = np.unique(hits, return_counts=True)
         entries = np.empty(len(pairs), entry)

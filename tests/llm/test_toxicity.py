@@ -60,6 +60,16 @@ def test_a_word_that_is_no_cue_can_decide(spark):
     assert values(score_toxicity(docs, model).where("predicted = 1"), "doc_id") == list(range(0, 1500, 5))
 
 
+def test_cues_beyond_the_strongest_still_count(spark):
+    # Each of these words gives five cues.
+    insults = ["".join(random.Random(seed).choices("bcdfghjmpqrvwxyz", k=9)) for seed in range(300)]
+    texts = [prose(n, 20) + ("" if n % 2 else f" {insults[n // 2 % 300]}") for n in range(24_000)]
+    docs = documents_of(spark, numbered(texts))
+    model = fit_toxicity(docs.where("doc_id % 2 = 0"), docs, 0.5)
+    assert values(score_toxicity(docs, model).where("predicted = 1"), "doc_id") == list(range(0, 24_000, 2))
+    assert {f"{insult} " for insult in insults} <= set(model.cues)
+
+
 def test_without_examples_every_score_is_the_prior(corpus):
     model = fit_toxicity(corpus.limit(0), corpus, 0.25)
     assert values(score_toxicity(corpus.limit(2), model), "score") == pytest.approx([0.25] * 2)
