@@ -6,10 +6,13 @@
    gathered in one place.
 2. The valid classes, those that keep one order on all pages and nest in the host's markup, are the
    template. Whatever else a page says fills the slots between the template's tokens.
-3. The article is what fills the slots of the innermost template element that dominates the host's
-   slot prose. Links are not prose, nor is what the markup itself calls a menu, advert or comment.
+3. The article's core is the innermost template element that dominates the host's slot prose, counted
+   in shares of each page. Links are not prose, nor is what the markup calls a menu, advert or comment.
+4. The article is what fills the slots of the core and of the story's other parts around it, such as a
+   lead or shorter sections.
 """
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -31,6 +34,14 @@ MIN_SHARE = 0.1
 # such an element, that has so many times the prose of anything beside it.
 _DOMINANT_SHARE, _DOMINANT_LEAD = 0.6, 1.5
 _PAGE_KEY = 0
+# Shares of a page's prose are whole numbers of these parts, so that their sums do not depend on order.
+_PARTS_PER_PAGE = 1 << 24
+_WHOLE_PAGE = ("", "html", "body")
+# Words by which an id or class commonly marks a part of a story.
+_STORY_NAME = re.compile(
+    r"(?<![a-z])(lead|lede|intro|introduction|standfirst|summary|abstract|subtitle"
+    r"|article|story|body|text|chapter|continued|conclusion|outro|footnotes)(?![a-z])"
+)
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 _OCCURRENCES = (
     "host string, page long, key long, parent long, position long, count long, is_element boolean, "
@@ -141,11 +152,12 @@ def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 page += 1
                 tokens = page_tokens(html)
                 counts = Counter(token.key for token in tokens)
+                scale = _PARTS_PER_PAGE / max(tokens[0].prose, 1)
                 for position, token in enumerate(tokens):
                     if count := counts.pop(token.key, 0):
                         parent = tokens[token.parent].key if position else -1
                         kind = token.text is None, token.may_hold_article, token.is_unlike_siblings
-                        prose = count * token.prose, tokens[0].prose
+                        prose = round(scale * count * token.prose), round(scale * tokens[0].prose)
                         rows.append((host, page, token.key, parent, position, count, *kind, *prose))
             yield pa.record_batch(dict(zip(names, map(list, zip(*rows)))))
 
@@ -220,25 +232,64 @@ def _fixed_blocks(tokens: dict[int, _Frequent]) -> list[_Frequent]:
 
 def _main_text(tokens: list[Token], fixed_blocks: Collection[int], article_elements: Collection[int]) -> str:
     start = max((index for index, token in enumerate(tokens) if token.key in article_elements), default=0)
-    if tokens[start].label in ("", "html", "body"):
+    if tokens[start].label in _WHOLE_PAGE:
         # The template does not say where on this page the article is.
         fixed_blocks = fixed_blocks if article_elements else ()
         start = _dominant_on_page(tokens, fixed_blocks)
 
-    def fills_slot(token: Token) -> bool:
-        return token.text is not None and not token.is_furniture and token.key not in fixed_blocks
-
-    inside, blocks = {start}, []
+    fills_slot = [not (token.text is None or token.is_furniture or token.key in fixed_blocks) for token in tokens]
+    inside = {start}
     for index, token in enumerate(tokens[start + 1 :], start + 1):
         if token.parent in inside and not token.is_menu:
             inside.add(index)
-            if fills_slot(token):
-                blocks.append(token)
-    if not any(block.label == "h1" for block in blocks):
+    titles = [index for index, token in enumerate(tokens) if token.label == "h1" and fills_slot[index]]
+    opening = start
+    if inside.isdisjoint(titles):
         # A title often stands above the element that holds the body.
-        titles = [token for token in tokens[:start] if token.label == "h1" and token.prose and fills_slot(token)]
-        blocks = titles[-1:] + blocks
-    return "\n".join(block.text for block in blocks)
+        opening = max((index for index in titles if index < start and tokens[index].prose), default=start)
+    story = {opening, *inside, *_other_parts(tokens, fills_slot, start, opening)}
+    return "\n".join(tokens[index].text for index in sorted(story) if fills_slot[index])
+
+
+def _other_parts(tokens: list[Token], fills_slot: list[bool], core: int, opening: int) -> Iterator[int]:
+    """The story's tokens beside its ``core`` or an ancestor of it. An ``article`` or ``main`` element bounds them."""
+    towards_core, index = {}, core
+    while index and tokens[index].label not in ("article", "main"):
+        towards_core[tokens[index].parent] = index
+        index = tokens[index].parent
+    if not towards_core:
+        return
+    part_of, parts = {}, defaultdict(list)
+    for index, token in enumerate(tokens):
+        if (token.parent in part_of or towards_core.get(token.parent, index) != index) and not token.is_menu:
+            part_of[index] = part_of.get(token.parent, index)
+            parts[part_of[index]].append(index)
+    for index, members in parts.items():
+        part = tokens[index]
+        kinds = {tokens[member].label for member in members if fills_slot[member] and tokens[member].prose}
+        leads_in = index < core and (members[-1] >= opening or "p" in kinds)
+        is_under_title = opening < core < index and tokens[opening].parent == part.parent
+        goes_on = part.text is not None or (is_under_title and not _is_made_of_boxes(tokens, members))
+        is_wrapped = tokens[part.parent].label not in _WHOLE_PAGE
+        is_alike = _are_alike(part, tokens[towards_core[part.parent]], is_wrapped)
+        if kinds and (leads_in or (goes_on and is_wrapped) or is_alike or _is_marked_as_story(part)):
+            yield from members
+
+
+def _is_made_of_boxes(tokens: list[Token], members: list[int]) -> bool:
+    """Whether an element repeats a division, as a list of comments or teasers does."""
+    return any(tokens[index].may_hold_article and not tokens[index].is_unlike_siblings for index in members[1:])
+
+
+def _are_alike(one: Token, other: Token, is_wrapped: bool) -> bool:
+    """Whether siblings are of one kind. The nameless divisions of a whole page can be anything."""
+    if one.label.startswith("section#") and other.label.startswith("section#"):
+        return True
+    return one.label == other.label and (is_wrapped or one.label != "div#.")
+
+
+def _is_marked_as_story(token: Token) -> bool:
+    return token.label == "p" or bool(_STORY_NAME.search(token.label.partition("#")[2]))
 
 
 def _dominant_on_page(tokens: list[Token], fixed_blocks: Collection[int]) -> int:

@@ -72,6 +72,31 @@ def test_sections_of_an_article_stay_together(spark):
     assert found == [(n, "\n".join(sections(n))) for n in range(30)]
 
 
+@pytest.mark.parametrize("host_pages", [1, 8])
+def test_short_parts_of_a_story_stay_beside_a_long_one(spark, host_pages):
+    layouts = [
+        "<div class=lead>{}</div><div class=body>{}</div><div class=conclusion>{}</div>",
+        "<div id=w><section>{}</section><section><div>{}</div></section><section>{}</section></div>",
+        "<div id=w><div class=x><p>{}</div><div class=y><p>{}</div><p>{}</div>",
+        "<div id=w><h1>{}</h1><div class=y>{}</div><div class=z>{}</div><div class=ad>buy</div></div>",
+    ]
+    stories = [[prose(3 * n + k, size).replace("\n", " ") for k, size in enumerate((10, 100, 10))] for n in range(32)]
+    stories = stories[: len(layouts) * host_pages]
+    pages = [
+        (n, f"http://host{n % 4}.example", layouts[n % 4].format(*story) + f"<div id=other>Page {n}</div>")
+        for n, story in enumerate(stories)
+    ]
+    found = values(extract_main_text(pages_of(spark, pages)), "page_id", "text")
+    assert found == list(enumerate(map("\n".join, stories)))
+
+
+def test_one_very_long_page_does_not_decide_for_its_host(spark):
+    layout = "<div class=x>{}</div><div class=y>{}</div>"
+    pages = [(n, "http://a.example", layout.format(prose(n), prose(50 + n, 5 if n else 20_000))) for n in range(9)]
+    found = values(extract_main_text(pages_of(spark, pages)), "page_id", "text")
+    assert found[1:] == [(n, prose(n).replace("\n", " ")) for n in range(1, 9)]
+
+
 def test_blocks_that_change_places_are_no_template_and_templates_serve_new_pages(spark):
     def page(seed):
         moving = ["Heads", "Tails"][:: 1 if seed % 2 else -1]
