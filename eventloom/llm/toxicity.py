toxicity_scores: shuffle training features once

Symptom: Training shuffled more bytes than the documents take on disk.
Evidence: On 0.10 GB of documents the features were shuffled twice, 57.0 MB to drop copies and 53.8 MB to reach their shards.
Fix: Copies within a batch are dropped where they are read. One shuffle by shard then drops the others and brings in the weights, with one shard to a task and no join.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 878 -> 902 s, shuffle 0.96 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.38 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 103 -> 86 MB; at 6 GB of input CPU 4794 -> 4610 s, shuffle 8.38 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 42.96 -> 43.05 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 210 -> 168 MB; with hot keys, at 0.6 GB of input CPU 534 -> 524 s, shuffle 0.40 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.32 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventloom.llm.letters import letters_only
@@ -165,18 +165,18 @@ def fit_toxicity(
     bias = np.log(bounded / (1 - bounded))
     copy_weights = weigh_copies(unlabelled) if copy_weights is None else copy_weights
     shards = -(-unlabelled.count() // shard_rows)
-    unlabelled, confirmed = _weighed(_with_lots(unlabelled), copy_weights), _with_lots(confirmed)
+    unlabelled, confirmed = _with_lots(unlabelled), _with_lots(confirmed)
     drawn = F.broadcast(confirmed.select("lot").distinct().orderBy("lot").limit(max_confirmed))
     confirmed = materialize(confirmed.join(drawn, "lot", "left_semi").dropDuplicates(["lot"]), "confirmed-toxic")
     confirmed = _weighed(confirmed, copy_weights).withColumn("copies", F.lit(1))
-    ranked = _cues(confirmed, unlabelled, prior) if prior else None
+    ranked = _cues(confirmed, _weighed(unlabelled, copy_weights), prior) if prior else None
     if ranked is None:
         return ToxicityModel({}, np.append(np.zeros(2 * _WORD_BUCKETS), bias))
 
     cues = _slots_of(ranked, max_cues)
     slots = _WORD_BUCKETS + len(set(cues.values()))
-    columns = "lot", "weight", _counts_of(cues, slots).alias("counts")
-    shared = confirmed.sparkSession.sparkContext.broadcast(confirmed.select(*columns).toArrow().sort_by("lot"))
+    examples = _counts_of(confirmed.select("lot", "weight", "text"), cues, slots)
+    shared = confirmed.sparkSession.sparkContext.broadcast(examples.toArrow().sort_by("lot"))
     start = np.append(np.zeros(2 * slots), bias)
 
     def trained(shard: pa.Table) -> pa.Table:
@@ -184,11 +184,11 @@ def fit_toxicity(
         return pa.table({"feature": np.arange(len(weights)), "weight": weights})
 
     averaged = (
-        unlabelled.select(*columns)
-        .dropDuplicates(["lot"])
-        .withColumn("shard", F.pmod("lot", F.lit(shards)))
+        _in_shards(_counts_of(unlabelled, cues, slots), copy_weights, shards)
         .groupBy("shard")
         .applyInArrow(trained, "feature long, weight double")
+        # A task gives each feature once, so summing before this shuffle would only cost it memory.
+        .repartition("feature")
         .groupBy("feature")
         .agg(F.round(F.avg("weight"), 9).alias("weight"))
     )
@@ -222,6 +222,22 @@ def _weighed(texts: DataFrame, copy_weights: DataFrame) -> DataFrame:
     return look_up(texts, copy_weights, ["lot"], "left").fillna(1, ["copies", "weight"])
 
 
+def _in_shards(counted: DataFrame, copy_weights: DataFrame, shards: int) -> DataFrame:
+    """Each distinct ``lot`` with its ``counts``, ``weight`` and ``shard``, and each shard in a partition of its own.
+
+    The shard follows from the lot, so one shuffle brings a text together with its copies and its weight.
+    """
+    return (
+        counted.unionByName(copy_weights.select("lot", "weight"), allowMissingColumns=True)
+        .withColumn("shard", F.pmod("lot", F.lit(shards)).cast("int"))
+        .repartitionById(shards, "shard")
+        .groupBy("shard", "lot")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("counts", "weight")))
+        .where(F.isnotnull("counts"))
+        .fillna(1, ["weight"])
+    )
+
+
 def _parts(texts: pa.Table, slots: int) -> Iterator[_Features]:
     """The features of a table, unpacked a portion at a time."""
     total = pc.sum(texts["weight"]).as_py()
@@ -340,12 +356,20 @@ def _entry_type(slots: int) -> np.dtype:
     return np.dtype([("slot", np.min_scalar_type(slots)), ("log_count", np.float16)])
 
 
-def _counts_of(cues: dict[str, int], slots: int) -> Column:
-    @F.arrow_udf("struct<words long, entries binary>")
-    def slot_counts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(_slot_counts(texts, cues, slots)))
+def _counts_of(texts: DataFrame, cues: dict[str, int], slots: int) -> DataFrame:
+    """The rows with ``counts`` in place of ``text``. A batch gives each ``lot`` once, so no flood is shuffled."""
+
+    def slot_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = np.sort(np.unique(batch["lot"].to_numpy(), return_index=True)[1])
+            for rows in portions(batch["text"]):
+                distinct = batch.take(firsts[(rows.start <= firsts) & (firsts < rows.stop)])
+                if distinct.num_rows:
+                    counts = pa.concat_arrays(list(_slot_counts(distinct["text"], cues, slots)))
+                    yield distinct.drop_columns("text").append_column("counts", counts)
 
-    return slot_counts("text")
+    others = texts.drop("text").schema.toDDL()
+    return texts.mapInArrow(slot_counts, f"{others}, counts struct<words long, entries binary>")
 
 
 def _slot_counts(texts: pa.Array, cues: dict[str, int], slots: int) -> Iterator[pa.StructArray]:

@@ -7,11 +7,21 @@ import pytest
 
 from eventloom.llm.queries import toxicity_scores
 from eventloom.llm.tables import LABEL_COLUMNS
-from eventloom.llm.toxicity import confirmed_documents, fit_toxicity, score_toxicity
-from tests.llm.support import documents_of, numbered, prose
-from tests.support import frame, records, table_records, values
+from eventloom.llm.toxicity import (
+    _WORD_BUCKETS,
+    _counts_of,
+    _in_shards,
+    _with_lots,
+    confirmed_documents,
+    fit_toxicity,
+    score_toxicity,
+)
+from tests.llm.support import document, documents_of, numbered, prose
+from tests.plans import executed_plans, shuffle_keys
+from tests.support import frame, records, settings, table_records, values
 
 INSULTS = ["grumbo", "Snarf", "“blöx”", *(f"zorgl{ending}" for ending in "aeiouy")]
+WEIGHT_COLUMNS = {"lot": "bigint", "copies": "bigint", "weight": "double"}
 
 
 def insulting(seed):
@@ -70,6 +80,36 @@ def test_cues_beyond_the_strongest_still_count(spark):
     assert {f"{insult} " for insult in insults} <= set(model.cues)
 
 
+@pytest.fixture(scope="module")
+def fitting_plans(spark):
+    docs = documents_of(spark, numbered(prose(seed) if seed % 5 else insulting(seed) for seed in range(100)))
+    copy_weights = frame(spark, [{"lot": 1, "copies": 2, "weight": 1.0}], WEIGHT_COLUMNS)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), executed_plans(spark) as plans:
+        fit_toxicity(docs.where("doc_id % 5 = 0"), docs, 0.2, shard_rows=50, copy_weights=copy_weights)
+    return plans
+
+
+def test_training_shuffles_features_once_and_no_text(fitting_plans):
+    (training,) = [plan for plan in fitting_plans if "FlatMapGroupsInArrow" in plan]
+    assert training.count("- Exchange ") == 2 and shuffle_keys([training]) == ["feature"]
+    assert "Join" not in training
+
+
+def test_a_shard_gets_each_text_once_with_its_weight(spark):
+    texts = [None, "", "one", "two words", "just three words"]
+    docs = documents_of(spark, numbered(texts) + [document(3, "two words")] * 500 + [document(None, None)])
+    lots = _with_lots(docs).coalesce(3)
+    lot_of = dict(values(lots, "text", "lot"))
+    # The last weight is that of a text from another corpus.
+    weights = [(lot_of["two words"], 501, 0.5), (lot_of["one"], 1, None), (7, 2, 0.25)]
+    copy_weights = frame(spark, [dict(zip(WEIGHT_COLUMNS, row)) for row in weights], WEIGHT_COLUMNS)
+    counted = _counts_of(lots, {}, _WORD_BUCKETS)
+    assert values(counted, "lot").count(lot_of["two words"]) <= 3
+    dealt = _in_shards(counted, copy_weights, 3).selectExpr("*", "counts.words", "spark_partition_id() AS task")
+    expected = [(len(text.split()), 0.5 if text == "two words" else 1, lot % 3) for text, lot in lot_of.items()]
+    assert values(dealt.where("task = shard"), "words", "weight", "shard") == sorted(expected)
+
+
 def test_without_examples_every_score_is_the_prior(corpus):
     model = fit_toxicity(corpus.limit(0), corpus, 0.25)
     assert values(score_toxicity(corpus.limit(2), model), "score") == pytest.approx([0.25] * 2)
