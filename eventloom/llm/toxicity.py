toxicity_scores: shuffle only the cues that can pass

Symptom: Choosing cues shuffled every word of the corpus with its four beginnings, and read that shuffle twice.
Evidence: On 0.10 GB of documents, 1,719,000 rows (28.9 MB written, 57.8 MB read) were shuffled to find 934 cues. The second read only sampled them for a global sort.
Fix: Candidates come from the words of the confirmed texts, whose number is bounded, and filter the corpus's cues before the shuffle. The list, which was collected anyway, is sorted after collecting.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 878 -> 902 s, shuffle 0.96 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 4.38 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 103 -> 86 MB; at 6 GB of input CPU 4794 -> 4610 s, shuffle 8.38 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 42.96 -> 43.05 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 210 -> 168 MB; with hot keys, at 0.6 GB of input CPU 534 -> 524 s, shuffle 0.40 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.32 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -296,15 +296,21 @@ def _cues(confirmed: DataFrame, unlabelled: DataFrame, prior: float) -> list[str
     cue = F.explode(F.array_distinct(F.array(closed, *(F.left(closed, F.lit(length)) for length in _STEM_LENGTHS))))
     toxic = F.col("toxic")
     expected = F.greatest("overall", F.lit(1)) * (all_toxic / all_overall)
-    strongest = (
-        words.select(cue.alias("cue"), "toxic", "overall")
-        .groupBy("cue")
-        .agg(*sums)
-        .withColumn("evidence", toxic * F.log(toxic / expected) - toxic + expected)
-        .where((prior * toxic / expected > (1 + prior) / 2) & (F.col("evidence") >= _MIN_EVIDENCE))
-        .orderBy(F.desc("evidence"), "cue")
-    )
-    return strongest.select("cue").toArrow()["cue"].to_pylist()
+
+    def passing(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("cue")
+            .agg(*sums)
+            .withColumn("evidence", toxic * F.log(toxic / expected) - toxic + expected)
+            .where((prior * toxic / expected > (1 + prior) / 2) & (F.col("evidence") >= _MIN_EVIDENCE))
+        )
+
+    # A word that no confirmed text has can only weaken its cues, so a cue that fails without such words
+    # fails with them too. The candidates are bounded by the confirmed texts, however large the corpus.
+    cues = words.select(cue.alias("cue"), "toxic", "overall")
+    candidates = passing(cues.where(toxic.isNotNull())).select("cue")
+    found = passing(cues.join(F.broadcast(candidates), "cue", "left_semi")).select("cue", "evidence").toArrow()
+    return found.sort_by([("evidence", "descending"), ("cue", "ascending")])["cue"].to_pylist()
 
 
 def _slots_of(ranked: list[str], max_cues: int) -> dict[str, int]:

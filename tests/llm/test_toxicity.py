@@ -1,6 +1,7 @@
 """Learning toxicity from confirmed examples alone. The insults are made-up words."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from eventloom.llm.tables import LABEL_COLUMNS
 from eventloom.llm.toxicity import (
     _WORD_BUCKETS,
     _counts_of,
+    _cues,
     _in_shards,
     _with_lots,
     confirmed_documents,
@@ -17,7 +19,7 @@ from eventloom.llm.toxicity import (
     score_toxicity,
 )
 from tests.llm.support import document, documents_of, numbered, prose
-from tests.plans import executed_plans, shuffle_keys
+from tests.plans import executed_plans, scans, shuffle_keys
 from tests.support import frame, records, settings, table_records, values
 
 INSULTS = ["grumbo", "Snarf", "“blöx”", *(f"zorgl{ending}" for ending in "aeiouy")]
@@ -95,6 +97,22 @@ def test_training_shuffles_features_once_and_no_text(fitting_plans):
     assert "Join" not in training
 
 
+def test_only_cues_of_confirmed_texts_are_shuffled(fitting_plans):
+    (ranking,) = [plan for plan in fitting_plans if "evidence" in plan]
+    assert shuffle_keys([ranking]) == ["cue", "cue"]
+    assert re.search(r"BroadcastHashJoin \[cue.*LeftSemi", ranking)
+    assert any("IsNotNull(toxic)" in scan for scan in scans([ranking], "word-frequencies"))
+
+
+def test_a_beginning_that_ordinary_words_share_is_no_cue(spark):
+    def weighed(texts):
+        return _with_lots(documents_of(spark, numbered(texts))).selectExpr("*", "1D AS weight", "1 AS copies")
+
+    toxic = ["grumbo snarf"] * 20 + ["zör", "zog"] * 10
+    cues = _cues(weighed(toxic), weighed(toxic + ["grumble on"] * 400 + [None, ""]), 0.1)
+    assert cues == ["grumbo", "grumbo ", "snar", "snarf", "snarf ", "zog ", "zör "]
+
+
 def test_a_shard_gets_each_text_once_with_its_weight(spark):
     texts = [None, "", "one", "two words", "just three words"]
     docs = documents_of(spark, numbered(texts) + [document(3, "two words")] * 500 + [document(None, None)])
