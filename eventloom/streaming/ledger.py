@@ -1,6 +1,7 @@
 """What a job records about itself in its progress folder, and what any other process can learn from there."""
 
 import json
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +21,8 @@ TOTALS_COLUMNS: Columns = {
     "next_offset": "bigint",
 }
 
-_SOURCE, _TOTALS = "source", "totals"
+_SOURCE, _TOTALS, _SKIPPING = "source", "totals", "skipping"
+_SCHEME = r"^\w+:/+"
 
 
 class Ledger:
@@ -36,6 +38,11 @@ class Ledger:
             location = source.location if isinstance(source, Topic) else Folder(self._spark, source).full_path()
             self._folder().write_text(_SOURCE, location)
 
+    def record_skipping(self) -> None:
+        """Note that the job passes over some messages, so that its totals do not cover the files it has read."""
+        if not self._folder().holds(_SKIPPING):
+            self._folder().write_text(_SKIPPING, "")
+
     def record_batch(self, batch_id: int, decoded: DataFrame, written: Column | DataFrame) -> None:
         """Add a batch of messages, each with its ``reason``, to the totals.
 
@@ -70,6 +77,18 @@ class Ledger:
         files = self._spark.read.schema(ddl({name: LOG_COLUMNS[name] for name in LOG_POSITION})).parquet(source)
         return files.select(*LOG_POSITION, F.col("_metadata.file_path").alias("file"))
 
+    def unread_positions(self) -> DataFrame:
+        """``source_positions`` without the files that the job has read whole, which are not opened.
+
+        Messages that the job has read may remain, so they must still be held against its ``totals``.
+        """
+        positions, batch_id = self.source_positions(), self.last_batch()
+        if batch_id is None or "file" not in positions.columns or self._folder().holds(_SKIPPING):
+            return positions
+        read = self._files_read(batch_id)
+        unread = [path for path in positions.inputFiles() if re.sub(_SCHEME, "", path) not in read]
+        return positions.where(F.substring_index("file", "/", -1).isin([path.rpartition("/")[2] for path in unread]))
+
     def last_batch(self) -> int | None:
         """The id of the last batch that the job has completed."""
         return max((int(name) for name in self._folder("commits").names() if name.isdigit()), default=None)
@@ -89,10 +108,25 @@ class Ledger:
         read = self._messages_read(batch_id).groupBy("log_partition")
         return read.agg(F.count("*"), unknown, unknown, F.max("log_offset") + 1).toDF(*TOTALS_COLUMNS)
 
-    def _messages_read(self, batch_id: int) -> DataFrame:
+    def _ends(self, batch_id: int) -> list[dict]:
         # After a version and the batch's settings comes a line for each source, with where the batch ended.
         lines = self._folder("offsets").read_text(str(batch_id)).splitlines()[2:]
-        ends, positions = [{} if line == "-" else json.loads(line) for line in lines], self.source_positions()
+        return [{} if line == "-" else json.loads(line) for line in lines]
+
+    def _files_read(self, batch_id: int) -> set[str]:
+        """The paths, without their scheme, that Spark has listed for the job's first source up to that batch."""
+        listings, paths = self._folder("sources/0"), set()
+        for number in range(self._ends(batch_id)[0].get("logOffset", -1), -1, -1):
+            # A compact listing includes all earlier ones.
+            is_compact = listings.holds(f"{number}.compact")
+            entries = listings.read_text(f"{number}.compact" if is_compact else str(number)).splitlines()[1:]
+            paths.update(re.sub(_SCHEME, "", json.loads(entry)["path"]) for entry in entries)
+            if is_compact:
+                break
+        return paths
+
+    def _messages_read(self, batch_id: int) -> DataFrame:
+        ends, positions = self._ends(batch_id), self.source_positions()
         if topic := Topic.at(self._folder().read_text(_SOURCE)):
             reached = [(int(number), offset) for end in ends for number, offset in end.get(topic.name, {}).items()]
             limits = small_table(self._spark, reached, {"log_partition": "int", "reached": "bigint"})
@@ -103,7 +137,7 @@ class Ledger:
         files = reader.json(f"{self._progress}/sources").where(F.col("batchId") <= last_listing)
 
         def by_path(rows: DataFrame, column: str) -> DataFrame:
-            return rows.withColumn("file", F.regexp_replace(column, r"^\w+:/+", ""))
+            return rows.withColumn("file", F.regexp_replace(column, _SCHEME, ""))
 
         return look_up(by_path(positions, "file"), by_path(files, "path").select("file"), ["file"], "left_semi")
 

@@ -16,6 +16,7 @@ from eventloom.sources.kafka import Topic
 from eventloom.sources.registry import CONTRACT_SUBJECT, STREAM_SUBJECT, Registry
 from eventloom.sources.stored import CONTRACT_REJECTS, EVENTS, NORMALIZED_LOG, StoredTable
 from eventloom.sources.tables import GROUP_OFFSET_COLUMNS
+from eventloom.streaming.ledger import Ledger
 from eventloom.streaming.runtime import (
     StreamConfig,
     StreamJob,
@@ -109,6 +110,7 @@ def start_takeover(
     reader = {"consumer_group": F.lit(group), "topic": F.lit(topic), "committed_at": F.current_timestamp()}
 
     def write(messages: DataFrame, batch_id: int) -> None:
+        Ledger(spark, config.progress).record_skipping()
         earlier = offsets.read(before=batch_id) if batch_id else small_table(spark, starts, dict(own.dtypes))
         with cached(_decoded_and_counted(messages)) as decoded:
             events.append(normalize_decoded(decoded, keep=LOG_POSITION), batch_id)

@@ -41,14 +41,15 @@ def job_progress(spark: SparkSession, jobs: Mapping[str, str]) -> DataFrame:
     """Per job and partition of its log, its totals since its first start and its ``pending_messages``.
 
     ``jobs`` maps names to progress folders. Only these and the positions in the logs are read, so
-    the jobs may be running in other processes, or stopped.
+    the jobs may be running in other processes, or stopped. Files that a job has finished are not read again.
     """
 
     def progress_of(job: str, ledger: Ledger) -> DataFrame:
+        # In this order the totals cover every file left out, even if the job completes a batch meanwhile.
+        unread = ledger.unread_positions()
         totals = small_table(spark, catalog_rows(ledger.totals()), TOTALS_COLUMNS)
         pending = (
-            ledger.source_positions()
-            .join(F.broadcast(totals), "log_partition", "left")
+            unread.join(F.broadcast(totals), "log_partition", "left")
             .groupBy("log_partition")
             .agg(F.count_if(F.expr("log_offset >= coalesce(next_offset, log_offset)")).alias("pending_messages"))
             .dropna()

@@ -1,16 +1,19 @@
 """What jobs record about themselves, as their own session and any other sees it."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from eventloom import cli
+from eventloom.sources.tables import GROUP_OFFSET_COLUMNS
 from eventloom.streaming.catalog import STREAM_NAMES, open_stored_streams, store_streams
 from eventloom.streaming.monitors import start_hourly_counts
-from eventloom.streaming.normalizer import start_normalizer
+from eventloom.streaming.normalizer import start_normalizer, start_takeover
 from eventloom.streaming.publisher import start_mirror
 from eventloom.streaming.status import job_progress, running_queries
-from tests.support import deliver, forget_last_commits, messages, settings, values
+from tests.plans import executed_plans, scans
+from tests.support import deliver, forget_last_commits, frame, messages, settings, values
 
 TOTALS = ("log_partition", "messages_read", "rejected", "rows_written", "next_offset", "pending_messages")
 
@@ -43,6 +46,45 @@ def test_another_session_sees_the_totals_and_lag_of_a_stopped_job(spark, config,
     assert "104" in capsys.readouterr().out
 
 
+def test_lag_is_counted_without_opening_finished_files(spark, config, tmp_path):
+    config = replace(config, source=f"{tmp_path}/raw log é 100%", max_files=1)
+
+    def run_job():
+        with settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
+            start_normalizer(spark, config).query.awaitTermination()
+
+    def report():
+        return values(job_progress(spark, {"job": config.progress}), *TOTALS)
+
+    (message,) = messages([{}])
+    unplaced = [message | {"log_partition": None}, message | {"log_offset": None}]
+    for delivery in (messages([{"evt_id": "E"}, None]) * 2, [], messages([{}], 10) + unplaced):
+        deliver(config.source, delivery)
+    run_job()
+    # The damage is made up for the test: opening one of these files would fail.
+    for finished in Path(config.source).iterdir():
+        finished.write_bytes(b"?" * 100)
+    # The first of these lies before the job's next offset.
+    deliver(config.source, messages([{}], 5) + messages([{}], 20) * 2 + messages([{}], partition=4) + unplaced)
+    behind = [(None, 1, 0, 0, 1, 0), (0, 5, 2, 2, 11, 2), (4, 0, 0, 0, None, 1)]
+    assert report() == behind
+
+    run_job()
+    with executed_plans(spark) as plans:
+        assert report() == [(None, 2, 0, 0, 1, 0), (0, 8, 2, 2, 21, 0), (4, 1, 0, 0, 1, 0)]
+    assert scans(plans, "") == []
+
+    forget_last_commits(config.progress)
+    assert report() == behind
+
+
+def test_a_partition_that_a_takeover_passed_over_is_still_listed(spark, config):
+    deliver(config.source, messages([{}]) + messages([{}], partition=1))
+    committed = [{"consumer_group": "normalizer", "topic": "raw", "log_partition": 1, "next_offset": 1}]
+    start_takeover(spark, config, frame(spark, committed, GROUP_OFFSET_COLUMNS)).query.awaitTermination()
+    assert values(job_progress(spark, {"job": config.progress}), "log_partition", "messages_read") == [(0, 1), (1, 0)]
+
+
 def test_named_streams_outlive_their_session(spark, config, tmp_path):
     deliver(config.source, messages([{"evt_id": "E1"}]))
     catalog, plain = f"{tmp_path}/catalog", STREAM_NAMES.prefixed("plain_")
